@@ -1,0 +1,62 @@
+"""Small file operations on whichever Hadoop file system a path names."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """Extend a path or URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _matches(spark: SparkSession, pattern: str):
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
+
+
+def last_matching_path(spark: SparkSession, pattern: str) -> str | None:
+    """The last of `matching_paths`, without fetching the others."""
+    found = _matches(spark, pattern)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes in a file or below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all; fail if it is already there."""
+    file_system, location = _resolve(spark, path)
+    pending = location.suffix(f".{uuid4().hex}.pending")
+    stream = file_system.create(pending, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} was created by another writer")
+    if not file_system.rename(pending, location):
+        raise OSError(f"could not create {path}")

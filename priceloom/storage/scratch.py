@@ -1,0 +1,38 @@
+"""Working space in the cluster's shared folder, which outlives any executor."""
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from priceloom.storage import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="priceloom-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """The folder that the caller chose, or else a new one inside the shared folder."""
+    return chosen or files.join(shared_folder(spark), "priceloom", uuid4().hex)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, which cuts their lineage.
+
+    Unlike a checkpoint, the table can be read by column and tells Spark its true size.
+    """
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
