@@ -115,6 +115,21 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Version:
     return warehouse
 
 
+def register_tables(warehouse: Version, prefix: str = "") -> None:
+    """Point the session's catalog at this warehouse, with one schema per layer, for use from SQL.
+
+    The tables are external, so the catalog never owns their files. `prefix` goes before each schema's name.
+    """
+    spark = warehouse.spark
+    for name in warehouse.entries:
+        table, (folder,) = prefix + name, warehouse.folders(name)
+        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:layer)", {"layer": table.split(".")[0]})
+        if spark.catalog.tableExists(table):
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": table, "folder": folder})
+        else:
+            spark.catalog.createTable(table, folder, "parquet", warehouse.read(name).schema)
+
+
 def profile(warehouse: Version) -> DataFrame:
     """The number of rows and columns of every stored table in the three layers."""
     tables = {name: warehouse.read(name) for name in warehouse.entries if name.split(".")[0] in LAYERS}

@@ -15,6 +15,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _matches(spark: SparkSession, pattern: str):
     file_system, location = _resolve(spark, pattern)
     return file_system.globStatus(location) or []

@@ -77,7 +77,8 @@ class Version:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table; exactly one if it was last written with `replace`."""
-        return [files.join(self.root, name, part) for part in self._entry(name).parts]
+        root = files.absolute(self.spark, self.root)
+        return [files.join(root, name, part) for part in self._entry(name).parts]
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
