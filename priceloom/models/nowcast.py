@@ -30,8 +30,8 @@ _SEASON_PRIOR_MONTHS = 1
 _FUEL_TERMS = ("fuel_growth", "earlier_fuel_growth")
 
 
-def _cases(clean_national: DataFrame, fuel_monthly: DataFrame) -> DataFrame:
-    """The months that have both changes, as has the month before them, with the model's inputs."""
+def _months(clean_national: DataFrame, fuel_monthly: DataFrame) -> DataFrame:
+    """The model's inputs. A month is `complete` if it has both yearly changes, as has the month before it."""
     history = in_date_order([MARKET], "month_date")
 
     def last_month(column: str) -> Column:
@@ -43,18 +43,19 @@ def _cases(clean_national: DataFrame, fuel_monthly: DataFrame) -> DataFrame:
         return F.when(F.abs(change) <= limit, change)
 
     based = clean_national.withColumn("base_index", marts.yoy_base("cpi_index", NATIONAL.series))
-    months = marts.align_transport_with_fuel(based, fuel_monthly).select(
+    paired = F.col(TRANSPORT_YOY).isNotNull() & F.col(FUEL_YOY).isNotNull()
+    aligned = marts.align_transport_with_fuel(based, fuel_monthly).withColumn("paired", paired)
+    months = aligned.select(
         MARKET,
         "month_date",
         last_month(TRANSPORT_YOY).alias("previous_yoy_pct"),
         F.col(TRANSPORT_YOY).alias("actual_yoy_pct"),
-        (F.col(FUEL_YOY).isNotNull() & last_month(FUEL_YOY).isNotNull()).alias("has_fuel_changes"),
+        (F.col("paired") & last_month("paired")).alias("complete"),
         (last_month("cpi_index") / F.col("base_index")).alias("carried_ratio"),
         growth("cpi_index", MAX_INDEX_GROWTH).alias("index_growth"),
         growth("ron97_rm", MAX_FUEL_GROWTH).alias("fuel_growth"),
     )
-    months = months.withColumn("earlier_fuel_growth", last_month("fuel_growth")).fillna(0.0, list(_FUEL_TERMS))
-    return months.where("has_fuel_changes AND previous_yoy_pct IS NOT NULL AND actual_yoy_pct IS NOT NULL")
+    return months.withColumn("earlier_fuel_growth", last_month("fuel_growth")).fillna(0.0, list(_FUEL_TERMS))
 
 
 def _fit_pass_through(training: DataFrame) -> list[float]:
@@ -67,15 +68,15 @@ def _fit_pass_through(training: DataFrame) -> list[float]:
 
 def nowcast_transport(clean_national: DataFrame, fuel_monthly: DataFrame, first_month: date) -> DataFrame:
     """Learn from the months before `first_month` and predict each month from it on."""
-    cases = materialize(_cases(clean_national, fuel_monthly))
+    months = materialize(_months(clean_national, fuel_monthly))
     is_training = (F.col("month_date") < first_month) & F.col("index_growth").isNotNull()
-    slopes = _fit_pass_through(cases.where(is_training))
+    slopes = _fit_pass_through(months.where(is_training))
     from_fuel = sum(slope * F.col(term) for slope, term in zip(slopes, _FUEL_TERMS, strict=True))
 
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     market = in_date_order([MARKET], "month_date").rowsBetween(*everything)
     season = in_date_order([MARKET, "season"], "month_date").rowsBetween(*everything)
-    cases = cases.withColumns(
+    months = months.withColumns(
         {"season": F.month("month_date"), "unexplained": F.when(is_training, F.col("index_growth") - from_fuel)}
     )
     drift = F.coalesce(F.avg("unexplained").over(market), F.lit(0.0))
@@ -83,7 +84,7 @@ def nowcast_transport(clean_national: DataFrame, fuel_monthly: DataFrame, first_
     usual = (seasonal_total + _SEASON_PRIOR_MONTHS * drift) / (F.count("unexplained").over(season) + _SEASON_PRIOR_MONTHS)
     predicted = 100 * (F.col("carried_ratio") * (1 + from_fuel + usual) - 1)
     return (
-        cases.withColumn("predicted_yoy_pct", predicted)
-        .where(F.col("month_date") >= first_month)
+        months.withColumn("predicted_yoy_pct", predicted)
+        .where(F.col("complete") & (F.col("month_date") >= first_month))
         .select(MARKET, "month_date", "previous_yoy_pct", "actual_yoy_pct", "predicted_yoy_pct")
     )

@@ -28,20 +28,24 @@ _ORDINARY_MOVE = 0.05
 
 
 def _move(price: Column | str, start: Column | str) -> Column:
-    """The relative move from `start` to `price`. It lies within -2 to 2 even for zero or negative prices."""
-    size = F.abs(price) / 2 + F.abs(start) / 2
-    return F.when(size == 0, 0.0).otherwise(F.try_divide(price, size) - F.try_divide(start, size))
+    """The relative move from `start` to `price`; null unless both are positive."""
+    return F.log(price) - F.log(start)
 
 
 def typo_signs(clean_prices: DataFrame) -> DataFrame:
-    """Every price with the signs named in `PRIOR_WEIGHTS`."""
-    history = in_date_order(FUEL_SERIES, "price_date")
+    """Every price with the signs named in `PRIOR_WEIGHTS`.
+
+    Zero and negative prices, which come in runs when a source fails, need no signs and serve as
+    nobody's neighbours.
+    """
+    prices = by_fuel(clean_prices).withColumn("positive", F.col("price_rm") > 0)
+    history = in_date_order([*FUEL_SERIES, "positive"], "price_date")
     before, after = F.lag("price_rm").over(history), F.lead("price_rm").over(history)
     nearby = F.sort_array(F.collect_list("price_rm").over(history.rowsBetween(-2, 2)))
-    prices = by_fuel(clean_prices).withColumns({"before": before, "after": after, "nearby": nearby})
-    prices = prices.withColumn("jump", F.coalesce(_move("price_rm", "before"), _move("price_rm", "after"), F.lit(0.0)))
+    prices = prices.withColumns({"before": before, "after": after, "nearby": nearby})
+    prices = prices.withColumn("jump", _move("price_rm", F.coalesce("before", "after", "price_rm")))
 
-    day = Window.partitionBy(MARKET, "price_date")
+    day = Window.partitionBy(MARKET, "price_date", "positive")
     jump = F.col("jump")
     sisters_jump = F.coalesce(F.try_divide(F.sum(jump).over(day) - jump, F.count("*").over(day) - 1), F.lit(0.0))
     shared = F.least(F.abs(jump), F.greatest(F.signum(jump) * sisters_jump, F.lit(0.0)))
@@ -80,7 +84,7 @@ def triage_prices(clean_prices: DataFrame, reviews: DataFrame, since: date) -> D
     """Give every price from `since` on a `corrupt_score`, learned from the verdicts on earlier prices only."""
     signs = materialize(typo_signs(clean_prices))
     labels = latest_verdicts(reviews.where(F.col("price_date") < since))
-    weights, intercept = _fit(materialize(signs.join(labels, list(PRICE)).hint("rebalance")))
+    weights, intercept = _fit(materialize(signs.where("price_rm > 0").join(labels, list(PRICE)).hint("rebalance")))
     log_odds = sum((weight * F.col(name) for name, weight in weights.items()), F.lit(intercept))
-    score = 1 / (1 + F.exp(-log_odds))
+    score = F.when(F.col("price_rm") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(1.0)
     return signs.where(F.col("price_date") >= since).select(*PRICE, "price_rm", score.alias("corrupt_score"))

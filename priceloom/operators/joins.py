@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.operators.sizing import broadcast_if_small, is_small
@@ -13,9 +13,14 @@ ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 10_000
 
 
+def equal_or_both_null(left: str, right: str, columns: Sequence[str]) -> list[Column]:
+    """A join condition between two aliased tables in which null is a key like any other."""
+    return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns]
+
+
 def filter_by_keys(rows: DataFrame, keys: DataFrame, keep: bool = True) -> DataFrame:
     """Keep, or drop, the rows that agree with some row of `keys` on all its columns. Nulls are equal."""
-    matches = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    matches = equal_or_both_null("rows", "keys", keys.columns)
     return rows.alias("rows").join(keys.alias("keys"), matches, "left_semi" if keep else "left_anti")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions.dates import utc_day
+from priceloom.operators.joins import equal_or_both_null
 
 
 def latest_version(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -61,10 +62,11 @@ def value_periods(rows: DataFrame, key: Sequence[str], time: str, value: str) ->
     )
 
     return (
-        changes.join(days.hint("merge"), block)
+        changes.alias("changes")
+        .join(days.alias("days").hint("merge"), equal_or_both_null("changes", "days", block))
         .where(~(F.col("_carried") & opens))
         .select(
-            *key,
+            *(f"changes.{name}" for name in key),
             (F.col("_offset") + F.col("_step")).alias("version"),
             value,
             "valid_from",

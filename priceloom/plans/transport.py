@@ -15,7 +15,7 @@ FUEL_YOY = "ron97_yoy_pct"
 def pairs(transport_vs_fuel: DataFrame) -> DataFrame:
     """The months for which both changes are known."""
     known = F.col(TRANSPORT_YOY).isNotNull() & F.col(FUEL_YOY).isNotNull()
-    return transport_vs_fuel.where(known).select(MARKET, "month_date", TRANSPORT_YOY, FUEL_YOY)
+    return transport_vs_fuel.where(known).select(MARKET, "month_date", TRANSPORT_YOY, "ron97_rm", FUEL_YOY)
 
 
 def correlation(transport_vs_fuel: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches exactly this path. Spark reads every path as a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(path))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from priceloom.storage import files
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -20,7 +22,7 @@ class FileFormat:
 
     def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
         """Read with a declared schema, which spares Spark a pass over the files."""
-        return spark.read.load(path, self.source, schema, **self.options)
+        return spark.read.load(files.literal(path), self.source, schema, **self.options)
 
 
 FORMATS = {

@@ -145,8 +145,11 @@ class Draft(Version):
 
         Returns the table's newest part: `rows` as stored, plus any that compaction moved with them.
         """
-        entry = self._write(table, rows, kept=self.entries[table.name].parts if table.name in self else [])
-        if len(entry.parts) > MAX_PARTS:
+        before = self.entries.get(table.name)
+        entry = self._write(table, rows, kept=before.parts if before else [])
+        if before and self._read_part(entry, entry.parts[-1]).isEmpty():
+            self.entries[table.name] = before
+        elif len(entry.parts) > MAX_PARTS:
             entry = self._compact(entry)
         return self._read_part(entry, entry.parts[-1])
 
@@ -184,7 +187,7 @@ class TableStore:
 
     def latest(self) -> Version:
         """The newest version; it has number 0 and no tables if nothing was published yet."""
-        manifest = files.last_matching_path(self.spark, files.join(self.root, self.log, "*.json"))
+        manifest = files.last_matching_path(self.spark, self._pattern(self.log, "*.json"))
         return self._load(manifest) if manifest else Version(self.spark, self.root)
 
     def read(self, name: str) -> DataFrame:
@@ -214,14 +217,17 @@ class TableStore:
         """
         if keep_versions < 1:
             raise ValueError("at least the current version must be kept")
-        manifests = files.matching_paths(self.spark, files.join(self.root, self.log, "*.json"))
+        manifests = files.matching_paths(self.spark, self._pattern(self.log, "*.json"))
         if not manifests:
             raise NotPublishedError(f"nothing has been published in {self.root}")
         versions = [self._load(manifest) for manifest in manifests[-keep_versions:]]
         used = {part for version in versions for entry in version.entries.values() for part in entry.parts}
-        parts = files.matching_paths(self.spark, files.join(self.root, "[!_]*", "[0-9a-f]" * 32))
+        parts = files.matching_paths(self.spark, self._pattern("[!_]*", "[0-9a-f]" * 32))
         return [folder for folder in parts if folder.rsplit("/", 1)[1] not in used]
 
+    def _pattern(self, *names: str) -> str:
+        return files.join(files.literal(self.root), *names)
+
     def _load(self, manifest: str) -> Version:
         content = json.loads(files.read_text(self.spark, manifest))
         entries = [_Entry(Table(**item["table"]), item["schema"], item["parts"]) for item in content["tables"]]
