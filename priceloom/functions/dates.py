@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 STAMPS_PER_YEAR = 10_000
 
 
-def is_iso_date(column: str) -> Column:
-    """Whether the text in `column` is exactly yyyy-MM-dd and names a real day; never null.
+def is_iso_date(text: str) -> str:
+    """An SQL condition, never null: the column `text` is exactly yyyy-MM-dd and names a real day.
 
     Spark's cast rejects impossible days but tolerates padding, signs, short fields and a trailing
     time. The byte tests rule those out at a fraction of the cost of a regular expression, which
     matters because every raw row passes through here.
     """
-    text = f"`{column}`"
-    return F.expr(
-        f"try_cast({text} AS DATE) IS NOT NULL AND octet_length({text}) = 10 AND {text} >= '0001'"
+    return (
+        f"(octet_length({text}) = 10 AND {text} >= '0001' AND try_cast({text} AS DATE) IS NOT NULL"
         f" AND substr(binary({text}), 5, 1) = binary('-') AND substr(binary({text}), 8, 1) = binary('-')"
-        f" AND substr(binary({text}), 10, 1) BETWEEN binary('0') AND binary('9')"
+        f" AND substr(binary({text}), 10, 1) BETWEEN binary('0') AND binary('9'))"
     )
 
 

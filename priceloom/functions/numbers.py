@@ -1,4 +1,6 @@
-"""Percentage changes, and arithmetic on prices that is exact on their decimal values."""
+"""Percentage changes, and arithmetic that is exact where doubles are not."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,14 @@ def percent_change(value: Column, base: Column) -> Column:
     return F.round((F.try_divide(value, base) - 1.0) * 100.0, 2)
 
 
+def pair_order(major: Column, minor: Column) -> Column:
+    """One number that sorts like a pair of BIGINTs: `major` of up to 18 digits, and `minor` not negative.
+
+    Ordering an aggregate by a struct makes Spark sort all its input; a number keeps it a hash aggregate.
+    """
+    return major.cast("decimal(18,0)") * F.lit(Decimal(10**19)) + minor
+
+
 def as_decimal(value: Column) -> Column:
     """The decimal number that a double prints as; null from 1e18 on, where doubles have no fraction."""
     return value.try_cast(_EXACT)

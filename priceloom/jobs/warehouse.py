@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from priceloom.operators.reshape import constant_rows, stack
 from priceloom.plans import marts, star
 from priceloom.plans.clean import FEEDS, NATIONAL, PRICES, STATES, Feed, quarantine
+from priceloom.rules import MARKET
 from priceloom.session import run_together
 from priceloom.storage.tables import Draft, NotPublishedError, TableStore, Version
 
@@ -31,11 +32,11 @@ def write_raw_layer(draft: Draft, feeds: Mapping[str, DataFrame]) -> None:
 
 
 def write_clean_layer(draft: Draft) -> None:
-    """Store the clean tables, and the rows that they refuse."""
+    """Store the clean tables, sorted so that a filter on markets skips blocks, and the rows they refuse."""
     raw = {feed.dataset_id: draft.read(feed.raw_table) for feed in FEEDS}
 
     def clean(feed: Feed) -> None:
-        draft.replace(feed.clean_table, feed.clean(raw[feed.dataset_id]))
+        draft.replace(feed.clean_table, feed.clean(raw[feed.dataset_id]).sortWithinPartitions(MARKET))
 
     def set_aside() -> None:
         draft.replace(QUARANTINE, quarantine(raw))

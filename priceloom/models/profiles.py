@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.operators.cells import to_matrix
-from priceloom.operators.joins import skew_join
+from priceloom.operators.skew import skew_join
 from priceloom.operators.linkage import linked_groups
 from priceloom.operators.neighbours import nearest_neighbours
 from priceloom.operators.numbering import number_rows

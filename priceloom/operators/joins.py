@@ -1,16 +1,11 @@
-"""Joins for keys that may be null, absent or very unevenly used."""
+"""Joins for keys that may be null or absent."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.operators.sizing import broadcast_if_small, is_small
-
-ROWS_PER_SALT = 100_000
-
-# Bounds the broadcast list of hot keys. A key outside it holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+from priceloom.operators.sizing import broadcast_if_small
 
 
 def equal_or_both_null(left: str, right: str, columns: Sequence[str]) -> list[Column]:
@@ -28,28 +23,3 @@ def flag_missing(rows: DataFrame, dimension: DataFrame, on: Sequence[str], flag:
     """Add `flag`, true where the dimension lacks the row's key. Repeated dimension keys add no rows."""
     members = broadcast_if_small(dimension.select(*on).distinct().withColumn(flag, F.lit(False)))
     return rows.join(members, list(on), "left").withColumn(flag, F.col(flag).isNull())
-
-
-def skew_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """An inner or left equi-join where one key may hold much of `rows`, but little of `lookup`.
-
-    A small lookup is broadcast. Otherwise the rows of each hot key are spread by a hash of `spread_by`
-    over as many salts as their number calls for, and only those keys' lookup rows are copied. Adaptive
-    execution can't do this when the lookup comes straight from an aggregation on the join key.
-    """
-    on = list(on)
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-    salts = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = F.broadcast(salts.where("_salts > 1").orderBy(F.desc("_salts"), *on).limit(MAX_HOT_KEYS))
-    n_salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
-    copied = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")

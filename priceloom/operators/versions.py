@@ -1,12 +1,16 @@
 """Operators for keys that are delivered many times: pick the version that counts, or keep them all."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions.dates import utc_day
+from priceloom.functions.numbers import pair_order
 from priceloom.operators.joins import equal_or_both_null
+from priceloom.operators.skew import ROWS_PER_SALT, split_off_hot_keys
+from priceloom.storage.scratch import materialize
 
 
 def latest_version(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -20,56 +24,80 @@ def latest_version(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
     return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))
 
 
-def value_periods(rows: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+def latest_value(rows: DataFrame, key: Sequence[str], time: str, value: str, bounds: tuple[float, float]) -> DataFrame:
+    """`latest_version` for rows with one double within positive `bounds`, at little more than half the cost.
+
+    Every such double is a whole multiple of the spacing of doubles at the lower bound, so time and
+    value together fit exactly into one number.
+    """
+    low, high = bounds
+    if low <= 0 or high / math.ulp(low) >= 2**63:
+        raise ValueError(f"values within {bounds} don't fit a BIGINT; use latest_version")
+    order = pair_order(F.unix_micros(time), (F.col(value) / math.ulp(low)).cast("long"))
+    winners = rows.withColumn("_order", order).groupBy(*key)
+    return winners.agg(F.max_by(value, "_order").alias(value), F.max(time).alias(time)).select(*rows.columns)
+
+
+def value_periods(
+    rows: DataFrame, key: Sequence[str], time: str, value: str, hot_rows: int = ROWS_PER_SALT
+) -> DataFrame:
     """One row per key and stretch of time in which `value`, which is never null, stayed the same.
 
     Adds `version`, `valid_from` and `valid_to`; of values seen at the same time the highest counts.
-    A key's rows are ordered one day at a time, and only one summary per day is ordered across days,
-    so a key that is polled without pause never has to pass through a single task.
+    Keys with about `hot_rows` rows or more take a longer way that doesn't need them in one task.
     """
-    key, block = list(key), [*key, "_day"]
-    seen = rows.groupBy(*key, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
-
-    in_day = Window.partitionBy(*block).orderBy("valid_from")
-    changes = (
-        seen.withColumn("_day", utc_day("valid_from"))
-        .withColumn("_repeat", F.lag(value).over(in_day).eqNullSafe(F.col(value)))
-        .where("NOT _repeat")
-        .withColumns({"_step": F.row_number().over(in_day), "_next": F.lead("valid_from").over(in_day)})
-    )
 
-    opens, closes = F.col("_step") == 1, F.col("_next").isNull()
-    days = changes.groupBy(*block).agg(
-        F.count("*").alias("_changes"),
-        F.max(F.when(opens, F.col(value))).alias("_opening"),
-        F.max(F.when(closes, F.col(value))).alias("_closing"),
+    def sightings(part: DataFrame) -> DataFrame:
+        return part.groupBy(*key, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
+
+    ordinary, hot = split_off_hot_keys(rows, key, hot_rows)
+    # Without hot keys there is little to combine early, so one shuffle serves the aggregate and the windows.
+    periods = _periods(sightings(ordinary.repartition(*key)), key, value)
+    return periods if hot is None else periods.unionByName(_periods_day_by_day(sightings(hot), key, value))
+
+
+def _periods(seen: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    in_order = Window.partitionBy(*key).orderBy("valid_from")
+    changes = seen.withColumn("_repeat", F.lag(value).over(in_order).eqNullSafe(F.col(value))).where("NOT _repeat")
+    version, end = F.row_number().over(in_order).cast("long"), F.lead("valid_from").over(in_order)
+    return changes.select(*key, version.alias("version"), value, "valid_from", end.alias("valid_to"))
+
+
+def _periods_day_by_day(seen: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """`_periods` within each day, joined up through one summary row per key and day."""
+    block = [*key, "_day"]
+    in_day = materialize(_periods(seen.withColumn("_day", utc_day("valid_from")), block, value))
+    days = in_day.groupBy(*block).agg(
+        F.count("*").alias("_periods"),
+        F.min_by(value, "version").alias("_opening"),
+        F.max_by(value, "version").alias("_closing"),
         F.min("valid_from").alias("_first"),
-        F.min("_next").alias("_second"),
+        F.min("valid_to").alias("_second"),
     )
 
-    # A day that opens with the previous day's closing value carries that version on.
+    # A day that opens with the previous day's closing value carries that period on.
     forward, backward = (Window.partitionBy(*key).orderBy(order("_day")) for order in (F.asc, F.desc))
     before = (Window.unboundedPreceding, -1)
     days = days.withColumn("_carried", F.lag("_closing").over(forward).eqNullSafe(F.col("_opening")))
     carried = F.col("_carried").cast("int")
-    earlier_versions = F.sum(F.col("_changes") - carried).over(forward.rowsBetween(*before))
+    earlier_periods = F.sum(F.col("_periods") - carried).over(forward.rowsBetween(*before))
     first_start = F.when(F.col("_carried"), F.col("_second")).otherwise(F.col("_first"))
     days = days.select(
         *block,
         "_carried",
-        (F.coalesce(earlier_versions, F.lit(0)) - carried).alias("_offset"),
+        (F.coalesce(earlier_periods, F.lit(0)) - carried).alias("_offset"),
         F.min(first_start).over(backward.rowsBetween(*before)).alias("_later_start"),
     )
 
     return (
-        changes.alias("changes")
-        .join(days.alias("days").hint("merge"), equal_or_both_null("changes", "days", block))
-        .where(~(F.col("_carried") & opens))
+        in_day.alias("in_day")
+        .join(days.alias("days"), equal_or_both_null("in_day", "days", block))
+        .where("version > 1 OR NOT _carried")
         .select(
-            *(f"changes.{name}" for name in key),
-            (F.col("_offset") + F.col("_step")).alias("version"),
+            *(f"in_day.{name}" for name in key),
+            (F.col("_offset") + F.col("version")).alias("version"),
             value,
             "valid_from",
-            F.coalesce("_next", "_later_start").alias("valid_to"),
+            F.coalesce("valid_to", "_later_start").alias("valid_to"),
         )
     )

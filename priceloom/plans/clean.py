@@ -7,8 +7,6 @@ then the highest values.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +14,12 @@ from pyspark.sql import functions as F
 from priceloom.functions.dates import is_iso_date
 from priceloom.operators.reshape import stack
 from priceloom.operators.sizing import cluster_if_small
-from priceloom.operators.versions import latest_version
+from priceloom.operators.versions import latest_value, latest_version
 from priceloom.rules import FUEL_COLUMNS, INDEX_RANGE, LEVEL, MARKET, WEEKLY_CHANGE
 from priceloom.sources.responses import NUMBER_FIELDS, TEXT_FIELDS
 
-
-def series_kind() -> Column:
-    """The kind of a raw pump-price row."""
-    return F.coalesce("series_type", F.lit(LEVEL))
+# The kind of a raw pump-price row, in SQL.
+SERIES_KIND = f"coalesce(series_type, '{LEVEL}')"
 
 
 @dataclass(frozen=True)
@@ -67,35 +63,38 @@ class Feed:
         """The order that decides between two rows with the same key."""
         return ["fetched_at", *self.measures]
 
-    def requirements(self) -> dict[str, Column]:
-        """What a raw row must satisfy, in order, under the reason that is given if it doesn't."""
-        required = {"unknown_series": series_kind() == LEVEL} if self.has_kinds else {}
-        required["missing_date"] = F.col("date").isNotNull()
+    def requirements(self) -> dict[str, str]:
+        """The SQL conditions that a raw row must meet, in order, each under the reason given if it doesn't."""
+        required = {"unknown_series": f"{SERIES_KIND} = '{LEVEL}'"} if self.has_kinds else {}
+        required["missing_date"] = "date IS NOT NULL"
         required["bad_date"] = is_iso_date("date")
         if "state" in self.labels:
-            required["missing_state"] = F.col("state").isNotNull()
+            required["missing_state"] = "state IS NOT NULL"
         if "index" in self.values:
-            required["missing_index"] = F.col("index").isNotNull()
-            required["index_out_of_range"] = F.col("index").between(*INDEX_RANGE)
+            required["missing_index"] = "index IS NOT NULL"
+            required["index_out_of_range"] = f"index BETWEEN {INDEX_RANGE[0]} AND {INDEX_RANGE[1]}"
         return required
 
     def is_usable(self) -> Column:
         """Whether a raw row meets every requirement; never null."""
-        return reduce(and_, self.requirements().values())
+        return F.expr(" AND ".join(self.requirements().values()))
 
-    def typed_columns(self) -> list[Column]:
-        """The clean columns, and `fetched_at`, in terms of a raw row."""
-        fields = {**self.labels, **self.values}
-        renamed = ((F.trim(raw) if raw == "state" else F.col(raw)).alias(name) for raw, name in fields.items())
-        return [F.col(MARKET), F.col("date").try_cast("date").alias(self.date), *renamed, F.col("fetched_at")]
+    def typed(self, raw: DataFrame, *carried: str) -> DataFrame:
+        """Raw rows under the clean columns, with `fetched_at` and any `carried` columns."""
+        sources = {**self.labels, **self.values}
+        renamed = (f"{'trim(state)' if field == 'state' else field} AS {name}" for field, name in sources.items())
+        return raw.selectExpr(MARKET, f"try_cast(date AS DATE) AS {self.date}", *renamed, "fetched_at", *carried)
 
     def usable(self, raw: DataFrame) -> DataFrame:
         """Every usable row, typed, superseded ones included."""
-        return raw.where(self.is_usable()).select(*self.typed_columns())
+        return self.typed(raw.where(self.is_usable()))
 
     def winners(self, usable: DataFrame) -> DataFrame:
         """The row that counts for each key, with its `fetched_at`."""
-        return latest_version(cluster_if_small(usable, self.series), self.key, self.precedence)
+        rows = cluster_if_small(usable, self.series)
+        if "index" in self.values:
+            return latest_value(rows, self.key, "fetched_at", self.values["index"], INDEX_RANGE)
+        return latest_version(rows, self.key, self.precedence)
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The clean table."""
@@ -104,11 +103,12 @@ class Feed:
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The refused rows, verbatim, with the first reason that applies. Change rows aren't faults."""
         if self.has_kinds:
-            raw = raw.where(series_kind() != WEEKLY_CHANGE)
-        types = {**dict.fromkeys(TEXT_FIELDS, "string"), **dict.fromkeys(NUMBER_FIELDS, "double")}
-        fields = (name if name in raw.columns else F.lit(None).cast(kind).alias(name) for name, kind in types.items())
-        reason = F.coalesce(*(F.when(~met, name) for name, met in self.requirements().items()))
-        return raw.where(~self.is_usable()).select(self.tag(), MARKET, *fields, "fetched_at", reason.alias("reason"))
+            raw = raw.where(f"{SERIES_KIND} != '{WEEKLY_CHANGE}'")
+        types = {**dict.fromkeys(TEXT_FIELDS, "STRING"), **dict.fromkeys(NUMBER_FIELDS, "DOUBLE")}
+        fields = (name if name in raw.columns else F.expr(f"NULL::{kind} AS {name}") for name, kind in types.items())
+        failures = " ".join(f"WHEN NOT ({met}) THEN '{reason}'" for reason, met in self.requirements().items())
+        refused = raw.where(~self.is_usable())
+        return refused.select(self.tag(), MARKET, *fields, "fetched_at", F.expr(f"CASE {failures} END AS reason"))
 
     def tag(self) -> Column:
         """The `dataset_id` column that tells this feed's rows apart in a report on all feeds."""

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.functions.numbers import pair_order
 from priceloom.operators.joins import flag_missing
 from priceloom.operators.reshape import stack
 from priceloom.operators.sizing import broadcast_if_small, cluster_if_small
@@ -20,7 +21,7 @@ def reconciliation(raw: Mapping[str, DataFrame], divisions: DataFrame) -> DataFr
     """Per feed and market, how many raw rows were filtered, superseded, unmapped and loaded."""
 
     def per_key(feed: Feed) -> DataFrame:
-        typed = raw[feed.dataset_id].select(*feed.typed_columns(), feed.is_usable().alias("usable"))
+        typed = feed.typed(raw[feed.dataset_id].withColumn("usable", feed.is_usable()), "usable")
         keys = typed.groupBy(*feed.key, "usable").count()
         if "division_code" in feed.key:
             keys = flag_missing(keys, divisions, ["division_code"], "unmapped")
@@ -47,13 +48,13 @@ def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
         values = rows.groupBy(*feed.key, *feed.measures).agg(
             F.count("*").alias("copies"), F.unix_micros(F.max("fetched_at")).alias("last_fetch")
         )
-        value = F.struct(*feed.measures).alias("value")
-        latest_high = F.max(F.struct("last_fetch", value))["value"]
-        latest_low = F.min(F.struct(-F.col("last_fetch"), value))["value"]
-        keys = values.groupBy(*feed.key).agg(
-            F.sum("copies").alias("n_rows"),
-            F.count("*").alias("n_values"),
-            (latest_high != latest_low).alias("ambiguous"),
+        # The latest fetch holds several values if the first and the last of them aren't the same one.
+        value, last_fetch = F.col("value_id"), F.col("last_fetch")
+        first, last = F.min_by(value, pair_order(-last_fetch, value)), F.max_by(value, pair_order(last_fetch, value))
+        keys = (
+            values.withColumn("value_id", F.monotonically_increasing_id())
+            .groupBy(*feed.key)
+            .agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_values"), (first != last).alias("ambiguous"))
         )
         return keys.where("n_rows > 1").withColumnRenamed(feed.date, "date_key").select(feed.tag(), "*")
 

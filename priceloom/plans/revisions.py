@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.dates import STAMPS_PER_YEAR, day_stamp
 from priceloom.functions.numbers import percent_change
-from priceloom.operators.joins import skew_join
-from priceloom.operators.sizing import cluster_if_small
+from priceloom.operators.skew import skew_join
 from priceloom.operators.versions import value_periods
 from priceloom.plans.clean import STATES
 from priceloom.rules import MARKET, OVERALL
@@ -14,7 +13,7 @@ from priceloom.rules import MARKET, OVERALL
 
 def revision_history(usable_states: DataFrame) -> DataFrame:
     """Every version of every state reading, with the period in which it was current."""
-    return value_periods(cluster_if_small(usable_states, STATES.series), STATES.key, "fetched_at", "cpi_index")
+    return value_periods(usable_states, STATES.key, "fetched_at", "cpi_index")
 
 
 def first_release(usable_national: DataFrame) -> DataFrame:

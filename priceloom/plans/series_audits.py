@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from priceloom import rules
 from priceloom.functions.dates import is_iso_date, month_start, months_crossed
 from priceloom.functions.numbers import as_decimal, exact_difference
-from priceloom.operators.joins import skew_join
+from priceloom.operators.skew import skew_join
 from priceloom.operators.reshape import as_rows, stack, to_long
 from priceloom.operators.series import in_date_order, month_breaks
 from priceloom.operators.sizing import cluster_if_small
-from priceloom.plans.clean import FEEDS, PRICES, STATES, Feed, series_kind
+from priceloom.plans.clean import FEEDS, PRICES, SERIES_KIND, STATES, Feed
 from priceloom.plans.marts import yoy, yoy_base
 from priceloom.plans.star import STATE, in_listed_divisions
 from priceloom.rules import MARKET
@@ -104,8 +104,8 @@ def yoy_violations(state_readings: DataFrame, limit: float = rules.MAX_ABS_YOY)
 def weekly_change_mismatches(raw_prices: DataFrame, tolerance: Decimal = Decimal("0.005")) -> DataFrame:
     """Published weekly changes that disagree with the difference between the published levels."""
     kinds = (rules.LEVEL, rules.WEEKLY_CHANGE)
-    dated = raw_prices.where(series_kind().isin(*kinds) & is_iso_date("date"))
-    rows = cluster_if_small(dated.select(*PRICES.typed_columns(), series_kind().alias("kind")), PRICES.series)
+    dated = raw_prices.where(is_iso_date("date")).withColumn("kind", F.expr(SERIES_KIND))
+    rows = cluster_if_small(PRICES.typed(dated.where(F.col("kind").isin(*kinds)), "kind"), PRICES.series)
     level, change = (F.max(F.when(F.col("kind") == kind, F.struct(*PRICES.precedence))) for kind in kinds)
     history = in_date_order(PRICES.series, "price_date")
     weeks = (

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions import display
-from priceloom.operators.joins import skew_join
+from priceloom.operators.skew import skew_join
 from priceloom.operators.numbering import number_within
 from priceloom.operators.reshape import as_rows, to_long
 from priceloom.operators.sizing import broadcast_if_small

@@ -9,7 +9,9 @@ from priceloom.jobs.refresh import Folders, refresh
 from priceloom.jobs.report import write_report
 from priceloom.operators.reshape import stack
 from priceloom.plans.clean import FEEDS
+from priceloom.queries.derived import Derived
 from priceloom.rules import MARKET
+from priceloom.session import run_together
 from priceloom.sources.responses import NUMBER_FIELDS, TEXT_FIELDS
 from priceloom.sources.tables import Inputs
 from priceloom.storage.scratch import output_folder
@@ -26,6 +28,20 @@ def _build(spark: SparkSession, data_dir: str, out_dir: str | None) -> Folders:
     return folders
 
 
+def _store_served_marts(spark: SparkSession, data_dir: str) -> str:
+    """Store only the four marts that the report and the extracts read, and return their scratch folder."""
+    data, folder = Derived(spark, data_dir), output_folder(spark)
+    with TableStore(spark, folder).revise() as draft:
+        run_together(
+            spark,
+            lambda: draft.replace("marts.cpi_yoy_national", data.cpi_yoy_national()),
+            lambda: draft.replace("marts.cpi_yoy_state", data.cpi_yoy_state()),
+            lambda: draft.replace("marts.fact_fuel_price", data.fact_fuel_price()),
+            lambda: draft.replace("marts.transport_vs_fuel", data.transport_vs_fuel()),
+        )
+    return folder
+
+
 def snapshot_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each feed's newest good response, and tell which feeds were refreshed, kept or failed."""
     return landing.land(Inputs(spark, data_dir).read("api_responses"), _folders(spark, out_dir).landing)
@@ -53,15 +69,13 @@ def quality_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def findings_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the warehouse, publish its report and chart data, and return each market's findings."""
-    folders = _build(spark, data_dir, out_dir)
-    return write_report(spark, folders.warehouse, folders.report)
+    """Store the marts, publish their report and chart data, and return each market's findings."""
+    return write_report(spark, _store_served_marts(spark, data_dir), _folders(spark, out_dir).report)
 
 
 def bi_export_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the warehouse, export its four CSV extracts, and describe what was written."""
-    folders = _build(spark, data_dir, out_dir)
-    return export_extracts(spark, folders.warehouse, folders.extracts)
+    """Store the marts, export them as four CSV extracts, and describe what was written."""
+    return export_extracts(spark, _store_served_marts(spark, data_dir), _folders(spark, out_dir).extracts)
 
 
 def refresh_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

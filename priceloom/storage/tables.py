@@ -159,6 +159,8 @@ class Draft(Version):
 
     def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> _Entry:
         part = uuid4().hex
+        if table.key:
+            rows = rows.sortWithinPartitions(*table.partition_by, table.key[0])
         FORMATS[table.format].write(rows, files.join(self.root, table.name, part), table.partition_by)
         self.entries[table.name] = _Entry(table, rows.schema.jsonValue(), [*kept, part])
         return self.entries[table.name]
@@ -170,11 +172,7 @@ class Draft(Version):
         while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
         folded = self._resolve(replace(entry, parts=entry.parts[first:]))
-        if entry.table.key:
-            folded = folded.repartition(*entry.table.key).sortWithinPartitions(*entry.table.key)
-        else:
-            folded = folded.hint("rebalance")
-        return self._write(entry.table, folded, kept=entry.parts[:first])
+        return self._write(entry.table, folded.hint("rebalance"), kept=entry.parts[:first])
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,7 @@ def test_iso_dates_are_recognised_among_all_near_misses(spark):
         characters[first], characters[second] = one, other
         texts.add("".join(characters))
     texts = list(texts)
-    assert evaluate(spark, "x STRING", zip(texts), is_iso_date("x")) == [names_a_day(text) for text in texts]
+    assert evaluate(spark, "x STRING", zip(texts), F.expr(is_iso_date("x"))) == [names_a_day(text) for text in texts]
 
 
 def test_months_crossed_counts_boundaries(spark):

@@ -1,5 +1,6 @@
 """The generic operators against plain Python, with hot keys and many partitions."""
 
+import math
 import random
 from datetime import date, timedelta
 from itertools import groupby, pairwise
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from priceloom.operators.cells import place_in_cells
 from priceloom.operators.components import connected_components
-from priceloom.operators.joins import filter_by_keys, flag_missing, skew_join
+from priceloom.operators.joins import filter_by_keys, flag_missing
 from priceloom.operators.linkage import linked_groups
 from priceloom.operators.neighbours import nearest_neighbours
 from priceloom.operators.numbering import number_rows, number_within
 from priceloom.operators.series import as_of_join
-from priceloom.operators.versions import latest_version, value_periods
+from priceloom.operators.skew import skew_join
+from priceloom.operators.versions import latest_value, latest_version, value_periods
 from tests.brute_force import all_distances, least_in_component
 from tests.tables import at, tuples
 
@@ -28,7 +30,17 @@ def test_latest_version_prefers_time_then_value_and_treats_null_as_a_key(spark):
     assert tuples(winners) == [(None, 2, None), ("a", 2, -1.0)]
 
 
-def test_value_periods_join_up_across_days(spark):
+def test_latest_value_tells_neighbouring_doubles_and_microseconds_apart(spark):
+    chance = random.Random(5)
+    times = [at(text) for text in ("1969-12-31T23:59:59.999999", "1970-01-01", "9999-01-01", "9999-01-01T00:00:00.000001")]
+    values = [10.0, math.nextafter(10, 11), math.nextafter(500, 0), 500.0]
+    rows = [(chance.randrange(200), chance.choice(times), chance.choice(values)) for _ in range(600)]
+    rows = spark.createDataFrame(rows, "k INT, t TIMESTAMP, v DOUBLE")
+    assert tuples(latest_value(rows, ["k"], "t", "v", (10, 500))) == tuples(latest_version(rows, ["k"], ["t"]))
+
+
+@pytest.mark.parametrize("hot_rows", [1, 150, 1_000], ids=["all keys hot", "some keys hot", "no key hot"])
+def test_value_periods_join_up_across_days(spark, hot_rows):
     chance, start = random.Random(1), at("2025-01-01")
     rows = [
         (chance.choice(["a", "a", "b", None]), start + timedelta(hours=chance.randrange(900)), chance.choice([1, 1, 1, 2]))
@@ -40,7 +52,7 @@ def test_value_periods_join_up_across_days(spark):
         starts = [next(run) for _, run in groupby(seen.items(), key=lambda item: item[1])]
         periods = pairwise([*starts, (None, None)])
         expected += [(key, number, value, begin, end) for number, ((begin, value), (end, _)) in enumerate(periods, 1)]
-    found = value_periods(spark.createDataFrame(rows, "k STRING, t TIMESTAMP, v INT"), ["k"], "t", "v")
+    found = value_periods(spark.createDataFrame(rows, "k STRING, t TIMESTAMP, v INT"), ["k"], "t", "v", hot_rows)
     assert [tuple(row.values()) for row in found.orderBy("k", "version").toArrow().to_pylist()] == expected
 
 
