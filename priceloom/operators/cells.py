@@ -24,7 +24,10 @@ MAX_DEPTH = 16
 _SAMPLES_PER_CELL = 16
 
 # Bounds the memory of one vectorised comparison.
-_PAIRS_PER_CHUNK = 2**20
+_PAIRS_PER_CHUNK = 2**18
+
+# Given pairs of row number and tree node, tells which of them a search should follow.
+NodeFilter = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -50,14 +53,23 @@ class Boxes:
     low: np.ndarray
     high: np.ndarray
 
-    def near(self, positions: np.ndarray, reach: np.ndarray, norm: float) -> tuple[np.ndarray, np.ndarray]:
+    @property
+    def n_cells(self) -> int:
+        """The number of cells, which is also the number of the first."""
+        return len(self.low) // 2
+
+    def near(
+        self, positions: np.ndarray, reach: np.ndarray, norm: float, worth_entering: NodeFilter | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of row number and cell whose box is closer to that row's position than its `reach`."""
         rows, nodes = np.arange(len(positions)), np.ones(len(positions), np.int64)
-        while len(nodes) and 2 * nodes[0] < len(self.low):
+        while len(nodes) and nodes[0] < self.n_cells:
             rows, nodes = rows.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
             gaps = np.maximum(self.low[nodes] - positions[rows], positions[rows] - self.high[nodes]).clip(min=0)
-            close = np.linalg.norm(gaps, norm, axis=1) < reach[rows]
-            rows, nodes = rows[close], nodes[close]
+            enter = np.linalg.norm(gaps, norm, axis=1) < reach[rows]
+            if worth_entering:
+                enter[np.flatnonzero(enter)] = worth_entering(rows[enter], nodes[enter])
+            rows, nodes = rows[enter], nodes[enter]
         return rows, nodes
 
 
@@ -125,7 +137,10 @@ def _principal_axes(sample: np.ndarray) -> np.ndarray:
 def receive_visitors(
     members: DataFrame, visitors: DataFrame, compare: Callable[[pa.Table, pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Call `compare` with each cell's members and its visitors, who stream past one batch at a time."""
+    """Call `compare` with each cell's members and its visitors, who stream past one batch at a time.
+
+    Both come in the order of their ids, so a task that is run again gives the very same rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_turn = [], None
@@ -141,4 +156,4 @@ def receive_visitors(
 
     turn = 2 * F.col("cell")
     queue = members.withColumn("turn", turn).unionByName(visitors.withColumn("turn", turn + 1), True)
-    return queue.repartition("cell").sortWithinPartitions("turn").mapInArrow(run, schema)
+    return queue.repartition("cell").sortWithinPartitions("turn", "id").mapInArrow(run, schema)

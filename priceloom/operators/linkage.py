@@ -1,25 +1,59 @@
-"""Exact single-linkage grouping that never lists the linked pairs, of which a dense cloud has too many."""
+"""Exact single-linkage grouping that never lists the linked pairs, of which a dense cloud has too many.
+
+Every point carries a label that stands for a group known to be connected. Labels are merged in three steps:
+
+1. within each cell;
+2. by scouting, in which a point visits a couple of nearby cells, which is enough to join up dense regions;
+3. by visiting every cell in reach, except where that provably can't reveal anything new.
+
+The idea of the last two is from Sutton, Ben-Nun and Barak, "Optimizing Parallel Graph Connectivity
+Computation via Subgraph Sampling" (2018).
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.operators.cells import POINTS_PER_CELL, chunks, place_in_cells, receive_visitors, to_matrix
+from priceloom.operators.cells import (
+    POINTS_PER_CELL,
+    Boxes,
+    NodeFilter,
+    chunks,
+    place_in_cells,
+    receive_visitors,
+    to_matrix,
+)
 from priceloom.operators.components import connected_components
+from priceloom.operators.skew import skew_join
 from priceloom.storage.scratch import materialize
 
+_SCOUTED_CELLS = 2
+
+# With no more cells than this, visiting all of them costs less than scouting first.
+_MAX_CELLS_UNSCOUTED = 8
+
+_MIXED = -1
+
+# Given a batch of points, returns pairs of row number and a cell for that point to visit.
+Itinerary = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
-def _linked_roots(members: pa.Table, others: pa.Table | pa.RecordBatch, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct `label` values of both sides, and for each the least label that links connect it with."""
+
+def _linked_roots(
+    members: pa.Table, others: pa.Table | pa.RecordBatch, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct labels of both sides, and for each the least label that links connect it with."""
     labels, slots = np.unique(np.append(members["label"], others["label"]), return_inverse=True)
     member_slots, other_slots = slots[: len(members)], slots[len(members) :]
-    member_axes, other_axes = to_matrix(members["position"]).T, to_matrix(others["position"]).T
+    member_axes, other_axes = to_matrix(members["position"]).T.copy(), to_matrix(others["position"]).T
     root = np.arange(len(labels))
     for chunk in chunks(len(others), len(members)):
         linked = root[other_slots[chunk], None] != root[member_slots]
         for theirs, ours in zip(other_axes[:, chunk, None], member_axes, strict=True):
-            linked &= (ours >= theirs - tolerance) & (ours <= theirs + tolerance)
+            if linked.any():
+                linked &= (ours >= theirs - tolerance) & (ours <= theirs + tolerance)
         rows, columns = np.nonzero(linked)
         left, right = other_slots[chunk][rows], member_slots[columns]
         while len(left):
@@ -32,32 +66,71 @@ def _linked_roots(members: pa.Table, others: pa.Table | pa.RecordBatch, toleranc
     return labels, labels[root]
 
 
-def linked_groups(points: DataFrame, tolerance: float, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
-    """Give stored rows of `id` and `vector` a `group`: the least id that a chain of links leads to.
-
-    Two points are linked if they differ by at most `tolerance` in every coordinate. Each cell first
-    shrinks its own groups to one label each, and only merges of labels enter the search for components.
-    """
-    placed, boxes = place_in_cells(points, points_per_cell, rotate=False)
-
-    def label_cell(cell: pa.Table) -> pa.Table:
+def _merge_within_cells(members: DataFrame, tolerance: float) -> DataFrame:
+    def relabel(cell: pa.Table) -> pa.Table:
         labels, roots = _linked_roots(cell, cell, tolerance)
         return cell.drop_columns("label").append_column("label", [roots[np.searchsorted(labels, cell["label"])]])
 
-    def plan_visits(batches):
+    return members.groupBy("cell").applyInArrow(relabel, members.schema)
+
+
+def _merge_by_visits(members: DataFrame, itinerary: Itinerary, tolerance: float) -> DataFrame:
+    def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reach = np.full(len(batch), np.nextafter(tolerance, np.inf))
-            rows, cells = boxes.near(to_matrix(batch["position"]), reach, norm=np.inf)
-            onward = cells > batch["cell"].to_numpy()[rows]
-            yield batch.select(["position", "label"]).take(rows[onward]).append_column("cell", cells[onward])
+            rows, cells = itinerary(batch)
+            away = cells != batch["cell"].to_numpy()[rows]
+            yield batch.drop_columns("cell").take(rows[away]).append_column("cell", cells[away])
 
     def merges(hosts: pa.Table, visitors: pa.RecordBatch) -> pa.RecordBatch:
         labels, roots = _linked_roots(hosts, visitors, tolerance)
         return pa.record_batch({"label": labels, "root": roots}).filter(labels != roots)
 
-    placed = placed.withColumn("label", F.col("id"))
-    members = materialize(placed.groupBy("cell").applyInArrow(label_cell, placed.schema))
-    visits = members.mapInArrow(plan_visits, "position ARRAY<DOUBLE>, label BIGINT, cell BIGINT")
+    visits = members.mapInArrow(set_out, "id BIGINT, position ARRAY<DOUBLE>, label BIGINT, cell BIGINT")
     roots = connected_components(receive_visitors(members, visits, merges, "label BIGINT, root BIGINT"))
-    grouped = members.join(roots.withColumnRenamed("node", "label"), "label", "left")
-    return grouped.select("id", F.coalesce("root", "label").alias("group"))
+    merged = skew_join(members, roots.withColumnRenamed("node", "label"), ["label"], spread_by=["id"], how="left")
+    return merged.withColumn("label", F.coalesce("root", "label")).drop("root")
+
+
+def _prevailing_labels(members: DataFrame, boxes: Boxes) -> np.ndarray:
+    """For each tree node, the label that is the most common in every cell below it, or else `_MIXED`."""
+    prevailing = np.full(2 * boxes.n_cells, _MIXED)
+    sizes = members.groupBy("cell", "label").count()
+    for cell, label in sizes.groupBy("cell").agg(F.max_by("label", "count")).collect():
+        prevailing[cell] = label
+    for node in reversed(range(1, boxes.n_cells)):
+        if prevailing[2 * node] == prevailing[2 * node + 1]:
+            prevailing[node] = prevailing[2 * node]
+    return prevailing
+
+
+def linked_groups(points: DataFrame, tolerance: float, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
+    """Give stored rows of non-negative `id` and `vector` a `group`: the least id that a chain of links leads to.
+
+    Two points are linked if they differ by at most `tolerance` in every coordinate.
+    """
+    placed, boxes = place_in_cells(points, points_per_cell, rotate=False)
+    members = materialize(_merge_within_cells(placed.withColumn("label", F.col("id")), tolerance))
+
+    def cells_in_reach(batch: pa.RecordBatch, worth_entering: NodeFilter) -> tuple[np.ndarray, np.ndarray]:
+        reach = np.full(len(batch), np.nextafter(tolerance, np.inf))
+        return boxes.near(to_matrix(batch["position"]), reach, np.inf, worth_entering)
+
+    def scout(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        chance = np.random.default_rng(batch["id"][0].as_py())
+        return cells_in_reach(batch, lambda rows, _: chance.random(len(rows)) < _SCOUTED_CELLS / np.bincount(rows)[rows])
+
+    if boxes.n_cells > _MAX_CELLS_UNSCOUTED:
+        members = materialize(_merge_by_visits(members, scout, tolerance))
+    prevailing = _prevailing_labels(members, boxes)
+
+    def sweep(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        # A pair goes unchecked only if both points bear the one label that prevails in both their cells.
+        labels, homes = batch["label"].to_numpy(), batch["cell"].to_numpy()
+        in_minority = labels != prevailing[homes]
+        rows, cells = cells_in_reach(batch, lambda rows, nodes: in_minority[rows] | (prevailing[nodes] != labels[rows]))
+        covered_from_there = (cells < homes[rows]) & (prevailing[cells] != prevailing[homes[rows]])
+        return rows[~covered_from_there], cells[~covered_from_there]
+
+    if boxes.n_cells > 1:
+        members = _merge_by_visits(members, sweep, tolerance)
+    return members.select("id", F.col("label").alias("group"))

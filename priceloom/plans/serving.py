@@ -100,7 +100,10 @@ def kpi_tiles(kpi_rows: DataFrame) -> DataFrame:
 
 
 def division_options(national: DataFrame) -> DataFrame:
-    """The divisions that each market's explorer offers, in order, and the last year it can start from."""
+    """The divisions that each market's explorer offers, in order, and the last year it can start from.
+
+    Only names and dates are read, and repeated rows make no difference.
+    """
     offered = national.groupBy(MARKET, "division_code", "division_name").agg(F.max("month_date").alias("last"))
     market = Window.partitionBy(MARKET)
     return offered.withColumns(

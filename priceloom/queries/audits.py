@@ -8,7 +8,7 @@ from priceloom.plans import load_audits, revisions, series_audits, snapshots, st
 from priceloom.plans.clean import FEEDS, NATIONAL, PRICES, STATES
 from priceloom.queries.derived import Derived
 from priceloom.queries.replays import FIRST_LOAD, split_at
-from priceloom.storage.scratch import output_folder
+from priceloom.storage.scratch import materialize, output_folder
 from priceloom.storage.tables import TableStore
 
 
@@ -43,7 +43,7 @@ def fact_orphan_audit(spark: SparkSession, data_dir: str, dimensions_as_of: date
     """The state facts that would be orphans if the dimensions were not refreshed along with them."""
     data = Derived(spark, data_dir)
     known = {feed.dataset_id: split_at(data.usable(feed), dimensions_as_of)[0] for feed in FEEDS}
-    dim_date = star.date_dimension(known[feed.dataset_id].select(feed.date) for feed in FEEDS)
+    dim_date = materialize(star.date_dimension(known[feed.dataset_id].select(feed.date) for feed in FEEDS))
     return load_audits.orphans(data.clean(STATES), known[STATES.dataset_id], dim_date, data.read("divisions"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.plans import serving, transport
 from priceloom.plans.clean import NATIONAL
 from priceloom.plans.findings import findings, summary_lines
+from priceloom.plans.star import in_listed_divisions
 from priceloom.queries.derived import Derived
 
 
@@ -41,7 +42,8 @@ def transport_fuel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def division_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The divisions and the last starting year that the explorer can offer in each market."""
-    return serving.division_options(Derived(spark, data_dir).cpi_yoy_national())
+    data = Derived(spark, data_dir)
+    return serving.division_options(in_listed_divisions(data.usable(NATIONAL), data.read("divisions")))
 
 
 def explorer_default_view(spark: SparkSession, data_dir: str) -> DataFrame:

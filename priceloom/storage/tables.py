@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom.operators.joins import filter_by_keys
+from priceloom.operators.sizing import is_small
 from priceloom.operators.versions import latest_version
 from priceloom.storage import files
 from priceloom.storage.formats import FORMATS
@@ -121,12 +122,12 @@ class Version:
     def _resolve(self, entry: _Entry) -> DataFrame:
         if len(entry.parts) == 1:
             return self._read_part(entry, entry.parts[0])
-        if not entry.table.key:
-            return self._scan(entry).drop("_part")
-        # The oldest part is by far the largest. Its rows pass straight through unless merged over.
         scanned = self._scan(entry)
         oldest, later = scanned.where("_part = 0"), scanned.where("_part > 0")
         merged_keys = later.select(*entry.table.key)
+        if not entry.table.key or not is_small(merged_keys):
+            return self._winners(entry, scanned)
+        # While little has been merged over the oldest and largest part, the rest of it needs no shuffle.
         contested = filter_by_keys(oldest, merged_keys).unionByName(later)
         untouched = filter_by_keys(oldest, merged_keys, keep=False).drop("_part")
         return untouched.unionByName(self._winners(entry, contested))
