@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.jobs.checks import check_warehouse
+from priceloom.jobs.dashboard import market_dashboard
 from priceloom.jobs.export import EXTRACTS, export_extracts
 from priceloom.jobs.landing import land, raw_feeds
 from priceloom.jobs.refresh import Folders, refresh
 from priceloom.jobs.report import write_report
 from priceloom.jobs.warehouse import build_warehouse, open_warehouse, profile, register_tables
 from priceloom.plans.quality import Thresholds
+from priceloom.plans.serving import DEFAULT_FROM_YEAR
 from priceloom.session import build_session
 from priceloom.sources.divisions import standard_divisions
 from priceloom.sources.responses import read_snapshot_files
@@ -91,6 +93,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace, folders: Folders) ->
     refresh(responses, divisions, folders, _thresholds(spark, args), args.load_id).show(truncate=False)
 
 
+def _dashboard(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
+    """Print the views of one market's dashboard."""
+    views = market_dashboard(open_warehouse(spark, folders.warehouse), args.market, args.division, args.from_year)
+    for name, view in views.items():
+        print(name)
+        view.show(args.rows, truncate=False)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
     """Run Spark SQL on the warehouse, whose tables are named as in marts.cpi_yoy_national."""
     register_tables(open_warehouse(spark, folders.warehouse))
@@ -120,11 +130,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    landing, build, check = command("land", _land), command("build", _build), command("check", _check)
+    landing = command("land", _land)
+    build = command("build", _build)
+    check = command("check", _check)
     command("report", _report)
     command("export", _export)
-    whole, sql = command("refresh", _refresh), command("sql", _sql)
-    stream, unused = command("stream", _stream), command("unused", _unused)
+    whole = command("refresh", _refresh)
+    dashboard = command("dashboard", _dashboard)
+    sql = command("sql", _sql)
+    stream = command("stream", _stream)
+    unused = command("unused", _unused)
 
     for lands in (landing, whole):
         source = lands.add_mutually_exclusive_group(required=True)
@@ -135,11 +150,15 @@ def _parser() -> argparse.ArgumentParser:
         builds.add_argument("--load-id", help="a name under which a stopped build can be resumed")
     for checks in (check, whole):
         checks.add_argument("--thresholds", help="a TOML file with limits that differ from the defaults")
+    for prints in (dashboard, sql):
+        prints.add_argument("--rows", type=int, default=20, help="how many rows to print")
     landing.add_argument("--dataset", choices=DATASETS, help="land only this dataset")
     build.add_argument("--inputs", help="the folder of input tables")
     build.add_argument("--from-landing", action="store_true", help="take only the divisions from --inputs")
+    dashboard.add_argument("market", type=int)
+    dashboard.add_argument("--division", action="append", help="a division's name; may be repeated")
+    dashboard.add_argument("--from-year", type=int, default=DEFAULT_FROM_YEAR, help="the first year of the history")
     sql.add_argument("statement")
-    sql.add_argument("--rows", type=int, default=20, help="how many rows to print")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inputs", required=True, help="the folder of input tables")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

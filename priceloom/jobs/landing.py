@@ -71,8 +71,8 @@ def land(responses: DataFrame, landing_dir: str, dataset: str | None = None) ->
 
 def find_snapshot(spark: SparkSession, landing_dir: str, market_id: int, dataset: str) -> str | None:
     """The body of one feed's snapshot, or None if it has none. Only the file that holds it is opened."""
-    of_market = F.col(MARKET) == market_id
-    entry = TableStore(spark, landing_dir).read(CATALOG.name).where(of_market & (F.col("dataset_id") == dataset)).first()
+    catalog, of_market = TableStore(spark, landing_dir).read(CATALOG.name), F.col(MARKET) == market_id
+    entry = catalog.where(of_market & (F.col("dataset_id") == dataset)).first()
     if entry is None:
         return None
     path = files.join(landing_dir, SNAPSHOTS.name, entry.file)
@@ -82,5 +82,5 @@ def find_snapshot(spark: SparkSession, landing_dir: str, market_id: int, dataset
 def raw_feeds(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
     """The records of the current snapshots by dataset, malformed ones included and marked."""
     snapshots = TableStore(spark, landing_dir).read(SNAPSHOTS.name)
-    bodies = {name: snapshots.where(F.col("dataset_id") == name).select(MARKET, "fetched_at", "body") for name in DATASETS}
-    return {name: records(rows) for name, rows in bodies.items()}
+    rows = records(snapshots.select(*FEED, "fetched_at", "body"))
+    return {name: rows.where(F.col("dataset_id") == name).drop("dataset_id") for name in DATASETS}

@@ -93,14 +93,18 @@ def build_warehouse(
         raise ValueError("a load id may hold only letters, digits, '_', '.' and '-'")
     spark = divisions.sparkSession
     load = TableStore(spark, warehouse_dir, log=f"_loads/{load_id or uuid4().hex}")
-    writers = (partial(write_raw_layer, feeds=feeds), write_clean_layer, partial(write_marts_layer, divisions=divisions))
+    writers = {
+        "raw": partial(write_raw_layer, feeds=feeds),
+        "clean": write_clean_layer,
+        "marts": partial(write_marts_layer, divisions=divisions),
+    }
 
     finished = load.latest().notes
-    for layer, write in zip(LAYERS, writers, strict=True):
+    for layer in LAYERS:
         if layer not in finished:
             logger.info("writing the %s layer of %s", layer, warehouse_dir)
             with load.revise() as draft:
-                write(draft)
+                writers[layer](draft)
                 draft.notes[layer] = "written"
         if layer == stop_after:
             return

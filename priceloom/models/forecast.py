@@ -29,10 +29,12 @@ def forecast_indexes(
     offset = F.when(F.dayofmonth(day) == 1, months_crossed(origin, day))
     readings = national_readings.withColumn("offset", offset).withColumn("ahead", F.pmod("offset", F.lit(12)))
 
+    # Each past reading is compared with the latest anniversary of the origin before it.
     anniversary = F.when(F.col("ahead") == 0, F.struct("offset", index))
     start = F.last(anniversary, ignorenulls=True).over(in_date_order(NATIONAL.series, "month_date"))
     comparable = F.col("offset").between(-12 * years, 0) & (F.col("offset") - F.col("start.offset") < 12)
-    readings = readings.withColumn("start", start).withColumn("growth", F.when(comparable, index / F.col("start.cpi_index")))
+    growth = F.when(comparable, index / F.col("start.cpi_index"))
+    readings = readings.withColumn("start", start).withColumn("growth", growth)
 
     steps = (
         F.struct(

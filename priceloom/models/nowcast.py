@@ -80,8 +80,8 @@ def nowcast_transport(clean_national: DataFrame, fuel_monthly: DataFrame, first_
         {"season": F.month("month_date"), "unexplained": F.when(is_training, F.col("index_growth") - from_fuel)}
     )
     drift = F.coalesce(F.avg("unexplained").over(market), F.lit(0.0))
-    seasonal_total = F.coalesce(F.sum("unexplained").over(season), F.lit(0.0))
-    usual = (seasonal_total + _SEASON_PRIOR_MONTHS * drift) / (F.count("unexplained").over(season) + _SEASON_PRIOR_MONTHS)
+    seasonal_total = F.coalesce(F.sum("unexplained").over(season), F.lit(0.0)) + _SEASON_PRIOR_MONTHS * drift
+    usual = seasonal_total / (F.count("unexplained").over(season) + _SEASON_PRIOR_MONTHS)
     predicted = 100 * (F.col("carried_ratio") * (1 + from_fuel + usual) - 1)
     return (
         months.withColumn("predicted_yoy_pct", predicted)

@@ -52,7 +52,8 @@ def comovement_groups(profiles: DataFrame, tolerance_pp: float = 0.5) -> DataFra
     halves = (F.shiftright(MARKET, 32), F.col(MARKET).bitwiseAND(2**32 - 1))
     market = F.array(*((half * 1_000 * (tolerance + 1)).cast("double") for half in halves))
     vector = F.concat(market, F.transform("profile", lambda figure: F.rint(100 * figure)))
-    members = materialize(states.drop("profile").join(linked_groups(states.select("id", vector.alias("vector")), tolerance), "id"))
+    grouped = linked_groups(states.select("id", vector.alias("vector")), tolerance)
+    members = materialize(states.drop("profile").join(grouped, "id"))
     groups = members.groupBy("group").agg(F.min("state_name").alias("group_name"), F.count("*").alias("group_size"))
     return skew_join(members, groups, ["group"], spread_by=["id"]).select(*STATE, "group_name", "group_size")
 

@@ -48,8 +48,12 @@ def chunks(n_rows: int, n_partners: int) -> Iterator[slice]:
 
 @dataclass(frozen=True)
 class Boxes:
-    """The bounding box of every tree node. Node n has the children 2n and 2n+1; the leaves are the cells."""
+    """The bounding box of every tree node. Node n has the children 2n and 2n+1; the leaves are the cells.
 
+    The boxes' sides lie along the columns of the orthonormal `basis`.
+    """
+
+    basis: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
@@ -59,9 +63,10 @@ class Boxes:
         return len(self.low) // 2
 
     def near(
-        self, positions: np.ndarray, reach: np.ndarray, norm: float, worth_entering: NodeFilter | None = None
+        self, vectors: np.ndarray, reach: np.ndarray, norm: float, worth_entering: NodeFilter | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of row number and cell whose box is closer to that row's position than its `reach`."""
+        """The pairs of row number and cell whose box is closer to that row's vector than its `reach`."""
+        positions = vectors @ self.basis
         rows, nodes = np.arange(len(positions)), np.ones(len(positions), np.int64)
         while len(nodes) and nodes[0] < self.n_cells:
             rows, nodes = rows.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
@@ -81,13 +86,16 @@ def _fit_splits(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]
         if len(points):
             lower, median, upper = np.percentile(points, [25, 50, 75], axis=0)
             axes[node] = np.argmax(upper - lower)
-            thresholds[node] = median[axes[node]]
+            values, middle = points[:, axes[node]], median[axes[node]]
+            ties_go_above = (values > middle).sum() < (values < middle).sum()
+            thresholds[node] = np.nextafter(middle, -np.inf) if ties_go_above else middle
         above = points[:, axes[node]] > thresholds[node]
         held[2 * node], held[2 * node + 1] = points[~above], points[above]
     return axes, thresholds
 
 
-def _measure_boxes(placed: DataFrame, depth: int, dimensions: int) -> Boxes:
+def _measure_boxes(placed: DataFrame, depth: int, basis: np.ndarray) -> Boxes:
+    dimensions = len(basis)
     corners = (F.array(*(end(F.col("position")[axis]) for axis in range(dimensions))) for end in (F.min, F.max))
     low, high = (np.full((2 ** (depth + 1), dimensions), empty) for empty in (np.inf, -np.inf))
     for cell, least, greatest in placed.groupBy("cell").agg(*corners).collect():
@@ -95,13 +103,13 @@ def _measure_boxes(placed: DataFrame, depth: int, dimensions: int) -> Boxes:
     for node in reversed(range(1, 2**depth)):
         children = [2 * node, 2 * node + 1]
         low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
-    return Boxes(low, high)
+    return Boxes(basis, low, high)
 
 
 def place_in_cells(points: DataFrame, points_per_cell: int, rotate: bool) -> tuple[DataFrame, Boxes]:
-    """Turn stored rows of `id` and `vector` into rows of `id`, `position` and `cell`; also return the `Boxes`.
+    """Give stored rows of `id` and `vector` their `cell`, and measure the cells' boxes.
 
-    With `rotate`, positions are along the principal axes, which keeps Euclidean distances and makes the
+    With `rotate`, space is cut along the principal axes, which keeps Euclidean distances and makes the
     boxes of correlated data far tighter.
     """
     n_points, dimensions = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
@@ -117,14 +125,16 @@ def place_in_cells(points: DataFrame, points_per_cell: int, rotate: bool) -> tup
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            positions, offsets = to_matrix(batch["vector"]) @ basis, batch["offset"].to_numpy()
+            vectors = to_matrix(batch["vector"])
+            positions, offsets = vectors @ basis, batch["offset"].to_numpy()
             rows, cells = np.arange(len(batch)), np.ones(len(batch), np.int64)
             for _ in range(depth):
                 cells = 2 * cells + (positions[rows, axes[cells]] + offsets > thresholds[cells])
-            yield pa.record_batch({"id": batch["id"], "position": to_vectors(positions), "cell": cells})
+            placed = [batch["id"], to_vectors(vectors), cells, to_vectors(positions)]
+            yield pa.record_batch(placed, ["id", "vector", "cell", "position"])
 
-    placed = points.mapInArrow(place, "id BIGINT, position ARRAY<DOUBLE>, cell BIGINT")
-    return placed, _measure_boxes(placed, depth, dimensions)
+    placed = points.mapInArrow(place, "id BIGINT, vector ARRAY<DOUBLE>, cell BIGINT, position ARRAY<DOUBLE>")
+    return placed.drop("position"), _measure_boxes(placed, depth, basis)
 
 
 def _principal_axes(sample: np.ndarray) -> np.ndarray:

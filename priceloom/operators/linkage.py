@@ -47,7 +47,7 @@ def _linked_roots(
     """The distinct labels of both sides, and for each the least label that links connect it with."""
     labels, slots = np.unique(np.append(members["label"], others["label"]), return_inverse=True)
     member_slots, other_slots = slots[: len(members)], slots[len(members) :]
-    member_axes, other_axes = to_matrix(members["position"]).T.copy(), to_matrix(others["position"]).T
+    member_axes, other_axes = to_matrix(members["vector"]).T.copy(), to_matrix(others["vector"]).T
     root = np.arange(len(labels))
     for chunk in chunks(len(others), len(members)):
         linked = root[other_slots[chunk], None] != root[member_slots]
@@ -85,7 +85,7 @@ def _merge_by_visits(members: DataFrame, itinerary: Itinerary, tolerance: float)
         labels, roots = _linked_roots(hosts, visitors, tolerance)
         return pa.record_batch({"label": labels, "root": roots}).filter(labels != roots)
 
-    visits = members.mapInArrow(set_out, "id BIGINT, position ARRAY<DOUBLE>, label BIGINT, cell BIGINT")
+    visits = members.mapInArrow(set_out, "id BIGINT, vector ARRAY<DOUBLE>, label BIGINT, cell BIGINT")
     roots = connected_components(receive_visitors(members, visits, merges, "label BIGINT, root BIGINT"))
     merged = skew_join(members, roots.withColumnRenamed("node", "label"), ["label"], spread_by=["id"], how="left")
     return merged.withColumn("label", F.coalesce("root", "label")).drop("root")
@@ -113,11 +113,15 @@ def linked_groups(points: DataFrame, tolerance: float, points_per_cell: int = PO
 
     def cells_in_reach(batch: pa.RecordBatch, worth_entering: NodeFilter) -> tuple[np.ndarray, np.ndarray]:
         reach = np.full(len(batch), np.nextafter(tolerance, np.inf))
-        return boxes.near(to_matrix(batch["position"]), reach, np.inf, worth_entering)
+        return boxes.near(to_matrix(batch["vector"]), reach, np.inf, worth_entering)
 
     def scout(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         chance = np.random.default_rng(batch["id"][0].as_py())
-        return cells_in_reach(batch, lambda rows, _: chance.random(len(rows)) < _SCOUTED_CELLS / np.bincount(rows)[rows])
+
+        def a_few_at_random(rows: np.ndarray, _: np.ndarray) -> np.ndarray:
+            return chance.random(len(rows)) < _SCOUTED_CELLS / np.bincount(rows)[rows]
+
+        return cells_in_reach(batch, a_few_at_random)
 
     if boxes.n_cells > _MAX_CELLS_UNSCOUTED:
         members = materialize(_merge_by_visits(members, scout, tolerance))

@@ -14,16 +14,16 @@ _TIE = 1e-9
 def _closest(members: pa.Table, seekers: pa.Table | pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per seeker, the ids and distances of up to `k` closest members. Its distance to itself is infinite."""
     ids, seeker_ids = members["id"].to_numpy(), seekers["id"].to_numpy()[:, None]
-    candidates = to_matrix(members["position"])
+    candidates = to_matrix(members["vector"])
     centre = np.median(candidates, axis=0)
-    candidates, positions = candidates - centre, to_matrix(seekers["position"]) - centre
+    candidates, vectors = candidates - centre, to_matrix(seekers["vector"]) - centre
     k = min(k, len(ids))
-    picks = np.empty((len(positions), k), np.int64)
-    for chunk in chunks(len(positions), len(ids)):
-        ranking = (candidates**2).sum(axis=1) - 2 * positions[chunk] @ candidates.T
+    picks = np.empty((len(vectors), k), np.int64)
+    for chunk in chunks(len(vectors), len(ids)):
+        ranking = (candidates**2).sum(axis=1) - 2 * vectors[chunk] @ candidates.T
         ranking[seeker_ids[chunk] == ids] = np.inf
         picks[chunk] = np.argpartition(ranking, k - 1, axis=1)[:, :k]
-    distances = np.linalg.norm(positions[:, None] - candidates[picks], axis=2)
+    distances = np.linalg.norm(vectors[:, None] - candidates[picks], axis=2)
     return ids[picks], np.where(ids[picks] == seeker_ids, np.inf, distances)
 
 
@@ -37,10 +37,10 @@ def nearest_neighbours(points: DataFrame, k: int, points_per_cell: int = POINTS_
     def plan_visits(cell: pa.Table) -> pa.Table:
         _, distances = _closest(cell, cell, k)
         home, reach = cell["cell"].to_numpy(), distances.max(axis=1)
-        rows, cells = boxes.near(to_matrix(cell["position"]), reach - _TIE, norm=2)
+        rows, cells = boxes.near(to_matrix(cell["vector"]), reach - _TIE, norm=2)
         away = cells != home[rows]
         rows, cells = np.append(np.arange(len(cell)), rows[away]), np.append(home, cells[away])
-        visitors = cell.select(["id", "position"]).take(rows)
+        visitors = cell.select(["id", "vector"]).take(rows)
         return visitors.append_column("cell", [cells]).append_column("reach", [reach[rows]])
 
     def offer_peers(hosts: pa.Table, visitors: pa.RecordBatch) -> pa.RecordBatch:

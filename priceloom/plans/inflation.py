@@ -7,28 +7,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions.aggregates import highest, lowest
-from priceloom.functions.numbers import percent_change
+from priceloom.functions.numbers import percent_change, to_hundredths
 from priceloom.operators.series import calendar_months, year_earlier
 from priceloom.plans.clean import NATIONAL, STATES
-from priceloom.plans.marts import yoy
+from priceloom.plans.marts import with_inflation
 from priceloom.rules import MARKET, OVERALL
 
 
 def calendar_yoy(state_readings: DataFrame) -> DataFrame:
     """Change against the same date a year before, beside the marts' change against twelve readings before."""
-    base = year_earlier("cpi_index", STATES.series, "month_date")
-    return state_readings.select(
-        *STATES.key,
-        "cpi_index",
-        yoy("cpi_index", STATES.series).alias("row_yoy_pct"),
-        percent_change(F.col("cpi_index"), base).alias("yoy_pct"),
-    ).select(
-        *STATES.key,
-        "cpi_index",
-        "yoy_pct",
-        "row_yoy_pct",
-        (~F.col("yoy_pct").eqNullSafe(F.col("row_yoy_pct"))).alias("differs"),
-    )
+    row_based = with_inflation(state_readings, STATES, "row_yoy_pct")
+    based = row_based.withColumn("base", year_earlier("cpi_index", STATES.series, "month_date"))
+    change = percent_change(F.col("cpi_index"), F.col("base"))
+    both = based.select(*STATES.key, "cpi_index", change.alias("yoy_pct"), "row_yoy_pct")
+    return both.withColumn("differs", ~F.col("yoy_pct").eqNullSafe(F.col("row_yoy_pct")))
 
 
 def hottest_divisions(national: DataFrame, top: int = 3) -> DataFrame:
@@ -42,6 +34,23 @@ def hottest_divisions(national: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
+def breadth(national: DataFrame, high_pct: float = 3.0) -> DataFrame:
+    """Per market and month, the headline beside the median division and how many rise fast or fall.
+
+    A headline far from the median comes from a few divisions, not from prices in general.
+    """
+    is_overall = F.col("division_code") == OVERALL
+    division_yoy = F.when(~is_overall, F.col("yoy_pct"))
+    months = national.where("yoy_pct IS NOT NULL").groupBy(MARKET, "month_date")
+    return months.agg(
+        F.max(F.when(is_overall, F.col("yoy_pct"))).alias("headline_yoy_pct"),
+        F.round(F.median(division_yoy), 3).alias("median_yoy_pct"),
+        F.count(division_yoy).alias("n_divisions"),
+        F.count_if(division_yoy > high_pct).alias("n_rising_fast"),
+        F.count_if(division_yoy < 0).alias("n_falling"),
+    ).where("n_divisions > 0")
+
+
 def state_spread(states: DataFrame) -> DataFrame:
     """Per market and month, the states with the highest and lowest inflation and the distance between them."""
     top, bottom = (pick(F.col("yoy_pct"), F.col("state_name")) for pick in (highest, lowest))
@@ -61,9 +70,9 @@ def state_vs_national(state_readings: DataFrame, national_readings: DataFrame) -
 
     Division and month in the join key cut even the largest market into thousands of pieces.
     """
-    states = state_readings.select(*STATES.key, yoy("cpi_index", STATES.series).alias("state_yoy_pct"))
-    nation = national_readings.select(*NATIONAL.key, yoy("cpi_index", NATIONAL.series).alias("national_yoy_pct"))
-    gap = F.round(F.col("state_yoy_pct") - F.col("national_yoy_pct"), 2)
+    states = with_inflation(state_readings, STATES, "state_yoy_pct")
+    nation = with_inflation(national_readings, NATIONAL, "national_yoy_pct")
+    gap = to_hundredths(F.col("state_yoy_pct") - F.col("national_yoy_pct"))
     return (
         states.where("state_yoy_pct IS NOT NULL")
         .join(nation, NATIONAL.key, "left")

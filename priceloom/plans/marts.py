@@ -23,16 +23,15 @@ def yoy_base(column: str, series: Sequence[str]) -> Column:
     return F.lag(column, READINGS_PER_YEAR).over(in_date_order(series, "month_date"))
 
 
-def yoy(column: str, series: Sequence[str]) -> Column:
-    """The year-over-year change of `column` in percent."""
-    return percent_change(F.col(column), yoy_base(column, series))
+def with_yoy(rows: DataFrame, column: str, series: Sequence[str], name: str) -> DataFrame:
+    """Add `name`, the year-over-year change of `column` in percent."""
+    based = rows.withColumn("_base", yoy_base(column, series))
+    return based.withColumn(name, percent_change(F.col(column), F.col("_base"))).drop("_base")
 
 
-def with_inflation(readings: DataFrame, feed: Feed, division: str | None = None) -> DataFrame:
-    """Add `yoy_pct` to the clean readings of an index feed, or to those of one of its divisions."""
-    if division is not None:
-        readings = readings.where(F.col("division_code") == division)
-    return readings.withColumn("yoy_pct", yoy("cpi_index", feed.series))
+def with_inflation(readings: DataFrame, feed: Feed, name: str = "yoy_pct") -> DataFrame:
+    """Add the year-over-year change of the index to the clean readings of an index feed."""
+    return with_yoy(readings, "cpi_index", feed.series, name)
 
 
 def national_inflation(clean_national: DataFrame, divisions: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def national_inflation(clean_national: DataFrame, divisions: DataFrame) -> DataF
 
 def state_inflation(clean_states: DataFrame, division: str = OVERALL) -> DataFrame:
     """One division's inflation per market, state and month."""
-    readings = with_inflation(clean_states, STATES, division)
+    readings = with_inflation(clean_states.where(F.col("division_code") == division), STATES)
     return readings.select(MARKET, "month_date", "state_name", "cpi_index", "yoy_pct")
 
 
@@ -62,9 +61,9 @@ def align_transport_with_fuel(clean_national: DataFrame, fuel_monthly: DataFrame
 
     RON97's own change is taken from the rounded monthly means, over the months that remain.
     """
-    transport = with_inflation(clean_national, NATIONAL, TRANSPORT).withColumnRenamed("yoy_pct", "transport_cpi_yoy_pct")
-    months = transport.join(fuel_monthly, [MARKET, "month_date"])
-    return months.withColumn("ron97_yoy_pct", yoy("ron97_rm", [MARKET]))
+    transport = clean_national.where(F.col("division_code") == TRANSPORT)
+    months = with_inflation(transport, NATIONAL, "transport_cpi_yoy_pct").join(fuel_monthly, [MARKET, "month_date"])
+    return with_yoy(months, "ron97_rm", [MARKET], "ron97_yoy_pct")
 
 
 def transport_vs_fuel(clean_national: DataFrame, fuel_monthly: DataFrame) -> DataFrame:

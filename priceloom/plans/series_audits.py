@@ -4,18 +4,18 @@ from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom import rules
 from priceloom.functions.dates import is_iso_date, month_start, months_crossed
-from priceloom.functions.numbers import as_decimal, exact_difference
+from priceloom.functions.numbers import as_decimal, exact_difference, percent_change
 from priceloom.operators.skew import skew_join
 from priceloom.operators.reshape import as_rows, stack, to_long
 from priceloom.operators.series import in_date_order, month_breaks
 from priceloom.operators.sizing import cluster_if_small
-from priceloom.plans.clean import FEEDS, PRICES, SERIES_KIND, STATES, Feed
-from priceloom.plans.marts import yoy, yoy_base
+from priceloom.plans.clean import FEEDS, NATIONAL, PRICES, SERIES_KIND, STATES, Feed
+from priceloom.plans.marts import yoy_base
 from priceloom.plans.star import STATE, in_listed_divisions
 from priceloom.rules import MARKET
 from priceloom.storage.scratch import materialize
@@ -92,13 +92,37 @@ def price_violations(clean_prices: DataFrame, price_range: tuple[float, float] =
 
 def yoy_violations(state_readings: DataFrame, limit: float = rules.MAX_ABS_YOY) -> DataFrame:
     """State readings whose change is beyond belief, with their base, since either may be the wrong one."""
-    return state_readings.select(
+    based = state_readings.select(
         *STATES.key,
         "cpi_index",
         yoy_base("month_date", STATES.series).alias("base_date"),
         yoy_base("cpi_index", STATES.series).alias("base_index"),
-        yoy("cpi_index", STATES.series).alias("yoy_pct"),
-    ).where(F.abs("yoy_pct") > limit)
+    )
+    change = percent_change(F.col("cpi_index"), F.col("base_index"))
+    return based.withColumn("yoy_pct", change).where(F.abs("yoy_pct") > limit)
+
+
+def index_jumps(national_readings: DataFrame, factor: float = 1.25) -> DataFrame:
+    """Readings that lie more than `factor` above or below the one before, which the range guard lets through.
+
+    The `kind` is 'spike' if the next reading comes back, as after a typo; 'level_shift' if it doesn't, as
+    after an unannounced rebase; and 'unconfirmed' if there is none yet. A spike's way back isn't listed.
+    """
+
+    def far_apart(one: str, other: str) -> Column:
+        return (F.col(one) > factor * F.col(other)) | (F.col(other) > factor * F.col(one))
+
+    history = in_date_order(NATIONAL.series, "month_date")
+    around = {"previous_index": F.lag("cpi_index").over(history), "next_index": F.lead("cpi_index").over(history)}
+    stays = far_apart("previous_index", "next_index")
+    kind = F.when(stays, "level_shift").when(~stays, "spike").otherwise("unconfirmed")
+    return (
+        national_readings.withColumns(around)
+        .withColumn("kind", F.when(far_apart("previous_index", "cpi_index"), kind))
+        .withColumn("previous_kind", F.lag("kind").over(history))
+        .where("kind IS NOT NULL AND NOT previous_kind <=> 'spike'")
+        .select(*NATIONAL.key, "previous_index", "cpi_index", "next_index", "kind")
+    )
 
 
 def weekly_change_mismatches(raw_prices: DataFrame, tolerance: Decimal = Decimal("0.005")) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the sources' responses reveal before anything is loaded: drifting schemas and changed records."""
+"""What the sources' responses reveal before anything is loaded: drift, changed records and outages."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from priceloom.functions.json_values import json_type
 from priceloom.operators.reshape import as_rows
 from priceloom.operators.sizing import cluster_if_small
-from priceloom.rules import MARKET
 from priceloom.sources.responses import (
     FEED,
+    FIRST_ERROR_STATUS,
     NUMBER_FIELDS,
     RESPONSE_ORDER,
     TEXT_FIELDS,
@@ -54,3 +54,22 @@ def latest_changes(responses: DataFrame) -> DataFrame:
     )
     change = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed").otherwise("revised")
     return paired.select(*key, figures).where("NOT old_value <=> new_value").withColumn("change_type", change)
+
+
+def source_reliability(responses: DataFrame) -> DataFrame:
+    """Per feed, how its polls ended, and how far its last good response trails its last poll.
+
+    Landing quietly keeps an old snapshot when a source fails. This shows for how long, and why.
+    """
+    polls = validate(cluster_if_small(responses.where(F.col("dataset_id").isin(*DATASETS)), FEED))
+    good, status = F.col("n_records").isNotNull(), F.col("http_status")
+    last_poll, last_good = F.max("fetched_at"), F.max(F.when(good, F.col("fetched_at")))
+    return polls.groupBy(*FEED).agg(
+        F.count_if(good).alias("n_good"),
+        F.count_if(status.isNull()).alias("n_unanswered"),
+        F.count_if(status >= FIRST_ERROR_STATUS).alias("n_error_status"),
+        F.count_if((status < FIRST_ERROR_STATUS) & ~good).alias("n_bad_body"),
+        last_poll.alias("last_poll"),
+        last_good.alias("last_good"),
+        ((F.unix_micros(last_poll) - F.unix_micros(last_good)) / 3.6e9).alias("hours_behind"),
+    )

@@ -18,6 +18,11 @@ def hottest_divisions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflation.hottest_divisions(Derived(spark, data_dir).cpi_yoy_national())
 
 
+def inflation_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each market's headline inflation is broad, or the work of a few divisions, month by month."""
+    return inflation.breadth(Derived(spark, data_dir).cpi_yoy_national())
+
+
 def state_spread_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How uneven inflation is across each market's states, month by month."""
     return inflation.state_spread(Derived(spark, data_dir).cpi_yoy_state())

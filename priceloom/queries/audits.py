@@ -22,6 +22,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.latest_changes(Derived(spark, data_dir).read("api_responses"))
 
 
+def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feed's polls ended, and how long it has been living on an old snapshot."""
+    return snapshots.source_reliability(Derived(spark, data_dir).read("api_responses"))
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every raw row: filtered, superseded, unmapped or loaded."""
     data = Derived(spark, data_dir)
@@ -57,6 +62,11 @@ def yoy_sanity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_audits.yoy_violations(Derived(spark, data_dir).readings(STATES))
 
 
+def index_jump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sudden jumps in the national index series, with passing typos told from lasting rebases."""
+    return series_audits.index_jumps(Derived(spark, data_dir).readings(NATIONAL))
+
+
 def series_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaks in monthly continuity in every national, state and pump-price series."""
     data = Derived(spark, data_dir)

@@ -14,6 +14,7 @@ from priceloom.rules import MARKET
 from priceloom.session import run_together
 from priceloom.sources.responses import NUMBER_FIELDS, TEXT_FIELDS
 from priceloom.sources.tables import Inputs
+from priceloom.storage import files
 from priceloom.storage.scratch import output_folder
 from priceloom.storage.tables import TableStore
 
@@ -49,10 +50,11 @@ def snapshot_landing(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def raw_layer_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the responses and load the snapshots into one raw table per dataset; return all their records."""
-    folders = _folders(spark, out_dir)
-    landing.land(Inputs(spark, data_dir).read("api_responses"), folders.landing)
-    with TableStore(spark, folders.warehouse).revise() as draft:
-        warehouse.write_raw_layer(draft, landing.raw_feeds(spark, folders.landing))
+    root = output_folder(spark, out_dir)
+    landing_dir = Folders.below(root).landing
+    landing.land(Inputs(spark, data_dir).read("api_responses"), landing_dir)
+    with TableStore(spark, files.join(root, "raw")).revise() as draft:
+        warehouse.write_raw_layer(draft, landing.raw_feeds(spark, landing_dir))
     columns = ["position", *TEXT_FIELDS, *NUMBER_FIELDS, "malformed"]
     return stack(draft.read(feed.raw_table).select(MARKET, feed.tag(), *columns) for feed in FEEDS)
 

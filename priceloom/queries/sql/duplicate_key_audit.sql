@@ -2,7 +2,8 @@
 -- uses: usable_rows
 WITH deliveries AS (
     SELECT *, ["index", ron95, ron97, diesel] AS figures,
-           fetched_at = max(fetched_at) OVER (PARTITION BY dataset_id, market_id, day, state_name, division) AS is_latest
+           fetched_at = max(fetched_at) OVER (PARTITION BY dataset_id, market_id, day, state_name, division)
+               AS is_latest
     FROM usable_rows
 )
 SELECT dataset_id, market_id, day AS date_key, state_name, division AS division_code, count(*) AS n_rows,

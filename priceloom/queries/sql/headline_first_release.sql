@@ -14,7 +14,8 @@ WITH fetches AS (
            round(100 * (final_index / arg_min(b."index", place) - 1), 2) AS final_yoy_pct
     FROM readings r
     LEFT JOIN fetches b
-      ON b.market_id = r.market_id AND year(b.day) = year(r.day) - 1 AND strftime(b.day, '%m%d') = strftime(r.day, '%m%d')
+      ON b.market_id = r.market_id AND year(b.day) = year(r.day) - 1
+     AND strftime(b.day, '%m%d') = strftime(r.day, '%m%d')
     GROUP BY r.market_id, r.day, first_seen, first_index, final_index
 )
 SELECT *, round(final_yoy_pct - first_yoy_pct, 2) AS revision_pp FROM changes

@@ -1,7 +1,8 @@
 -- The records of each known feed's last two good responses.
 -- uses: good_responses
 WITH elements AS (
-    SELECT market_id, dataset_id, age, unnest(range(n_records)) AS position, unnest(json_extract(body, '$[*]')) AS element
+    SELECT market_id, dataset_id, age, unnest(range(n_records)) AS position,
+           unnest(json_extract(body, '$[*]')) AS element
     FROM good_responses
     WHERE known AND age <= 2
 ), sent AS (

@@ -6,7 +6,8 @@ WITH counted AS (
     QUALIFY max(age) OVER (PARTITION BY market_id, dataset_id) = 2
         AND position = max(position) OVER (PARTITION BY market_id, dataset_id, age, date, state, division, series_type)
 ), figures AS (
-    SELECT *, unnest(['index', 'ron95', 'ron97', 'diesel']) AS measure, unnest(["index", ron95, ron97, diesel]) AS figure
+    SELECT *, unnest(['index', 'ron95', 'ron97', 'diesel']) AS measure,
+           unnest(["index", ron95, ron97, diesel]) AS figure
     FROM counted
 ), paired AS (
     SELECT market_id, dataset_id, date, state, division, series_type, measure,
@@ -14,6 +15,7 @@ WITH counted AS (
     FROM figures
     GROUP BY ALL
 )
-SELECT *, CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'revised' END AS change_type
+SELECT *, CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'revised' END
+           AS change_type
 FROM paired
 WHERE old_value IS DISTINCT FROM new_value

@@ -12,6 +12,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # One refresh generates several hundred classes; the default cache of 100 would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -47,4 +47,5 @@ class Inputs:
         """One table as a stream of its files, oldest first, including those that arrive later."""
         # A stream accepts a single file only through a glob pattern; the braces make the path one.
         pattern = files.join(self.folder, f"{{{name}.parquet}}")
-        return self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(pattern)

@@ -101,14 +101,16 @@ def maintain_transport_vs_fuel(
     prices = PRICES.usable(raw_prices)
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        is_price = F.col(PRICES.date).isNotNull()
+        new_prices = batch.where("price_date IS NOT NULL").select(*prices.columns)
+        new_readings = batch.where("price_date IS NULL").select(*transport.columns)
         merged = run_together(
             draft.spark,
-            lambda: _merge_prices(draft, batch.where(is_price).select(*prices.columns)),
-            lambda: draft.merge(_TRANSPORT_READINGS, NATIONAL.winners(batch.where(~is_price).select(*transport.columns))),
+            lambda: _merge_prices(draft, new_prices),
+            lambda: draft.merge(_TRANSPORT_READINGS, NATIONAL.winners(new_readings)),
         )
         markets = stack(rows.select(MARKET) for rows in merged)
+        readings = draft.lookup(_TRANSPORT_READINGS.name, markets)
         monthly = marts.monthly_prices(draft.lookup(_PRICE_ROWS.name, markets))
-        draft.merge(TRANSPORT_VS_FUEL, marts.transport_vs_fuel(draft.lookup(_TRANSPORT_READINGS.name, markets), monthly))
+        draft.merge(TRANSPORT_VS_FUEL, marts.transport_vs_fuel(readings, monthly))
 
     return maintain(stack([transport, prices]), step, table_dir, every)

@@ -31,7 +31,7 @@ def _kind(data_type: pa.DataType) -> str:
 
 
 def _ordered_rows(table: pa.Table) -> list[dict]:
-    sortable = [field.name for field in table.schema if field.name not in UNROUNDED and not pa.types.is_list(field.type)]
+    sortable = [f.name for f in table.schema if f.name not in UNROUNDED and not pa.types.is_list(f.type)]
     return table.sort_by([(name, "ascending") for name in sortable]).to_pylist()
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 from tests.tables import DIVISIONS, at, months, write_tables
 
 MARKETS = (-3, 1, 2**40)
-STATES = ("North", " North ", "north", "", "\tTab\t", 'Say "a, b"', "Two\r\nlines\n", "back\\slash", "￿", "😀", None)
+STATES = ("North", " North ", "north", "", "\tTab\t", 'Say "a, b"', "Two\r\nlines\n", "back\\up", "\uffff", "😀", None)
 CODES = (*(code for code, _ in DIVISIONS), "7", "07 ", "Overall", None)
 BAD_DATES = (None, "", "oops", "2023-02-29", "2024-1-01", "2024-01-1 ", " 2024-01-01", "2024-01-01T00", "0000-01-01")
 MID_MONTH_DATES = ("2023-02-28", "2024-02-28", "2024-02-29", "2025-02-28", "2025-01-31", "1500-03-01")
@@ -16,7 +16,9 @@ FETCH_TIMES = tuple(
     at(time)
     for time in ("2025-06-30T23:59:59.999999", "2025-12-31T23:30", "2026-01-01", "2026-01-01T05:00", "2026-07-01")
 )
-BAD_BODIES = (None, "", "[]", " [ ]\n", "null", '{"data": [1]}', "<html></html>", '[{"date": "2024', "[1] x", "[1]]", "['a']")
+NOT_JSON = ("<html></html>", '[{"date": "2024', "[1] x", "[1]]", "['a']")
+BAD_BODIES = (None, "", "[]", " [ ]\n", "null", '{"data": [1]}', *NOT_JSON)
+PRICE_SHARES = {2.48: 30, 2.49: 40, 2.05: 10, 1.0: 1, 8.0: 1, 8.01: 2, 0.0: 2, -2.49: 2, None: 6}
 ODD_ELEMENTS = (
     None,
     7,
@@ -51,7 +53,7 @@ def _index_rows(chance: random.Random, *labels):
 
 def _price_rows(chance: random.Random):
     def level():
-        prices = chance.choices((2.48, 2.49, 2.05, 1.0, 8.0, 8.01, 0.0, -2.49, None), (30, 40, 10, 1, 1, 2, 2, 2, 6), k=3)
+        prices = chance.choices(list(PRICE_SHARES), PRICE_SHARES.values(), k=3)
         return *prices, chance.choices(("level", None, "Level", "level ", ""), (80, 14, 2, 2, 2))[0]
 
     def change():
@@ -103,8 +105,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     feeds["cpi_state"].append((1, "2026-09-09", "Only unlisted", "99", 100.0, FETCH_TIMES[-1]))
     choices = (None, [], [None], ["Transport", "Transport", "unknown", None], [name for _, name in DIVISIONS])
     selections = [(market, names, year) for market in (1, 4, 2**40) for names in choices for year in (None, 2025)]
+    verdicts = ("genuine", "corrupt", None)
     reviews = [
-        (1, date(2024, 1, 7) + timedelta(weeks=chance.randrange(80)), "ron97", chance.choice(("genuine", "corrupt", None)))
+        (1, date(2024, 1, 7) + timedelta(weeks=chance.randrange(80)), "ron97", chance.choice(verdicts))
         for _ in range(60)
     ]
     numbered = {"api_responses": _responses(chance, feeds), "explorer_selections": selections, "price_reviews": reviews}

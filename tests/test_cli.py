@@ -46,6 +46,7 @@ def test_each_stage_by_hand_and_then_a_whole_refresh(run, tmp_path):
     run("check", "--thresholds", limits)
     assert "North" in run("report")
     assert "extracts/fuel_prices/" in run("export")
+    assert "RM 3.10/L" in run("dashboard", 1, "--division", "Overall CPI")
     assert "Overall CPI: 2.0" in run("sql", headline)
 
     run("refresh", "--downloads", download(tmp_path / "second", 103))

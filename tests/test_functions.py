@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from priceloom.functions import display
 from priceloom.functions.aggregates import highest, lowest, pearson
 from priceloom.functions.dates import is_iso_date, months_crossed, utc_day
-from priceloom.functions.numbers import exact_difference, exact_mean, percent_change
+from priceloom.functions.numbers import exact_difference, exact_mean, percent_change, to_hundredths
 from tests.tables import at
 
 
@@ -47,9 +47,16 @@ def test_utc_day_ignores_the_session_time_zone(spark, configure):
     assert evaluate(spark, "x TIMESTAMP", zip(times), utc_day("x")) == [time.date() for time in times]
 
 
+def test_to_hundredths_prints_exactly_like_round(spark):
+    shapes = "array(id / 1000d, 100d * (id / 1600d - 1d), id * 1234567.005d, id * 1e300d, id * 1e-9d, NULL)"
+    values = spark.range(-50_000, 50_000).select(F.explode(F.expr(shapes)).alias("x"))
+    assert values.where(~to_hundredths(F.col("x")).cast("string").eqNullSafe(F.round("x", 2).cast("string"))).isEmpty()
+
+
 def test_percent_change_rounds_halves_outwards_and_needs_a_base(spark):
     rows = [(33.0, 32.0), (31.0, 32.0), (1.0, 0.0), (1.0, None), (None, 1.0)]
-    assert evaluate(spark, "x DOUBLE, y DOUBLE", rows, percent_change(F.col("x"), F.col("y"))) == [3.13, -3.13, None, None, None]
+    changes = evaluate(spark, "x DOUBLE, y DOUBLE", rows, percent_change(F.col("x"), F.col("y")))
+    assert changes == [3.13, -3.13, None, None, None]
 
 
 @pytest.mark.parametrize(
@@ -85,10 +92,12 @@ def test_extremes_break_ties_by_the_least_label(spark):
 
 def test_extremes_of_the_latest_date_never_fall_back_to_an_earlier_one(spark):
     rows = [(9.0, "old", date(2024, 1, 1)), (None, "new", date(2024, 2, 1))]
-    assert evaluate(spark, "x DOUBLE, y STRING, day DATE", rows, highest(F.col("x"), F.col("y"), latest=F.col("day"))) == [None]
+    top = highest(F.col("x"), F.col("y"), latest=F.col("day"))
+    assert evaluate(spark, "x DOUBLE, y STRING, day DATE", rows, top) == [None]
 
 
 def test_shown_figures(spark):
     figures = {0.25: "+0.3%", -1.15: "-1.2%", -0.04: "-0.0%", -0.0: "+0.0%", 1234.0: "+1234.0%", None: "n/a"}
-    assert evaluate(spark, "x DOUBLE", zip(figures), display.shown(F.col("x"), display.SIGNED_PERCENT)) == [*figures.values()]
-    assert evaluate(spark, "x DOUBLE", [(1.005,)], display.shown(F.col("x"), display.PRICE_PER_LITRE)) == ["RM 1.01/litre"]
+    percent, price = (display.shown(F.col("x"), form) for form in (display.SIGNED_PERCENT, display.PRICE_PER_LITRE))
+    assert evaluate(spark, "x DOUBLE", zip(figures), percent) == [*figures.values()]
+    assert evaluate(spark, "x DOUBLE", [(1.005,)], price) == ["RM 1.01/litre"]

@@ -22,7 +22,8 @@ def responses(spark, *rows):
 
 def test_only_a_whole_strict_non_empty_array_is_good(spark):
     good = {"[null]": 1, ' [1, "a", {}]\r\n': 3, '[{"a": 1, "a": 2}]': 1, '["]", "\\""]': 2, "[[]]": 1}
-    bad = ["[1] x", "[1][2]", "[1],", "[1],0", "[1],0]", "[1]]", "[1", "[1,]", "[NaN]", "[01]", "['a']", '"[1]"', "[]", ""]
+    followed_by_more = ["[1] x", "[1][2]", "[1],", "[1],0", "[1],0]", "[1]]"]
+    bad = [*followed_by_more, "[1", "[1,]", "[NaN]", "[01]", "['a']", '"[1]"', "[]", ""]
     rows = responses(spark, *((1, 1, "fuelprice", body) for body in [*good, *bad]))
     assert dict(tuples(validate(rows), "body", "n_records")) == good | dict.fromkeys(bad)
 
@@ -48,7 +49,7 @@ def test_snapshots_are_gzipped_json_with_the_body_unchanged(spark, out_dir):
     land(responses(spark, (1, 7, "cpi_state", body), (2, 8, "cpi_state", "[2]")), out_dir)
     assert find_snapshot(spark, out_dir, 7, "cpi_state") == body
     assert find_snapshot(spark, out_dir, 7, "fuelprice") is None
-    lines = [line for path in Path(out_dir).rglob("part-*.json.gz") for line in gzip.decompress(path.read_bytes()).splitlines()]
+    lines = b"".join(gzip.decompress(path.read_bytes()) for path in Path(out_dir).rglob("part-*.json.gz")).splitlines()
     assert {json.loads(line)["body"] for line in lines} == {body, "[2]"}
 
 

@@ -61,11 +61,12 @@ def test_regimes_cover_each_history_at_the_least_cost(spark, data_dir):
     assert set(found.market_id) == set(prices.market_id)
     for market, history in prices.groupby("market_id"):
         cuts = found[found.market_id == market]
-        pieces = [history[history.price_date.between(cut.start_date, cut.end_date)].ron95_rm for cut in cuts.itertuples()]
-        assert list(pd.concat(pieces).index) == list(history.index)
+        by_date = history.set_index("price_date").ron95_rm
+        pieces = [by_date.loc[cut.start_date : cut.end_date] for cut in cuts.itertuples()]
+        assert list(pd.concat(pieces).index) == list(by_date.index)
         assert list(cuts.n_prices) == [len(piece) for piece in pieces]
         assert list(cuts.mean_rm) == pytest.approx([piece.mean() for piece in pieces])
-        assert brute_force.cutting_cost(pieces) == pytest.approx(brute_force.least_cutting_cost(history.ron95_rm.values))
+        assert brute_force.cutting_cost(pieces) == pytest.approx(brute_force.least_cutting_cost(by_date.values))
 
 
 @settings(deadline=None, database=None)
@@ -111,7 +112,8 @@ def test_similar_states_are_the_true_nearest(spark, data_dir):
     states = true_profiles(data_dir)
     distances = brute_force.all_distances(states.values)
     found = fetched(modelling.similar_states(spark, data_dir), *STATE, "position")
-    own, peer = (states.index.get_indexer(pd.MultiIndex.from_frame(found[[f"{side}{name}" for name in STATE]])) for side in ("", "peer_"))
+    own = states.index.get_indexer(found.set_index(STATE).index)
+    peer = states.index.get_indexer(found.set_index(["peer_market_id", "peer_state_name"]).index)
     np.testing.assert_allclose(found.distance, distances[own, peer], atol=1e-9)
     np.testing.assert_allclose(found.distance, np.sort(distances)[:, : min(5, len(states) - 1)].ravel(), atol=1e-9)
 
@@ -121,7 +123,7 @@ def test_comovement_groups_are_the_true_components(spark, data_dir):
     for market, states in true_profiles(data_dir).groupby("market_id"):
         least = brute_force.least_in_component(brute_force.all_distances(np.rint(100 * states.values), np.inf) <= 50)
         names = states.index.get_level_values("state_name")
-        expected += [(market, name, names[root], (least == root).sum()) for name, root in zip(names, least, strict=True)]
+        expected += [(market, names[own], names[root], (least == root).sum()) for own, root in enumerate(least)]
     assert tuples(modelling.state_comovement_groups(spark, data_dir)) == expected
 
 
@@ -219,14 +221,14 @@ def test_nowcast_covers_months_that_follow_a_complete_month(spark, data_dir):
 
 def test_nowcast_beats_repeating_last_month(spark, medium_dir):
     found = fetched(modelling.transport_nowcast(spark, medium_dir))
-    model, naive = ((found[f"{name}_yoy_pct"] - found.actual_yoy_pct).abs().median() for name in ("predicted", "previous"))
+    model, naive = found[["predicted_yoy_pct", "previous_yoy_pct"]].sub(found.actual_yoy_pct, axis=0).abs().median()
     assert model <= 0.7 * naive
 
 
 def test_nowcast_does_not_see_the_index_it_predicts(spark, small_dir):
     data, march = Derived(spark, small_dir), date(2026, 3, 1)
-    index = F.col("cpi_index")
-    altered = data.clean(NATIONAL).withColumn("cpi_index", F.when(F.col("month_date") < march, index).otherwise(index + 1))
+    from_march = (F.col("month_date") >= march).cast("int")
+    altered = data.clean(NATIONAL).withColumn("cpi_index", F.col("cpi_index") + from_march)
     true, from_altered = (
         nowcast.nowcast_transport(rows, data.fuel_monthly(), NEW_YEAR).where(F.col("month_date") <= march)
         for rows in (data.clean(NATIONAL), altered)

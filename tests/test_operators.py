@@ -24,6 +24,10 @@ from tests.tables import at, tuples
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
+def largest_group(rows, column):
+    return max(size for _, size in rows.groupBy(column).count().collect())
+
+
 def test_latest_version_prefers_time_then_value_and_treats_null_as_a_key(spark):
     rows = [("a", 1, 9.0), ("a", 2, None), ("a", 2, -1.0), ("a", 2, -1.0), (None, 1, 1.0), (None, 2, None)]
     winners = latest_version(spark.createDataFrame(rows, "k STRING, t INT, v DOUBLE"), ["k"], ["t"])
@@ -32,7 +36,7 @@ def test_latest_version_prefers_time_then_value_and_treats_null_as_a_key(spark):
 
 def test_latest_value_tells_neighbouring_doubles_and_microseconds_apart(spark):
     chance = random.Random(5)
-    times = [at(text) for text in ("1969-12-31T23:59:59.999999", "1970-01-01", "9999-01-01", "9999-01-01T00:00:00.000001")]
+    times = [at("1969-12-31T23:59:59.999999"), at("1970-01-01"), at("9999-01-01"), at("9999-01-01T00:00:00.000001")]
     values = [10.0, math.nextafter(10, 11), math.nextafter(500, 0), 500.0]
     rows = [(chance.randrange(200), chance.choice(times), chance.choice(values)) for _ in range(600)]
     rows = spark.createDataFrame(rows, "k INT, t TIMESTAMP, v DOUBLE")
@@ -42,10 +46,8 @@ def test_latest_value_tells_neighbouring_doubles_and_microseconds_apart(spark):
 @pytest.mark.parametrize("hot_rows", [1, 150, 1_000], ids=["all keys hot", "some keys hot", "no key hot"])
 def test_value_periods_join_up_across_days(spark, hot_rows):
     chance, start = random.Random(1), at("2025-01-01")
-    rows = [
-        (chance.choice(["a", "a", "b", None]), start + timedelta(hours=chance.randrange(900)), chance.choice([1, 1, 1, 2]))
-        for _ in range(400)
-    ]
+    times = [start + timedelta(hours=chance.randrange(900)) for _ in range(400)]
+    rows = [(chance.choice(["a", "a", "b", None]), time, chance.choice([1, 1, 1, 2])) for time in times]
     expected = []
     for key in (None, "a", "b"):
         seen = dict(sorted((time, value) for name, time, value in rows if name == key))
@@ -73,7 +75,7 @@ def test_skew_join_equals_a_plain_join_and_spreads_the_hot_key(spark, how):
     rows, lookup = spark.range(3_000).withColumn("k", key), spark.range(15).selectExpr("id AS k", "-id AS v")
     joined = skew_join(rows, lookup, ["k"], ["id"], how, rows_per_salt=50)
     assert tuples(joined) == tuples(rows.join(lookup, "k", how))
-    assert max(size for _, size in joined.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()) < 1_000
+    assert largest_group(joined.withColumn("task", F.spark_partition_id()), "task") < 1_000
 
 
 def test_key_filters_and_flags(spark):
@@ -124,7 +126,15 @@ def as_points(spark, points):
 
 def test_cells_stay_small_when_a_third_of_the_points_are_identical(spark):
     placed, _ = place_in_cells(as_points(spark, cloud("copies")), points_per_cell=32, rotate=True)
-    assert max(size for _, size in placed.groupBy("cell").count().collect()) <= 64
+    assert largest_group(placed, "cell") <= 64
+
+
+@pytest.mark.parametrize("crowded", [0, 50, 99])
+def test_cells_stay_small_when_a_third_share_a_huge_coordinate(spark, crowded):
+    points = cloud("plain")
+    points[:, 0] = 1e13 * (1 + np.where(np.arange(900) % 3, np.arange(900) % 100, crowded))
+    placed, _ = place_in_cells(as_points(spark, points), points_per_cell=32, rotate=False)
+    assert largest_group(placed, "cell") <= 96
 
 
 @pytest.mark.parametrize(("shape", "points_per_cell"), [("plain", 4), ("plain", 64), ("copies", 32), ("tiny", 1)])
@@ -132,7 +142,8 @@ def test_nearest_neighbours_are_exact(spark, configure, shape, points_per_cell):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
     points = cloud(shape)
     distances, k = all_distances(points), min(5, len(points) - 1)
-    found = np.array(tuples(nearest_neighbours(as_points(spark, points), 5, points_per_cell))).reshape(len(points), k, 4)
+    neighbours = nearest_neighbours(as_points(spark, points), 5, points_per_cell)
+    found = np.array(tuples(neighbours)).reshape(len(points), k, 4)
     ids, positions, peers = (found[..., column].astype(int) for column in range(3))
     assert (positions == np.arange(1, k + 1)).all()
     assert all(len(set(row)) == k for row in peers)

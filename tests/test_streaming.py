@@ -32,7 +32,7 @@ def deliver(source_dir: str, inbox: Path, third: int) -> None:
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_stops_before_and_after_publishing_lose_and_double_nothing(spark, odd_dir, tmp_path, out_dir, monkeypatch, query):
+def test_stops_around_publishing_lose_and_double_nothing(spark, odd_dir, tmp_path, out_dir, monkeypatch, query):
     inbox, apply_once = tmp_path / "inbox", sink.apply_once
 
     def then_stop(action):

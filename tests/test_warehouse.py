@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from priceloom.jobs import refresh as refresh_job
 from priceloom.jobs import warehouse
 from priceloom.jobs.checks import check_warehouse
+from priceloom.jobs.dashboard import market_dashboard
 from priceloom.jobs.export import export_extracts
 from priceloom.jobs.report import write_report
 from priceloom.plans import marts
-from priceloom.plans.quality import Thresholds
+from priceloom.plans.quality import FAULT_CHECKS, Thresholds
 from priceloom.queries import replays, runs, tables
 from priceloom.queries.sql import duckdb_sql
 from priceloom.sources.tables import DATASETS, SCHEMAS, Inputs
@@ -60,10 +61,11 @@ def test_every_stored_table_matches_its_sql(spark, odd_dir, odd_warehouse):
 def test_a_single_clean_table_sets_unreadable_dates_aside(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, cpi_headline=[(1, "oops", "01", 100.0, FETCHED)])
     assert tables.clean_cpi_national(spark, data_dir, out_dir).isEmpty()
-    assert tuples(TableStore(spark, out_dir).read("quarantine.cpi_headline"), "date", "reason") == [("oops", "bad_date")]
+    set_aside = TableStore(spark, out_dir).read("quarantine.cpi_headline")
+    assert tuples(set_aside, "date", "reason") == [("oops", "bad_date")]
 
 
-def test_a_crashed_rebuild_is_invisible_and_resumes_after_its_last_layer(spark, odd_dir, sound_dir, out_dir, monkeypatch):
+def test_a_crashed_rebuild_is_invisible_and_can_be_resumed(spark, odd_dir, sound_dir, out_dir, monkeypatch):
     def crash(*_, **__):
         raise RuntimeError("stopped")
 
@@ -85,7 +87,8 @@ def test_readers_see_the_first_build_until_the_rebuild_is_finished(spark, odd_di
     for phase, fetched in (("restarted", "true"), ("stopped", "fetched_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'")):
         with connect(odd_dir, fetched) as database:
             for name in replays.MONTHLY_MARTS:
-                summary = database.sql(duckdb_sql(name)).aggregate("count(*), count(DISTINCT market_id), max(month_date)")
+                mart = database.sql(duckdb_sql(name))
+                summary = mart.aggregate("count(*), count(DISTINCT market_id), max(month_date)")
                 expected.append((phase, name, *summary.fetchall()[0]))
     assert tuples(replays.warehouse_rebuild_after_stop(spark, odd_dir)) == expected
 
@@ -128,8 +131,7 @@ def test_checks_pass_on_a_sound_warehouse_and_find_damage_to_it(spark, sound_dir
             rows = sound.read(name)
             altered = {column: F.lit(value).cast(rows.schema[column].dataType) for column, value in changes.items()}
             draft.merge(Table(name), rows.orderBy(*rows.columns).limit(1).withColumns(altered))
-    once = ["unique_fuel", "unique_state", "unique_national", "unmapped", "price_range", "yoy_range", "index_range", "gaps"]
-    assert failures() == {**dict.fromkeys(once, 1), "states": 2, "orphans": 3}
+    assert failures() == {**dict.fromkeys(FAULT_CHECKS, 1), "states": 2, "orphans": 3}
 
 
 def test_the_report_holds_findings_and_five_charts(spark, odd_dir, odd_warehouse, out_dir):
@@ -151,6 +153,19 @@ def test_the_report_holds_findings_and_five_charts(spark, odd_dir, odd_warehouse
     assert warehouse.open_warehouse(spark, odd_warehouse) == before
 
 
+def test_the_dashboard_of_one_market_is_filtered_and_ordered(spark, odd_warehouse):
+    stored, chosen = warehouse.open_warehouse(spark, odd_warehouse), ["Cafés' drinks", 'Food, "fresh"', "') OR ('1'='1"]
+    views = {name: view.collect() for name, view in market_dashboard(stored, 1, chosen, 2025).items()}
+    assert all(rows and {row.market_id for row in rows} == {1} for rows in views.values())
+    assert [row.position for row in views["states"]] == list(range(1, len(views["states"]) + 1))
+    assert [(row.month_date, row.division_code, row.yoy_pct) for row in views["history"]] == sorted(
+        (row.month_date, row.division_code, row.yoy_pct)
+        for row in stored.read("marts.cpi_yoy_national").where("market_id = 1 AND yoy_pct IS NOT NULL").collect()
+        if row.division_name in chosen and row.month_date.year >= 2025
+    )
+    assert market_dashboard(stored, 1, [])["history"].isEmpty()
+
+
 def test_extracts_are_ordinary_sorted_csv_and_replace_earlier_ones(spark, odd_warehouse, out_dir):
     first, second = (tuples(export_extracts(spark, odd_warehouse, out_dir)) for _ in range(2))
     assert first == second
