@@ -79,7 +79,7 @@ def _merge_by_visits(members: DataFrame, itinerary: Itinerary, tolerance: float)
         for batch in batches:
             rows, cells = itinerary(batch)
             away = cells != batch["cell"].to_numpy()[rows]
-            yield batch.drop_columns("cell").take(rows[away]).append_column("cell", cells[away])
+            yield batch.select(["id", "vector", "label"]).take(rows[away]).append_column("cell", cells[away])
 
     def merges(hosts: pa.Table, visitors: pa.RecordBatch) -> pa.RecordBatch:
         labels, roots = _linked_roots(hosts, visitors, tolerance)
