@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom import files
 from priceloom.jobs.checks import check_warehouse
 from priceloom.jobs.dashboard import market_dashboard
 from priceloom.jobs.export import EXTRACTS, export_extracts
@@ -21,7 +22,6 @@ from priceloom.session import build_session
 from priceloom.sources.divisions import standard_divisions
 from priceloom.sources.responses import read_snapshot_files
 from priceloom.sources.tables import DATASETS, Inputs
-from priceloom.storage import files
 from priceloom.storage.tables import NotPublishedError, TableStore
 from priceloom.streaming import monitors, tables
 
@@ -115,9 +115,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace, folders: Folders) ->
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
-    """List the folders of one store that a retention job may delete while no job is running."""
-    for folder in TableStore(spark, files.join(args.root, args.store)).unused_parts(args.keep):
-        print(folder)
+    """List the paths of one store that a retention job may delete while no job is running."""
+    for path in TableStore(spark, files.join(args.root, args.store)).unused_paths(args.keep):
+        print(path)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -11,7 +11,7 @@ from priceloom.operators.reshape import stack
 from priceloom.plans.clean import NATIONAL, STATES, Feed
 from priceloom.plans.marts import with_inflation
 from priceloom.plans.star import STATE, in_listed_divisions, state_dimension
-from priceloom.storage.scratch import materialize
+from priceloom.scratch import materialize
 from priceloom.storage.tables import Table, TableStore, Version
 
 

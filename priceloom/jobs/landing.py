@@ -12,11 +12,11 @@ A landing folder holds two tables that are published together:
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom import files
 from priceloom.operators.sizing import cluster_if_small
 from priceloom.rules import MARKET
 from priceloom.sources.responses import FEED, RESPONSE_ORDER, records, successful, validate
 from priceloom.sources.tables import DATASETS
-from priceloom.storage import files
 from priceloom.storage.formats import FORMATS
 from priceloom.storage.tables import Draft, Table, TableStore
 
@@ -34,7 +34,8 @@ def store_snapshots(draft: Draft, feeds: DataFrame) -> None:
     """Store the `snapshot` of each feed unless the one in place is at least as new."""
     offered = feeds.select(*FEED, "snapshot.*").where("body IS NOT NULL")
     if CATALOG.name in draft:
-        in_place = draft.read(CATALOG.name).select(*FEED, F.struct(*RESPONSE_ORDER).alias("in_place"))
+        listed = draft.lookup(CATALOG.name, feeds.select(*FEED))
+        in_place = listed.select(*FEED, F.struct(*RESPONSE_ORDER).alias("in_place"))
         is_newer = F.col("in_place").isNull() | (F.struct(*RESPONSE_ORDER) > F.col("in_place"))
         offered = offered.join(in_place, list(FEED), "left").where(is_newer).drop("in_place")
     written = draft.merge(SNAPSHOTS, offered)

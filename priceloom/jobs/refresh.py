@@ -5,6 +5,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom import files
 from priceloom.jobs.checks import check_warehouse
 from priceloom.jobs.export import export_extracts
 from priceloom.jobs.landing import land, raw_feeds
@@ -13,7 +14,6 @@ from priceloom.jobs.warehouse import build_warehouse
 from priceloom.plans.quality import Thresholds
 from priceloom.rules import MARKET
 from priceloom.session import run_together
-from priceloom.storage import files
 
 SUMMARY_FINDINGS = ("latest_month", "headline_yoy_pct", "hottest_division", "highest_state", "ron97_rm", "r", "n_pairs")
 

@@ -5,7 +5,6 @@ by side. Readers keep the previous warehouse until the last table is in place.
 """
 
 import logging
-import re
 from collections.abc import Mapping
 from functools import partial
 from uuid import uuid4
@@ -84,15 +83,13 @@ def build_warehouse(
     """Rebuild every table from the raw `feeds`, given by dataset, and publish them all at once.
 
     `load_id` names this set of inputs, for example by the scheduler's run date. A load that stopped
-    is resumed after its last finished layer when it is run under the same name; without a name it
-    starts afresh. `stop_after` ends the run after that layer and publishes nothing.
+    is resumed after its last finished layer when it is run under the same name. One that has no name, or
+    was published, starts afresh. `stop_after` ends the run after that layer and publishes nothing.
     """
     if stop_after not in (None, *LAYERS):
         raise ValueError(f"{stop_after!r} is not a layer; expected one of {', '.join(LAYERS)}")
-    if load_id is not None and not re.fullmatch(r"\w[\w.-]*", load_id):
-        raise ValueError("a load id may hold only letters, digits, '_', '.' and '-'")
-    spark = divisions.sparkSession
-    load = TableStore(spark, warehouse_dir, log=f"_loads/{load_id or uuid4().hex}")
+    published = TableStore(divisions.sparkSession, warehouse_dir)
+    load = published.unfinished(load_id or uuid4().hex)
     writers = {
         "raw": partial(write_raw_layer, feeds=feeds),
         "clean": write_clean_layer,
@@ -108,8 +105,10 @@ def build_warehouse(
                 draft.notes[layer] = "written"
         if layer == stop_after:
             return
-    with TableStore(spark, warehouse_dir).revise() as draft:
+    with published.revise() as draft:
         draft.adopt(load.latest())
+    with load.revise() as draft:
+        draft.notes.clear()
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Version:

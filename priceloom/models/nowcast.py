@@ -17,7 +17,7 @@ from priceloom.plans import marts
 from priceloom.plans.clean import NATIONAL
 from priceloom.plans.transport import FUEL_YOY, TRANSPORT_YOY
 from priceloom.rules import MARKET
-from priceloom.storage.scratch import materialize
+from priceloom.scratch import materialize
 
 # Monthly growth beyond these limits is taken for a typo: it isn't learned from or passed through.
 MAX_INDEX_GROWTH = 0.1

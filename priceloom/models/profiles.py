@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.operators.cells import to_matrix
-from priceloom.operators.skew import skew_join
 from priceloom.operators.linkage import linked_groups
 from priceloom.operators.neighbours import nearest_neighbours
 from priceloom.operators.numbering import number_rows
+from priceloom.operators.skew import skew_join
 from priceloom.plans.star import STATE
 from priceloom.rules import MARKET, MAX_ABS_YOY
-from priceloom.storage.scratch import materialize
+from priceloom.scratch import materialize
 
 PROFILE_YEAR = 2025
 MONTHS = range(1, 13)

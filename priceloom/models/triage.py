@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from priceloom.operators.series import in_date_order
 from priceloom.plans.fuel import FUEL_SERIES, by_fuel
 from priceloom.rules import MARKET, PRICE_RANGE
-from priceloom.storage.scratch import materialize
+from priceloom.scratch import materialize
 
 PRICE = (MARKET, "price_date", "fuel")
 

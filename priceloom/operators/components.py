@@ -7,9 +7,9 @@ grows, and even a long chain collapses in a logarithmic number of steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.operators.skew import skew_join
 from priceloom.operators.reshape import as_rows
-from priceloom.storage.scratch import materialize
+from priceloom.operators.skew import skew_join
+from priceloom.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

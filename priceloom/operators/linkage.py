@@ -28,7 +28,7 @@ from priceloom.operators.cells import (
 )
 from priceloom.operators.components import connected_components
 from priceloom.operators.skew import skew_join
-from priceloom.storage.scratch import materialize
+from priceloom.scratch import materialize
 
 _SCOUTED_CELLS = 2
 

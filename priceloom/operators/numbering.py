@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.storage.scratch import materialize
+from priceloom.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from priceloom.operators.joins import filter_by_keys
 from priceloom.operators.sizing import is_small
-from priceloom.storage.scratch import materialize
+from priceloom.scratch import materialize
 
 # A key is hot beyond this many rows.
 ROWS_PER_SALT = 100_000

@@ -10,7 +10,7 @@ from priceloom.functions.dates import utc_day
 from priceloom.functions.numbers import pair_order
 from priceloom.operators.joins import equal_or_both_null
 from priceloom.operators.skew import ROWS_PER_SALT, split_off_hot_keys
-from priceloom.storage.scratch import materialize
+from priceloom.scratch import materialize
 
 
 def latest_version(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:

@@ -1 +1,4 @@
-"""What the warehouse computes: functions from DataFrames to DataFrames that know no paths."""
+"""What the warehouse computes: functions from DataFrames to DataFrames that know no paths.
+
+Most are lazy. The few that number rows or reuse an aggregate first store it in the shared scratch folder.
+"""

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from priceloom import rules
 from priceloom.functions.dates import is_iso_date, month_start, months_crossed
 from priceloom.functions.numbers import as_decimal, exact_difference, percent_change
-from priceloom.operators.skew import skew_join
 from priceloom.operators.reshape import as_rows, stack, to_long
 from priceloom.operators.series import in_date_order, month_breaks
 from priceloom.operators.sizing import cluster_if_small
+from priceloom.operators.skew import skew_join
 from priceloom.plans.clean import FEEDS, NATIONAL, PRICES, SERIES_KIND, STATES, Feed
 from priceloom.plans.marts import yoy_base
 from priceloom.plans.star import STATE, in_listed_divisions
 from priceloom.rules import MARKET
-from priceloom.storage.scratch import materialize
+from priceloom.scratch import materialize
 
 # Names a series of any feed. The last two are null where the feed lacks them.
 ANY_SERIES = ("dataset_id", MARKET, "state_name", "division_code")

@@ -8,7 +8,7 @@ from priceloom.plans import load_audits, revisions, series_audits, snapshots, st
 from priceloom.plans.clean import FEEDS, NATIONAL, PRICES, STATES
 from priceloom.queries.derived import Derived
 from priceloom.queries.replays import FIRST_LOAD, split_at
-from priceloom.storage.scratch import materialize, output_folder
+from priceloom.scratch import materialize, output_folder
 from priceloom.storage.tables import TableStore
 
 

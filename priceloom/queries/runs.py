@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from priceloom import files
 from priceloom.jobs import landing, warehouse
 from priceloom.jobs.checks import check_warehouse
 from priceloom.jobs.export import export_extracts
@@ -11,11 +12,10 @@ from priceloom.operators.reshape import stack
 from priceloom.plans.clean import FEEDS
 from priceloom.queries.derived import Derived
 from priceloom.rules import MARKET
+from priceloom.scratch import output_folder
 from priceloom.session import run_together
 from priceloom.sources.responses import NUMBER_FIELDS, TEXT_FIELDS
 from priceloom.sources.tables import Inputs
-from priceloom.storage import files
-from priceloom.storage.scratch import output_folder
 from priceloom.storage.tables import TableStore
 
 

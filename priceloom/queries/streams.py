@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from priceloom.scratch import output_folder
 from priceloom.sources.tables import Inputs
-from priceloom.storage.scratch import output_folder
 from priceloom.storage.tables import TableStore, Version
 from priceloom.streaming import monitors, tables
 

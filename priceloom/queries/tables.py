@@ -7,8 +7,8 @@ from priceloom.jobs.warehouse import QUARANTINE
 from priceloom.plans import star
 from priceloom.plans.clean import FEEDS, NATIONAL, PRICES, STATES, Feed, quarantine
 from priceloom.queries.derived import Derived
+from priceloom.scratch import output_folder
 from priceloom.session import run_together
-from priceloom.storage.scratch import output_folder
 from priceloom.storage.tables import TableStore
 
 

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.storage import files
+from priceloom import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom import files
 from priceloom.functions import json_values
 from priceloom.rules import MARKET
-from priceloom.storage import files
 
 # One market's deliveries of one dataset, and the order of its responses.
 FEED = (MARKET, "dataset_id")

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.storage import files
+from priceloom import files
 
 SCHEMAS = {
     "fuelprice": (

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from priceloom.storage import files
+from priceloom import files
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,7 @@ FORMATS = {
             "header": True,
             "encoding": "UTF-8",
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "lineSep": "\n",
             "multiLine": True,
             "ignoreLeadingWhiteSpace": False,

@@ -7,11 +7,12 @@ none of it, and a job that stops at any point is simply run again::
     <root>/_published/0000000007.json
     <root>/<table>/<part>/part-*.parquet
 
-A store takes one writer at a time. Nothing is ever deleted here: `TableStore.unused_parts` tells a
+A store takes one writer at a time. Nothing is ever deleted here: `TableStore.unused_paths` tells a
 retention job what may go.
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -22,18 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from priceloom import files
 from priceloom.operators.joins import filter_by_keys
 from priceloom.operators.sizing import is_small
 from priceloom.operators.versions import latest_version
-from priceloom.storage import files
 from priceloom.storage.formats import FORMATS
 
 # A table that grows by batches is compacted when it has more parts than this.
 MAX_PARTS = 8
 
-# A lookup of at most this many leading key values is pushed down to the file scan.
+# A lookup of at most this many values of a column is pushed down to the file scan.
 MAX_PUSHED_VALUES = 500
 
+_UNFINISHED = "_unfinished"
+
 
 class NotPublishedError(LookupError):
     """The store, or a table in it, has never been published."""
@@ -88,14 +91,16 @@ class Version:
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with some row of `wanted`, which holds columns of the key.
 
-        Only matching rows are compared across parts. When few values of the first column are wanted,
-        as with a delivery from a handful of markets, the scan skips the blocks of all others.
+        Only matching rows are compared across parts. A column with few wanted values, such as the days or
+        markets of one delivery, also becomes a filter by which the scan skips the rest of a large table.
         """
-        entry, leading = self._entry(name), wanted.columns[0]
+        entry = self._entry(name)
         rows = self._scan(entry)
-        values = [row[0] for row in wanted.select(leading).distinct().take(MAX_PUSHED_VALUES + 1)]
-        if len(values) <= MAX_PUSHED_VALUES and None not in values:
-            rows = rows.where(F.col(leading).isin(values))
+        if not is_small(rows):
+            for column in wanted.columns:
+                values = [row[0] for row in wanted.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
+                if len(values) <= MAX_PUSHED_VALUES and None not in values:
+                    rows = rows.where(F.col(column).isin(values))
         return self._winners(entry, filter_by_keys(rows, wanted.distinct()))
 
     def _entry(self, name: str) -> _Entry:
@@ -178,12 +183,18 @@ class Draft(Version):
 
 @dataclass(frozen=True)
 class TableStore:
-    """The tables below `root`. Readers follow the default `log`; other logs keep work in progress."""
+    """The tables below `root`, as the manifests in the folder `log` describe them."""
 
     spark: SparkSession
     root: str
     log: str = "_published"
 
+    def unfinished(self, name: str) -> "TableStore":
+        """A side store for work of many steps. Readers don't see its versions until a draft adopts one."""
+        if not re.fullmatch(r"\w[\w.-]*", name):
+            raise ValueError(f"{name!r} may hold only letters, digits, '_', '.' and '-'")
+        return TableStore(self.spark, self.root, files.join(_UNFINISHED, name))
+
     def latest(self) -> Version:
         """The newest version; it has number 0 and no tables if nothing was published yet."""
         manifest = files.last_matching_path(self.spark, self._pattern(self.log, "*.json"))
@@ -209,10 +220,10 @@ class TableStore:
             manifest = json.dumps({"number": draft.number, "notes": draft.notes, "tables": tables})
             files.create_text(self.spark, files.join(self.root, self.log, f"{draft.number:010d}.json"), manifest)
 
-    def unused_parts(self, keep_versions: int = 2) -> list[str]:
-        """Folders that none of the newest versions uses, including those of stopped runs.
+    def unused_paths(self, keep_versions: int = 2) -> list[str]:
+        """The manifests and parts that none of the newest versions needs, in an order that is safe to delete.
 
-        The parts of a run that is still going, or that is to be resumed, are listed too.
+        The work of stopped runs is listed, and so is that of a run that is still going or is to be resumed.
         """
         if keep_versions < 1:
             raise ValueError("at least the current version must be kept")
@@ -222,7 +233,11 @@ class TableStore:
         versions = [self._load(manifest) for manifest in manifests[-keep_versions:]]
         used = {part for version in versions for entry in version.entries.values() for part in entry.parts}
         parts = files.matching_paths(self.spark, self._pattern("[!_]*", "[0-9a-f]" * 32))
-        return [folder for folder in parts if folder.rsplit("/", 1)[1] not in used]
+        return [
+            *files.matching_paths(self.spark, self._pattern(_UNFINISHED, "*")),
+            *manifests[:-keep_versions],
+            *(folder for folder in parts if folder.rsplit("/", 1)[1] not in used),
+        ]
 
     def _pattern(self, *names: str) -> str:
         return files.join(files.literal(self.root), *names)

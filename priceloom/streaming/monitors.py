@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from priceloom.functions.dates import month_start, utc_day
 from priceloom.jobs import landing
-from priceloom.operators.joins import filter_by_keys
 from priceloom.operators.reshape import to_long
 from priceloom.operators.sizing import cluster_if_small
 from priceloom.plans.clean import PRICES, STATES
@@ -77,7 +76,7 @@ def raise_price_alerts(
     def step(draft: Draft, batch: DataFrame) -> None:
         alerts = batch.distinct()
         if PRICE_ALERTS.name in draft:
-            alerts = filter_by_keys(alerts, draft.lookup(PRICE_ALERTS.name, alerts.select(*PRICES.key)), keep=False)
+            alerts = alerts.subtract(draft.lookup(PRICE_ALERTS.name, alerts.select(*PRICES.key)))
         draft.merge(PRICE_ALERTS, alerts)
 
     return maintain(implausible, step, table_dir, every)

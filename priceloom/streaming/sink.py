@@ -10,10 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from priceloom.storage import files
+from priceloom import files
 from priceloom.storage.tables import Draft, TableStore
 
-BatchStep = Callable[[Draft, DataFrame], None]
+BatchStep = Callable[[Draft, DataFrame], object]
 
 
 def apply_once(store: TableStore, step: BatchStep, batch: DataFrame, stream_id: str, batch_id: int) -> None:

@@ -35,8 +35,11 @@ _TRANSPORT_READINGS = winners_table("state.transport_readings", NATIONAL)
 _RECENT_READINGS = Table("state.recent_readings", key=STATES.series)
 
 
-def _merge_prices(draft: Draft, usable: DataFrame) -> DataFrame:
-    return draft.merge(_PRICE_ROWS, PRICES.winners(usable).withColumn("month_date", month_start(PRICES.date)))
+def _update_fuel_monthly(draft: Draft, usable_prices: DataFrame) -> DataFrame:
+    """Merge the prices and recompute the months they fall in; return those months."""
+    delivered = PRICES.winners(usable_prices).withColumn("month_date", month_start(PRICES.date))
+    touched = draft.merge(_PRICE_ROWS, delivered).select(*MARKET_MONTH)
+    return draft.merge(FUEL_MONTHLY, marts.counted_monthly_prices(draft.lookup(_PRICE_ROWS.name, touched)))
 
 
 def maintain_clean_states(raw_states: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
@@ -54,12 +57,7 @@ def maintain_clean_states(raw_states: DataFrame, table_dir: str, every: str | No
 
 def maintain_fuel_monthly(raw_prices: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep `FUEL_MONTHLY` current. A correction replaces its date's prices in the month's mean."""
-
-    def step(draft: Draft, batch: DataFrame) -> None:
-        touched = _merge_prices(draft, batch).select(*MARKET_MONTH)
-        draft.merge(FUEL_MONTHLY, marts.counted_monthly_prices(draft.lookup(_PRICE_ROWS.name, touched)))
-
-    return maintain(PRICES.usable(raw_prices), step, table_dir, every)
+    return maintain(PRICES.usable(raw_prices), _update_fuel_monthly, table_dir, every)
 
 
 def maintain_latest_inflation(raw_states: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
@@ -95,7 +93,7 @@ def maintain_transport_vs_fuel(
     """Keep `TRANSPORT_VS_FUEL` current from two streams.
 
     A stream-stream join could neither retract a revised row nor shift the bases of later months, so both
-    streams share one query and each batch recomputes the markets that either of them touched.
+    streams share one query. Each batch recomputes the markets that either touched and stores what changed.
     """
     transport = NATIONAL.usable(raw_national.where(F.col("division") == TRANSPORT))
     prices = PRICES.usable(raw_prices)
@@ -105,12 +103,14 @@ def maintain_transport_vs_fuel(
         new_readings = batch.where("price_date IS NULL").select(*transport.columns)
         merged = run_together(
             draft.spark,
-            lambda: _merge_prices(draft, new_prices),
+            lambda: _update_fuel_monthly(draft, new_prices),
             lambda: draft.merge(_TRANSPORT_READINGS, NATIONAL.winners(new_readings)),
         )
         markets = stack(rows.select(MARKET) for rows in merged)
-        readings = draft.lookup(_TRANSPORT_READINGS.name, markets)
-        monthly = marts.monthly_prices(draft.lookup(_PRICE_ROWS.name, markets))
-        draft.merge(TRANSPORT_VS_FUEL, marts.transport_vs_fuel(readings, monthly))
+        readings, monthly = (draft.lookup(table.name, markets) for table in (_TRANSPORT_READINGS, FUEL_MONTHLY))
+        months = marts.transport_vs_fuel(readings, monthly)
+        if TRANSPORT_VS_FUEL.name in draft:
+            months = months.subtract(draft.lookup(TRANSPORT_VS_FUEL.name, markets))
+        draft.merge(TRANSPORT_VS_FUEL, months)
 
     return maintain(stack([transport, prices]), step, table_dir, every)

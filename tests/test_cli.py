@@ -51,8 +51,8 @@ def test_each_stage_by_hand_and_then_a_whole_refresh(run, tmp_path):
 
     run("refresh", "--downloads", download(tmp_path / "second", 103))
     assert "Overall CPI: 3.0" in run("sql", headline)
-    assert run("unused", "warehouse") == ""
-    assert len(run("unused", "warehouse", "--keep", 1).splitlines()) == 17
+    assert "marts.dim_date" not in run("unused", "warehouse")
+    assert run("unused", "warehouse", "--keep", 1).count("marts.dim_date") == 1
 
 
 def test_a_stream_feeds_the_landing_that_a_build_reads(run, small_dir):

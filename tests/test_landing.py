@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from priceloom import files
 from priceloom.jobs.landing import find_snapshot, land, raw_feeds
 from priceloom.sources.responses import records, validate
 from priceloom.sources.tables import SCHEMAS
-from priceloom.storage import files
 from priceloom.storage.tables import MAX_PARTS, TableStore
 from tests.tables import at, tuples
 

@@ -1,6 +1,7 @@
 """Publishing, merging and compacting stored tables."""
 
 import random
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from priceloom.storage import scratch
+from priceloom import scratch
 from priceloom.storage.tables import MAX_PARTS, NotPublishedError, Table, TableStore
 from tests.tables import tuples
 
@@ -48,7 +49,9 @@ def test_a_second_writer_is_refused(spark, store):
     assert store.read("a").count() == 2
 
 
-def test_merges_agree_with_a_dictionary_through_compactions(spark, store):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_merges_agree_with_a_dictionary_through_compactions(spark, store, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     by_time, by_arrival, log = Table("by_time", ["k"], ["t", "v"]), Table("by_arrival", ["k"]), Table("log")
     chance, keys, delivered = random.Random(4), [None, *range(3_000)], []
     for size in [len(keys) - 5, *[6] * (MAX_PARTS + 2)]:
@@ -72,12 +75,13 @@ def test_merges_agree_with_a_dictionary_through_compactions(spark, store):
         assert set(tuples(found)) == {row for row in newest if row[0] in wanted}
 
 
-def test_unused_parts_are_listed_but_never_deleted(spark, store):
+def test_unused_paths_are_listed_but_never_deleted(spark, store):
     folders = []
     for size in range(3):
         store.replace("a", spark.range(size))
         folders += store.latest().folders("a")
-    assert store.unused_parts(keep_versions=2) == folders[:1]
+    manifest, part = store.unused_paths(keep_versions=2)
+    assert manifest.endswith("_published/0000000001.json") and part == folders[0]
     assert all(Path(urlparse(folder).path).is_dir() for folder in folders)
 
 
@@ -88,6 +92,13 @@ def test_a_root_may_hold_spaces_and_glob_characters(spark, tmp_path):
     assert store.read("a").count() == 2
 
 
+def test_csv_keeps_every_short_text_of_awkward_characters(spark, store):
+    awkward = "a \t\r\n\"',\\#\0\ufeff\u2028é"
+    texts = ["".join(characters) for length in range(4) for characters in product(awkward, repeat=length)]
+    stored = store.replace(Table("texts", format="csv"), spark.createDataFrame(enumerate(texts), "n INT, text STRING"))
+    assert tuples(stored.fillna("")) == list(enumerate(texts))
+
+
 def stand_in_session(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

@@ -31,6 +31,7 @@ def deliver(source_dir: str, inbox: Path, third: int) -> None:
         pq.write_table(rows[third::3], folder / f"part-{third}.parquet")
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
 def test_stops_around_publishing_lose_and_double_nothing(spark, odd_dir, tmp_path, out_dir, monkeypatch, query):
     inbox, apply_once = tmp_path / "inbox", sink.apply_once
