@@ -1,51 +1,67 @@
 """Price regimes: the best cutting of each market's RON95 history into stretches of one level."""
 
+from functools import partial
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.operators.series import pack
+from priceloom.operators.whole_series import solve_series
 from priceloom.rules import MARKET
 
 
-def regime_starts(prices: np.ndarray, penalty: float) -> np.ndarray:
-    """For each price, where its regime starts in the cutting with the least squared error plus penalties.
+def _best_last_starts(prices: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+    """For each price, where the last regime would start if its history ended there.
 
-    This is exact dynamic programming with the pruning of Killick, Fearnhead and Eckley (2012). Every open
-    regime keeps a running mean, since prefix sums would lose all precision after one absurd price.
+    This is exact dynamic programming with the pruning of Killick, Fearnhead and Eckley (2012). Every
+    candidate regime keeps a running mean, since prefix sums would lose all precision after one absurd price.
     """
-    starts, means, costs = np.zeros(0, np.int32), np.zeros(0), np.zeros(0)
-    last_start, best_cost = np.zeros(len(prices), np.int32), 0.0
-    with np.errstate(over="ignore"):
-        for place, price in enumerate(prices):
-            deviations, counts = price - means, place - starts + 1
-            costs = np.append(costs + deviations**2 * (counts - 1) / counts, best_cost + penalty)
-            means, starts = np.append(means + deviations / counts, price), np.append(starts, place)
-            last_start[place], best_cost = starts[costs.argmin()], costs.min()
-            viable = costs < best_cost + penalty
-            starts, means, costs = starts[viable], means[viable], costs[viable]
-
-    end = len(prices)
-    while end:
-        start = last_start[end - 1]
-        last_start[start:end], end = start, start
+    firsts, last_start, best = np.cumsum(lengths) - lengths, np.zeros(len(prices), np.int64), np.zeros(len(lengths))
+    # A cut between two equal prices never helps.
+    may_start = np.append(True, prices[1:] != prices[:-1])
+    may_start[firsts] = True
+
+    history, start, mean, cost = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
+    for step in range(lengths.max()):
+        running = np.flatnonzero(lengths > step)
+        opening = running[may_start[firsts[running] + step]]
+        history, start = np.append(history, opening), np.append(start, firsts[opening] + step)
+        mean, cost = np.append(mean, prices[firsts[opening] + step]), np.append(cost, best[opening] + penalty)
+
+        place = firsts[history] + step
+        with np.errstate(over="ignore"):
+            deviation, size = prices[place] - mean, place - start + 1
+            mean += deviation / size
+            cost += deviation**2 * (size - 1) / size
+
+        best[running] = np.inf
+        np.minimum.at(best, history, cost)
+        excess = cost - best[history]
+        last_start[place[excess == 0]] = start[excess == 0]
+        viable = np.flatnonzero((excess <= penalty) & (lengths[history] > step + 1))
+        history, start, mean, cost = history[viable], start[viable], mean[viable], cost[viable]
     return last_start
 
 
+def regime_labels(prices: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+    """Cut histories laid end to end at the least squared error plus penalties; label each price's regime."""
+    last_start, labels = _best_last_starts(prices, lengths, penalty), np.zeros(len(prices), np.int32)
+    for end, length in zip(np.cumsum(lengths), lengths, strict=True):
+        first = end - length
+        while end > first:
+            start = last_start[end - 1]
+            labels[start:end] = start - first
+            end = start
+    return labels
+
+
 def price_regimes(clean_prices: DataFrame, penalty: float = 1.0) -> DataFrame:
     """One row per regime. A new regime must save more than `penalty` in squared error."""
     if penalty <= 0:
         raise ValueError("the penalty per regime must be positive")
-
-    @F.pandas_udf("array<int>")
-    def regimes(histories: pd.Series) -> pd.Series:
-        return histories.map(lambda prices: regime_starts(prices, penalty))
-
+    prices, solver = clean_prices.where("ron95_rm IS NOT NULL"), partial(regime_labels, penalty=penalty)
     return (
-        pack(clean_prices.where("ron95_rm IS NOT NULL"), [MARKET], "price_date", ["ron95_rm"])
-        .withColumn("regime", regimes("ron95_rm"))
-        .select(MARKET, F.inline(F.arrays_zip("price_date", "ron95_rm", "regime")))
+        solve_series(prices, [MARKET], "price_date", "ron95_rm", solver, "regime", "int")
         .groupBy(MARKET, "regime")
         .agg(
             F.min("price_date").alias("start_date"),

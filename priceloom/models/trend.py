@@ -1,11 +1,11 @@
 """The smooth trend of each national index series, by the Hodrick-Prescott filter."""
 
+from functools import partial
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from priceloom.operators.series import pack
+from priceloom.operators.whole_series import solve_series
 from priceloom.plans.clean import NATIONAL
 
 # The customary smoothing weight for monthly data.
@@ -45,13 +45,5 @@ def smooth(values: np.ndarray, lengths: np.ndarray, smoothing: float) -> np.ndar
 
 def index_trend(national_readings: DataFrame, smoothing: float = MONTHLY_SMOOTHING) -> DataFrame:
     """Each reading with its `trend_index`. Readings count as equally spaced, whatever months are missing."""
-
-    @F.arrow_udf("array<double>")
-    def trends(series: pa.Array) -> pa.Array:
-        lengths = series.value_lengths().to_numpy()
-        offsets = np.append(0, lengths.cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, smooth(series.flatten().to_numpy(), lengths, smoothing))
-
-    packed = pack(national_readings, NATIONAL.series, "month_date", ["cpi_index"])
-    smoothed = packed.withColumn("trend_index", trends("cpi_index"))
-    return smoothed.select(*NATIONAL.series, F.inline(F.arrays_zip("month_date", "cpi_index", "trend_index")))
+    solver = partial(smooth, smoothing=smoothing)
+    return solve_series(national_readings, NATIONAL.series, "month_date", "cpi_index", solver, "trend_index", "double")

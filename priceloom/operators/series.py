@@ -74,9 +74,3 @@ def as_of_join(rows: DataFrame, other: DataFrame, series: Sequence[str], date: s
     # The default frame reaches to the last row of the same day.
     latest = F.last("_other", ignorenulls=True).over(in_date_order(series, "_day"))
     return timeline.withColumn("_other", latest).where("_row IS NOT NULL").select(*series, "_row.*", "_other.*")
-
-
-def pack(rows: DataFrame, series: Sequence[str], date: str, values: Sequence[str]) -> DataFrame:
-    """One row per series, with its dates and each of its `values` as arrays in date order."""
-    packed = rows.groupBy(*series).agg(F.sort_array(F.collect_list(F.struct(date, *values))).alias("_rows"))
-    return packed.select(*series, *(F.col("_rows")[name].alias(name) for name in (date, *values)))

@@ -20,6 +20,7 @@ from tests.tables import tuples, write_tables
 
 SERIES, STATE = ["market_id", "division_code"], ["market_id", "state_name"]
 NEW_YEAR = date(2026, 1, 1)
+AWKWARD_PRICES = st.floats(-5, 5) | st.sampled_from([2.05, 2.05, 3.0, 1e12])
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -70,12 +71,14 @@ def test_regimes_cover_each_history_at_the_least_cost(spark, data_dir):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.floats(-5, 5) | st.sampled_from([2.05, 1e12]), min_size=1, max_size=40))
-def test_regimes_stay_optimal_beside_absurd_prices(values):
-    prices = np.array(values)
-    starts = regimes.regime_starts(prices, 1.0)
-    cost = brute_force.cutting_cost(prices[starts == start] for start in set(starts))
-    assert cost == pytest.approx(brute_force.least_cutting_cost(prices))
+@given(st.lists(st.lists(AWKWARD_PRICES, min_size=1, max_size=40), min_size=1, max_size=4))
+def test_regimes_stay_optimal_beside_frozen_and_absurd_prices(batch):
+    lengths = np.array([len(history) for history in batch])
+    found = np.split(regimes.regime_labels(np.concatenate(batch), lengths, 1.0), lengths.cumsum()[:-1])
+    for prices, labels in zip(map(np.array, batch), found, strict=True):
+        assert (np.diff(labels) >= 0).all()
+        cost = brute_force.cutting_cost(prices[labels == label] for label in set(labels))
+        assert cost == pytest.approx(brute_force.least_cutting_cost(prices))
 
 
 def assert_best_mixture(parts, whole, weights):
