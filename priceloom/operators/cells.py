@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.operators.reshape import stack
+
 POINTS_PER_CELL = 1_024
 
 # Bounds the sample, about a million points, and the boxes that every task gets. Beyond it cells grow instead.
@@ -117,8 +119,8 @@ def place_in_cells(points: DataFrame, points_per_cell: int, rotate: bool) -> tup
 
     # A point is routed by its position plus a tiny offset, so that even identical points can be split up.
     points = points.select("id", "vector", (F.xxhash64("id") * 2.0**-80).alias("offset"))
-    one_in = max(1, n_points // (_SAMPLES_PER_CELL * 2**depth))
-    drawn = points.where(F.pmod(F.hash("id"), F.lit(one_in)) == 0).toArrow()
+    n_samples = _SAMPLES_PER_CELL * 2**depth
+    drawn = points.sample(n_samples / max(n_samples, n_points), seed=0).toArrow()
     sample = to_matrix(drawn["vector"]) if len(drawn) else np.zeros((0, dimensions))
     basis = _principal_axes(sample) if rotate and len(sample) else np.eye(dimensions)
     axes, thresholds = _fit_splits(sample @ basis + drawn["offset"].to_numpy()[:, None], depth)
@@ -130,8 +132,8 @@ def place_in_cells(points: DataFrame, points_per_cell: int, rotate: bool) -> tup
             rows, cells = np.arange(len(batch)), np.ones(len(batch), np.int64)
             for _ in range(depth):
                 cells = 2 * cells + (positions[rows, axes[cells]] + offsets > thresholds[cells])
-            placed = [batch["id"], to_vectors(vectors), cells, to_vectors(positions)]
-            yield pa.record_batch(placed, ["id", "vector", "cell", "position"])
+            columns = [batch["id"], to_vectors(vectors), cells, to_vectors(positions)]
+            yield pa.record_batch(columns, ["id", "vector", "cell", "position"])
 
     placed = points.mapInArrow(place, "id BIGINT, vector ARRAY<DOUBLE>, cell BIGINT, position ARRAY<DOUBLE>")
     return placed.drop("position"), _measure_boxes(placed, depth, basis)
@@ -164,6 +166,7 @@ def receive_visitors(
                 else:
                     held, held_turn = [batch[start:end]], turn
 
+    # A cell's members have an even turn, and its visitors the odd one after it.
     turn = 2 * F.col("cell")
-    queue = members.withColumn("turn", turn).unionByName(visitors.withColumn("turn", turn + 1), True)
+    queue = stack([members.withColumn("turn", turn), visitors.withColumn("turn", turn + 1)])
     return queue.repartition("cell").sortWithinPartitions("turn", "id").mapInArrow(run, schema)

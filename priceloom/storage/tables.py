@@ -66,6 +66,10 @@ class _Entry:
     parts: Sequence[str]
 
 
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
 @dataclass
 class Version:
     """The tables of a store as one manifest describes them. Later changes don't affect it."""
@@ -152,6 +156,8 @@ class Draft(Version):
         Returns the table's newest part: `rows` as stored, plus any that compaction moved with them.
         """
         before = self.entries.get(table.name)
+        if before and _column_types(StructType.fromJson(before.schema)) != _column_types(rows.schema):
+            raise ValueError(f"the rows to merge don't have the columns of the stored table {table.name!r}")
         entry = self._write(table, rows, kept=before.parts if before else [])
         if before and self._read_part(entry, entry.parts[-1]).isEmpty():
             self.entries[table.name] = before

@@ -15,6 +15,8 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny stages, for which the optimising JIT compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

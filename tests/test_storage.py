@@ -75,6 +75,12 @@ def test_merges_agree_with_a_dictionary_through_compactions(spark, store, config
         assert set(tuples(found)) == {row for row in newest if row[0] in wanted}
 
 
+def test_rows_with_other_columns_are_not_merged(spark, store):
+    store.replace("a", spark.range(1))
+    with pytest.raises(ValueError, match="columns of the stored table"), store.revise() as draft:
+        draft.merge(Table("a"), spark.range(1).toDF("renamed"))
+
+
 def test_unused_paths_are_listed_but_never_deleted(spark, store):
     folders = []
     for size in range(3):
