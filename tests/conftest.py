@@ -1,22 +1,21 @@
 """Fixtures: a local Spark session, the sample tables, and small tables full of odd rows."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from priceloom.session import build_session
 from tests.odd_tables import write_odd_tables
-
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+from tests.settings import AS_IF_LARGE, changed_settings
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny stages, for which the optimising JIT compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -29,22 +28,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Plan as for tables too large to broadcast, and keep every shuffle partition."""
-    configure(BROADCAST_LIMIT, "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def as_if_large(spark):
+    with changed_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +53,11 @@ def odd_dir(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")

@@ -16,7 +16,7 @@ from priceloom.queries.derived import Derived
 from priceloom.queries.sql import duckdb_sql
 from tests import brute_force
 from tests.compare import connect
-from tests.tables import tuples, write_tables
+from tests.tables import tuples
 
 SERIES, STATE = ["market_id", "division_code"], ["market_id", "state_name"]
 NEW_YEAR = date(2026, 1, 1)
@@ -276,5 +276,5 @@ def test_triage_ranks_later_verdicts_without_seeing_them(spark, medium_dir):
         modelling.price_outlier_triage,
     ],
 )
-def test_empty_tables_give_empty_results(spark, tmp_path, query):
-    assert query(spark, write_tables(tmp_path)).collect() == []
+def test_empty_tables_give_empty_results(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

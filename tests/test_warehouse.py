@@ -82,8 +82,8 @@ def test_a_crashed_rebuild_is_invisible_and_can_be_resumed(spark, odd_dir, sound
     assert_matches_sql(warehouse.profile(warehouse.open_warehouse(spark, out_dir)), "warehouse_profile", odd_dir)
 
 
-def test_a_published_load_is_built_afresh_when_its_name_is_used_again(spark, sound_dir, tmp_path, out_dir):
-    for data_dir, n_states in ((write_tables(tmp_path / "empty"), 0), (sound_dir, 1)):
+def test_a_published_load_is_built_afresh_when_its_name_is_used_again(spark, empty_dir, sound_dir, out_dir):
+    for data_dir, n_states in ((empty_dir, 0), (sound_dir, 1)):
         build(spark, data_dir, out_dir, load_id="nightly")
         assert warehouse.open_warehouse(spark, out_dir).read("marts.dim_state").count() == n_states
 
