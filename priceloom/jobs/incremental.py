@@ -31,7 +31,10 @@ def _readings(feed: Feed, delivery: DataFrame, divisions: DataFrame) -> DataFram
 
 
 def upsert_state_readings(delivery: DataFrame, divisions: DataFrame, table_dir: str) -> Version:
-    """Merge raw state rows into `STATE_READINGS` and return the version that this publishes."""
+    """Merge raw state rows into `STATE_READINGS` and return the version that this publishes.
+
+    The stored rows aren't read: the table's precedence settles each key when it is read or compacted.
+    """
     with TableStore(delivery.sparkSession, table_dir).revise() as draft:
         draft.merge(STATE_READINGS, _readings(STATES, delivery, divisions))
     return draft
@@ -53,7 +56,7 @@ def refresh_national_inflation(delivery: DataFrame, divisions: DataFrame, table_
     """Merge raw national rows into `NATIONAL_INFLATION` and return the rows whose figures changed.
 
     A late or revised reading alters the bases of later ones, so the series that the delivery touches
-    are recomputed whole. All other series are left unread.
+    are recomputed whole. Only the rows that come out different are written.
     """
     delivered = _readings(NATIONAL, delivery, divisions)
     with TableStore(delivery.sparkSession, table_dir).revise() as draft:
@@ -71,7 +74,10 @@ def refresh_national_inflation(delivery: DataFrame, divisions: DataFrame, table_
 
 
 def _revise_series(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The rows to store anew, with their old figures. A confirmed value is one: its fetch time moves on."""
+    """The rows to store anew, with their old figures.
+
+    A value that was merely confirmed is among them, since its new fetch time must outrank older revisions.
+    """
     old = {"old_index": "cpi_index", "old_yoy_pct": "yoy_pct", "old_fetch": "fetched_at"}
     candidates = stack([stored.withColumns({name: F.col(source) for name, source in old.items()}), delivered])
     # Both sides hold one row per key, so one shuffle by series serves the merge and the window.

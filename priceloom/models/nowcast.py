@@ -73,6 +73,7 @@ def nowcast_transport(clean_national: DataFrame, fuel_monthly: DataFrame, first_
     slopes = _fit_pass_through(months.where(is_training))
     from_fuel = sum(slope * F.col(term) for slope, term in zip(slopes, _FUEL_TERMS, strict=True))
 
+    # Ordered frames fix the order of summing, so a second run gives the very same predictions.
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     market = in_date_order([MARKET], "month_date").rowsBetween(*everything)
     season = in_date_order([MARKET, "season"], "month_date").rowsBetween(*everything)

@@ -72,9 +72,9 @@ def _cluster_means(assigned: DataFrame, n_clusters: int) -> tuple[np.ndarray, fl
 
     The sums are of whole hundredths, so the means don't depend on the order of the rows.
     """
-    hundredths = [f"rint(100 * profile[{month - 1}])" for month in MONTHS]
-    sums = F.expr(f"array({', '.join(f'sum({figure})' for figure in hundredths)})")
-    squares = F.expr(f"sum({' + '.join(f'pow({figure}, 2)' for figure in hundredths)})")
+    hundredths = [F.rint(100 * F.col("profile")[month - 1]) for month in MONTHS]
+    sums = F.array(*(F.sum(figure) for figure in hundredths))
+    squares = F.sum(sum(figure * figure for figure in hundredths))
     means, error = np.full((n_clusters, len(MONTHS)), np.inf), 0.0
     for cluster, size, total, total_square in assigned.groupBy("cluster").agg(F.count("*"), sums, squares).collect():
         means[cluster] = np.array(total) / size
@@ -91,12 +91,15 @@ def inflation_clusters(profiles: DataFrame, n_clusters: int = 8, min_gain: float
     plausible = profiles.where(F.forall("profile", lambda figure: F.abs(figure) <= MAX_ABS_YOY))
     level = F.aggregate("profile", F.lit(0.0), lambda total, figure: total + figure)
     ranked = number_rows(plausible, [level, *STATE], "rank", start=0)
-    assigned = ranked.withColumn("cluster", F.floor(F.col("rank") * n_clusters / max(1, ranked.count())).cast("int"))
+    equal_slice = F.floor(F.col("rank") * n_clusters / max(1, ranked.count()))
+    assigned = ranked.withColumn("cluster", equal_slice.cast("int"))
 
-    previous_error, (centres, error) = np.inf, _cluster_means(assigned, n_clusters)
+    centres, error = _cluster_means(assigned, n_clusters)
+    previous_error = np.inf
     while error < (1 - min_gain) * previous_error:
         assigned = ranked.withColumn("cluster", _nearest_centre(centres))
-        previous_error, (centres, error) = error, _cluster_means(assigned, n_clusters)
+        previous_error = error
+        centres, error = _cluster_means(assigned, n_clusters)
 
     centre = F.array(*map(F.lit, centres))[F.col("cluster")]
     squares = F.zip_with("profile", centre, lambda figure, typical: (figure - typical) ** 2)

@@ -19,7 +19,12 @@ from priceloom.scratch import materialize
 PRICE = (MARKET, "price_date", "fuel")
 
 # The signs of a typo, each from 0 to 1, with the weights that apply until there is enough to learn from.
-PRIOR_WEIGHTS = {"implausible": 4.0, "isolated": 5.0, "unaccompanied": 1.0, "displaced": 1.0}
+PRIOR_WEIGHTS = {
+    "implausible": 4.0,  # outside the plausible range
+    "isolated": 5.0,  # the series returns to where it was
+    "unaccompanied": 1.0,  # the other fuels didn't move the same way
+    "displaced": 1.0,  # far from the median of the prices around it
+}
 PRIOR_INTERCEPT = -4.0
 MIN_VERDICTS_PER_CLASS = 5
 
