@@ -28,7 +28,8 @@ def deliver(source_dir: str, inbox: Path, third: int) -> None:
     for name in (*DATASETS, "api_responses"):
         rows, folder = pq.read_table(Path(source_dir, f"{name}.parquet")), inbox / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows[third::3], folder / f"part-{third}.parquet")
+        pq.write_table(rows[third::3], inbox / "pending")
+        (inbox / "pending").rename(folder / f"part-{third}.parquet")
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -67,6 +68,19 @@ def test_every_batch_publishes_a_version(spark, odd_dir, tmp_path, out_dir):
     assert_matches_sql(stored.read(monitors.DAILY_LOAD.name), "daily_load_counts", odd_dir)
 
 
+def test_a_running_stream_picks_up_new_files(spark, odd_dir, tmp_path, out_dir):
+    deliver(odd_dir, tmp_path, 0)
+    query = monitors.raise_price_alerts(Inputs(spark, str(tmp_path)).stream("fuelprice"), out_dir, every="0 seconds")
+    try:
+        for third in (1, 2):
+            deliver(odd_dir, tmp_path, third)
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(TableStore(spark, out_dir).read(monitors.PRICE_ALERTS.name), "price_alerts", odd_dir)
+
+
 def test_a_stream_that_lost_its_checkpoint_is_refused(spark, out_dir):
     def append(draft, batch):
         draft.merge(Table("log"), batch)
