@@ -1,7 +1,9 @@
 """The command line: one subcommand per job, all working below one `--root` folder."""
 
 import argparse
+import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
@@ -54,6 +56,15 @@ def _thresholds(spark: SparkSession, args: argparse.Namespace) -> Thresholds:
     return Thresholds.from_toml(files.read_text(spark, args.thresholds)) if args.thresholds else Thresholds()
 
 
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        query = pkgutil.resolve_name(f"priceloom.queries.{name}")
+        inspect.signature(query).bind(spark=None, data_dir=None)
+    except (ImportError, AttributeError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{name!r} is not a query of priceloom.queries") from error
+    return query
+
+
 def _land(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
     """Keep each feed's newest good response as its snapshot."""
     land(_responses(spark, args), folders.landing, args.dataset).groupBy("dataset_id", "status").count().show()
@@ -107,6 +118,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> Non
     spark.sql(args.statement).show(args.rows, truncate=False)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
+    """Answer one question straight from the input tables and publish the result below queries/."""
+    name = args.query.__name__
+    result = TableStore(spark, files.join(args.root, "queries", name)).replace(name, args.query(spark, args.inputs))
+    result.show(args.rows, truncate=False)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
     """Run one streaming job, resuming from its checkpoint."""
     start, sources = STREAMS[args.name]
@@ -138,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     whole = command("refresh", _refresh)
     dashboard = command("dashboard", _dashboard)
     sql = command("sql", _sql)
+    query = command("query", _query)
     stream = command("stream", _stream)
     unused = command("unused", _unused)
 
@@ -150,7 +169,9 @@ def _parser() -> argparse.ArgumentParser:
         builds.add_argument("--load-id", help="a name under which a stopped build can be resumed")
     for checks in (check, whole):
         checks.add_argument("--thresholds", help="a TOML file with limits that differ from the defaults")
-    for prints in (dashboard, sql):
+    for reads in (query, stream):
+        reads.add_argument("--inputs", required=True, help="the folder of input tables")
+    for prints in (dashboard, sql, query):
         prints.add_argument("--rows", type=int, default=20, help="how many rows to print")
     landing.add_argument("--dataset", choices=DATASETS, help="land only this dataset")
     build.add_argument("--inputs", help="the folder of input tables")
@@ -159,8 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--division", action="append", help="a division's name; may be repeated")
     dashboard.add_argument("--from-year", type=int, default=DEFAULT_FROM_YEAR, help="the first year of the history")
     sql.add_argument("statement")
+    query.add_argument("query", type=_named_query, help="its module and name, such as audits.series_month_gaps")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inputs", required=True, help="the folder of input tables")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     unused.add_argument("store", help="a folder below the root, such as 'warehouse'")
     unused.add_argument("--keep", type=int, default=2, help="how many versions stay readable")

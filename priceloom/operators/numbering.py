@@ -17,14 +17,15 @@ from priceloom.scratch import materialize
 _PLACE_MASK = 2**33 - 1
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into evenly sized stretches of `order`: add `_block`, and `_place` within it, from 0."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     return materialize(rows.orderBy(*order).withColumns({"_block": F.spark_partition_id(), "_place": place}))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add the column `name`, counting from `start` over all rows in `order`."""
-    blocks = _sorted_blocks(rows, order)
+    blocks = sorted_blocks(rows, order)
     sizes = dict(blocks.groupBy("_block").count().collect())
     offsets = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
     offset = F.lit(np.fromiter(offsets, np.int64))[F.col("_block")]
@@ -33,7 +34,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column `name`, counting from 1 in `order` within each `group` of non-null columns."""
-    blocks = _sorted_blocks(rows, [*group, *order])
+    blocks = sorted_blocks(rows, [*group, *order])
     pieces = blocks.groupBy(*group, "_block").agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
     rows_so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_block"))
     offsets = pieces.select(*group, "_block", (rows_so_far - F.col("_last")).alias("_offset"))

@@ -15,6 +15,9 @@ ROWS_PER_SALT = 100_000
 # Bounds the broadcast list of hot keys. A key outside it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
+# More salts than any shuffle has partitions would only copy the lookup further.
+MAX_SALTS = 500_000
+
 _SAMPLES_PER_HOT_KEY = 50
 
 
@@ -51,7 +54,7 @@ def skew_join(
     on = list(on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    salts = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    salts = rows.groupBy(*on).agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
     hot = F.broadcast(salts.where("_salts > 1").orderBy(F.desc("_salts"), *on).limit(MAX_HOT_KEYS))
     n_salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.functions.dates import utc_day
 from priceloom.functions.numbers import pair_order
 from priceloom.operators.joins import equal_or_both_null
+from priceloom.operators.numbering import sorted_blocks
 from priceloom.operators.skew import ROWS_PER_SALT, split_off_hot_keys
 from priceloom.scratch import materialize
 
@@ -53,7 +53,7 @@ def value_periods(
     ordinary, hot = split_off_hot_keys(rows, key, hot_rows)
     # Without hot keys there is little to combine early, so one shuffle serves the aggregate and the windows.
     periods = _periods(sightings(ordinary.repartition(*key)), key, value)
-    return periods if hot is None else periods.unionByName(_periods_day_by_day(sightings(hot), key, value))
+    return periods if hot is None else periods.unionByName(_periods_in_blocks(sightings(hot), key, value))
 
 
 def _periods(seen: DataFrame, key: Sequence[str], value: str) -> DataFrame:
@@ -63,11 +63,11 @@ def _periods(seen: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     return changes.select(*key, version.alias("version"), value, "valid_from", end.alias("valid_to"))
 
 
-def _periods_day_by_day(seen: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """`_periods` within each day, joined up through one summary row per key and day."""
-    block = [*key, "_day"]
-    in_day = materialize(_periods(seen.withColumn("_day", utc_day("valid_from")), block, value))
-    days = in_day.groupBy(*block).agg(
+def _periods_in_blocks(seen: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """`_periods` within each block of time, joined up through one summary row per key and block."""
+    block = [*key, "_block"]
+    pieces = materialize(_periods(sorted_blocks(seen, [*key, "valid_from"]), block, value))
+    blocks = pieces.groupBy(*block).agg(
         F.count("*").alias("_periods"),
         F.min_by(value, "version").alias("_opening"),
         F.max_by(value, "version").alias("_closing"),
@@ -75,14 +75,14 @@ def _periods_day_by_day(seen: DataFrame, key: Sequence[str], value: str) -> Data
         F.min("valid_to").alias("_second"),
     )
 
-    # A day that opens with the previous day's closing value carries that period on.
-    forward, backward = (Window.partitionBy(*key).orderBy(order("_day")) for order in (F.asc, F.desc))
+    # A block that opens with the previous block's closing value carries that period on.
+    forward, backward = (Window.partitionBy(*key).orderBy(order("_block")) for order in (F.asc, F.desc))
     before = (Window.unboundedPreceding, -1)
-    days = days.withColumn("_carried", F.lag("_closing").over(forward).eqNullSafe(F.col("_opening")))
+    blocks = blocks.withColumn("_carried", F.lag("_closing").over(forward).eqNullSafe(F.col("_opening")))
     carried = F.col("_carried").cast("int")
     earlier_periods = F.sum(F.col("_periods") - carried).over(forward.rowsBetween(*before))
     first_start = F.when(F.col("_carried"), F.col("_second")).otherwise(F.col("_first"))
-    days = days.select(
+    blocks = blocks.select(
         *block,
         "_carried",
         (F.coalesce(earlier_periods, F.lit(0)) - carried).alias("_offset"),
@@ -90,11 +90,11 @@ def _periods_day_by_day(seen: DataFrame, key: Sequence[str], value: str) -> Data
     )
 
     return (
-        in_day.alias("in_day")
-        .join(days.alias("days"), equal_or_both_null("in_day", "days", block))
+        pieces.alias("pieces")
+        .join(blocks.alias("blocks"), equal_or_both_null("pieces", "blocks", block))
         .where("version > 1 OR NOT _carried")
         .select(
-            *(f"in_day.{name}" for name in key),
+            *(f"pieces.{name}" for name in key),
             (F.col("_offset") + F.col("version")).alias("version"),
             value,
             "valid_from",

@@ -1,6 +1,6 @@
 """How pump prices drive transport inflation. Changes are compared, as two rising levels always agree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.aggregates import pearson
@@ -58,12 +58,31 @@ def state_correlation(state_transport: DataFrame, transport_vs_fuel: DataFrame)
     return matched.groupBy(*STATE).agg(F.count("*").alias("n_pairs"), pearson("yoy_pct", FUEL_YOY).alias("r"))
 
 
+def _if_estimable(estimate: Column, min_pairs: int) -> Column:
+    return F.when((F.count("*") >= min_pairs) & (F.min(FUEL_YOY) < F.max(FUEL_YOY)), estimate)
+
+
 def pass_through(transport_vs_fuel: DataFrame, min_pairs: int = 12) -> DataFrame:
     """Per market, the least-squares line from the fuel change to transport inflation."""
-    estimable = (F.count("*") >= min_pairs) & (F.min(FUEL_YOY) < F.max(FUEL_YOY))
     markets = pairs(transport_vs_fuel).groupBy(MARKET)
     return markets.agg(
         F.count("*").alias("n_pairs"),
-        F.when(estimable, F.regr_slope(TRANSPORT_YOY, FUEL_YOY)).alias("slope"),
-        F.when(estimable, F.regr_intercept(TRANSPORT_YOY, FUEL_YOY)).alias("intercept"),
+        _if_estimable(F.regr_slope(TRANSPORT_YOY, FUEL_YOY), min_pairs).alias("slope"),
+        _if_estimable(F.regr_intercept(TRANSPORT_YOY, FUEL_YOY), min_pairs).alias("intercept"),
+    )
+
+
+def pass_through_by_regime(transport_vs_fuel: DataFrame, min_pairs: int = 12) -> DataFrame:
+    """Per market, the slope of `pass_through` and RON97's mean premium while RON95 is held and while it floats.
+
+    A month is 'administered' if RON95's mean price is that of the calendar month before, and 'floating' if
+    it differs. If holding the price shields consumers, the administered slope is the smaller one.
+    """
+    held = F.col("ron95_rm") == F.max("ron95_rm").over(calendar_months([MARKET], "month_date", -1, -1))
+    months = transport_vs_fuel.withColumn("held", held).dropna(subset=["held", TRANSPORT_YOY, FUEL_YOY])
+    regime = F.when(F.col("held"), "administered").otherwise("floating")
+    return months.groupBy(MARKET, regime.alias("regime")).agg(
+        F.count("*").alias("n_pairs"),
+        F.avg(F.col("ron97_rm") - F.col("ron95_rm")).alias("mean_premium_rm"),
+        _if_estimable(F.regr_slope(TRANSPORT_YOY, FUEL_YOY), min_pairs).alias("slope"),
     )

@@ -96,3 +96,8 @@ def state_transport_fuel_correlation(spark: SparkSession, data_dir: str) -> Data
 def fuel_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of a RON97 price change arrives in each market's transport inflation."""
     return transport.pass_through(Derived(spark, data_dir).transport_vs_fuel())
+
+
+def pass_through_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether holding the RON95 price shields each market's transport inflation from fuel price changes."""
+    return transport.pass_through_by_regime(Derived(spark, data_dir).transport_vs_fuel())

@@ -10,6 +10,7 @@ from priceloom.jobs.refresh import Folders, refresh
 from priceloom.jobs.report import write_report
 from priceloom.operators.reshape import stack
 from priceloom.plans.clean import FEEDS
+from priceloom.plans.quality import Thresholds
 from priceloom.queries.derived import Derived
 from priceloom.rules import MARKET
 from priceloom.scratch import output_folder
@@ -43,9 +44,11 @@ def _store_served_marts(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def snapshot_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land each feed's newest good response, and tell which feeds were refreshed, kept or failed."""
-    return landing.land(Inputs(spark, data_dir).read("api_responses"), _folders(spark, out_dir).landing)
+def snapshot_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dataset: str | None = None
+) -> DataFrame:
+    """Land the newest good responses of all datasets, or of one; tell which feeds were refreshed, kept or failed."""
+    return landing.land(Inputs(spark, data_dir).read("api_responses"), _folders(spark, out_dir).landing, dataset)
 
 
 def raw_layer_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,10 +67,12 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return warehouse.profile(warehouse.open_warehouse(spark, _build(spark, data_dir, out_dir).warehouse))
 
 
-def quality_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quality_suite(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Rebuild the warehouse and run every post-load check on it, market by market."""
     folders = _build(spark, data_dir, out_dir)
-    return check_warehouse(spark, folders.warehouse, folders.checks)
+    return check_warehouse(spark, folders.warehouse, folders.checks, limits)
 
 
 def findings_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -22,8 +22,11 @@ SESSION_DEFAULTS = {
 def build_session(
     app_name: str = "priceloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. The jobs also run on any session that the caller brings."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
+    """Start or reuse a session with `SESSION_SETTINGS`, which `settings` may override.
+
+    The jobs also run on any session that the caller brings.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -11,7 +11,17 @@ from priceloom.queries.sql import duckdb_sql
 from priceloom.sources.tables import SCHEMAS
 
 # Figures that are never rounded, so their last digits depend on the order of summing. All others must be equal.
-UNROUNDED = {"r", "value", "slope", "intercept", "mean_index", "rebased_index", "seasonal_factor", "adjusted_index"}
+UNROUNDED = {
+    "r",
+    "value",
+    "slope",
+    "intercept",
+    "mean_index",
+    "mean_premium_rm",
+    "rebased_index",
+    "seasonal_factor",
+    "adjusted_index",
+}
 
 
 def connect(data_dir: str, condition: str = "true") -> duckdb.DuckDBPyConnection:

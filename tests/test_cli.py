@@ -6,6 +6,8 @@ import json
 import pytest
 
 from priceloom import cli
+from priceloom.storage.tables import TableStore
+from tests.compare import assert_matches_sql
 from tests.tables import months
 
 
@@ -58,3 +60,15 @@ def test_each_stage_by_hand_and_then_a_whole_refresh(run, tmp_path):
 def test_a_stream_feeds_the_landing_that_a_build_reads(run, small_dir):
     run("stream", "landing", "--inputs", small_dir)
     assert "cpi_yoy_national" in run("build", "--inputs", small_dir, "--from-landing")
+
+
+def test_a_named_query_is_printed_and_published(spark, run, small_dir, out_dir):
+    assert "months_behind" in run("query", "audits.series_freshness", "--inputs", small_dir)
+    published = TableStore(spark, f"{out_dir}/queries/series_freshness").read("series_freshness")
+    assert_matches_sql(published, "series_freshness", small_dir)
+
+
+@pytest.mark.parametrize("name", ["nothing", "audits", "audits.nothing", "replays.split_at", "a b"])
+def test_an_unknown_query_is_a_usage_error(run, small_dir, name):
+    with pytest.raises(SystemExit, match="2"):
+        run("query", name, "--inputs", small_dir)

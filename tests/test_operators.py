@@ -43,13 +43,14 @@ def test_latest_value_tells_neighbouring_doubles_and_microseconds_apart(spark):
     assert tuples(latest_value(rows, ["k"], "t", "v", (10, 500))) == tuples(latest_version(rows, ["k"], ["t"]))
 
 
-@pytest.mark.parametrize("hot_rows", [1, 150, 1_000], ids=["all keys hot", "some keys hot", "no key hot"])
-def test_value_periods_join_up_across_days(spark, hot_rows):
+@pytest.mark.parametrize("hot_rows", [1, 150, 10_000], ids=["all keys hot", "some keys hot", "no key hot"])
+def test_value_periods_join_up_across_blocks(spark, hot_rows):
     chance, start = random.Random(1), at("2025-01-01")
     times = [start + timedelta(hours=chance.randrange(900)) for _ in range(400)]
     rows = [(chance.choice(["a", "a", "b", None]), time, chance.choice([1, 1, 1, 2])) for time in times]
+    rows += [("steady", start + timedelta(hours=hour), int(hour >= 700)) for hour in range(800)]
     expected = []
-    for key in (None, "a", "b"):
+    for key in (None, "a", "b", "steady"):
         seen = dict(sorted((time, value) for name, time, value in rows if name == key))
         starts = [next(run) for _, run in groupby(seen.items(), key=lambda item: item[1])]
         periods = pairwise([*starts, (None, None)])

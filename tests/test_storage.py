@@ -1,6 +1,7 @@
 """Publishing, merging and compacting stored tables."""
 
 import random
+from functools import partial
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloom import scratch
+from priceloom.session import run_together
 from priceloom.storage.tables import MAX_PARTS, NotPublishedError, Table, TableStore
 from tests.tables import tuples
 
@@ -59,8 +61,8 @@ def test_merges_agree_with_a_dictionary_through_compactions(spark, store, config
         batch = [(key, chance.randrange(9), chance.randrange(10**6)) for key in chosen]
         delivered += batch
         with store.revise() as draft:
-            for table in (by_time, by_arrival, log):
-                draft.merge(table, spark.createDataFrame(batch, SCHEMA).coalesce(1))
+            rows = spark.createDataFrame(batch, SCHEMA).repartition(1)
+            run_together(spark, *(partial(draft.merge, table, rows) for table in (by_time, by_arrival, log)))
         if len(delivered) == len(batch):
             first_part = draft.folders("by_time")[0]
 
