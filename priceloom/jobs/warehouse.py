@@ -126,12 +126,15 @@ def register_tables(warehouse: Version, prefix: str = "") -> None:
     """
     spark = warehouse.spark
     for name in warehouse.entries:
-        table, (folder,) = prefix + name, warehouse.folders(name)
+        table, schema = prefix + name, warehouse.read(name).schema
+        (folder,) = warehouse.folders(name)
         spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:layer)", {"layer": table.split(".")[0]})
-        if spark.catalog.tableExists(table):
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, folder, "parquet", schema)
+        elif spark.catalog.getTable(table).tableType == "EXTERNAL" and spark.table(table).schema == schema:
             spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": table, "folder": folder})
         else:
-            spark.catalog.createTable(table, folder, "parquet", warehouse.read(name).schema)
+            raise ValueError(f"the catalog already has a different table {table}; choose another prefix")
 
 
 def profile(warehouse: Version) -> DataFrame:

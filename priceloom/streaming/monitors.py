@@ -37,6 +37,8 @@ def maintain_landing(responses: DataFrame, landing_dir: str, every: str | None =
     """Land responses as the batch job does, and count each feed's good and bad ones."""
 
     def step(draft: Draft, batch: DataFrame) -> None:
+        # In the stream's own session: size the cached partitions, and so the files, to the batch.
+        draft.spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         feeds = (
             validate(cluster_if_small(batch, FEED))
             .groupBy(*FEED)

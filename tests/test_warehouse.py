@@ -58,6 +58,14 @@ def test_every_stored_table_matches_its_sql(spark, odd_dir, odd_warehouse):
             assert_matches_sql(stored.read(name), f"clean_{table}" if layer == "clean" else table, odd_dir)
 
 
+def test_registering_never_takes_over_an_unrelated_table(spark, odd_warehouse):
+    spark.sql("CREATE SCHEMA taken_marts")
+    spark.range(3).write.saveAsTable("taken_marts.dim_date")
+    with pytest.raises(ValueError, match="different table"):
+        warehouse.register_tables(warehouse.open_warehouse(spark, odd_warehouse), prefix="taken_")
+    assert spark.table("taken_marts.dim_date").count() == 3
+
+
 def test_a_single_clean_table_sets_unreadable_dates_aside(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, cpi_headline=[(1, "oops", "01", 100.0, FETCHED)])
     assert tables.clean_cpi_national(spark, data_dir, out_dir).isEmpty()
