@@ -23,13 +23,17 @@ def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumns({"_block": F.spark_partition_id(), "_place": place}))
 
 
+def overall_number(blocks: DataFrame, start: int = 1) -> Column:
+    """Each row's number among all rows of `sorted_blocks`, counting from `start`."""
+    sizes = dict(blocks.groupBy("_block").count().collect())
+    offsets = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
+    return F.lit(np.fromiter(offsets, np.int64))[F.col("_block")] + F.col("_place")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add the column `name`, counting from `start` over all rows in `order`."""
     blocks = sorted_blocks(rows, order)
-    sizes = dict(blocks.groupBy("_block").count().collect())
-    offsets = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
-    offset = F.lit(np.fromiter(offsets, np.int64))[F.col("_block")]
-    return blocks.select(*rows.columns, (offset + F.col("_place")).alias(name))
+    return blocks.select(*rows.columns, overall_number(blocks, start).alias(name))
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
