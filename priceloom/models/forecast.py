@@ -11,16 +11,12 @@ from priceloom.plans.clean import NATIONAL
 
 
 def forecast_indexes(
-    national_readings: DataFrame,
-    first_month: date,
-    horizon: int = 6,
-    min_readings: int = 24,
-    years: int = 10,
+    national_readings: DataFrame, first_month: date, horizon: int = 6, min_readings: int = 24
 ) -> DataFrame:
     """Forecast `horizon` months from `first_month` on, using only readings dated before it.
 
     The origin is the month before. From there a series is expected to move as it typically did after that
-    month of the year: by its median growth over the last `years`. That one figure holds both trend and
+    month of the year: by its median growth in all earlier years. That one figure holds both trend and
     season, and a mistyped reading barely moves it. Series without a reading at the origin are left out.
     """
     if first_month.day != 1 or not 1 <= horizon < 12:
@@ -32,7 +28,7 @@ def forecast_indexes(
     # Each past reading is compared with the latest anniversary of the origin before it.
     anniversary = F.when(F.col("ahead") == 0, F.struct("offset", index))
     start = F.last(anniversary, ignorenulls=True).over(in_date_order(NATIONAL.series, "month_date"))
-    comparable = F.col("offset").between(-12 * years, 0) & (F.col("offset") - F.col("start.offset") < 12)
+    comparable = (F.col("offset") <= 0) & (F.col("offset") - F.col("start.offset") < 12)
     growth = F.when(comparable, index / F.col("start.cpi_index"))
     readings = readings.withColumn("start", start).withColumn("growth", growth)
 

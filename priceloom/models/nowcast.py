@@ -1,14 +1,18 @@
 """Transport inflation predicted from pump prices, which are known weeks before the index.
 
-The model is of the index's growth over one month: a pass-through of this and last month's RON97 growth,
+The model is of the index's log growth over one month: a pass-through of this and last month's RON97 growth,
 shared by all markets, plus what each market's index usually does in that month of the year. The
 predicted index is then set against its year-over-year base, which is already known.
+
+Every month is learned from, with a weight that falls the more it looks like a typo. A prediction passes
+on the whole fuel move, however large, since the end of a subsidy is just such a move.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from priceloom.functions.dates import months_crossed
@@ -19,13 +23,14 @@ from priceloom.plans.transport import FUEL_YOY, TRANSPORT_YOY
 from priceloom.rules import MARKET
 from priceloom.scratch import materialize
 
-# Monthly growth beyond these limits is taken for a typo: it isn't learned from or passed through.
-MAX_INDEX_GROWTH = 0.1
-MAX_FUEL_GROWTH = 0.2
+# The sizes of an ordinary monthly fuel move and of an ordinary miss. Months far beyond either weigh little.
+_ORDINARY_FUEL_GROWTH = 0.15
+_ORDINARY_MISS = 0.01
+_REWEIGHTINGS = 4
 
 # Both shrink estimates that rest on few months: the slopes to zero, and a season to its market's mean.
 _RIDGE = 1e-3
-_SEASON_PRIOR_MONTHS = 1
+_PRIOR_MONTHS = 1
 
 _FUEL_TERMS = ("fuel_growth", "earlier_fuel_growth")
 
@@ -38,9 +43,8 @@ def _months(clean_national: DataFrame, fuel_monthly: DataFrame) -> DataFrame:
         adjacent = months_crossed(F.lag("month_date").over(history), "month_date") == 1
         return F.when(adjacent, F.lag(column).over(history))
 
-    def growth(column: str, limit: float) -> Column:
-        change = F.try_divide(column, last_month(column)) - 1
-        return F.when(F.abs(change) <= limit, change)
+    def growth(column: str) -> Column:
+        return F.log(column) - F.log(last_month(column))
 
     based = clean_national.withColumn("base_index", marts.yoy_base("cpi_index", NATIONAL.series))
     paired = F.col(TRANSPORT_YOY).isNotNull() & F.col(FUEL_YOY).isNotNull()
@@ -52,18 +56,33 @@ def _months(clean_national: DataFrame, fuel_monthly: DataFrame) -> DataFrame:
         F.col(TRANSPORT_YOY).alias("actual_yoy_pct"),
         (F.col("paired") & last_month("paired")).alias("complete"),
         (last_month("cpi_index") / F.col("base_index")).alias("carried_ratio"),
-        growth("cpi_index", MAX_INDEX_GROWTH).alias("index_growth"),
-        growth("ron97_rm", MAX_FUEL_GROWTH).alias("fuel_growth"),
+        growth("cpi_index").alias("index_growth"),
+        growth("ron97_rm").alias("fuel_growth"),
     )
     return months.withColumn("earlier_fuel_growth", last_month("fuel_growth")).fillna(0.0, list(_FUEL_TERMS))
 
 
+def _from_fuel(slopes: Sequence[float]) -> Column:
+    return sum(slope * F.col(term) for slope, term in zip(slopes, _FUEL_TERMS, strict=True))
+
+
+def _weight(slopes: Sequence[float]) -> Column:
+    """Cauchy weights on the miss, which tame a mistyped index, and on the fuel moves, which tame a mistyped price."""
+    miss = (F.col("index_growth") - _from_fuel(slopes)) / _ORDINARY_MISS
+    leverage = sum((F.col(term) / _ORDINARY_FUEL_GROWTH) ** 2 for term in _FUEL_TERMS)
+    return 1 / ((1 + miss**2) * (1 + leverage) ** 2)
+
+
 def _fit_pass_through(training: DataFrame) -> list[float]:
-    """Ridge slopes of index growth on the fuel terms, rounded so that the order of summing can't show."""
-    columns = (*_FUEL_TERMS, "index_growth")
-    products = (F.coalesce(F.regr_sxy(term, column), F.lit(0.0)) for term in _FUEL_TERMS for column in columns)
-    moments = np.reshape(training.agg(*products).first(), (len(_FUEL_TERMS), len(columns)))
-    return np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(_FUEL_TERMS)), moments[:, -1]).round(6).tolist()
+    """Slopes on the fuel terms by reweighted ridge regression, rounded so that the order of summing can't show."""
+    terms = [*map(F.col, _FUEL_TERMS), F.lit(1.0)]
+    products = [F.sum(F.col("weight") * term * other) for term in terms for other in (*terms, F.col("index_growth"))]
+    slopes = [0.0] * len(_FUEL_TERMS)
+    for _ in range(_REWEIGHTINGS):
+        sums = training.withColumn("weight", _weight(slopes)).agg(*products).first()
+        moments = np.reshape([total or 0.0 for total in sums], (len(terms), -1))
+        slopes = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(terms)), moments[:, -1])[:-1].round(6).tolist()
+    return slopes
 
 
 def nowcast_transport(clean_national: DataFrame, fuel_monthly: DataFrame, first_month: date) -> DataFrame:
@@ -71,19 +90,22 @@ def nowcast_transport(clean_national: DataFrame, fuel_monthly: DataFrame, first_
     months = materialize(_months(clean_national, fuel_monthly))
     is_training = (F.col("month_date") < first_month) & F.col("index_growth").isNotNull()
     slopes = _fit_pass_through(months.where(is_training))
-    from_fuel = sum(slope * F.col(term) for slope, term in zip(slopes, _FUEL_TERMS, strict=True))
+    from_fuel, weight = _from_fuel(slopes), F.when(is_training, _weight(slopes))
 
     # Ordered frames fix the order of summing, so a second run gives the very same predictions.
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     market = in_date_order([MARKET], "month_date").rowsBetween(*everything)
     season = in_date_order([MARKET, "season"], "month_date").rowsBetween(*everything)
     months = months.withColumns(
-        {"season": F.month("month_date"), "unexplained": F.when(is_training, F.col("index_growth") - from_fuel)}
+        {"season": F.month("month_date"), "weight": weight, "unexplained": weight * (F.col("index_growth") - from_fuel)}
     )
-    drift = F.coalesce(F.avg("unexplained").over(market), F.lit(0.0))
-    seasonal_total = F.coalesce(F.sum("unexplained").over(season), F.lit(0.0)) + _SEASON_PRIOR_MONTHS * drift
-    usual = seasonal_total / (F.count("unexplained").over(season) + _SEASON_PRIOR_MONTHS)
-    predicted = 100 * (F.col("carried_ratio") * (1 + from_fuel + usual) - 1)
+
+    def mean_unexplained(among: WindowSpec, prior: Column | float) -> Column:
+        total, evidence = (F.zeroifnull(F.sum(name).over(among)) for name in ("unexplained", "weight"))
+        return (total + _PRIOR_MONTHS * prior) / (evidence + _PRIOR_MONTHS)
+
+    usual = mean_unexplained(season, prior=mean_unexplained(market, prior=0.0))
+    predicted = 100 * (F.col("carried_ratio") * F.exp(from_fuel + usual) - 1)
     return (
         months.withColumn("predicted_yoy_pct", predicted)
         .where(F.col("complete") & (F.col("month_date") >= first_month))

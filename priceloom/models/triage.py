@@ -18,7 +18,7 @@ from priceloom.scratch import materialize
 
 PRICE = (MARKET, "price_date", "fuel")
 
-# The signs of a typo, each from 0 to 1, with the weights that apply until there is enough to learn from.
+# The signs of a typo, each from 0 to 1, with the weights that apply until both verdicts have been given.
 PRIOR_WEIGHTS = {
     "implausible": 4.0,  # outside the plausible range
     "isolated": 5.0,  # the series returns to where it was
@@ -26,7 +26,6 @@ PRIOR_WEIGHTS = {
     "displaced": 1.0,  # far from the median of the prices around it
 }
 PRIOR_INTERCEPT = -4.0
-MIN_VERDICTS_PER_CLASS = 5
 
 # The size of an everyday weekly move. Differences well below it are no sign of anything.
 _ORDINARY_MOVE = 0.05
@@ -77,7 +76,7 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 def _fit(examples: DataFrame) -> tuple[dict[str, float], float]:
     per_class = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    if min(per_class) < MIN_VERDICTS_PER_CLASS:
+    if not all(per_class):
         return PRIOR_WEIGHTS, PRIOR_INTERCEPT
     features = VectorAssembler(inputCols=list(PRIOR_WEIGHTS), outputCol="features").transform(examples)
     model = LogisticRegression(regParam=0.02, tol=1e-4).fit(features)

@@ -16,7 +16,7 @@ from priceloom.queries.derived import Derived
 from priceloom.queries.sql import duckdb_sql
 from tests import brute_force
 from tests.compare import connect
-from tests.tables import tuples
+from tests.tables import FETCHED, months, tuples, write_tables
 
 SERIES, STATE = ["market_id", "division_code"], ["market_id", "state_name"]
 NEW_YEAR = date(2026, 1, 1)
@@ -209,6 +209,29 @@ def test_forecast_ignores_later_readings(spark, small_dir):
     assert with_future == without
 
 
+def test_forecast_learns_from_readings_of_any_age(spark, tmp_path):
+    rising = [(day, 100 * 1.02 ** (step // 12)) for step, day in enumerate(months(1990, 60))]
+    rows = [(1, day, "overall", index, FETCHED) for day, index in [*rising, ("2025-12-01", 200.0)]]
+    found = modelling.cpi_forecast(spark, write_tables(tmp_path, cpi_headline=rows))
+    assert [index for (index,) in tuples(found, "forecast_index")] == pytest.approx([204] * 6)
+
+
+def test_nowcast_passes_on_a_large_fuel_jump_and_shrugs_off_typos(spark, tmp_path):
+    days = months(2018, 97)
+    fuel = 3 * np.exp(np.append(np.random.default_rng(0).normal(0, 0.03, 96), 0).cumsum())
+    index = 100 * (fuel / 3) ** 0.2
+    fuel[30] *= 10
+    index[50] *= 3
+    prices = {1: fuel, 2: np.append(fuel[:-1], 1.3 * fuel[-1])}
+    folder = write_tables(
+        tmp_path,
+        cpi_headline=[(market, day, "07", value, FETCHED) for market in prices for day, value in zip(days, index)],
+        fuelprice=[(m, day, 2.0, price, 2.0, "level", FETCHED) for m in prices for day, price in zip(days, prices[m])],
+    )
+    (_, calm), (_, jumped) = tuples(modelling.transport_nowcast(spark, folder), "market_id", "predicted_yoy_pct")
+    assert (100 + jumped) / (100 + calm) == pytest.approx(1.3**0.2, abs=0.005)
+
+
 def test_nowcast_covers_months_that_follow_a_complete_month(spark, data_dir):
     pairs = stated(data_dir, "transport_fuel_pairs", "market_id", "month_date")
     known = {(row.market_id, pd.Period(row.month_date, "M")): row.transport_cpi_yoy_pct for row in pairs.itertuples()}
@@ -246,6 +269,15 @@ def test_triage_scores_every_recent_price(spark, data_dir):
     assert found.corrupt_score.between(0, 1).all()
 
 
+def test_triage_learns_from_a_single_verdict_of_each_kind(spark, tmp_path):
+    days = months(2024, 18)
+    prices = [(1, day, None, 30.0 if day[5:7] == "03" else 3.0, None, "level", FETCHED) for day in days]
+    # The analysts say the opposite of what the prior weights would.
+    reviews = [(1, 1, date(2024, 3, 1), "ron97", "genuine"), (2, 1, date(2024, 8, 1), "ron97", "corrupt")]
+    scores = modelling.price_outlier_triage(spark, write_tables(tmp_path, fuelprice=prices, price_reviews=reviews))
+    assert tuples(scores, "corrupt_score", "price_rm")[0][1] == 30.0
+
+
 def test_triage_ranks_later_verdicts_without_seeing_them(spark, medium_dir):
     data, since = Derived(spark, medium_dir), date(2025, 1, 1)
     reviews = data.read("price_reviews")
