@@ -1,35 +1,38 @@
-"""Space partitioning for joins on distance.
+"""Space partitioning for joins on distance, with cells of bounded size however many points there are.
 
-A k-d tree, drawn from a bounded sample, cuts the points into cells of about equal size. Each point is
-compared with the members of its own cell, and then *visits* only those other cells whose bounding box
-is close enough to matter. The boxes are measured on all points, so the sample affects the balance of
-the work but never its result.
+A cell that is too large is cut into children by a tree of median splits, which an executor fits on a sample
+of that cell. This repeats until every cell is small. A child is named after its parent, as in '7/40/33',
+so a cell's name tells its ancestors. Samples affect only the shape of the cells, never which points are kept.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from priceloom.operators.reshape import stack
+from priceloom.operators.skew import skew_join
+from priceloom.scratch import materialize
 
-POINTS_PER_CELL = 1_024
+POINTS_PER_CELL = 2_048
 
-# Bounds the sample, about a million points, and the boxes that every task gets. Beyond it cells grow instead.
-MAX_DEPTH = 16
-_SAMPLES_PER_CELL = 16
+# One pass cuts a cell into at most 2 ** _TREE_DEPTH children, aiming to fill them to _FILL.
+_TREE_DEPTH = 6
+_FILL = 0.75
+_SAMPLES_PER_CHILD = 200
 
 # Bounds the memory of one vectorised comparison.
 _PAIRS_PER_CHUNK = 2**18
 
-# Given pairs of row number and tree node, tells which of them a search should follow.
-NodeFilter = Callable[[np.ndarray, np.ndarray], np.ndarray]
+_SPLIT = pa.struct({"direction": pa.list_(pa.float64()), "position": pa.float64(), "id": pa.int64()})
+_TREE = pa.schema({"cell": pa.string(), "splits": pa.list_(_SPLIT)})
+
+# Given the sampled points of a tree node, chooses the direction along which to halve them.
+Direction = Callable[[np.ndarray, np.random.Generator], np.ndarray]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -37,136 +40,77 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def to_vectors(matrix: np.ndarray) -> pa.Array:
-    """The reverse of `to_matrix`."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-
 def chunks(n_rows: int, n_partners: int) -> Iterator[slice]:
     """Slices of the rows, each small enough to compare with all partners at once."""
     size = max(1, _PAIRS_PER_CHUNK // n_partners)
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
-@dataclass(frozen=True)
-class Boxes:
-    """The bounding box of every tree node. Node n has the children 2n and 2n+1; the leaves are the cells.
+def widest_axis(points: np.ndarray, _: np.random.Generator) -> np.ndarray:
+    """The axis with the widest middle half, as in a k-d tree. It gives cells tight bounding boxes."""
+    lower, upper = np.percentile(points, [25, 75], axis=0)
+    return np.eye(points.shape[1])[np.argmax(upper - lower)]
 
-    The boxes' sides lie along the columns of the orthonormal `basis`.
-    """
 
-    basis: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @property
-    def n_cells(self) -> int:
-        """The number of cells, which is also the number of the first."""
-        return len(self.low) // 2
-
-    def near(
-        self, vectors: np.ndarray, reach: np.ndarray, norm: float, worth_entering: NodeFilter | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of row number and cell whose box is closer to that row's vector than its `reach`."""
-        positions = vectors @ self.basis
-        rows, nodes = np.arange(len(positions)), np.ones(len(positions), np.int64)
-        while len(nodes) and nodes[0] < self.n_cells:
-            rows, nodes = rows.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
-            gaps = np.maximum(self.low[nodes] - positions[rows], positions[rows] - self.high[nodes]).clip(min=0)
-            enter = np.linalg.norm(gaps, norm, axis=1) < reach[rows]
-            if worth_entering:
-                enter[np.flatnonzero(enter)] = worth_entering(rows[enter], nodes[enter])
-            rows, nodes = rows[enter], nodes[enter]
-        return rows, nodes
-
-
-def _fit_splits(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each inner node's axis and threshold: the median of the axis with the widest middle half."""
-    axes, thresholds, held = np.zeros(2**depth, np.int64), np.zeros(2**depth), {1: sample}
-    for node in range(1, 2**depth):
-        points = held.pop(node)
-        if len(points):
-            lower, median, upper = np.percentile(points, [25, 50, 75], axis=0)
-            axes[node] = np.argmax(upper - lower)
-            values, middle = points[:, axes[node]], median[axes[node]]
-            ties_go_above = (values > middle).sum() < (values < middle).sum()
-            thresholds[node] = np.nextafter(middle, -np.inf) if ties_go_above else middle
-        above = points[:, axes[node]] > thresholds[node]
-        held[2 * node], held[2 * node + 1] = points[~above], points[above]
-    return axes, thresholds
-
-
-def _measure_boxes(placed: DataFrame, depth: int, basis: np.ndarray) -> Boxes:
-    dimensions = len(basis)
-    corners = (F.array(*(end(F.col("position")[axis]) for axis in range(dimensions))) for end in (F.min, F.max))
-    low, high = (np.full((2 ** (depth + 1), dimensions), empty) for empty in (np.inf, -np.inf))
-    for cell, least, greatest in placed.groupBy("cell").agg(*corners).collect():
-        low[cell], high[cell] = least, greatest
-    for node in reversed(range(1, 2**depth)):
-        children = [2 * node, 2 * node + 1]
-        low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
-    return Boxes(basis, low, high)
-
-
-def place_in_cells(points: DataFrame, points_per_cell: int, rotate: bool) -> tuple[DataFrame, Boxes]:
-    """Give stored rows of `id` and `vector` their `cell`, and measure the cells' boxes.
-
-    With `rotate`, space is cut along the principal axes, which keeps Euclidean distances and makes the
-    boxes of correlated data far tighter.
-    """
-    n_points, dimensions = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    depth = min(MAX_DEPTH, math.ceil(math.log2(max(1, n_points / points_per_cell))))
-
-    # A point is routed by its position plus a tiny offset, so that even identical points can be split up.
-    points = points.select("id", "vector", (F.xxhash64("id") * 2.0**-80).alias("offset"))
-    n_samples = _SAMPLES_PER_CELL * 2**depth
-    drawn = points.sample(n_samples / max(n_samples, n_points), seed=0).toArrow()
-    sample = to_matrix(drawn["vector"]) if len(drawn) else np.zeros((0, dimensions))
-    basis = _principal_axes(sample) if rotate and len(sample) else np.eye(dimensions)
-    axes, thresholds = _fit_splits(sample @ basis + drawn["offset"].to_numpy()[:, None], depth)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = to_matrix(batch["vector"])
-            positions, offsets = vectors @ basis, batch["offset"].to_numpy()
-            rows, cells = np.arange(len(batch)), np.ones(len(batch), np.int64)
-            for _ in range(depth):
-                cells = 2 * cells + (positions[rows, axes[cells]] + offsets > thresholds[cells])
-            columns = [batch["id"], to_vectors(vectors), cells, to_vectors(positions)]
-            yield pa.record_batch(columns, ["id", "vector", "cell", "position"])
-
-    placed = points.mapInArrow(place, "id BIGINT, vector ARRAY<DOUBLE>, cell BIGINT, position ARRAY<DOUBLE>")
-    return placed.drop("position"), _measure_boxes(placed, depth, basis)
-
-
-def _principal_axes(sample: np.ndarray) -> np.ndarray:
-    """An orthonormal basis from the sample's directions. Lengths are ignored, so outliers can't tilt it."""
-    centred = sample - np.median(sample, axis=0)
-    directions = centred / np.linalg.norm(centred, axis=1, keepdims=True).clip(min=1e-12)
-    return np.linalg.eigh(directions.T @ directions).eigenvectors
-
-
-def receive_visitors(
-    members: DataFrame, visitors: DataFrame, compare: Callable[[pa.Table, pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Call `compare` with each cell's members and its visitors, who stream past one batch at a time.
-
-    Both come in the order of their ids, so a task that is run again gives the very same rows.
-    """
+def between_two_points(points: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """The line through two random points. It tends to follow the data's spread, and differs from tree to tree."""
+    one, other = points[chance.choice(len(points), 2, replace=len(points) < 2)]
+    return one - other
+
+
+def ancestor(cell: Column | str, level: int) -> Column:
+    """The cell that held this one after `level` passes. That is the cell itself if it was final by then."""
+    return F.substring_index(cell, "/", level + 1)
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_turn = [], None
-        for batch in batches:
-            turns, starts = np.unique(batch["turn"].to_numpy(), return_index=True)
-            for turn, (start, end) in zip(turns, pairwise([*starts, len(batch)]), strict=True):
-                if turn % 2:
-                    yield compare(pa.Table.from_batches(held), batch[start:end])
-                elif turn == held_turn:
-                    held.append(batch[start:end])
-                else:
-                    held, held_turn = [batch[start:end]], turn
-
-    # A cell's members have an even turn, and its visitors the odd one after it.
-    turn = 2 * F.col("cell")
-    queue = stack([members.withColumn("turn", turn), visitors.withColumn("turn", turn + 1)])
-    return queue.repartition("cell").sortWithinPartitions("turn", "id").mapInArrow(run, schema)
+def _fit_tree(sample: pa.Table, points_per_cell: int, direction_of: Direction, seed: int) -> pa.Table:
+    """The splits of one cell. Node n has the children 2n and 2n + 1. Ids break ties, so even equal points part."""
+    sample, chance = sample.sort_by("id"), np.random.default_rng(seed)
+    vectors, ids = to_matrix(sample["vector"]), sample["id"].to_numpy()
+    n_children = min(2**_TREE_DEPTH, 2 ** math.ceil(math.log2(sample["size"][0].as_py() / (_FILL * points_per_cell))))
+    held, splits = {1: np.arange(len(ids))}, []
+    for node in range(1, n_children):
+        rows = held.pop(node)
+        direction = direction_of(vectors[rows], chance)
+        # Summed in the order that Spark uses, so that equal points get the very same position there.
+        positions = sum(coordinates * weight for coordinates, weight in zip(vectors[rows].T, direction, strict=True))
+        order, half = np.argsort(positions, kind="stable"), (len(rows) + 1) // 2
+        middle = order[half - 1]
+        splits.append({"direction": direction, "position": positions[middle], "id": ids[rows[middle]]})
+        held[2 * node], held[2 * node + 1] = rows[order[:half]], rows[order[min(half, len(rows) - 1) :]]
+    return pa.table({"cell": sample["cell"][:1], "splits": [splits]}, _TREE)
+
+
+def _child() -> Column:
+    """The leaf of the row's `splits` that its point falls into; null for a cell that isn't split."""
+
+    def descend(node: Column, _: Column) -> Column:
+        split = F.element_at("splits", node)
+        terms = F.zip_with("vector", split["direction"], lambda coordinate, weight: coordinate * weight)
+        position = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        return 2 * node + (F.struct(position, "id") > F.struct(split["position"], split["id"])).cast("int")
+
+    return F.aggregate(F.sequence(F.lit(1), F.bit_count(F.array_size("splits"))), F.lit(1), descend)
+
+
+def place_in_cells(
+    points: DataFrame, points_per_cell: int, direction_of: Direction, seed: int = 0
+) -> tuple[DataFrame, int]:
+    """Refine the string `cell` of stored rows of unique `id` and `vector` until none exceeds `points_per_cell`.
+
+    Also returns the number of passes, which grows with the logarithm of the largest cell's size.
+    """
+    passes = 0
+    while True:
+        sizes = points.groupBy("cell").agg(F.count("*").alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > points_per_cell))
+        if crowded.isEmpty():
+            return points, passes
+        is_drawn = F.pmod(F.xxhash64("id", "cell", F.lit(seed)), "size") < _SAMPLES_PER_CHILD * 2**_TREE_DEPTH
+        samples = skew_join(points, crowded, ["cell"], spread_by=["id"]).where(is_drawn).groupBy("cell")
+        trees = samples.applyInArrow(
+            lambda sample: _fit_tree(sample, points_per_cell, direction_of, seed), from_arrow_schema(_TREE)
+        )
+        routed = skew_join(points, materialize(trees), ["cell"], spread_by=["id"], how="left")
+        points = materialize(routed.withColumn("cell", F.concat_ws("/", "cell", _child())).drop("splits"))
+        passes += 1

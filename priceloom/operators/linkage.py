@@ -3,43 +3,35 @@
 Every point carries a label that stands for a group known to be connected. Labels are merged in three steps:
 
 1. within each cell;
-2. by scouting, in which a point visits a couple of nearby cells, which is enough to join up dense regions;
+2. by scouting, in which a few points of each cell visit a few nearby cells, enough to join up dense regions;
 3. by visiting every cell in reach, except where that provably can't reveal anything new.
 
 The idea of the last two is from Sutton, Ben-Nun and Barak, "Optimizing Parallel Graph Connectivity
 Computation via Subgraph Sampling" (2018).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.operators.cells import (
-    POINTS_PER_CELL,
-    Boxes,
-    NodeFilter,
-    chunks,
-    place_in_cells,
-    receive_visitors,
-    to_matrix,
-)
+from priceloom.operators.cells import POINTS_PER_CELL, ancestor, chunks, place_in_cells, to_matrix, widest_axis
 from priceloom.operators.components import connected_components
+from priceloom.operators.reshape import stack
 from priceloom.operators.skew import skew_join
 from priceloom.scratch import materialize
 
-_SCOUTED_CELLS = 2
-
-# With no more cells than this, visiting all of them costs less than scouting first.
-_MAX_CELLS_UNSCOUTED = 8
+# About this many points of a cell go scouting, each to this many cells.
+_SCOUTS_PER_CELL = 32
+_SCOUTED_CELLS = 4
 
 _MIXED = -1
 
-# Given a batch of points, returns pairs of row number and a cell for that point to visit.
-Itinerary = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-
 
 def _linked_roots(
     members: pa.Table, others: pa.Table | pa.RecordBatch, tolerance: float
@@ -74,67 +66,97 @@ def _merge_within_cells(members: DataFrame, tolerance: float) -> DataFrame:
     return members.groupBy("cell").applyInArrow(relabel, members.schema)
 
 
-def _merge_by_visits(members: DataFrame, itinerary: Itinerary, tolerance: float) -> DataFrame:
-    def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, cells = itinerary(batch)
-            away = cells != batch["cell"].to_numpy()[rows]
-            yield batch.select(["id", "vector", "label"]).take(rows[away]).append_column("cell", cells[away])
+def _boxes(members: DataFrame, levels: int, axes: Sequence[int]) -> list[DataFrame]:
+    """For each level of splitting, every `child` of a `cell` with its bounding box and its `prevailing` label.
 
-    def merges(hosts: pa.Table, visitors: pa.RecordBatch) -> pa.RecordBatch:
-        labels, roots = _linked_roots(hosts, visitors, tolerance)
-        return pa.record_batch({"label": labels, "root": roots}).filter(labels != roots)
+    A label prevails if it is the most common one in every final cell inside the box.
+    """
+    corners = {f"{end.__name__}_{axis}": (end, axis) for end in (F.min, F.max) for axis in axes}
+    enclosing = [end(name).alias(name) for name, (end, _) in corners.items()]
+    by_label = members.groupBy("cell", "label").agg(
+        F.count("*").alias("size"), *(end(F.col("vector")[axis]).alias(name) for name, (end, axis) in corners.items())
+    )
+    cells = materialize(by_label.groupBy("cell").agg(F.max_by("label", "size").alias("label"), *enclosing))
+    prevailing = F.when(F.min("label") == F.max("label"), F.min("label")).otherwise(_MIXED).alias("prevailing")
 
-    visits = members.mapInArrow(set_out, "id BIGINT, vector ARRAY<DOUBLE>, label BIGINT, cell BIGINT")
-    roots = connected_components(receive_visitors(members, visits, merges, "label BIGINT, root BIGINT"))
-    merged = skew_join(members, roots.withColumnRenamed("node", "label"), ["label"], spread_by=["id"], how="left")
-    return merged.withColumn("label", F.coalesce("root", "label")).drop("root")
+    def on_level(level: int) -> DataFrame:
+        parent, child = ancestor("cell", level).alias("cell"), ancestor("cell", level + 1).alias("child")
+        return materialize(cells.groupBy(parent, child).agg(prevailing, *enclosing))
 
+    return [on_level(level) for level in range(levels)]
 
-def _prevailing_labels(members: DataFrame, boxes: Boxes) -> np.ndarray:
-    """For each tree node, the label that is the most common in every cell below it, or else `_MIXED`."""
-    prevailing = np.full(2 * boxes.n_cells, _MIXED)
-    sizes = members.groupBy("cell", "label").count()
-    for cell, label in sizes.groupBy("cell").agg(F.max_by("label", "count")).collect():
-        prevailing[cell] = label
-    for node in reversed(range(1, boxes.n_cells)):
-        if prevailing[2 * node] == prevailing[2 * node + 1]:
-            prevailing[node] = prevailing[2 * node]
-    return prevailing
 
+def _enter_children(visitors: DataFrame, boxes: DataFrame, worth_entering: Column) -> DataFrame:
+    """Move each visitor from its `cell` on to those children that are worth entering."""
+    children = skew_join(visitors, boxes, ["cell"], spread_by=["id"]).where(worth_entering)
+    return children.withColumn("cell", F.col("child")).select(visitors.columns)
 
-def linked_groups(points: DataFrame, tolerance: float, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
-    """Give stored rows of non-negative `id` and `vector` a `group`: the least id that a chain of links leads to.
 
-    Two points are linked if they differ by at most `tolerance` in every coordinate.
-    """
-    placed, boxes = place_in_cells(points, points_per_cell, rotate=False)
-    members = materialize(_merge_within_cells(placed.withColumn("label", F.col("id")), tolerance))
+def _setting_out(members: DataFrame) -> DataFrame:
+    return members.withColumns({"home": F.col("cell"), "cell": ancestor("cell", 0)})
 
-    def cells_in_reach(batch: pa.RecordBatch, worth_entering: NodeFilter) -> tuple[np.ndarray, np.ndarray]:
-        reach = np.full(len(batch), np.nextafter(tolerance, np.inf))
-        return boxes.near(to_matrix(batch["vector"]), reach, np.inf, worth_entering)
 
-    def scout(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        chance = np.random.default_rng(batch["id"][0].as_py())
+def _scouts(members: DataFrame, boxes: Sequence[DataFrame], in_reach: Column, points_per_cell: int) -> DataFrame:
+    visitors = _setting_out(members.where(F.pmod(F.xxhash64("id"), F.lit(points_per_cell)) < 2 * _SCOUTS_PER_CELL))
+    at_random = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("id", "cell")))
+    for level in boxes:
+        entered = _enter_children(visitors, level, in_reach).withColumn("pick", at_random)
+        visitors = materialize(entered.where(F.col("pick") <= _SCOUTED_CELLS).drop("pick"))
+    return visitors
 
-        def a_few_at_random(rows: np.ndarray, _: np.ndarray) -> np.ndarray:
-            return chance.random(len(rows)) < _SCOUTED_CELLS / np.bincount(rows)[rows]
 
-        return cells_in_reach(batch, a_few_at_random)
+def _sweepers(members: DataFrame, boxes: Sequence[DataFrame], in_reach: Column) -> DataFrame:
+    """A pair goes unchecked only if both points bear the one label that prevails in both their cells."""
+    homes = boxes[-1].select(F.col("child").alias("cell"), F.col("prevailing").alias("at_home"))
+    visitors = _setting_out(members.join(homes, "cell"))
+    may_learn = in_reach & ((F.col("label") != F.col("at_home")) | (F.col("label") != F.col("prevailing")))
+    for level in boxes[:-1]:
+        visitors = materialize(_enter_children(visitors, level, may_learn))
+    covered_from_there = (F.col("child") < F.col("home")) & (F.col("prevailing") != F.col("at_home"))
+    return _enter_children(visitors, boxes[-1], may_learn & ~covered_from_there)
 
-    if boxes.n_cells > _MAX_CELLS_UNSCOUTED:
-        members = materialize(_merge_by_visits(members, scout, tolerance))
-    prevailing = _prevailing_labels(members, boxes)
 
-    def sweep(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        # A pair goes unchecked only if both points bear the one label that prevails in both their cells.
-        labels, homes = batch["label"].to_numpy(), batch["cell"].to_numpy()
-        in_minority = labels != prevailing[homes]
-        rows, cells = cells_in_reach(batch, lambda rows, nodes: in_minority[rows] | (prevailing[nodes] != labels[rows]))
-        covered_from_there = (cells < homes[rows]) & (prevailing[cells] != prevailing[homes[rows]])
-        return rows[~covered_from_there], cells[~covered_from_there]
+def _merge_by_visits(members: DataFrame, visitors: DataFrame, tolerance: float) -> DataFrame:
+    """A task holds one cell's members, and its visitors stream past them one batch at a time."""
 
-    if boxes.n_cells > 1:
-        members = _merge_by_visits(members, sweep, tolerance)
-    return members.select("id", F.col("label").alias("group"))
+    def merges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hosts, hosting = [], None
+        for batch in batches:
+            cells, visiting = (batch[name].to_numpy(zero_copy_only=False) for name in ("cell", "visiting"))
+            changes = np.flatnonzero((cells[1:] != cells[:-1]) | (visiting[1:] != visiting[:-1])) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                if visiting[start]:
+                    labels, roots = _linked_roots(pa.Table.from_batches(hosts), batch[start:end], tolerance)
+                    yield pa.record_batch({"label": labels, "root": roots}).filter(labels != roots)
+                elif cells[start] == hosting:
+                    hosts.append(batch[start:end])
+                else:
+                    hosts, hosting = [batch[start:end]], cells[start]
+
+    queue = stack([members, visitors.where("cell != home")]).withColumn("visiting", F.isnotnull("home"))
+    by_cell = queue.select(*members.columns, "visiting").repartition("cell")
+    in_turn = by_cell.sortWithinPartitions("cell", "visiting", "id")
+    roots = connected_components(in_turn.mapInArrow(merges, "label BIGINT, root BIGINT"))
+    merged = skew_join(members, roots.withColumnRenamed("node", "label"), ["label"], spread_by=["id"], how="left")
+    return materialize(merged.withColumn("label", F.coalesce("root", "label")).drop("root"))
+
+
+def linked_groups(points: DataFrame, tolerance: float, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
+    """Give stored rows of non-negative `id`, `key` and `vector` a `group`: the least id that a chain of links leads to.
+
+    Two points are linked if they have the same integer key and differ by at most `tolerance` in every coordinate.
+    A key that fits one cell is settled there.
+    """
+    keyed = points.select("id", "vector", F.col("key").cast("string").alias("cell"))
+    placed, levels = place_in_cells(keyed, points_per_cell, widest_axis)
+    labelled = _merge_within_cells(placed.withColumn("label", F.col("id")), tolerance)
+    if levels:
+        labelled, was_split = materialize(labelled), F.col("cell").contains("/")
+        members, axes = labelled.where(was_split), range(len(labelled.first().vector))
+        sides = ((F.col("vector")[axis], F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in axes)
+        in_reach = reduce(and_, (value.between(low - tolerance, high + tolerance) for value, low, high in sides))
+        scouts = _scouts(members, _boxes(members, levels, axes), in_reach, points_per_cell)
+        members = _merge_by_visits(members, scouts, tolerance)
+        members = _merge_by_visits(members, _sweepers(members, _boxes(members, levels, axes), in_reach), tolerance)
+        labelled = stack([labelled.where(~was_split), members])
+    return labelled.select("id", F.col("label").alias("group"))

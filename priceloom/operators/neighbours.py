@@ -1,55 +1,81 @@
-"""Exact nearest neighbours without comparing every point with every other."""
+"""Approximate nearest neighbours of all points, by a forest of random projection trees.
+
+Each tree cuts the points into cells of bounded size and compares them only within a cell, so its work
+is linear. Neighbours that one tree parts, another is likely to keep together. Trees are added until
+the recall, measured against brute force for a sample of the points, is high enough.
+"""
+
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.operators.cells import POINTS_PER_CELL, chunks, place_in_cells, receive_visitors, to_matrix
+from priceloom.operators.cells import POINTS_PER_CELL, between_two_points, chunks, place_in_cells, to_matrix
+from priceloom.operators.reshape import stack
+from priceloom.scratch import materialize
+
+# How many points the recall is measured on.
+RECALL_SAMPLE = 500
 
-# Distances this close together are a tie, so a point with enough exact copies searches no further.
+# Distances this close together are a tie.
 _TIE = 1e-9
 
+_OFFERS = "id BIGINT, peer_id BIGINT, distance DOUBLE"
 
-def _closest(members: pa.Table, seekers: pa.Table | pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per seeker, the ids and distances of up to `k` closest members. Its distance to itself is infinite."""
+
+def _closest(members: pa.Table, seekers: pa.Table, k: int) -> pa.Table:
+    """Each seeker's `k` closest members other than itself, with their exact distances."""
+    members = members.sort_by("id")
     ids, seeker_ids = members["id"].to_numpy(), seekers["id"].to_numpy()[:, None]
     candidates = to_matrix(members["vector"])
     centre = np.median(candidates, axis=0)
     candidates, vectors = candidates - centre, to_matrix(seekers["vector"]) - centre
-    k = min(k, len(ids))
+    k, lengths = min(k, len(ids)), (candidates**2).sum(axis=1)
     picks = np.empty((len(vectors), k), np.int64)
     for chunk in chunks(len(vectors), len(ids)):
-        ranking = (candidates**2).sum(axis=1) - 2 * vectors[chunk] @ candidates.T
+        ranking = lengths - 2 * vectors[chunk] @ candidates.T
         ranking[seeker_ids[chunk] == ids] = np.inf
         picks[chunk] = np.argpartition(ranking, k - 1, axis=1)[:, :k]
     distances = np.linalg.norm(vectors[:, None] - candidates[picks], axis=2)
-    return ids[picks], np.where(ids[picks] == seeker_ids, np.inf, distances)
+    offers = pa.table({"id": seeker_ids.repeat(k), "peer_id": ids[picks].ravel(), "distance": distances.ravel()})
+    return offers.filter((ids[picks] != seeker_ids).ravel())
+
+
+def _best(offers: DataFrame, k: int) -> DataFrame:
+    pairs = offers.repartition("id").groupBy("id", "peer_id").agg(F.min("distance").alias("distance"))
+    position = F.row_number().over(Window.partitionBy("id").orderBy("distance", "peer_id"))
+    return pairs.select("id", position.alias("position"), "peer_id", "distance").where(F.col("position") <= k)
+
+
+def _true_reach(points: DataFrame, k: int) -> DataFrame:
+    """For `RECALL_SAMPLE` points, the `reach`: the distance of their true k-th nearest among all points."""
+    sample = points.orderBy(F.xxhash64("id")).limit(RECALL_SAMPLE).toArrow()
 
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _closest(pa.table(batch), sample, k).to_batches()
 
-def nearest_neighbours(points: DataFrame, k: int, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
-    """For stored rows of `id` and `vector`, each one's `k` nearest others: `id`, `position`, `peer_id`, `distance`.
+    nearest = _best(points.mapInArrow(brute_force, _OFFERS), k)
+    return F.broadcast(materialize(nearest.groupBy("id").agg(F.max("distance").alias("reach"))))
 
-    The k-th nearest member of its own cell tells a point how far it has to look.
+
+def nearest_neighbours(
+    points: DataFrame, k: int, points_per_cell: int = POINTS_PER_CELL, recall: float = 0.95
+) -> DataFrame:
+    """For stored rows of `id` and `vector`, `k` near others of each: `id`, `position`, `peer_id`, exact `distance`.
+
+    About the share `recall` of them, or more, are no farther than the point's true k-th nearest.
     """
-    members, boxes = place_in_cells(points, points_per_cell, rotate=True)
-
-    def plan_visits(cell: pa.Table) -> pa.Table:
-        _, distances = _closest(cell, cell, k)
-        home, reach = cell["cell"].to_numpy(), distances.max(axis=1)
-        rows, cells = boxes.near(to_matrix(cell["vector"]), reach - _TIE, norm=2)
-        away = cells != home[rows]
-        rows, cells = np.append(np.arange(len(cell)), rows[away]), np.append(home, cells[away])
-        visitors = cell.select(["id", "vector"]).take(rows)
-        return visitors.append_column("cell", [cells]).append_column("reach", [reach[rows]])
-
-    def offer_peers(hosts: pa.Table, visitors: pa.RecordBatch) -> pa.RecordBatch:
-        peers, distances = _closest(hosts, visitors, k)
-        useful = distances < visitors["reach"].to_numpy()[:, None] + _TIE
-        seekers = visitors["id"].take(np.nonzero(useful)[0])
-        return pa.record_batch({"id": seekers, "peer_id": peers[useful], "distance": distances[useful]})
-
-    visits = members.groupBy("cell").applyInArrow(plan_visits, f"{members.schema.toDDL()}, reach DOUBLE")
-    offers = receive_visitors(members, visits, offer_peers, "id BIGINT, peer_id BIGINT, distance DOUBLE")
-    position = F.row_number().over(Window.partitionBy("id").orderBy("distance", "peer_id"))
-    return offers.select("id", position.alias("position"), "peer_id", "distance").where(F.col("position") <= k)
+    n_points, found = points.count(), []
+    n_peers, truth = min(k, n_points - 1), _true_reach(points, k)
+    for tree in count():
+        placed, _ = place_in_cells(points.withColumn("cell", F.lit("")), points_per_cell, between_two_points, tree)
+        offers = placed.groupBy("cell").applyInArrow(lambda cell: _closest(cell, cell, k), _OFFERS)
+        best = materialize(_best(stack([offers, *found]), k))
+        hits = best.join(truth, "id").where(F.col("distance") <= F.col("reach") + _TIE).count()
+        if hits >= recall * n_peers * min(n_points, RECALL_SAMPLE) and best.count() == n_peers * n_points:
+            return best
+        found = [best]

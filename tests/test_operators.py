@@ -6,10 +6,12 @@ from datetime import date, timedelta
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from priceloom.operators.cells import place_in_cells
+from priceloom.operators import cells
+from priceloom.operators.cells import between_two_points, place_in_cells, widest_axis
 from priceloom.operators.components import connected_components
 from priceloom.operators.joins import filter_by_keys, flag_missing
 from priceloom.operators.linkage import linked_groups
@@ -122,24 +124,20 @@ def cloud(shape: str) -> np.ndarray:
 
 
 def as_points(spark, points):
-    return spark.createDataFrame(list(enumerate(points.tolist())), "id BIGINT, vector ARRAY<DOUBLE>")
+    return spark.createDataFrame(pa.table({"id": range(len(points)), "vector": points.tolist()}))
 
 
-def test_cells_stay_small_when_a_third_of_the_points_are_identical(spark):
-    placed, _ = place_in_cells(as_points(spark, cloud("copies")), points_per_cell=32, rotate=True)
-    assert largest_group(placed, "cell") <= 64
+@pytest.mark.parametrize("direction", [widest_axis, between_two_points])
+def test_cells_stay_bounded_past_one_tree_even_for_huge_identical_points(spark, monkeypatch, direction):
+    monkeypatch.setattr(cells, "_TREE_DEPTH", 3)
+    points = as_points(spark, cloud("copies") + 1e13).withColumn("cell", F.lit(""))
+    placed, passes = place_in_cells(points, 8, direction)
+    assert passes == 3 and largest_group(placed, "cell") <= 8
+    assert tuples(placed, "id") == tuples(points, "id")
 
 
-@pytest.mark.parametrize("crowded", [0, 50, 99])
-def test_cells_stay_small_when_a_third_share_a_huge_coordinate(spark, crowded):
-    points = cloud("plain")
-    points[:, 0] = 1e13 * (1 + np.where(np.arange(900) % 3, np.arange(900) % 100, crowded))
-    placed, _ = place_in_cells(as_points(spark, points), points_per_cell=32, rotate=False)
-    assert largest_group(placed, "cell") <= 96
-
-
-@pytest.mark.parametrize(("shape", "points_per_cell"), [("plain", 4), ("plain", 64), ("copies", 32), ("tiny", 1)])
-def test_nearest_neighbours_are_exact(spark, configure, shape, points_per_cell):
+@pytest.mark.parametrize(("shape", "points_per_cell"), [("plain", 200), ("copies", 200), ("tiny", 8)])
+def test_nearest_neighbours_have_exact_distances_and_high_recall(spark, configure, shape, points_per_cell):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
     points = cloud(shape)
     distances, k = all_distances(points), min(5, len(points) - 1)
@@ -149,12 +147,16 @@ def test_nearest_neighbours_are_exact(spark, configure, shape, points_per_cell):
     assert (positions == np.arange(1, k + 1)).all()
     assert all(len(set(row)) == k for row in peers)
     np.testing.assert_allclose(found[..., 3], distances[ids, peers], atol=1e-8)
-    np.testing.assert_allclose(found[..., 3], np.sort(distances)[:, :k], atol=1e-8)
+    assert (np.diff(found[..., 3]) >= 0).all()
+    assert (found[..., 3] <= np.sort(distances)[:, [k - 1]] + 1e-8).mean() >= 0.9
 
 
 @pytest.mark.parametrize("shape", ["plain", "copies", "chain", "dense", "tiny"])
-def test_linked_groups_are_exact(spark, configure, shape):
+def test_linked_groups_are_exact_within_each_key(spark, configure, monkeypatch, shape):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
+    monkeypatch.setattr(cells, "_TREE_DEPTH", 3)
     points = cloud(shape)
-    expected = least_in_component(all_distances(points, np.inf) <= 50)
-    assert tuples(linked_groups(as_points(spark, points), 50, points_per_cell=16)) == list(enumerate(expected))
+    keys = np.minimum(np.arange(len(points)) // 20, 2) - (np.arange(len(points)) < 8)
+    keyed = as_points(spark, points).withColumn("key", F.lit(keys)[F.col("id").cast("int")])
+    expected = least_in_component((all_distances(points, np.inf) <= 50) & (keys[:, None] == keys))
+    assert tuples(linked_groups(keyed, 50, points_per_cell=19)) == list(enumerate(expected))
