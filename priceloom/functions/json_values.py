@@ -1,62 +1,91 @@
-"""Strict JSON reading on Spark's VARIANT type, which keeps numbers, strings and nulls apart."""
+"""Strict JSON reading, one level at a time, so that only the size of a Spark string limits a document.
 
-from pyspark.sql import Column, SparkSession
+`from_json` can hand over any value as text, but then the string "1" looks like the number 1. So every
+string in a document first gets a mark. A *value* here is such a text: a marked and unescaped string,
+the JSON of any other value, or null.
+"""
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+from priceloom.functions.binding import bind
+
+_MARK = "s"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_MARKED_DECIMAL = rf"\A{_MARK}[+-]?[0-9]+(\.[0-9]+)?\z"
+
+# How a value of each JSON type begins. Everything else is a number.
+_JSON_TYPES = {_MARK: "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
-# How `schema_of_variant` begins for each JSON type. Everything else is a kind of number.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
 
 
-def accept_repeated_fields(spark: SparkSession) -> None:
-    """Let the last value win when an object repeats a field, instead of calling the text invalid.
+def _split_array(text: Column) -> Column:
+    """The texts of the elements if the whole of `text` is a JSON array, else null.
 
-    Spark offers this only as a session setting.
+    Spark's parser stops after the first value and ignores whatever follows it. It reaches the end mark,
+    a hash of the text, as the second value only if the text is one value and nothing more.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+    def parse(whole: Column) -> Column:
+        end_mark = F.xxhash64(whole).cast("string")
+        enclosed = F.concat(F.lit("["), whole, F.lit(",["), end_mark, F.lit("]]"))
+        return bind(
+            F.from_json(enclosed, "array<array<string>>", _STRICT_AND_UNLIMITED),
+            lambda values: F.when(F.get(values, 1) == F.array(end_mark), F.get(values, 0)),
+        )
 
-def enclose(text: Column) -> Column:
-    """Parse `text` followed by an end mark, as an array of variants for `enclosed_array`.
+    return bind(text, parse)
 
-    Spark's parser stops after the first JSON value and ignores whatever follows it. It reaches the
-    mark, a hash of the text, as the second value only if the text is one value and nothing more.
-    """
-    document = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
-    return F.try_parse_json(document).try_cast("array<variant>")
+
+def array_length(text: Column) -> Column:
+    """The number of elements if the whole of `text` is a JSON array, else null."""
+    return F.array_size(_split_array(text)).cast("long")
 
 
-def enclosed_array(enclosed: Column, text: Column) -> Column:
-    """The elements of `text` if the whole of it is a JSON array, else null; given `enclose(text)`."""
-    whole = (F.array_size(enclosed) == 2) & (F.get(enclosed, 1).try_cast("long") == F.xxhash64(text))
-    return F.when(whole, F.get(enclosed, 0).try_cast("array<variant>"))
+def array_values(text: Column) -> Column:
+    """The elements as values if the whole of `text` is a JSON array, else null."""
+    return _split_array(F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1'))
 
 
 def object_fields(value: Column) -> Column:
-    """An object's fields as a map from exact name to variant; null for any other value."""
-    return value.try_cast("map<string,variant>")
+    """An object's fields as a map whose names are values too; null for any other value.
+
+    Of a repeated field the last counts. The parser leaves all of them in its map.
+    """
+
+    def without_repeats(fields: Column) -> Column:
+        names, entries = F.reverse(F.map_keys(fields)), F.reverse(F.map_entries(fields))
+        last_ones = F.filter(entries, lambda entry, place: F.array_position(names, entry["key"]) == place + 1)
+        has_repeats = F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields)
+        return F.when(has_repeats, F.map_from_entries(last_ones)).otherwise(fields)
+
+    parsed = F.from_json(value, "map<string,string>", _STRICT_AND_UNLIMITED)
+    return F.when(value.startswith("{"), bind(parsed, without_repeats))
 
 
-def is_present(value: Column) -> Column:
-    """False for an absent field and for a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def field(fields: Column, name: str) -> Column:
+    """The value of the field with exactly this name; null if it is absent."""
+    return F.try_element_at(fields, F.lit(_MARK + name))
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'object' or 'array'."""
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+    by_start = F.coalesce(F.try_element_at(names, F.substring(value, 1, 1)), F.lit("number"))
+    return F.when(value.isNull(), "null").otherwise(by_start)
 
 
 def as_text(value: Column) -> Column:
     """A JSON string, unescaped; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def as_number(value: Column) -> Column:
     """A JSON number, or a string that holds only a plain decimal number; null for any other value."""
-    spark_type = F.schema_of_variant(value)
-    readable = F.when(spark_type == "STRING", value.try_cast("string").rlike(_PLAIN_DECIMAL))
-    return F.when(readable.otherwise(spark_type != "BOOLEAN"), value.try_cast("double"))
+    is_quoted = value.startswith(_MARK) & value.rlike(_MARKED_DECIMAL)
+    return F.when(is_quoted, as_text(value)).otherwise(value).try_cast("double")

@@ -11,17 +11,18 @@ from priceloom.operators.reshape import stack
 from priceloom.plans.clean import NATIONAL, STATES, Feed
 from priceloom.plans.marts import with_inflation
 from priceloom.plans.star import STATE, in_listed_divisions, state_dimension
+from priceloom.rules import MARKET
 from priceloom.scratch import materialize
-from priceloom.storage.tables import Table, TableStore, Version
+from priceloom.storage.tables import Table, TableStore, Version, by_hash
 
 
-def winners_table(name: str, feed: Feed) -> Table:
+def winners_table(name: str, feed: Feed, prune_by: str | None = None) -> Table:
     """A table of a feed's winning rows, in which an older fetch never replaces a newer one."""
-    return Table(name, key=feed.key, precedence=feed.precedence)
+    return Table(name, key=feed.key, precedence=feed.precedence, prune_by=prune_by)
 
 
 STATE_READINGS = winners_table("state_readings", STATES)
-NATIONAL_INFLATION = Table("national_inflation", key=NATIONAL.key)
+NATIONAL_INFLATION = Table("national_inflation", key=NATIONAL.key, prune_by=by_hash(MARKET))
 STATE_DIMENSION = Table("dim_state")
 
 

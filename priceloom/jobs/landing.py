@@ -9,36 +9,51 @@ A landing folder holds two tables that are published together:
     One row per feed that has a snapshot: which response it is, and the file it is in.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom import files
-from priceloom.operators.sizing import cluster_if_small
+from priceloom.operators.sizing import as_hash_side
 from priceloom.rules import MARKET
-from priceloom.sources.responses import FEED, RESPONSE_ORDER, records, successful, validate
+from priceloom.scratch import materialize
+from priceloom.sources.responses import FEED, RESPONSE_ORDER, records, successful, validate, with_bodies
 from priceloom.sources.tables import DATASETS
 from priceloom.storage.formats import FORMATS
-from priceloom.storage.tables import Draft, Table, TableStore
+from priceloom.storage.tables import Draft, Table, TableStore, by_hash
 
 SNAPSHOTS = Table("snapshots", key=FEED, precedence=RESPONSE_ORDER, format="json.gz", partition_by=("dataset_id",))
-CATALOG = Table("catalog", key=FEED)
+CATALOG = Table("catalog", key=FEED, prune_by=by_hash(MARKET))
 
 
 def newest_good_response() -> Column:
-    """Aggregate over validated responses: `snapshot`, a struct that is null if none of them is good."""
+    """Aggregate over validated responses: `snapshot`, a struct without the body that is null if none is good."""
     good = F.col("n_records").isNotNull()
-    return F.max(F.when(good, F.struct(*RESPONSE_ORDER, "n_records", "body"))).alias("snapshot")
-
-
-def store_snapshots(draft: Draft, feeds: DataFrame) -> None:
-    """Store the `snapshot` of each feed unless the one in place is at least as new."""
-    offered = feeds.select(*FEED, "snapshot.*").where("body IS NOT NULL")
-    if CATALOG.name in draft:
-        listed = draft.lookup(CATALOG.name, feeds.select(*FEED))
-        in_place = listed.select(*FEED, F.struct(*RESPONSE_ORDER).alias("in_place"))
-        is_newer = F.col("in_place").isNull() | (F.struct(*RESPONSE_ORDER) > F.col("in_place"))
-        offered = offered.join(in_place, list(FEED), "left").where(is_newer).drop("in_place")
-    written = draft.merge(SNAPSHOTS, offered)
+    return F.max(F.when(good, F.struct(*RESPONSE_ORDER, "n_records"))).alias("snapshot")
+
+
+def _newer_than_snapshot(draft: Draft, responses: DataFrame) -> DataFrame:
+    if CATALOG.name not in draft:
+        return responses
+    listed = draft.lookup(CATALOG.name, responses.select(*FEED))
+    in_place = materialize(listed.select(*FEED, F.struct(*RESPONSE_ORDER).alias("in_place")))
+    is_newer = F.col("in_place").isNull() | (F.struct(*RESPONSE_ORDER) > F.col("in_place"))
+    return responses.join(as_hash_side(in_place), list(FEED), "left").where(is_newer).drop("in_place")
+
+
+def offer_snapshots(draft: Draft, feeds: DataFrame, responses: DataFrame) -> None:
+    """Store the `snapshot` of each feed, one of the `responses`, unless the one in place is at least as new."""
+    _store_snapshots(draft, _newer_than_snapshot(draft, feeds.select(*FEED, "snapshot.*")), responses)
+
+
+def _store_snapshots(draft: Draft, chosen: DataFrame, responses: DataFrame) -> None:
+    before = draft.entries.get(SNAPSHOTS.name)
+    draft.merge(SNAPSHOTS, with_bodies(chosen, responses).distinct())
+    if draft.entries[SNAPSHOTS.name] == before:
+        return
+    # Compaction may have moved older snapshots into the same part as the new ones.
+    written = draft.newest_part(SNAPSHOTS.name)
     below_table = F.substring_index("_metadata.file_path", "/", -3)
     draft.merge(CATALOG, written.select(*FEED, "response_id", "fetched_at", "n_records", below_table.alias("file")))
 
@@ -48,6 +63,7 @@ def land(responses: DataFrame, landing_dir: str, dataset: str | None = None) ->
 
     The `status` is 'refreshed' if the feed's last response is now its snapshot, 'kept_previous' if
     another one is, 'failed' if it has none, and 'unknown_dataset' for a name that isn't served.
+    Only responses that are newer than their feed's snapshot are parsed.
     """
     if dataset is not None:
         if dataset not in DATASETS:
@@ -56,8 +72,9 @@ def land(responses: DataFrame, landing_dir: str, dataset: str | None = None) ->
     known = F.col("dataset_id").isin(*DATASETS)
 
     with TableStore(responses.sparkSession, landing_dir).revise() as draft:
-        candidates = validate(cluster_if_small(successful(responses).where(known), FEED))
-        store_snapshots(draft, candidates.groupBy(*FEED).agg(newest_good_response()))
+        candidates = successful(responses).where(known)
+        feeds = validate(_newer_than_snapshot(draft, candidates)).groupBy(*FEED).agg(newest_good_response())
+        _store_snapshots(draft, feeds.select(*FEED, "snapshot.*"), candidates)
 
     polled = responses.groupBy(*FEED).agg(F.max(F.struct(*RESPONSE_ORDER))["response_id"].alias("last_response"))
     status = (
@@ -70,6 +87,49 @@ def land(responses: DataFrame, landing_dir: str, dataset: str | None = None) ->
     return outcome.select(*FEED, status.alias("status"), "response_id", "n_records")
 
 
+@dataclass(frozen=True)
+class IngestReport:
+    """The `status` of every feed that was owed: 'refreshed', 'kept_previous' or 'missing'. Any missing one fails."""
+
+    feeds: DataFrame
+    failed: bool
+
+    def missing(self) -> DataFrame:
+        """The feeds that have no snapshot."""
+        return self.feeds.where("status = 'missing'").select(*FEED)
+
+    def by_market(self) -> DataFrame:
+        """How many of each market's feeds ended which way, and which are missing."""
+        status = F.col("status")
+        return self.feeds.groupBy(MARKET).agg(
+            F.count_if(status == "refreshed").alias("n_refreshed"),
+            F.count_if(status == "kept_previous").alias("n_kept"),
+            F.count_if(status == "missing").alias("n_missing"),
+            F.sort_array(F.collect_list(F.when(status == "missing", F.col("dataset_id")))).alias("missing_datasets"),
+            F.lit(self.failed).alias("run_failed"),
+        )
+
+
+def ingest(responses: DataFrame, markets: DataFrame, landing_dir: str, dataset: str | None = None) -> IngestReport:
+    """A scheduled run: land whatever is good, then report on each dataset that the `markets` owe, polled or not.
+
+    A build would silently go on without a feed that has no snapshot, so that is a failure.
+    Falling back on an earlier snapshot is not.
+    """
+    polled = land(responses, landing_dir, dataset).select(*FEED, "status")
+    stored = TableStore(responses.sparkSession, landing_dir).read(CATALOG.name).select(*FEED, "response_id")
+    datasets = F.lit([dataset] if dataset else list(DATASETS))
+    owed = markets.select(MARKET).distinct().withColumn("dataset_id", F.explode(datasets))
+    status = (
+        F.when(F.isnull("response_id"), "missing")
+        .when(F.col("status") == "refreshed", "refreshed")
+        .otherwise("kept_previous")
+    )
+    feeds = owed.join(stored, list(FEED), "left").join(polled, list(FEED), "left")
+    feeds = materialize(feeds.select(*FEED, status.alias("status")))
+    return IngestReport(feeds, failed=not feeds.where("status = 'missing'").isEmpty())
+
+
 def find_snapshot(spark: SparkSession, landing_dir: str, market_id: int, dataset: str) -> str | None:
     """The body of one feed's snapshot, or None if it has none. Only the file that holds it is opened."""
     catalog, of_market = TableStore(spark, landing_dir).read(CATALOG.name), F.col(MARKET) == market_id

@@ -1,13 +1,9 @@
 """Choices that are safe only for small inputs, each made behind a check of the input's size."""
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_DIMENSION_BYTES = 8 * 2**20
-_BYTES_PER_SMALL_TASK = 128 * 2**10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,14 +22,6 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     return F.broadcast(dimension) if estimated_bytes(dimension) <= MAX_DIMENSION_BYTES else dimension
 
 
-def cluster_if_small(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Shuffle a small input by `columns` at once; leave a large one alone.
-
-    A small feed or batch is scanned by one or two tasks. Spreading it first lets every later grouping
-    and window on these columns share a single parallel stage. A large input must be aggregated on
-    the map side before any shuffle, because one key may hold a good part of it.
-    """
-    if not is_small(rows):
-        return rows
-    wanted = max(2, math.ceil(estimated_bytes(rows) / _BYTES_PER_SMALL_TASK))
-    return rows.repartition(min(wanted, rows.sparkSession.sparkContext.defaultParallelism), *columns)
+def as_hash_side(narrow: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small`, but a large table is hashed partition by partition, so the other side isn't sorted."""
+    return narrow.hint("broadcast" if estimated_bytes(narrow) <= MAX_DIMENSION_BYTES else "shuffle_hash")

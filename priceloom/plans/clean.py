@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.dates import is_iso_date
 from priceloom.operators.reshape import stack
-from priceloom.operators.sizing import cluster_if_small
 from priceloom.operators.versions import latest_value, latest_version
 from priceloom.rules import FUEL_COLUMNS, INDEX_RANGE, LEVEL, MARKET, WEEKLY_CHANGE
 from priceloom.sources.responses import NUMBER_FIELDS, TEXT_FIELDS
@@ -91,10 +90,9 @@ class Feed:
 
     def winners(self, usable: DataFrame) -> DataFrame:
         """The row that counts for each key, with its `fetched_at`."""
-        rows = cluster_if_small(usable, self.series)
         if "index" in self.values:
-            return latest_value(rows, self.key, "fetched_at", self.values["index"], INDEX_RANGE)
-        return latest_version(rows, self.key, self.precedence)
+            return latest_value(usable, self.key, "fetched_at", self.values["index"], INDEX_RANGE)
+        return latest_version(usable, self.key, self.precedence)
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The clean table."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from priceloom.functions.numbers import pair_order
 from priceloom.operators.joins import flag_missing
 from priceloom.operators.reshape import stack
-from priceloom.operators.sizing import broadcast_if_small, cluster_if_small
+from priceloom.operators.sizing import broadcast_if_small
 from priceloom.plans.clean import FEEDS, NATIONAL, STATES, Feed
 from priceloom.plans.star import STATE
 from priceloom.rules import MARKET
@@ -44,8 +44,7 @@ def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Keys with several usable rows. A key is `ambiguous` if its latest fetch contradicts itself."""
 
     def of(feed: Feed) -> DataFrame:
-        rows = cluster_if_small(feed.usable(raw[feed.dataset_id]), feed.series)
-        values = rows.groupBy(*feed.key, *feed.measures).agg(
+        values = feed.usable(raw[feed.dataset_id]).groupBy(*feed.key, *feed.measures).agg(
             F.count("*").alias("copies"), F.unix_micros(F.max("fetched_at")).alias("last_fetch")
         )
         # The latest fetch holds several values if the first and the last of them aren't the same one.

@@ -12,7 +12,6 @@ from priceloom.functions.dates import is_iso_date, month_start, months_crossed
 from priceloom.functions.numbers import as_decimal, exact_difference, percent_change
 from priceloom.operators.reshape import as_rows, stack, to_long
 from priceloom.operators.series import in_date_order, month_breaks
-from priceloom.operators.sizing import cluster_if_small
 from priceloom.operators.skew import skew_join
 from priceloom.plans.clean import FEEDS, NATIONAL, PRICES, SERIES_KIND, STATES, Feed
 from priceloom.plans.marts import yoy_base
@@ -23,6 +22,8 @@ from priceloom.scratch import materialize
 # Names a series of any feed. The last two are null where the feed lacks them.
 ANY_SERIES = ("dataset_id", MARKET, "state_name", "division_code")
 
+_JUMP = "struct<month_date: date, previous_index: double, cpi_index: double, next_index: double, kind: string>"
+
 
 def _listed(rows: DataFrame, divisions: DataFrame) -> DataFrame:
     return in_listed_divisions(rows, divisions) if "division_code" in rows.columns else rows
@@ -34,7 +35,7 @@ def month_gaps(raw: Mapping[str, DataFrame], divisions: DataFrame) -> DataFrame:
     def of(feed: Feed) -> DataFrame:
         day = month_start(feed.date) if feed is PRICES else F.col(feed.date)
         dates = feed.usable(raw[feed.dataset_id]).select(*feed.series, day.alias("day"))
-        breaks = month_breaks(cluster_if_small(dates, feed.series).distinct(), feed.series, "day")
+        breaks = month_breaks(dates.distinct(), feed.series, "day")
         return _listed(breaks, divisions).select(feed.tag(), "*")
 
     return stack(of(feed) for feed in FEEDS).select(*ANY_SERIES, "previous_date", "next_date", "step_months")
@@ -103,33 +104,43 @@ def yoy_violations(state_readings: DataFrame, limit: float = rules.MAX_ABS_YOY)
 
 
 def index_jumps(national_readings: DataFrame, factor: float = 1.25) -> DataFrame:
-    """Readings that lie more than `factor` above or below the one before, which the range guard lets through.
+    """Readings more than `factor` above or below the series' level, which the range guard lets through.
 
-    The `kind` is 'spike' if the next reading comes back, as after a typo; 'level_shift' if it doesn't, as
-    after an unannounced rebase; and 'unconfirmed' if there is none yet. A spike's way back isn't listed.
+    The level, `previous_index`, is the last reading that wasn't a spike, so a spike's way back is no jump.
+    The `kind` is 'spike' if one of the next two readings is back at the level, as after a typo. It is
+    'level_shift' if two readings back up the old level and two the new, as after an unannounced rebase.
+    Any other jump, such as one from the first reading or to the last, is 'unconfirmed'.
     """
 
-    def far_apart(one: str, other: str) -> Column:
-        return (F.col(one) > factor * F.col(other)) | (F.col(other) > factor * F.col(one))
+    def near(one: Column, other: Column) -> Column:
+        return F.coalesce((one <= factor * other) & (other <= factor * one), F.lit(False))
 
-    history = in_date_order(NATIONAL.series, "month_date")
-    around = {"previous_index": F.lag("cpi_index").over(history), "next_index": F.lead("cpi_index").over(history)}
-    stays = far_apart("previous_index", "next_index")
-    kind = F.when(stays, "level_shift").when(~stays, "spike").otherwise("unconfirmed")
-    return (
-        national_readings.withColumns(around)
-        .withColumn("kind", F.when(far_apart("previous_index", "cpi_index"), kind))
-        .withColumn("previous_kind", F.lag("kind").over(history))
-        .where("kind IS NOT NULL AND NOT previous_kind <=> 'spike'")
-        .select(*NATIONAL.key, "previous_index", "cpi_index", "next_index", "kind")
-    )
+    def state(level: Column, backed_up: bool, jumps: Column) -> Column:
+        return F.struct(level.alias("level"), F.lit(backed_up).alias("backed_up"), jumps.alias("jumps"))
+
+    def read_on(so_far: Column, place: Column) -> Column:
+        level = so_far["level"]
+        index, following, after_that = (F.get("readings", place + ahead)["cpi_index"] for ahead in range(3))
+        comes_back = near(level, following) | near(level, after_that)
+        stays = so_far["backed_up"] & near(index, following)
+        kind = F.when(comes_back, "spike").when(stays, "level_shift").otherwise("unconfirmed")
+        jump = F.struct(F.get("readings", place)["month_date"], level, index, following, kind).cast(_JUMP)
+        jumps = F.array_append(so_far["jumps"], jump)
+        after_jump = state(F.when(comes_back, level).otherwise(index), False, jumps)
+        return F.when(near(level, index), state(index, True, so_far["jumps"])).otherwise(after_jump)
+
+    in_order = F.sort_array(F.collect_list(F.struct("month_date", "cpi_index"))).alias("readings")
+    series = national_readings.groupBy(*NATIONAL.series).agg(in_order).where(F.size("readings") > 1)
+    start = state(F.get("readings", 0)["cpi_index"], False, F.array().cast(f"array<{_JUMP}>"))
+    walked = F.aggregate(F.sequence(F.lit(1), F.size("readings") - 1), start, read_on)
+    return series.select(*NATIONAL.series, F.inline(walked["jumps"]))
 
 
 def weekly_change_mismatches(raw_prices: DataFrame, tolerance: Decimal = Decimal("0.005")) -> DataFrame:
     """Published weekly changes that disagree with the difference between the published levels."""
     kinds = (rules.LEVEL, rules.WEEKLY_CHANGE)
     dated = raw_prices.where(is_iso_date("date")).withColumn("kind", F.expr(SERIES_KIND))
-    rows = cluster_if_small(PRICES.typed(dated.where(F.col("kind").isin(*kinds)), "kind"), PRICES.series)
+    rows = PRICES.typed(dated.where(F.col("kind").isin(*kinds)), "kind")
     level, change = (F.max(F.when(F.col("kind") == kind, F.struct(*PRICES.precedence))) for kind in kinds)
     history = in_date_order(PRICES.series, "price_date")
     weeks = (

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.functions.json_values import json_type
+from priceloom.functions.json_values import as_text, json_type
 from priceloom.operators.reshape import as_rows
-from priceloom.operators.sizing import cluster_if_small
 from priceloom.sources.responses import (
     FEED,
     FIRST_ERROR_STATUS,
@@ -16,6 +15,7 @@ from priceloom.sources.responses import (
     records,
     successful,
     validate,
+    with_bodies,
 )
 from priceloom.sources.tables import DATASETS
 
@@ -23,11 +23,11 @@ from priceloom.sources.tables import DATASETS
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Every field and JSON type that good responses carried, how widely, and from when to when."""
     # A body that isn't a non-empty array has no elements, so it needs no validation of its own.
-    bodies = cluster_if_small(successful(responses).select(*FEED, "fetched_at", "body"), FEED)
-    fields = elements(bodies).select(*FEED, "fetched_at", F.explode_outer("fields").alias("field_name", "value"))
+    bodies = successful(responses).select(*FEED, "fetched_at", "body")
+    fields = elements(bodies).select(*FEED, "fetched_at", F.explode_outer("fields").alias("name", "value"))
     per_market = (
-        fields.where("field_name IS NOT NULL")
-        .groupBy(*FEED, "field_name", json_type(F.col("value")).alias("json_type"))
+        fields.where("name IS NOT NULL")
+        .groupBy(*FEED, as_text(F.col("name")).alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     )
     return per_market.groupBy("dataset_id", "field_name", "json_type").agg(
@@ -40,11 +40,12 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
 def latest_changes(responses: DataFrame) -> DataFrame:
     """Every figure that was added, revised or removed between a feed's last two good responses."""
-    known = cluster_if_small(successful(responses).where(F.col("dataset_id").isin(*DATASETS)), FEED)
+    known = successful(responses).where(F.col("dataset_id").isin(*DATASETS))
     # Bad responses are ranked last and dropped afterwards; a filter up front would parse bodies twice.
     newest_good_first = Window.partitionBy(*FEED).orderBy(F.isnull("n_records"), *map(F.desc, RESPONSE_ORDER))
     last_two = validate(known).withColumn("age", F.row_number().over(newest_good_first)).where("age <= 2")
-    compared = last_two.withColumn("n_good", F.count("n_records").over(Window.partitionBy(*FEED))).where("n_good = 2")
+    both_good = last_two.withColumn("n_good", F.count("n_records").over(Window.partitionBy(*FEED))).where("n_good = 2")
+    compared = with_bodies(both_good.select(*FEED, *RESPONSE_ORDER, "age"), known)
 
     key = [*FEED, *TEXT_FIELDS]
     new, old = (F.max(F.when(F.col("age") == age, F.struct("position", *NUMBER_FIELDS))) for age in (1, 2))
@@ -61,7 +62,7 @@ def source_reliability(responses: DataFrame) -> DataFrame:
 
     Landing quietly keeps an old snapshot when a source fails. This shows for how long, and why.
     """
-    polls = validate(cluster_if_small(responses.where(F.col("dataset_id").isin(*DATASETS)), FEED))
+    polls = validate(responses.where(F.col("dataset_id").isin(*DATASETS)))
     good, status = F.col("n_records").isNotNull(), F.col("http_status")
     last_poll, last_good = F.max("fetched_at"), F.max(F.when(good, F.col("fetched_at")))
     return polls.groupBy(*FEED).agg(

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from priceloom import files
 from priceloom.functions import json_values
+from priceloom.functions.binding import bind
+from priceloom.operators.sizing import as_hash_side
 from priceloom.rules import MARKET
+from priceloom.scratch import materialize
 
 # One market's deliveries of one dataset, and the order of its responses.
 FEED = (MARKET, "dataset_id")
@@ -32,14 +35,6 @@ def read_snapshot_files(spark: SparkSession, folder: str, market_id: int) -> Dat
     )
 
 
-def _with_elements(rows: DataFrame) -> DataFrame:
-    """Add `_elements`, null unless the whole `body` is a JSON array. Two steps keep it to one parse."""
-    json_values.accept_repeated_fields(rows.sparkSession)
-    body = F.col("body")
-    parsed = rows.withColumn("_elements", json_values.enclose(body))
-    return parsed.withColumn("_elements", json_values.enclosed_array(F.col("_elements"), body))
-
-
 def successful(responses: DataFrame) -> DataFrame:
     """The responses whose status reports success. Their bodies may still be bad."""
     return responses.where(F.col("http_status") < FIRST_ERROR_STATUS)
@@ -50,18 +45,22 @@ def validate(responses: DataFrame) -> DataFrame:
 
     A response is good if its status reports success and its whole body is a non-empty JSON array.
     """
-    good = (F.col("http_status") < FIRST_ERROR_STATUS) & (F.col("n_records") > 0)
-    counted = _with_elements(responses).withColumn("n_records", F.array_size("_elements").cast("long"))
-    return counted.withColumn("n_records", F.when(good, F.col("n_records"))).drop("_elements")
+    n_records = bind(json_values.array_length(F.col("body")), lambda count: F.when(count > 0, count))
+    return responses.withColumn("n_records", F.when(F.col("http_status") < FIRST_ERROR_STATUS, n_records))
+
+
+def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
+    """Fetch the `body` of some responses that were chosen without it. No body is sorted on the way."""
+    identity = [*FEED, *RESPONSE_ORDER]
+    return responses.select(*identity, "body").join(as_hash_side(materialize(chosen)), identity)
 
 
 def elements(snapshots: DataFrame) -> DataFrame:
     """One row per array element of each `body`, with its `position` and, if it is an object, its `fields`."""
     kept = [name for name in snapshots.columns if name != "body"]
-    # An inner explode would make Spark add a filter that parses every body once more.
-    rows = _with_elements(snapshots).select(*kept, F.posexplode_outer("_elements").alias("position", "_element"))
+    rows = snapshots.select(*kept, F.posexplode(json_values.array_values(F.col("body"))).alias("position", "_element"))
     fields = json_values.object_fields(F.col("_element"))
-    return rows.where("position IS NOT NULL").select(*kept, F.col("position").cast("long"), fields.alias("fields"))
+    return rows.select(*kept, F.col("position").cast("long"), fields.alias("fields"))
 
 
 def records(snapshots: DataFrame) -> DataFrame:
@@ -76,9 +75,9 @@ def records(snapshots: DataFrame) -> DataFrame:
         **dict.fromkeys(TEXT_FIELDS, json_values.as_text),
         **dict.fromkeys(NUMBER_FIELDS, json_values.as_number),
     }
-    sent = rows.withColumns({f"_{name}": F.try_element_at("fields", F.lit(name)) for name in readers})
+    sent = rows.withColumns({f"_{name}": json_values.field(F.col("fields"), name) for name in readers})
     read = sent.withColumns({name: reader(F.col(f"_{name}")) for name, reader in readers.items()})
     malformed = F.col("fields").isNull()
     for name in readers:
-        malformed |= F.col(name).isNull() & json_values.is_present(F.col(f"_{name}"))
+        malformed |= F.col(name).isNull() & F.col(f"_{name}").isNotNull()
     return read.select(*kept, *readers, malformed.alias("malformed"))

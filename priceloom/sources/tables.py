@@ -22,6 +22,7 @@ SCHEMAS = {
     "divisions": "division_code STRING, division_name STRING",
     "explorer_selections": "selection_id BIGINT, market_id BIGINT, division_names ARRAY<STRING>, from_year INT",
     "price_reviews": "review_id BIGINT, market_id BIGINT, price_date DATE, fuel STRING, verdict STRING",
+    "basket_weights": "market_id BIGINT, division_code STRING, valid_from DATE, weight DOUBLE, fetched_at TIMESTAMP",
 }
 
 # The three feeds that every market's source serves.
@@ -44,8 +45,9 @@ class Inputs:
         return {name: self.read(name) for name in DATASETS}
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """One table as a stream of its files, oldest first, including those that arrive later."""
+        """One table as a stream of its files, oldest first, including those that arrive later, however old."""
         # A stream accepts a single file only through a glob pattern; the braces make the path one.
         pattern = files.join(self.folder, f"{{{name}.parquet}}")
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(pattern)
+        # By default Spark silently skips a file that is dated a week before the newest one, as a backfill may be.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "365000d"}
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +32,10 @@ from priceloom.storage.formats import FORMATS
 # A table that grows by batches is compacted when it has more parts than this.
 MAX_PARTS = 8
 
-# A lookup of at most this many values of a column is pushed down to the file scan.
-MAX_PUSHED_VALUES = 500
+# The partitions of a table that is looked up by something other than a date.
+HASH_BUCKETS = 1024
 
+_PARTITION = "_partition"
 _UNFINISHED = "_unfinished"
 
 
@@ -48,6 +49,9 @@ class Table:
 
     If it has a `key`, merged rows replace those with the same key: the greatest `precedence` wins,
     and then the later merge. Without a key, merged rows are appended.
+
+    `prune_by` is an SQL expression, from `by_month` or `by_hash`, over columns that every lookup names.
+    The files are partitioned by it, and a lookup opens only the partitions that it asks about.
     """
 
     name: str
@@ -55,6 +59,17 @@ class Table:
     precedence: Sequence[str] = ()
     format: str = "parquet"
     partition_by: Sequence[str] = ()
+    prune_by: str | None = None
+
+
+def by_month(date: str) -> str:
+    """One partition per calendar month of a date column."""
+    return f"year({date}) * 100 + month({date})"
+
+
+def by_hash(column: str) -> str:
+    """`HASH_BUCKETS` partitions, for lookups that need a series' whole history."""
+    return f"pmod(hash({column}), {HASH_BUCKETS})"
 
 
 @dataclass(frozen=True)
@@ -95,30 +110,37 @@ class Version:
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with some row of `wanted`, which holds columns of the key.
 
-        Only matching rows are compared across parts. A column with few wanted values, such as the days or
-        markets of one delivery, also becomes a filter by which the scan skips the rest of a large table.
+        Only the partitions that `wanted` touches are read, and only matching rows are compared across parts.
+        `wanted` is read twice, so it should be stored or cheap.
         """
         entry = self._entry(name)
-        rows = self._scan(entry)
-        if not is_small(rows):
-            for column in wanted.columns:
-                values = [row[0] for row in wanted.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
-                if len(values) <= MAX_PUSHED_VALUES and None not in values:
-                    rows = rows.where(F.col(column).isin(values))
-        return self._winners(entry, filter_by_keys(rows, wanted.distinct()))
+        partitions = None
+        if entry.table.prune_by:
+            partitions = [row[0] for row in wanted.selectExpr(entry.table.prune_by).distinct().collect()]
+        return self._winners(entry, filter_by_keys(self._scan(entry, partitions), wanted.distinct()))
+
+    def newest_part(self, name: str) -> DataFrame:
+        """The rows of the last merge, together with any that compaction moved with them."""
+        entry = self._entry(name)
+        return self._read_part(entry, entry.parts[-1])
 
     def _entry(self, name: str) -> _Entry:
         if name not in self.entries:
             raise NotPublishedError(f"no table {name!r} has been published in {self.root}")
         return self.entries[name]
 
-    def _read_part(self, entry: _Entry, part: str) -> DataFrame:
+    def _read_part(self, entry: _Entry, part: str, partitions: Sequence[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
-        folder = files.join(self.root, entry.table.name, part)
-        return FORMATS[entry.table.format].read(self.spark, folder, schema)
-
-    def _scan(self, entry: _Entry) -> DataFrame:
-        parts = (self._read_part(entry, part) for part in entry.parts)
+        read = partial(FORMATS[entry.table.format].read, self.spark, files.join(self.root, entry.table.name, part))
+        if not entry.table.prune_by:
+            return read(schema)
+        rows, partition = read(schema.add(_PARTITION, "integer")), F.col(_PARTITION)
+        if partitions is not None:
+            rows = rows.where(partition.isin(partitions) | partition.isNull())
+        return rows.drop(_PARTITION)
+
+    def _scan(self, entry: _Entry, partitions: Sequence[int] | None = None) -> DataFrame:
+        parts = (self._read_part(entry, part, partitions) for part in entry.parts)
         numbered = (rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(parts))
         return reduce(DataFrame.unionByName, numbered)
 
@@ -151,40 +173,41 @@ class Draft(Version):
         return self._read_part(entry, entry.parts[-1])
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Merge `rows`, at most one per key, into the table, at a cost that follows their size.
-
-        Returns the table's newest part: `rows` as stored, plus any that compaction moved with them.
-        """
+        """Merge `rows`, at most one per key, at a cost that follows their size, and return them as stored."""
         before = self.entries.get(table.name)
         if before and _column_types(StructType.fromJson(before.schema)) != _column_types(rows.schema):
             raise ValueError(f"the rows to merge don't have the columns of the stored table {table.name!r}")
         entry = self._write(table, rows, kept=before.parts if before else [])
-        if before and self._read_part(entry, entry.parts[-1]).isEmpty():
+        written = self._read_part(entry, entry.parts[-1])
+        if before and written.isEmpty():
             self.entries[table.name] = before
         elif len(entry.parts) > MAX_PARTS:
-            entry = self._compact(entry)
-        return self._read_part(entry, entry.parts[-1])
+            self._compact(entry)
+        return written
 
     def adopt(self, other: Version) -> None:
         """Hold exactly the tables of another version below the same root."""
         self.entries = dict(other.entries)
 
     def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> _Entry:
-        part = uuid4().hex
+        part, stored, folders = uuid4().hex, rows, list(table.partition_by)
+        if table.prune_by:
+            stored = rows.withColumn(_PARTITION, F.expr(table.prune_by)).hint("rebalance", _PARTITION)
+            folders.append(_PARTITION)
         if table.key:
-            rows = rows.sortWithinPartitions(*table.partition_by, table.key[0])
-        FORMATS[table.format].write(rows, files.join(self.root, table.name, part), table.partition_by)
+            stored = stored.sortWithinPartitions(*folders, table.key[0])
+        FORMATS[table.format].write(stored, files.join(self.root, table.name, part), folders)
         self.entries[table.name] = _Entry(table, rows.schema.jsonValue(), [*kept, part])
         return self.entries[table.name]
 
-    def _compact(self, entry: _Entry) -> _Entry:
+    def _compact(self, entry: _Entry) -> None:
         """Fold the newest parts into one. An older part joins only once they reach half its size."""
         sizes = [files.size_of(self.spark, folder) for folder in self.folders(entry.table.name)]
         first = len(sizes) - 2
         while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
         folded = self._resolve(replace(entry, parts=entry.parts[first:]))
-        return self._write(entry.table, folded.hint("rebalance"), kept=entry.parts[:first])
+        self._write(entry.table, folded.hint("rebalance"), kept=entry.parts[:first])
 
 
 @dataclass(frozen=True)

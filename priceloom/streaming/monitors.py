@@ -10,23 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from priceloom.functions.dates import month_start, utc_day
 from priceloom.jobs import landing
 from priceloom.operators.reshape import to_long
-from priceloom.operators.sizing import cluster_if_small
 from priceloom.plans.clean import PRICES, STATES
 from priceloom.rules import CHECKED_FUEL_COLUMNS, MARKET, PRICE_RANGE
+from priceloom.scratch import materialize
 from priceloom.session import run_together
 from priceloom.sources.responses import FEED, validate
 from priceloom.sources.tables import DATASETS
-from priceloom.storage.tables import Draft, Table, Version
+from priceloom.storage.tables import Draft, Table, Version, by_hash, by_month
 from priceloom.streaming.sink import maintain
 
-RESPONSE_COUNTS = Table("response_counts", key=FEED)
-PRICE_ALERTS = Table("price_alerts")
-DAILY_LOAD = Table("daily_load", key=(MARKET, "fetch_day"))
+RESPONSE_COUNTS = Table("response_counts", key=FEED, prune_by=by_hash(MARKET))
+PRICE_ALERTS = Table("price_alerts", prune_by=by_month(PRICES.date))
+DAILY_LOAD = Table("daily_load", key=(MARKET, "fetch_day"), prune_by=by_month("fetch_day"))
 
 
 def _add_counts(draft: Draft, table: Table, counts: DataFrame) -> None:
     """Add a batch's counts to the stored ones with the same keys."""
     if table.name in draft:
+        counts = materialize(counts)
         both = counts.unionByName(draft.lookup(table.name, counts.select(*table.key)))
         totals = (F.sum(name).alias(name) for name in counts.columns if name not in table.key)
         counts = both.groupBy(*table.key).agg(*totals)
@@ -37,26 +38,13 @@ def maintain_landing(responses: DataFrame, landing_dir: str, every: str | None =
     """Land responses as the batch job does, and count each feed's good and bad ones."""
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        # In the stream's own session: size the cached partitions, and so the files, to the batch.
-        draft.spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-        feeds = (
-            validate(cluster_if_small(batch, FEED))
-            .groupBy(*FEED)
-            .agg(
-                landing.newest_good_response(),
-                F.count("n_records").alias("n_good"),
-                F.count_if(F.isnull("n_records")).alias("n_bad"),
-            )
-            .persist()
+        totals = (F.count("n_records").alias("n_good"), F.count_if(F.isnull("n_records")).alias("n_bad"))
+        feeds = materialize(validate(batch).groupBy(*FEED).agg(landing.newest_good_response(), *totals))
+        run_together(
+            draft.spark,
+            lambda: landing.offer_snapshots(draft, feeds, batch),
+            lambda: _add_counts(draft, RESPONSE_COUNTS, feeds.drop("snapshot")),
         )
-        try:
-            run_together(
-                draft.spark,
-                lambda: landing.store_snapshots(draft, feeds),
-                lambda: _add_counts(draft, RESPONSE_COUNTS, feeds.drop("snapshot")),
-            )
-        finally:
-            feeds.unpersist()
 
     return maintain(responses.where(F.col("dataset_id").isin(*DATASETS)), step, landing_dir, every)
 
@@ -78,6 +66,7 @@ def raise_price_alerts(
     def step(draft: Draft, batch: DataFrame) -> None:
         alerts = batch.distinct()
         if PRICE_ALERTS.name in draft:
+            alerts = materialize(alerts)
             alerts = alerts.subtract(draft.lookup(PRICE_ALERTS.name, alerts.select(*PRICES.key)))
         draft.merge(PRICE_ALERTS, alerts)
 

@@ -4,6 +4,8 @@ Each function takes streams of raw rows and starts a query; `every` is that of `
 recomputes only the months, states or markets that it touches, with the batch warehouse's own plans.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +19,9 @@ from priceloom.plans import marts
 from priceloom.plans.clean import NATIONAL, PRICES, STATES
 from priceloom.plans.star import STATE
 from priceloom.rules import MARKET, OVERALL, READINGS_PER_YEAR, TRANSPORT
+from priceloom.scratch import materialize
 from priceloom.session import run_together
-from priceloom.storage.tables import Draft, Table
+from priceloom.storage.tables import Draft, Table, by_hash, by_month
 from priceloom.streaming.sink import maintain
 
 MARKET_MONTH = (MARKET, "month_date")
@@ -27,19 +30,20 @@ CLEAN_STATES = winners_table(STATES.clean_table, STATES)
 REJECTED_ROWS = Table(QUARANTINE)
 FUEL_MONTHLY = Table("fuel_monthly", key=MARKET_MONTH)
 LATEST_INFLATION = Table("latest_inflation", key=STATE)
-TRANSPORT_VS_FUEL = Table("transport_vs_fuel", key=MARKET_MONTH)
+TRANSPORT_VS_FUEL = Table("transport_vs_fuel", key=MARKET_MONTH, prune_by=by_hash(MARKET))
 
 # What the streams remember in order to recompute the tables above.
-_PRICE_ROWS = Table("state.prices", key=(*MARKET_MONTH, PRICES.date), precedence=PRICES.precedence)
-_TRANSPORT_READINGS = winners_table("state.transport_readings", NATIONAL)
-_RECENT_READINGS = Table("state.recent_readings", key=STATES.series)
+_PRICE_ROWS = Table("state.prices", (*MARKET_MONTH, PRICES.date), PRICES.precedence, prune_by=by_month("month_date"))
+_MONTHLY_PRICES = replace(FUEL_MONTHLY, prune_by=by_hash(MARKET))
+_TRANSPORT_READINGS = winners_table("state.transport_readings", NATIONAL, prune_by=by_hash(MARKET))
+_RECENT_READINGS = Table("state.recent_readings", key=STATES.series, prune_by=by_hash(MARKET))
 
 
-def _update_fuel_monthly(draft: Draft, usable_prices: DataFrame) -> DataFrame:
+def _update_fuel_monthly(draft: Draft, usable_prices: DataFrame, table: Table = FUEL_MONTHLY) -> DataFrame:
     """Merge the prices and recompute the months they fall in; return those months."""
     delivered = PRICES.winners(usable_prices).withColumn("month_date", month_start(PRICES.date))
     touched = draft.merge(_PRICE_ROWS, delivered).select(*MARKET_MONTH)
-    return draft.merge(FUEL_MONTHLY, marts.counted_monthly_prices(draft.lookup(_PRICE_ROWS.name, touched)))
+    return draft.merge(table, marts.counted_monthly_prices(draft.lookup(_PRICE_ROWS.name, touched)))
 
 
 def maintain_clean_states(raw_states: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
@@ -69,8 +73,9 @@ def maintain_latest_inflation(raw_states: DataFrame, table_dir: str, every: str
     def step(draft: Draft, batch: DataFrame) -> None:
         readings = batch
         if _RECENT_READINGS.name in draft:
-            remembered = draft.lookup(_RECENT_READINGS.name, batch.select(*STATE))
-            readings = batch.unionByName(remembered.select(*STATES.series, F.inline("recent")))
+            delivered = materialize(STATES.winners(batch))
+            remembered = draft.lookup(_RECENT_READINGS.name, delivered.select(*STATE))
+            readings = delivered.unionByName(remembered.select(*STATES.series, F.inline("recent")))
         newest_first = F.sort_array(F.collect_list(F.struct("month_date", "cpi_index", "fetched_at")), asc=False)
         recent = F.slice(newest_first, 1, READINGS_PER_YEAR + 1).alias("recent")
         states = draft.merge(_RECENT_READINGS, STATES.winners(readings).groupBy(*STATES.series).agg(recent))
@@ -106,8 +111,8 @@ def maintain_transport_vs_fuel(
             lambda: _update_fuel_monthly(draft, new_prices),
             lambda: draft.merge(_TRANSPORT_READINGS, NATIONAL.winners(new_readings)),
         )
-        markets = stack(rows.select(MARKET) for rows in merged)
-        readings, monthly = (draft.lookup(table.name, markets) for table in (_TRANSPORT_READINGS, FUEL_MONTHLY))
+        markets = materialize(stack(rows.select(MARKET) for rows in merged).distinct())
+        readings, monthly = (draft.lookup(table.name, markets) for table in (_TRANSPORT_READINGS, _MONTHLY_PRICES))
         months = marts.transport_vs_fuel(readings, monthly)
         if TRANSPORT_VS_FUEL.name in draft:
             months = months.subtract(draft.lookup(TRANSPORT_VS_FUEL.name, markets))

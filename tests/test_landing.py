@@ -5,9 +5,10 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from priceloom import files
-from priceloom.jobs.landing import find_snapshot, land, raw_feeds
+from priceloom.jobs.landing import find_snapshot, ingest, land, raw_feeds
 from priceloom.sources.responses import records, validate
 from priceloom.sources.tables import SCHEMAS
 from priceloom.storage.tables import MAX_PARTS, TableStore
@@ -22,8 +23,8 @@ def responses(spark, *rows):
 
 def test_only_a_whole_strict_non_empty_array_is_good(spark):
     good = {"[null]": 1, ' [1, "a", {}]\r\n': 3, '[{"a": 1, "a": 2}]': 1, '["]", "\\""]': 2, "[[]]": 1}
-    followed_by_more = ["[1] x", "[1][2]", "[1],", "[1],0", "[1],0]", "[1]]"]
-    bad = [*followed_by_more, "[1", "[1,]", "[NaN]", "[01]", "['a']", '"[1]"', "[]", ""]
+    followed_by_more = ["[1] x", "[1][2]", "[1],", "[1],0", "[1],0]", "[1]]", "[1],[0]"]
+    bad = [*followed_by_more, "[1", "[1,]", "[NaN]", "[01]", "['a']", '"[1]"', "[]", "", "null", "{}"]
     rows = responses(spark, *((1, 1, "fuelprice", body) for body in [*good, *bad]))
     assert dict(tuples(validate(rows), "body", "n_records")) == good | dict.fromkeys(bad)
 
@@ -44,6 +45,27 @@ def test_records_keep_what_is_readable_and_mark_the_rest(spark):
     assert [row[1:] for row in tuples(found, "position", "state", "index", "malformed")] == list(cases.values())
 
 
+def test_a_body_above_128_mib_lands_and_loads_in_full(spark, out_dir):
+    record, count = json.dumps({"state": "x" * 10_000, "index": 100}), 13_500
+    body = F.concat(F.lit("["), F.repeat(F.concat("body", F.lit(",")), count), F.lit('{"index": 7}]'))
+    polled = responses(spark, (1, 1, "cpi_state", record)).withColumn("body", body)
+    settings = spark.conf.getAll
+    assert len(record) * count > 128 * 2**20
+    assert tuples(land(polled, out_dir), "status", "n_records") == [("refreshed", count + 1)]
+    loaded = raw_feeds(spark, out_dir)["cpi_state"].agg(F.count("*"), F.sum("index"), F.sum(F.length("state")))
+    assert loaded.first() == (count + 1, 100 * count + 7, 10_000 * count)
+    assert spark.conf.getAll == settings
+
+
+def test_an_ingest_fails_only_for_a_feed_without_any_snapshot_and_lands_the_others(spark, out_dir):
+    first = responses(spark, (1, 1, "fuelprice", "[1]"), (2, 1, "cpi_state", "oops"))
+    report = ingest(first, first, out_dir)
+    assert tuples(report.by_market()) == [(1, 1, 0, 2, ["cpi_headline", "cpi_state"], True)]
+    assert find_snapshot(spark, out_dir, 1, "fuelprice") == "[1]"
+    second = responses(spark, (3, 1, "fuelprice", "[]"), (4, 1, "cpi_state", "[4]"), (5, 1, "cpi_headline", "[5]"))
+    assert tuples(ingest(second, second, out_dir).by_market()) == [(1, 2, 1, 0, [], False)]
+
+
 def test_snapshots_are_gzipped_json_with_the_body_unchanged(spark, out_dir):
     body = ' [\r\n  {"state": "É\\u00c9 😀", "index": 1.10}\n]\n'
     land(responses(spark, (1, 7, "cpi_state", body), (2, 8, "cpi_state", "[2]")), out_dir)

@@ -1,5 +1,7 @@
 """Streams reach the batch result whatever the arrival order, across restarts and replayed batches."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from priceloom.queries import streams
 from priceloom.sources.tables import DATASETS, Inputs
-from priceloom.storage.tables import Table, TableStore
-from priceloom.streaming import monitors, sink
+from priceloom.storage.tables import MAX_PARTS, Draft, Table, TableStore
+from priceloom.streaming import monitors, sink, tables
 from tests.compare import assert_matches_sql
+from tests.tables import FETCHED, arrow_table, months, tuples
 
 STREAMS = {
     streams.stream_snapshot_landing: "landing_status",
@@ -23,18 +26,19 @@ STREAMS = {
 }
 
 
-def deliver(source_dir: str, inbox: Path, third: int) -> None:
+def deliver(source_dir: str, inbox: Path, third: int, days_old: int = 0) -> None:
     """Add one file to each streamed table, with a third of its rows. The rows are in no order of time."""
     for name in (*DATASETS, "api_responses"):
         rows, folder = pq.read_table(Path(source_dir, f"{name}.parquet")), inbox / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(rows[third::3], inbox / "pending")
+        os.utime(inbox / "pending", (time.time(), time.time() - days_old * 86_400))
         (inbox / "pending").rename(folder / f"part-{third}.parquet")
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_stops_around_publishing_lose_and_double_nothing(spark, odd_dir, tmp_path, out_dir, monkeypatch, query):
+def test_stops_and_a_year_old_file_lose_and_double_nothing(spark, odd_dir, tmp_path, out_dir, monkeypatch, query):
     inbox, apply_once = tmp_path / "inbox", sink.apply_once
 
     def then_stop(action):
@@ -54,7 +58,7 @@ def test_stops_around_publishing_lose_and_double_nothing(spark, odd_dir, tmp_pat
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(sink, "apply_once", stopping)
             query(spark, str(inbox), out_dir)
-    deliver(odd_dir, inbox, 2)
+    deliver(odd_dir, inbox, 2, days_old=365)
     assert_matches_sql(query(spark, str(inbox), out_dir), STREAMS[query], odd_dir)
 
 
@@ -68,6 +72,27 @@ def test_every_batch_publishes_a_version(spark, odd_dir, tmp_path, out_dir):
     assert_matches_sql(stored.read(monitors.DAILY_LOAD.name), "daily_load_counts", odd_dir)
 
 
+def test_a_batch_recomputes_only_its_own_month_even_after_compactions(spark, tmp_path, out_dir, monkeypatch):
+    days, recomputed, merge = months(2025, MAX_PARTS + 2), [], Draft.merge
+
+    def watched_merge(draft, table, rows):
+        written = merge(draft, table, rows)
+        if table == tables.FUEL_MONTHLY:
+            recomputed.append([str(month) for (month,) in tuples(written, "month_date")])
+        return written
+
+    (tmp_path / "fuelprice.parquet").mkdir()
+    for day in days:
+        rows = arrow_table("fuelprice", [(1, day, 2.0, 3.0, 4.0, "level", FETCHED)])
+        pq.write_table(rows, tmp_path / "fuelprice.parquet" / f"{day}.parquet")
+    monkeypatch.setattr(Draft, "merge", watched_merge)
+    stream = Inputs(spark, str(tmp_path)).stream("fuelprice", files_per_batch=1)
+    tables.maintain_fuel_monthly(stream, out_dir).awaitTermination()
+    stored = TableStore(spark, out_dir).latest()
+    assert sorted(recomputed) == [[day] for day in days]
+    assert len(stored.folders("state.prices")) <= MAX_PARTS and stored.read("fuel_monthly").count() == len(days)
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_dir, tmp_path, out_dir):
     deliver(odd_dir, tmp_path, 0)
     query = monitors.raise_price_alerts(Inputs(spark, str(tmp_path)).stream("fuelprice"), out_dir, every="0 seconds")
