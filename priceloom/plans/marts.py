@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import percent_change
+from priceloom.operators.reshape import stack
 from priceloom.operators.series import in_date_order, monthly_means
 from priceloom.plans.clean import NATIONAL, PRICES, STATES, Feed
 from priceloom.plans.star import in_listed_divisions
@@ -59,10 +60,15 @@ def monthly_prices(clean_prices: DataFrame) -> DataFrame:
 def align_transport_with_fuel(clean_national: DataFrame, fuel_monthly: DataFrame) -> DataFrame:
     """The months that have both a transport reading and prices, with all their columns and both changes.
 
-    RON97's own change is taken from the rounded monthly means, over the months that remain.
+    RON97's own change is taken from the rounded monthly means, over the months that remain. Both sides
+    have at most one row per market and day, so one shuffle by market serves the pairing and both windows.
     """
-    transport = clean_national.where(F.col("division_code") == TRANSPORT)
-    months = with_inflation(transport, NATIONAL, "transport_cpi_yoy_pct").join(fuel_monthly, [MARKET, "month_date"])
+    month = [MARKET, "month_date"]
+    transport = clean_national.where(F.col("division_code") == TRANSPORT).drop("division_code")
+    both = stack([transport, fuel_monthly.withColumn("_priced", F.lit(True))]).repartition(MARKET)
+    paired = both.groupBy(*month).agg(*(F.max(name).alias(name) for name in both.columns if name not in month))
+    readings = with_yoy(paired.where("cpi_index IS NOT NULL"), "cpi_index", [MARKET], "transport_cpi_yoy_pct")
+    months = readings.where("_priced").drop("_priced")
     return with_yoy(months, "ron97_rm", [MARKET], "ron97_yoy_pct")
 
 

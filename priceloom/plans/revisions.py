@@ -9,6 +9,7 @@ from priceloom.operators.skew import skew_join
 from priceloom.operators.versions import value_periods
 from priceloom.plans.clean import STATES
 from priceloom.rules import MARKET, OVERALL
+from priceloom.scratch import materialize
 
 
 def revision_history(usable_states: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def revision_history(usable_states: DataFrame) -> DataFrame:
 def first_release(usable_national: DataFrame) -> DataFrame:
     """Calendar headline inflation as it stood when a month was first fetched, and after all revisions."""
     reading = [MARKET, "stamp"]
-    fetches = (
+    fetches = materialize(
         usable_national.where(F.col("division_code") == OVERALL)
         .groupBy(MARKET, "month_date", "fetched_at")
         .agg(F.max("cpi_index").alias("cpi_index"))

@@ -16,6 +16,7 @@ from priceloom.operators.sizing import broadcast_if_small
 from priceloom.operators.skew import skew_join
 from priceloom.plans.star import STATE
 from priceloom.rules import FOOD, FUEL_COLUMNS, FUEL_LABELS, HISTORY_START, MARKET, OVERALL, TRANSPORT
+from priceloom.scratch import materialize
 
 # The divisions of the dashboard's top row. The explorer starts with the same ones, from this year on.
 KEY_DIVISIONS = {"headline": OVERALL, "food": FOOD, "transport": TRANSPORT}
@@ -57,19 +58,28 @@ def division_breakdown(national: DataFrame) -> DataFrame:
     )
 
 
-def state_comparison(states: DataFrame) -> DataFrame:
-    """The states of each market's latest month, ranked by inflation. A market may have any number."""
+def ranked_states(states: DataFrame) -> DataFrame:
+    """Every state's last reading, by market and `position`. A market may have any number of states."""
     last_readings = states.groupBy(*STATE).agg(
         F.max("month_date").alias("month_date"), F.max_by("yoy_pct", "month_date").alias("yoy_pct")
     )
     # States that are out of date or lack a figure rank last, so leaving them out opens no gaps.
     order = [F.desc("month_date"), F.desc_nulls_last("yoy_pct"), "state_name"]
-    ranked = number_within(last_readings, [MARKET], order, "position")
+    return number_within(last_readings, [MARKET], order, "position")
+
+
+def current_ranking(ranked: DataFrame) -> DataFrame:
+    """Those of the `ranked_states` that have a figure for their market's latest month."""
     latest = ranked.where("position = 1").select(MARKET, F.col("month_date").alias("latest"))
     dated = skew_join(ranked, latest, [MARKET], spread_by=["state_name"])
     return dated.where("month_date = latest AND yoy_pct IS NOT NULL").select(*ranked.columns)
 
 
+def state_comparison(states: DataFrame) -> DataFrame:
+    """The states of each market's latest month, ranked by inflation."""
+    return current_ranking(ranked_states(states))
+
+
 def kpis(national: DataFrame, price_facts: DataFrame) -> DataFrame:
     """Per market, the key divisions' inflation in the latest month, and the latest RON97 price."""
 
@@ -138,7 +148,8 @@ def explorer_history(national: DataFrame, selections: DataFrame, divisions: Data
     by_default = selections.where("division_names IS NULL").select(
         *choice, F.explode(F.lit(list(KEY_DIVISIONS.values()))).alias("division_code")
     )
-    wanted = by_name.join(broadcast_if_small(divisions), "division_name").drop("division_name").unionByName(by_default)
+    by_code = by_name.join(broadcast_if_small(divisions), "division_name").drop("division_name")
+    wanted = materialize(by_code.unionByName(by_default))
 
     histories = (
         national.where("yoy_pct IS NOT NULL")

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from priceloom.jobs.landing import newest_good_response
 from priceloom.plans import marts, serving, star
 from priceloom.plans.clean import FEEDS, NATIONAL, STATES
 from priceloom.queries import analysis, audits, dashboard, modelling
 from priceloom.queries.derived import Derived
-from priceloom.sources.responses import records, validate
+from priceloom.sources.responses import FEED, records, validate, with_bodies
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -48,13 +49,24 @@ def test_a_market_filter_reaches_every_raw_scan(data, plan_of):
     assert plan_of(data.transport_vs_fuel().where(F.col("market_id") == 5)).count("EqualTo(market_id,5)") == 2
 
 
+def test_transport_and_fuel_meet_in_one_shuffle_after_cleaning_and_averaging(data, plan_of):
+    assert plan_of(data.transport_vs_fuel()).count("Exchange") == 4
+
+
+def test_landing_sorts_no_bodies(data, plan_of):
+    responses = data.read("api_responses")
+    chosen = validate(responses).groupBy(*FEED).agg(newest_good_response()).select(*FEED, "snapshot.*")
+    assert not re.findall("Sort.*body", plan_of(chosen))
+    assert "Sort" not in plan_of(with_bodies(chosen, responses).distinct())
+
+
 def test_year_over_year_change_looks_back_once(data, plan_of):
     assert plan_of(marts.with_inflation(data.clean(STATES), STATES)).count("lag(") == 1
 
 
 def test_bodies_are_parsed_once(data, plan_of):
     for step in (validate, records):
-        assert plan_of(step(data.read("api_responses"))).count("parseJson") == 1
+        assert plan_of(step(data.read("api_responses"))).count("from_json(ArrayType") == 1
 
 
 def test_only_the_division_list_is_broadcast_to_the_state_facts(data, plan_of):
