@@ -14,12 +14,15 @@ from priceloom import files
 from priceloom.jobs.checks import check_warehouse
 from priceloom.jobs.dashboard import market_dashboard
 from priceloom.jobs.export import EXTRACTS, export_extracts
-from priceloom.jobs.landing import land, raw_feeds
+from priceloom.jobs.gate import gate_summary, publish_gated
+from priceloom.jobs.landing import ingest, raw_feeds
 from priceloom.jobs.refresh import Folders, refresh
 from priceloom.jobs.report import write_report
 from priceloom.jobs.warehouse import build_warehouse, open_warehouse, profile, register_tables
+from priceloom.operators.reshape import constant_rows
 from priceloom.plans.quality import Thresholds
 from priceloom.plans.serving import DEFAULT_FROM_YEAR
+from priceloom.rules import MARKET
 from priceloom.session import build_session
 from priceloom.sources.divisions import standard_divisions
 from priceloom.sources.responses import read_snapshot_files
@@ -29,6 +32,7 @@ from priceloom.streaming import monitors, tables
 
 CHECKS_FAILED = 1
 NOT_PUBLISHED = 3
+FEEDS_MISSING = 4
 
 # Each stream's name, with the function that starts it and the input tables it reads.
 STREAMS = {
@@ -65,9 +69,16 @@ def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     return query
 
 
-def _land(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
-    """Keep each feed's newest good response as its snapshot."""
-    land(_responses(spark, args), folders.landing, args.dataset).groupBy("dataset_id", "status").count().show()
+def _land(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> int:
+    """Keep each feed's newest good response as its snapshot. Exits with 4 if a market's feed is left without any."""
+    responses = _responses(spark, args)
+    markets = responses if args.inputs else constant_rows(spark, [{MARKET: args.market}])
+    report = ingest(responses, markets, folders.landing, args.dataset)
+    report.feeds.groupBy("dataset_id", "status").count().show()
+    if report.failed:
+        print("Feeds without a snapshot:")
+        report.missing().orderBy(MARKET, "dataset_id").show(args.rows)
+    return FEEDS_MISSING if report.failed else 0
 
 
 def _build(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
@@ -85,6 +96,14 @@ def _check(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> i
     return 0 if failed.isEmpty() else CHECKS_FAILED
 
 
+def _gate(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> int:
+    """Publish the warehouse's marts below served/, for the markets that got no worse. Exits with 1 if any is held."""
+    candidate, served_dir = open_warehouse(spark, folders.warehouse), files.join(args.root, "served")
+    held = gate_summary(publish_gated(candidate, served_dir, _thresholds(spark, args))).where("decision = 'held'")
+    held.orderBy(MARKET).show(args.rows, truncate=False)
+    return 0 if held.isEmpty() else CHECKS_FAILED
+
+
 def _report(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
     """Publish the findings and the data of their charts."""
     write_report(spark, folders.warehouse, folders.report).show(truncate=False)
@@ -93,9 +112,8 @@ def _report(spark: SparkSession, args: argparse.Namespace, folders: Folders) ->
 def _export(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
     """Publish the CSV extracts and print their folders."""
     export_extracts(spark, folders.warehouse, folders.extracts).show()
-    published = TableStore(spark, folders.extracts).latest()
     for extract in EXTRACTS:
-        print(extract.name, *published.folders(extract.name))
+        print(extract.name, files.join(folders.extracts, extract.name))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace, folders: Folders) -> None:
@@ -151,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     landing = command("land", _land)
     build = command("build", _build)
     check = command("check", _check)
+    gate = command("gate", _gate)
     command("report", _report)
     command("export", _export)
     whole = command("refresh", _refresh)
@@ -167,11 +186,11 @@ def _parser() -> argparse.ArgumentParser:
         lands.add_argument("--market", type=int, default=1, help="the market of --downloads")
     for builds in (build, whole):
         builds.add_argument("--load-id", help="a name under which a stopped build can be resumed")
-    for checks in (check, whole):
+    for checks in (check, gate, whole):
         checks.add_argument("--thresholds", help="a TOML file with limits that differ from the defaults")
     for reads in (query, stream):
         reads.add_argument("--inputs", required=True, help="the folder of input tables")
-    for prints in (dashboard, sql, query):
+    for prints in (landing, gate, dashboard, sql, query):
         prints.add_argument("--rows", type=int, default=20, help="how many rows to print")
     landing.add_argument("--dataset", choices=DATASETS, help="land only this dataset")
     build.add_argument("--inputs", help="the folder of input tables")

@@ -72,3 +72,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
     if not file_system.rename(pending, location):
         raise OSError(f"could not create {path}")
+
+
+def swap_in(spark: SparkSession, new: str, address: str, keep_as: str) -> None:
+    """Give the folder `new` the name `address`. A folder that has that name is kept whole, as `keep_as`."""
+    file_system, location = _resolve(spark, address)
+    moves = [(address, keep_as)] if file_system.exists(location) else []
+    for source, target in [*moves, (new, address)]:
+        if not file_system.rename(_resolve(spark, source)[1], _resolve(spark, target)[1]):
+            raise OSError(f"could not rename {source} to {target}")

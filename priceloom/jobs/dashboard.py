@@ -1,30 +1,69 @@
-"""One market's dashboard, served from a stored warehouse."""
+"""The dashboard, served from a stored warehouse. Serving reads only marts, and writes nothing."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.jobs.warehouse import STATE_RANKING
+from priceloom.operators.reshape import as_rows, stack
 from priceloom.plans import serving
 from priceloom.rules import MARKET
 from priceloom.storage.tables import Version
 
 
+def _panels(
+    warehouse: Version, market_id: int | None, division_names: Sequence[str] | None, from_year: int
+) -> dict[str, DataFrame]:
+    chosen = F.lit(True) if market_id is None else F.col(MARKET) == market_id
+    national, ranking, prices = (
+        warehouse.read(name).where(chosen)
+        for name in ("marts.cpi_yoy_national", STATE_RANKING, "marts.fact_fuel_price")
+    )
+    return {
+        "kpi": serving.kpis(national, prices),
+        "options": serving.division_options(national),
+        "history": serving.division_history(national, division_names, from_year),
+        "states": serving.current_ranking(ranking),
+        "prices": serving.prices_long(prices),
+    }
+
+
 def market_dashboard(
     warehouse: Version,
     market_id: int,
     division_names: Sequence[str] | None = None,
     from_year: int = serving.DEFAULT_FROM_YEAR,
 ) -> dict[str, DataFrame]:
-    """The dashboard's views by name, each in display order. The market filter reaches every scan."""
-    national, states, prices = (
-        warehouse.read(f"marts.{name}").where(F.col(MARKET) == market_id)
-        for name in ("cpi_yoy_national", "cpi_yoy_state", "fact_fuel_price")
-    )
+    """One market's views by name, each in display order. The market filter reaches every scan."""
+    panels = _panels(warehouse, market_id, division_names, from_year)
     return {
-        "tiles": serving.kpi_tiles(serving.kpis(national, prices)),
-        "division_options": serving.division_options(national).orderBy("position"),
-        "history": serving.division_history(national, division_names, from_year).orderBy("month_date", "division_code"),
-        "states": serving.state_comparison(states).orderBy("position"),
-        "pump_prices": serving.prices_long(prices).orderBy("date_key", "fuel"),
+        "tiles": serving.kpi_tiles(panels["kpi"]),
+        "division_options": panels["options"].orderBy("position"),
+        "history": panels["history"].orderBy("month_date", "division_code"),
+        "states": panels["states"].orderBy("position"),
+        "pump_prices": panels["prices"].orderBy("date_key", "fuel"),
+    }
+
+
+def dashboard_points(
+    warehouse: Version,
+    market_id: int | None = None,
+    division_names: Sequence[str] | None = None,
+    from_year: int = serving.DEFAULT_FROM_YEAR,
+) -> DataFrame:
+    """All five panels of one market, or of every market, as one unformatted row per data point."""
+    panels, col = _panels(warehouse, market_id, division_names, from_year), F.col
+    figures = [(name, "latest_month", f"{name}_yoy_pct") for name in serving.KEY_DIVISIONS]
+    figures.append(("ron97", "price_date", "ron97_rm"))
+    division = {"item": col("division_code"), "label": col("division_name")}
+    reading = {"as_of": col("month_date"), "value": col("yoy_pct")}
+    points = {
+        "kpi": [{"item": name, "as_of": col(day), "value": col(value)} for name, day, value in figures],
+        "options": [{**division, "value": col("max_year").cast("double"), "position": col("position")}],
+        "history": [{**division, **reading}],
+        "states": [{"item": col("state_name"), **reading, "position": col("position")}],
+        "prices": [{"item": col("fuel"), "as_of": col("date_key"), "value": col("rm")}],
     }
+    page = stack(panels[name].select(MARKET, F.lit(name).alias("panel"), as_rows(points[name])) for name in panels)
+    return page.select(MARKET, "panel", "item", "as_of", "value", "label", "position")

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.operators.reshape import constant_rows, stack
-from priceloom.plans import marts, star
+from priceloom.plans import marts, serving, star
 from priceloom.plans.clean import FEEDS, NATIONAL, PRICES, STATES, Feed, quarantine
-from priceloom.rules import MARKET
+from priceloom.rules import MARKET, OVERALL
 from priceloom.session import run_together
 from priceloom.storage.tables import Draft, NotPublishedError, TableStore, Version
 
 LAYERS = ("raw", "clean", "marts")
 QUARANTINE = "quarantine.rejected_rows"
+STATE_RANKING = "serving.state_ranking"
+MONTHLY_MARTS = ("cpi_yoy_national", "cpi_yoy_state", "fuel_monthly", "transport_vs_fuel")
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +33,7 @@ def write_raw_layer(draft: Draft, feeds: Mapping[str, DataFrame]) -> None:
 
 
 def write_clean_layer(draft: Draft) -> None:
-    """Store the clean tables, sorted so that a filter on markets skips blocks, and the rows they refuse."""
+    """Store the clean tables, in blocks of markets, and the rows they refuse."""
     raw = {feed.dataset_id: draft.read(feed.raw_table) for feed in FEEDS}
 
     def clean(feed: Feed) -> None:
@@ -44,7 +46,10 @@ def write_clean_layer(draft: Draft) -> None:
 
 
 def write_marts_layer(draft: Draft, divisions: DataFrame) -> None:
-    """Store the star schema and the analysis marts."""
+    """Store the star schema, the analysis marts and the dashboard's ranking of states.
+
+    Each file of a served table holds a range of series, so reading one market skips nearly all of them.
+    """
     prices, national, states = (draft.read(feed.clean_table) for feed in (PRICES, NATIONAL, STATES))
     dates = [prices.select(PRICES.date), national.select(NATIONAL.date), states.select(STATES.date)]
 
@@ -57,18 +62,25 @@ def write_marts_layer(draft: Draft, divisions: DataFrame) -> None:
         dim_state = store("dim_state", star.state_dimension(states))
         store("fact_cpi_state", star.state_facts(states, dim_state, dim_division))
 
+    def state_inflation_tables() -> None:
+        overall = states.where(F.col("division_code") == OVERALL).repartitionByRange(*STATES.series)
+        draft.replace(STATE_RANKING, serving.ranked_states(store("cpi_yoy_state", marts.state_inflation(overall))))
+
     def monthly_price_tables() -> None:
         fuel_monthly = store("fuel_monthly", marts.monthly_prices(prices))
         store("transport_vs_fuel", marts.transport_vs_fuel(national, fuel_monthly))
 
+    price_ranges = prices.repartitionByRange(MARKET).sortWithinPartitions(*PRICES.key)
+    national_ranges = national.repartitionByRange(*NATIONAL.series)
     run_together(
         draft.spark,
         state_tables,
+        state_inflation_tables,
         monthly_price_tables,
         lambda: store("dim_date", star.date_dimension(dates)),
-        lambda: store("fact_fuel_price", star.price_facts(prices)),
+        lambda: store("fact_fuel_price", star.price_facts(price_ranges)),
         lambda: store("fact_cpi_national", star.national_facts(national, dim_division)),
-        lambda: store("cpi_yoy_national", marts.national_inflation(national, dim_division)),
+        lambda: store("cpi_yoy_national", marts.national_inflation(national_ranges, dim_division)),
         lambda: store("cpi_yoy_state", marts.state_inflation(states)),
     )
 

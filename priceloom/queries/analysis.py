@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.plans import estimates, fuel, inflation, marts, star, transport
+from priceloom.plans import baskets, estimates, fuel, gaps, inflation, marts, star, transport
 from priceloom.plans.clean import NATIONAL, PRICES, STATES
 from priceloom.queries.derived import Derived
 from priceloom.rules import TRANSPORT
@@ -23,6 +23,24 @@ def inflation_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflation.breadth(Derived(spark, data_dir).cpi_yoy_national())
 
 
+def inflation_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's headline inflation, split into the divisions' contributions by the published basket weights."""
+    data = Derived(spark, data_dir)
+    return baskets.contributions(data.cpi_yoy_national(), data.baskets())
+
+
+def core_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Underlying inflation per market and month: without food and transport, as a trimmed mean and as a median."""
+    data = Derived(spark, data_dir)
+    return baskets.core_measures(data.cpi_yoy_national(), data.baskets())
+
+
+def cpi_state_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state series without gaps: missing months are estimated from the national movement, and marked."""
+    data = Derived(spark, data_dir)
+    return gaps.fill_state_gaps(data.readings(STATES), data.clean(NATIONAL))
+
+
 def state_spread_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How uneven inflation is across each market's states, month by month."""
     return inflation.state_spread(Derived(spark, data_dir).cpi_yoy_state())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from priceloom.plans import marts, star
+from priceloom.plans import baskets, marts, star
 from priceloom.plans.clean import NATIONAL, PRICES, STATES, Feed
 from priceloom.sources.tables import Inputs
 
@@ -49,3 +49,7 @@ class Derived(Inputs):
     def transport_vs_fuel(self) -> DataFrame:
         """The mart of transport inflation against pump prices."""
         return marts.transport_vs_fuel(self.clean(NATIONAL), self.fuel_monthly())
+
+    def baskets(self) -> DataFrame:
+        """The published baskets of spending shares."""
+        return baskets.baskets(self.read("basket_weights"), self.read("divisions"))

@@ -1,18 +1,23 @@
 """Whole jobs, each run with the stages it depends on. `out_dir` gets one subfolder per stage."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom import files
 from priceloom.jobs import landing, warehouse
 from priceloom.jobs.checks import check_warehouse
+from priceloom.jobs.dashboard import dashboard_points
 from priceloom.jobs.export import export_extracts
 from priceloom.jobs.refresh import Folders, refresh
 from priceloom.jobs.report import write_report
+from priceloom.jobs.reviews import apply_reviews
 from priceloom.operators.reshape import stack
-from priceloom.plans.clean import FEEDS
+from priceloom.plans.clean import FEEDS, PRICES
 from priceloom.plans.quality import Thresholds
+from priceloom.plans.serving import DEFAULT_FROM_YEAR
 from priceloom.queries.derived import Derived
-from priceloom.rules import MARKET
+from priceloom.rules import MARKET, PRICE_RANGE
 from priceloom.scratch import output_folder
 from priceloom.session import run_together
 from priceloom.sources.responses import NUMBER_FIELDS, TEXT_FIELDS
@@ -89,3 +94,24 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Run every stage from the sources' responses; return each market's main findings and failed checks."""
     inputs = Inputs(spark, data_dir)
     return refresh(inputs.read("api_responses"), inputs.read("divisions"), _folders(spark, out_dir))
+
+
+def dashboard_from_marts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    market_id: int | None = None,
+    division_names: Sequence[str] | None = None,
+    from_year: int = DEFAULT_FROM_YEAR,
+) -> DataFrame:
+    """Store the warehouse once, then serve every data point of the dashboard's five panels from its marts."""
+    stored = warehouse.open_warehouse(spark, _build(spark, data_dir, out_dir).warehouse)
+    return dashboard_points(stored, market_id, division_names, from_year)
+
+
+def reviewed_fuel_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, price_range: tuple[float, float] = PRICE_RANGE
+) -> DataFrame:
+    """Publish the pump prices as the analysts' verdicts leave them, and the queue of those still to be reviewed."""
+    data = Derived(spark, data_dir)
+    return apply_reviews(data.clean(PRICES), data.read("price_reviews"), output_folder(spark, out_dir), price_range)

@@ -28,9 +28,9 @@ def _publish_clean(spark: SparkSession, data_dir: str, out_dir: str | None, feed
 
 
 def _publish_extract(extract: export.Extract, mart: DataFrame, out_dir: str | None) -> DataFrame:
-    with _store(mart.sparkSession, out_dir).revise() as draft:
-        extract.write(draft, mart)
-    return extract.read(draft)
+    folder = output_folder(mart.sparkSession, out_dir)
+    export.publish_extracts(mart.sparkSession, {extract.mart: mart}, folder)
+    return extract.read(mart.sparkSession, folder)
 
 
 def clean_fuel_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,12 @@ UNROUNDED = {
     "rebased_index",
     "seasonal_factor",
     "adjusted_index",
+    "weight_share",
+    "contribution_pp",
+    "residual_pp",
+    "coverage",
+    "ex_food_transport_pct",
+    "trimmed_mean_pct",
 }
 
 
@@ -51,7 +57,8 @@ def assert_same_rows(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> No
     assert [(f.name, _kind(f.type)) for f in got.schema] == [(f.name, _kind(f.type)) for f in wanted.schema]
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     for got_row, wanted_row in zip(_ordered_rows(got), _ordered_rows(wanted), strict=True):
-        for name in UNROUNDED.intersection(got_row):
+        interpolated = {"cpi_index"} if got_row.get("gap_months") else set()
+        for name in UNROUNDED.intersection(got_row) | interpolated:
             pair = got_row[name], wanted_row[name]
             if None not in pair and math.isclose(*pair, rel_tol=1e-9, abs_tol=1e-12):
                 got_row[name] = wanted_row[name]

@@ -87,6 +87,14 @@ def _responses(chance: random.Random, feeds: dict):
     yield from ((5, dataset, FETCH_TIMES[0], 200, '[{"a": 1}]') for dataset in ("FuelPrice", "cpi_state "))
 
 
+def _basket_rows(chance: random.Random):
+    for market in (*MARKETS[:2], 77):
+        for valid_from in (None, date(2024, 6, 1), date(2025, 3, 15), date(2026, 1, 1), date(2030, 1, 1)):
+            for code in (*CODES, *CODES[:4]):
+                weight = chance.choice([None, 0.0, -1.0, 0.25, 10.0, 10.0, 30.0, 600.0])
+                yield market, code, valid_from, weight, chance.choice(FETCH_TIMES[:2])
+
+
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
     """Write the tables and return their folder."""
     chance = random.Random(seed)
@@ -112,4 +120,5 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     ]
     numbered = {"api_responses": _responses(chance, feeds), "explorer_selections": selections, "price_reviews": reviews}
     tables = {name: [(number, *row) for number, row in enumerate(rows)] for name, rows in numbered.items()}
+    tables["basket_weights"] = list(_basket_rows(random.Random(seed)))
     return write_tables(folder, **{name: chance.sample(rows, len(rows)) for name, rows in (feeds | tables).items()})

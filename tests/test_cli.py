@@ -47,7 +47,8 @@ def test_each_stage_by_hand_and_then_a_whole_refresh(run, tmp_path):
     assert "price_range" in run("check", status=cli.CHECKS_FAILED)
     run("check", "--thresholds", limits)
     assert "North" in run("report")
-    assert "extracts/fuel_prices/" in run("export")
+    assert "extracts/fuel_prices\n" in run("export")
+    assert "worsened_checks" in run("gate")
     assert "RM 3.10/L" in run("dashboard", 1, "--division", "Overall CPI")
     assert "Overall CPI: 2.0" in run("sql", headline)
 
@@ -57,6 +58,14 @@ def test_each_stage_by_hand_and_then_a_whole_refresh(run, tmp_path):
     assert run("unused", "warehouse", "--keep", 1).count("marts.dim_date") == 1
 
 
+def test_landing_exits_with_an_error_while_a_feed_has_no_snapshot(run, tmp_path):
+    folder = download(tmp_path / "downloads", 102)
+    (folder / "cpi_state.json.gz").write_bytes(gzip.compress(b"[]"))
+    printed = run("land", "--downloads", folder, status=cli.FEEDS_MISSING)
+    assert printed.count("refreshed") == 2 and "cpi_state" in printed.split("without a snapshot")[1]
+    run("land", "--downloads", folder, "--dataset", "fuelprice")
+
+
 def test_a_stream_feeds_the_landing_that_a_build_reads(run, small_dir):
     run("stream", "landing", "--inputs", small_dir)
     assert "cpi_yoy_national" in run("build", "--inputs", small_dir, "--from-landing")

@@ -1,20 +1,22 @@
 """Building, restarting, checking, reporting and exporting a stored warehouse."""
 
 import csv
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from priceloom.jobs import refresh as refresh_job
 from priceloom.jobs import warehouse
 from priceloom.jobs.checks import check_warehouse
-from priceloom.jobs.dashboard import market_dashboard
-from priceloom.jobs.export import export_extracts
+from priceloom.jobs.dashboard import dashboard_points, market_dashboard
+from priceloom.jobs.export import EXTRACTS, export_extracts
 from priceloom.jobs.report import write_report
 from priceloom.plans import marts
-from priceloom.plans.quality import FAULT_CHECKS, Thresholds
+from priceloom.plans.quality import FAULT_CHECKS, Thresholds, check_results
 from priceloom.queries import replays, runs, tables
 from priceloom.queries.sql import duckdb_sql
 from priceloom.sources.tables import DATASETS, SCHEMAS, Inputs
@@ -49,7 +51,7 @@ def sound_dir(tmp_path_factory):
 
 def test_every_stored_table_matches_its_sql(spark, odd_dir, odd_warehouse):
     stored = warehouse.open_warehouse(spark, odd_warehouse)
-    for name in stored.entries:
+    for name in stored.entries.keys() - {warehouse.STATE_RANKING}:
         layer, table = name.split(".")
         if layer == "raw" or table == "dim_division":
             source = Inputs(spark, odd_dir).read(table if layer == "raw" else "divisions")
@@ -189,10 +191,9 @@ def test_extracts_are_ordinary_sorted_csv_and_replace_earlier_ones(spark, odd_wa
         "fuel_prices": "Market,Date,RON95,RON97,Diesel",
         "transport_vs_fuel": "Market,Month,Transport CPI YoY %,RON97 RM,RON97 YoY %",
     }
-    extracts, lines = TableStore(spark, out_dir).latest(), {name: [] for name in headers}
+    lines = {name: [] for name in headers}
     for name, header in headers.items():
-        (folder,) = extracts.folders(name)
-        for path in Path(urlparse(folder).path).glob("*.csv"):
+        for path in Path(out_dir, name).rglob("*.csv"):
             with path.open(encoding="utf-8", newline="") as text:
                 assert text.readline() == header + "\n"
                 rows = list(csv.reader(text))
@@ -204,6 +205,66 @@ def test_extracts_are_ordinary_sorted_csv_and_replace_earlier_ones(spark, odd_wa
     assert "" in {row[2] for row in lines["fuel_prices"]}
 
 
+def plain_csv_rows(export_dir):
+    """What an outside tool finds in and below the address of each extract."""
+    found = {extract.name: [] for extract in EXTRACTS}
+    for name, rows in found.items():
+        for path in Path(export_dir, name).rglob("*.csv"):
+            with path.open(encoding="utf-8", newline="") as text:
+                rows += list(csv.reader(text))[1:]
+        rows.sort()
+    return found
+
+
+def test_a_shorter_export_replaces_a_longer_one_at_the_same_addresses(spark, odd_warehouse, sound_dir, tmp_path):
+    shorter, destination = str(tmp_path / "shorter"), tmp_path / "extracts"
+    build(spark, sound_dir, shorter)
+    export_extracts(spark, odd_warehouse, str(destination))
+    before = plain_csv_rows(destination)
+    (destination / "notes.txt").write_text("not ours")
+    export_extracts(spark, shorter, str(destination))
+    after = plain_csv_rows(destination)
+    assert all(len(before[name]) > len(after[name]) for name in after)
+    assert after == {
+        "cpi_national": [["1", day, "overall", "All items", "140.0", "40.0"] for day in months(2026, 2)],
+        "cpi_state": [["1", day, "North", "100.0", "0.0"] for day in months(2026, 2)],
+        "fuel_prices": [["1", day, "0.5", "1.0", "8.0"] for day in months(2025, 14)],
+        "transport_vs_fuel": [],
+    }
+    assert (destination / "notes.txt").read_text() == "not ours"
+    assert before in map(plain_csv_rows, (destination / "_history").iterdir())
+
+
+def test_one_market_is_served_from_few_files_without_writing(spark, medium_dir, out_dir, as_if_large, monkeypatch):
+    build(spark, medium_dir, out_dir)
+    stored = warehouse.open_warehouse(spark, out_dir)
+    for name in ("marts.cpi_yoy_national", "marts.fact_fuel_price", warehouse.STATE_RANKING):
+        paths = Path(urlparse(stored.folders(name)[0]).path).glob("*.parquet")
+        markets = sorted(filter(None, (pq.read_table(path)["market_id"].to_pylist() for path in paths)), key=span)
+        assert len(markets) > 4 and all(max(one) <= min(other) for one, other in pairwise(markets))
+
+    monkeypatch.setattr(type(stored.read(name)), "write", None)
+    market = markets[-1][-1]
+    page = dashboard_points(stored, market)
+    assert tuples(page) == tuples(dashboard_points(stored).where(F.col("market_id") == market)) != []
+    assert page._jdf.queryExecution().sparkPlan().toString().count(f"EqualTo(market_id,{market})") >= 5
+
+
+def span(values):
+    return min(values), max(values)
+
+
+def test_the_checks_read_each_fact_and_clean_table_once(spark, odd_warehouse):
+    stored, names = warehouse.open_warehouse(spark, odd_warehouse), []
+
+    def read(name):
+        names.append(name)
+        return stored.read(name)
+
+    assert check_results(read)._jdf.queryExecution().sparkPlan().toString().count("FileScan") == len(names)
+    assert all(names.count(name) == 1 for name in names if ".dim_" not in name)
+
+
 def assert_refresh_matches_sql(result, data_dir):
     with connect(data_dir) as database:
         database.sql(duckdb_sql("raw_layer_load")).create("loaded")
@@ -227,4 +288,4 @@ def test_refresh_can_be_repeated_after_a_stop(spark, odd_dir, out_dir, monkeypat
         patch.setattr(refresh_job, stage, crash)
         runs.refresh_end_to_end(spark, odd_dir, out_dir)
     assert_refresh_matches_sql(runs.refresh_end_to_end(spark, odd_dir, out_dir), odd_dir)
-    assert len(TableStore(spark, refresh_job.Folders.below(out_dir).extracts).latest().entries) == 4
+    assert len(list(Path(refresh_job.Folders.below(out_dir).extracts).glob("*/_SUCCESS"))) == 4
