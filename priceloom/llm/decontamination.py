@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from priceloom.llm.spans import bind, merge_spans
+from priceloom.functions.binding import bind
+from priceloom.llm.spans import merge_spans
 from priceloom.llm.words import Words, byte_classes, expand_ranges, split_words
 from priceloom.llm.wu_manber import Matcher
 from priceloom.operators.skew import skew_join

@@ -1,5 +1,6 @@
 """What the learned operators share: a bounded training sample, logistic regression and a two-layer network."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,6 +57,19 @@ def fit_logistic(
     return weights
 
 
+def descend(
+    parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float
+) -> None:
+    """Improve the parameters in place by Adam, with a `rate` that falls evenly to zero."""
+    means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
+    for step in range(1, steps + 1):
+        size = rate * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        for parameter, gradient, mean, square in zip(parameters, gradients(), means, squares, strict=True):
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient**2 - square)
+            parameter -= size * mean / (np.sqrt(square) + 1e-8)
+
+
 @dataclass(frozen=True)
 class Network:
     """A classifier with one hidden layer of rectified units."""
@@ -77,7 +91,7 @@ class Network:
 def fit_network(
     inputs: np.ndarray, targets: np.ndarray, hidden_units: int, steps: int, decay: float, seed: int = 0
 ) -> Network:
-    """Train on rows of class probabilities, by Adam on cross-entropy with an L2 `decay` of the weights."""
+    """Train on rows of class probabilities, on cross-entropy with an L2 `decay` of the weights."""
     random = np.random.default_rng(seed)
     inputs, targets = inputs.astype(np.float32), targets.astype(np.float32)
     n_inputs, n_classes = inputs.shape[1], targets.shape[1]
@@ -88,15 +102,12 @@ def fit_network(
         np.zeros(n_classes, np.float32),
     ]
     network = Network(*parameters)
-    means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
-    for step in range(1, steps + 1 if len(inputs) else 0):
+
+    def batch_gradients() -> list[np.ndarray]:
         batch = random.integers(len(inputs), size=256)
-        rate = 0.01 * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        gradients = _gradients(network, inputs[batch], targets[batch], decay)
-        for parameter, gradient, mean, square in zip(parameters, gradients, means, squares, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            parameter -= rate * mean / (np.sqrt(square) + 1e-8)
+        return _gradients(network, inputs[batch], targets[batch], decay)
+
+    descend(parameters, batch_gradients, steps if len(inputs) else 0, rate=0.01)
     return network
 
 

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from priceloom.llm.spans import bind, running
+from priceloom.functions.binding import bind
+from priceloom.llm.spans import running
 
 # How many characters on each side of a span count as its context.
 CONTEXT_CHARS = 48

@@ -1,8 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams, scaled by naive Bayes log-count ratios.
 
-See Wang and Manning, "Baselines and Bigrams" (2012). A feature is an n-gram's presence, so an insult
-weighs the same in a long text as in a short one. Only n-grams whose tie to the label is beyond chance
-become features; the noise of all others would add up with a text's length.
+See Wang and Manning, "Baselines and Bigrams" (2012). A feature is an n-gram's presence, and no weight is
+negative, so no amount of harmless text can hide an insult. Only n-grams that are clearly commoner in
+toxic texts become features; the noise of all others would add up with a text's length.
 """
 
 import math
@@ -11,15 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.learning import fit_logistic, sigmoid
+from priceloom.llm.learning import descend, sigmoid
 
 NGRAM_SIZES = range(3, 7)
 _HASH_BITS = 23
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_PER_STEP = 2**16
+_L1_PENALTY, _L2_PENALTY = 0.5, 10.0
 
 
 @dataclass(frozen=True)
@@ -85,18 +87,35 @@ def _log_count_ratios(examples: DataFrame, max_features: int, min_evidence: floa
     counts = classed.mapInArrow(_count_ngrams, "ngram LONG, texts INT, toxic INT").groupBy("ngram")
     counts = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     evidence = _g_statistic(n_texts, n_toxic)
-    chosen = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "ngram").limit(max_features)
+    telling = counts.where((evidence >= min_evidence) & (F.col("toxic") * n_texts > F.col("texts") * n_toxic))
+    chosen = telling.orderBy(evidence.desc(), "ngram").limit(max_features)
     ngrams, texts, toxic = np.array(sorted(chosen.collect()), np.int64).reshape(-1, 3).T
     return ngrams, np.log((toxic + 1) / (texts - toxic + 1)) - math.log((n_toxic + 2) / (n_texts - n_toxic + 2))
 
 
-def fit_toxicity(
-    examples: DataFrame, max_features: int = 500, min_evidence: float = 25.0, penalty: float = 10.0
-) -> ToxicityModel:
+def _regress(patterns: pa.Table, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative weights of the scaled features, and the bias, from rows of (features, label, count)."""
+    labels, counts = patterns["label"].to_numpy(), patterns["count"].to_numpy()
+    rows, places = pc.list_parent_indices(patterns["features"]), pc.list_flatten(patterns["features"])
+    rows, places = rows.to_numpy(), places.to_numpy()
+    weights, bias = np.zeros(len(ratios)), np.zeros(1)
+
+    def gradients() -> list[np.ndarray]:
+        np.maximum(weights, 0, out=weights)
+        errors = counts * (sigmoid(np.bincount(rows, (weights * ratios)[places], len(labels)) + bias) - labels)
+        of_weights = np.bincount(places, errors[rows], len(ratios)) * ratios
+        # Half an imagined example of each class keeps the bias finite.
+        return [of_weights + _L1_PENALTY + _L2_PENALTY * weights, errors.sum() + sigmoid(bias) - 0.5]
+
+    descend([weights, bias], gradients, steps=400, rate=0.2)
+    return weights.clip(min=0), float(bias[0])
+
+
+def fit_toxicity(examples: DataFrame, max_features: int = 2048, min_evidence: float = 15.0) -> ToxicityModel:
     """Train on the (text, label) rows of `labelled_sample`, whose bound also bounds the regression.
 
     Spark counts the n-grams and groups the examples by their features. `min_evidence` is the G statistic
-    that an n-gram needs; by chance, fewer than one in a million reach 25. With one class only, every text
+    that an n-gram needs; one in ten thousand reaches 15 by chance. With one class only, every text
     scores that class's smoothed share, and without examples 0.5.
     """
     ngrams, ratios = _log_count_ratios(examples, max_features, min_evidence)
@@ -105,15 +124,11 @@ def fit_toxicity(
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([places.astype(np.int16) for places in _present(texts, ngrams)], pa.list_(pa.int16()))
 
-    patterns = examples.groupBy(features("text").alias("features")).agg(F.avg("label"), F.count("*"))
-    places, labels, counts = patterns.toArrow().columns
-    scaled = np.zeros((len(places), len(ngrams) + 1))
-    scaled[:, -1] = 1
-    for row, present in zip(scaled, places.to_numpy(), strict=True):
-        row[present] = ratios[present]
-    penalties = np.append(np.full(len(ngrams), penalty), 0.1)
-    weights = fit_logistic(scaled, labels.to_numpy(), penalties, counts.to_numpy()).round(9)
-    return ToxicityModel(ngrams, weights[:-1] * ratios, float(weights[-1]))
+    patterns = examples.groupBy(features("text").alias("features")).agg(
+        F.avg("label").alias("label"), F.count("*").alias("count")
+    )
+    weights, bias = _regress(patterns.withColumn("key", F.xxhash64("features")).toArrow().sort_by("key"), ratios)
+    return ToxicityModel(ngrams[weights > 0], (weights * ratios)[weights > 0], bias)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

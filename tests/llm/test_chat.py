@@ -41,7 +41,7 @@ def sized_windows(spark, conversations, budget):
 
 
 def test_a_conversation_worked_by_hand(spark):
-    turns = [("system", "s", 10), *((role, f"{role[0]}{n}", 20) for n in (1, 2, 3, 4) for role in ("user", "assistant"))]
+    turns = [("system", "s", 10), *((role, f"{role[0]}{n}", 20) for n in "1234" for role in ("user", "assistant"))]
     first, second, third = sized_windows(spark, [turns], Budget(100, 30, 2))[0]
     assert (shown(first), targets(first), first.n_repeated) == (["s", "u1", "a1", "u2", "a2"], ["a1", "a2"], 0)
     assert (shown(second), targets(second), second.n_repeated) == (["s", "a2", "u3", "a3", "u4"], ["a3"], 2)
@@ -60,7 +60,8 @@ def test_windows_keep_the_budget_even_in_a_conversation_that_spans_many_blocks(s
     for number, turns in enumerate(conversations):
         names, tokens = [text for _, text, _ in turns], {text: size for _, text, size in turns}
         assert [name for window in windows[number] for name in shown(window)[window.n_repeated :]] == names
-        assert [name for w in windows[number] for name in targets(w)] == [t for role, t, _ in turns if role == "assistant"]
+        answers = [text for role, text, _ in turns if role == "assistant"]
+        assert [name for window in windows[number] for name in targets(window)] == answers
         assert len(windows[number]) <= 1 or sum(tokens.values()) > budget.tokens
         for window in windows[number]:
             others = [name for name in shown(window) if name != "s"]

@@ -33,7 +33,8 @@ def junk(rng):
 
 
 def test_the_sample_is_bounded_and_merges_copies(spark):
-    docs = frame(spark, [(1, "a"), (2, "a"), (3, None), (4, "b"), (4, "b"), (None, "c"), (5, "d")], "doc_id LONG, text STRING")
+    texts = [(1, "a"), (2, "a"), (3, None), (4, "b"), (4, "b"), (None, "c"), (5, "d")]
+    docs = frame(spark, texts, "doc_id LONG, text STRING")
     labels = frame(spark, [(1, 1), (2, 0), (3, 0), (4, 1), (None, 1), (5, None), (5, 7), (9, 1)], "doc_id LONG, y INT")
     docs, labels = with_clashing_columns(docs), with_clashing_columns(labels)
     assert sorted(labelled_sample(docs, labels, "y", 100).collect()) == [("", 0.0), ("a", 0.5), ("b", 1.0)]
@@ -113,5 +114,6 @@ def test_held_out_labels_of_the_sample_are_predicted_and_never_learned(spark, me
     flipped = F.when(label.held_out(), 1 - F.col(label.column)).otherwise(F.col(label.column))
     labels = corpus.read_table(spark, medium_dir, "labels").withColumn(label.column, flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    corpus.read_table(spark, medium_dir, "documents").select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    bare_texts = corpus.read_table(spark, medium_dir, "documents").select("doc_id", "text")
+    bare_texts.write.parquet(str(tmp_path / "documents.parquet"))
     assert by_key(query(spark, str(tmp_path)), "doc_id") == report

@@ -56,7 +56,8 @@ def test_overlaps_equal_brute_force_with_one_shard_or_several(spark, shard_bytes
     texts = [None, "", "...", "SOLO,solo_solo", "no id", "here", "No-ID here", "filler " * 150_000 + items[0][1]]
     for _ in range(300):
         pieces = [rng.choice(passages)[rng.randrange(3) : rng.randrange(8, 40)] for _ in range(rng.randrange(4))]
-        texts.append(" ".join(rng.choice([" ", ".\n"]).join(words + invented_words(rng, rng.randrange(2))) for words in pieces))
+        pieces = [words + invented_words(rng, rng.randrange(2)) for words in pieces]
+        texts.append(" ".join(rng.choice([" ", ".\n"]).join(words) for words in pieces))
 
     docs = with_clashing_columns(documents(spark, texts))
     docs = docs.union(docs.where("doc_id = 3")).withColumn("overlap", docs["doc_id"])

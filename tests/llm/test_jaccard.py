@@ -80,8 +80,9 @@ def test_components_equal_brute_force_when_neighbourhoods_are_split(spark, as_if
 def test_odd_rows(spark):
     rng = random.Random(10)
     long, first, second = (" ".join(invented_words(rng, count)) for count in (100_000, 50, 50))
-    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two words"), (6, "two\tWORDS "), (6, "two\tWORDS "), (7, "two")]
-    rows += [(None, "two"), (-8, long), (9, long + " more"), (10, first), (11, first + " x"), (11, second), (12, second + " x")]
+    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two words"), (6, "two\tWORDS "), (6, "two\tWORDS ")]
+    rows += [(7, "two"), (None, "two"), (-8, long), (9, long + " more")]
+    rows += [(10, first), (11, first + " x"), (11, second), (12, second + " x")]
     docs = with_clashing_columns(frame(spark, rows, "doc_id LONG, text STRING"))
     result = similarity_components(docs).collect()
     expected = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, None: None, -8: -8, 9: -8, 10: 10, 11: 10, 12: 10}

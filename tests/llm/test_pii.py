@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from priceloom.llm import queries
 from priceloom.llm.pii import pii_spans
 from priceloom.llm.spans import redact
-from tests.llm.helpers import applied, assert_built_in_only, by_key, documents, plan_of, sample_rows, with_clashing_columns
+from tests.llm.helpers import (
+    applied,
+    assert_built_in_only,
+    by_key,
+    documents,
+    plan_of,
+    sample_rows,
+    with_clashing_columns,
+)
 
 
 def _digits(match):

@@ -33,8 +33,11 @@ def literals(text):
     return [text[secret.start : secret.end] for secret in find_secrets(text, 0.5) if secret.kind == "literal"]
 
 
+PIECES = [*"=:\"' \né😀+${}\\<>/", "token", "API_KEY", "ſecret", "AKIA", "0123456789", "abc", "XY7"]
+
+
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"=:\"' \né😀+${}\\<>/", "token", "API_KEY", "ſecret", "AKIA", "0123456789", "abc", "XY7"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_shapes_equal_plain_expressions(pieces):
     text = "".join(pieces)
     assert [secret[:3] for secret in find_secrets(text, 0.5) if secret.kind in PLAIN] == plain_spans(text)
@@ -75,7 +78,9 @@ def test_literals_are_scored_by_the_names_they_reach(text, expected):
 
 
 @pytest.mark.parametrize(
-    "filler", ["a" * 10**6, "a=" * 10**5, 'a="' * 10**5, "x = x + x\n" * 30_000, 'a="' + "{" * 10**6 + '"'], ids=range(5)
+    "filler",
+    ["a" * 10**6, "a=" * 10**5, 'a="' * 10**5, "x = x + x\n" * 30_000, 'a="' + "{" * 10**6 + '"'],
+    ids=["one word", "chained", "open quotes", "doubling", "braces"],
 )
 def test_very_long_texts_are_read_to_their_end(filler):
     assert literals(filler + '\npwd = "m@de-up"') == ["m@de-up"]

@@ -27,8 +27,9 @@ def test_spans_that_overlap_or_touch_are_masked_once(spark):
         "plain": ([], [], "plain"),
         None: ([], [], None),
     }
-    rows = frame(spark, [(text, case[0]) for text, case in cases.items()], "t STRING, s ARRAY<STRUCT<start INT, end INT>>")
-    for text, merged, masked in rows.select("t", merge_spans(F.col("s")), redact(F.col("t"), F.col("s"), "#")).collect():
+    schema, spans = "text STRING, spans ARRAY<STRUCT<start INT, end INT>>", F.col("spans")
+    rows = frame(spark, [(text, case[0]) for text, case in cases.items()], schema)
+    for text, merged, masked in rows.select("text", merge_spans(spans), redact(F.col("text"), spans, "#")).collect():
         assert (list(map(tuple, merged)), masked) == cases[text][1:]
 
 

@@ -36,7 +36,8 @@ def plain_log_ratio(judged, url, max_order, min_context_count):
 
 def test_ratios_equal_a_plain_witten_bell_model(spark, as_if_large):
     rng = random.Random(7)
-    judged = [("".join(rng.choices(signs, k=12)), v) for signs, v in (("abc/", ALLOW), ("bx😀/", BLOCK)) for _ in range(30)]
+    alphabets = {ALLOW: "abc/", BLOCK: "bx😀/"}
+    judged = [("".join(rng.choices(signs, k=12)), verdict) for verdict, signs in alphabets.items() for _ in range(30)]
     urls = ["abcabc", "x😀bx", "unseen\n", "", judged[0][0], "ab/" * 5000]
     model = fit_url_model(frame(spark, judged, "url STRING, verdict STRING"), max_order=3, min_context_count=3)
     ratios = dict(log_likelihood_ratios(frame(spark, enumerate(urls), PAGES), model, "page_id").collect())
