@@ -1,8 +1,9 @@
 """A quality classifier: random-indexing word vectors, pooled per document, under a calibrated two-layer network.
 
 In random indexing (Kanerva et al., 2000) every word has a fixed sparse random signature, and its vector
-is the sum of the signatures of its neighbours, over the whole corpus. Words are hashed into a fixed number
-of slots, so the table of vectors has the same size for any corpus and can travel with the tasks.
+is the sum of the signatures of its neighbours, over the whole corpus. A part of its own signature is added,
+so that words in the same company, such as 'the' and a '|' between words, are alike but not equal. Words are
+hashed into a fixed number of slots, so the vectors take the same room for any corpus and travel with the tasks.
 """
 
 from collections.abc import Iterator
@@ -23,8 +24,9 @@ DIMENSIONS = 64
 # Runs of punctuation are words too, since markup and litter say much about quality.
 _CLASSES = byte_classes(BLANKS, punctuation.encode())
 
-# The non-zero entries of a signature. A word has one signature as a left neighbour and one as a right neighbour.
+# The non-zero entries of a signature, and how much of each goes into the word's own vector.
 _SIGNS = (1, -1, 1, -1)
+_OWN_SHARE = 0.35
 
 # The mean word vector, and three figures of the pool itself.
 _POOLED_SIZE = DIMENSIONS + 3
@@ -47,16 +49,21 @@ def _slots(words: Words) -> np.ndarray:
     return (words.hashes() % SLOTS).astype(np.intp)
 
 
+def _signatures() -> np.ndarray:
+    """Where each slot's `_SIGNS` lie, in its three signatures: as a left neighbour, as a right one, and as itself."""
+    entries = np.arange(3 * len(_SIGNS) * SLOTS, dtype=np.uint64)
+    return (scramble(entries) % DIMENSIONS).astype(np.uint8).reshape(3, len(_SIGNS), SLOTS)
+
+
 def _sum_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slot that a task meets, the sum of its neighbours' signatures."""
-    entries = np.arange(2 * len(_SIGNS) * SLOTS, dtype=np.uint64)
-    signatures = (scramble(entries) % DIMENSIONS).astype(np.uint8).reshape(2, len(_SIGNS), SLOTS)
+    as_left, as_right, _ = _signatures()
     sums = np.zeros((SLOTS, DIMENSIONS), np.int64)
     for batch in batches:
         for words in split_words(batch[0], _CLASSES, lower=False):
             texts = words.per_text(_slots(words))
             left, right = np.concatenate([text[:-1] for text in texts]), np.concatenate([text[1:] for text in texts])
-            for own, neighbours, signature in ((right, left, signatures[0]), (left, right, signatures[1])):
+            for own, neighbours, signature in ((right, left, as_left), (left, right, as_right)):
                 rows = own * DIMENSIONS
                 for sign, dimensions in zip(_SIGNS, signature, strict=True):
                     np.add.at(sums.reshape(-1), rows + dimensions[neighbours], sign)
@@ -65,13 +72,16 @@ def _sum_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """One unit vector per slot, from all texts and no labels. A slot without neighbours has the zero vector."""
+    """One vector per slot, from all texts and no labels. A slot without neighbours has only its own signature."""
     partial = docs.select(text_col).mapInArrow(_sum_signatures, "slot LONG, sums ARRAY<LONG>")
     totals = partial.groupBy("slot").agg(*(F.sum(F.col("sums")[i]) for i in range(DIMENSIONS))).toArrow()
     slots, *dimensions = (column.to_numpy() for column in totals.columns)
     vectors = np.zeros((SLOTS, DIMENSIONS))
     vectors[slots] = np.column_stack(dimensions)
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    for sign, own in zip(_SIGNS, _signatures()[-1], strict=True):
+        vectors[np.arange(SLOTS), own] += sign * _OWN_SHARE
+    return vectors.astype(np.float32)
 
 
 def pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
@@ -122,7 +132,7 @@ def _standard_scale(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(inputs):
         return np.zeros(_POOLED_SIZE), np.ones(_POOLED_SIZE)
     spread = inputs.std(axis=0)
-    spread[:DIMENSIONS] = np.linalg.norm(spread[:DIMENSIONS]) / 3
+    spread[:DIMENSIONS] = np.linalg.norm(spread[:DIMENSIONS]) / 2
     return inputs.mean(axis=0), np.maximum(spread, 0.01)
 
 

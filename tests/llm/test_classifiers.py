@@ -73,7 +73,8 @@ def test_words_in_like_company_get_like_vectors_whatever_the_partitioning(spark)
     docs = documents(spark, ["the cat sleeps", "the dog sleeps", "go north now", "alone", "", None] * 3)
     vectors = fit_word_vectors(with_clashing_columns(docs))
     words = documents(spark, ["cat", "dog", "north", "alone"]).toArrow()["text"].combine_chunks()
-    cat, dog, north, alone = pool(words, vectors)[:, : vectors.shape[1]]
+    learned = vectors - fit_word_vectors(docs.limit(0))
+    cat, dog, north, alone = pool(words, learned)[:, : vectors.shape[1]]
     assert cat @ dog == pytest.approx(1) and abs(cat @ north) < 0.5 and not alone.any()
     assert (fit_word_vectors(docs.coalesce(1)) == vectors).all()
 
