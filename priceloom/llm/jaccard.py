@@ -12,12 +12,14 @@
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from priceloom.llm.parity import BAND_MASK, Similarity, link_block, segment_keys, shingle_sets
 from priceloom.operators.components import connected_components
@@ -39,6 +41,19 @@ _PROFILE_TYPE = pa.struct(
     }
 )
 _SKETCHES_TYPE = pa.list_(pa.struct({"agreeing": pa.int32(), "keys": pa.list_(pa.int64())}))
+_LINK_TYPE = pa.struct({"left_id": pa.int64(), "right_id": pa.int64(), "jaccard": pa.float64()})
+
+
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """The result of `similarity_join`.
+
+    `components` has, for each row of the input, its id, `n_shingles`, and `component_id`, the least id that
+    links lead to. `links` is the evidence: verified (left_id, right_id, jaccard) pairs that connect each component.
+    """
+
+    components: DataFrame
+    links: DataFrame
 
 
 def _profile(text: str, similarity: Similarity) -> Column:
@@ -131,18 +146,28 @@ def _n_blocks(n_sets: Column, block_sets: int) -> Column:
 
 
 def _link_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each member of a cell its group's `root` there: an anchor if it has one. Equal `known` means linked."""
+    """Give each member of a cell its group's `root` there, an anchor if it has one, and list the links beside them.
+
+    Members with equal `known` are connected already.
+    """
 
     def link(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([("is_anchor", "descending"), ("id", "ascending"), ("node", "ascending")])
         _, first, known = np.unique(cell["known"].to_numpy(), return_index=True, return_inverse=True)
-        labels = link_block(list(_unpacked(cell["shingles"])), first[known], similarity)
-        roots = cell.select(["node", "id", "is_anchor"]).take(labels)
-        names = [*_NEIGHBOURHOOD, "node", "id"]
-        return pa.table([*cell.select(names).columns, *roots.columns], [*names, "root", "root_id", "is_anchored"])
+        labels, links = link_block(list(_unpacked(cell["shingles"])), first[known], similarity)
+        ids = cell["id"].to_pylist()
+        listed = [(*sorted([ids[one], ids[other]]), jaccard) for one, other, jaccard in links]
+        found = {
+            "root": cell["node"].take(labels),
+            "root_id": cell["id"].take(labels),
+            "is_anchored": cell["is_anchor"].take(labels),
+            "link": pa.array(listed + [None] * (len(ids) - len(listed)), _LINK_TYPE),
+        }
+        return pa.table({name: cell[name] for name in (*_NEIGHBOURHOOD, "node", "id")} | found)
 
     filled = skew_join(materialize(cells), sets, ["node"], spread_by=[*_NEIGHBOURHOOD, "cell"])
-    schema = "band LONG, hub LONG, node LONG, id LONG, root LONG, root_id LONG, is_anchored BOOLEAN"
+    schema = StructType.fromDDL("band LONG, hub LONG, node LONG, id LONG, root LONG, root_id LONG, is_anchored BOOLEAN")
+    schema = schema.add("link", from_arrow_type(_LINK_TYPE))
     return materialize(filled.groupBy(*_NEIGHBOURHOOD, "cell").applyInArrow(link, schema))
 
 
@@ -189,8 +214,8 @@ def _block_pairs(linked: DataFrame, block_sets: int) -> DataFrame:
     )
 
 
-def _spanning_links(sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """Pairs of ids that connect exactly the sets which links connect."""
+def _compare(sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+    """The rows of `_link_cells` for enough cells to connect exactly the sets that links connect."""
     members = _neighbourhoods(_postings(sets, similarity))
     sizes = members.groupBy(*_NEIGHBOURHOOD).agg(
         F.count("*").alias("size"), F.max_by("node", "typical").alias("most_typical")
@@ -202,17 +227,17 @@ def _spanning_links(sets: DataFrame, similarity: Similarity, block_sets: int) ->
     if not split.isEmpty():
         cells = _block_pairs(materialize(skew_join(linked, split, _NEIGHBOURHOOD, spread_by=["node"])), block_sets)
         linked = linked.union(_link_cells(cells, sets, similarity))
-    return linked.select("id", "root_id")
+    return linked
 
 
-def similarity_components(
+def similarity_join(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     id_col: str = "doc_id",
     text_col: str = "text",
     block_sets: int = BLOCK_SETS,
-) -> DataFrame:
-    """For each row of `docs`: its integer id, `n_shingles`, and `component_id`, the least id that links lead to.
+) -> SimilarityJoin:
+    """Join documents with integer ids to themselves, and group them by the links between them.
 
     Words are runs without ASCII white space, with A-Z lower-cased. Shingles are compared as 64-bit hashes;
     beyond that nothing is approximate, and a pair exactly on the threshold links.
@@ -229,19 +254,24 @@ def similarity_components(
     candidates = broadcast_if_small(materialize(_may_have_partners(texts, originals, similarity)))
     sets = texts.join(candidates, "id", "left_semi").select("id", _packed_set("text", similarity).alias("shingles"))
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-    roots = connected_components(_spanning_links(sets, similarity, block_sets)).withColumnRenamed("node", "id")
+    compared = _compare(sets, similarity, block_sets)
+    roots = connected_components(compared.select("id", "root_id")).withColumnRenamed("node", "id")
 
     grouped = originals.join(roots, "id", "left").where("copies > 1 OR root IS NOT NULL")
-    components = materialize(grouped.select("fingerprint", F.coalesce("root", "id").alias("component")))
-    labelled = skew_join(profiles.drop("bands"), components, ["fingerprint"], spread_by=["id"], how="left")
+    grouped = grouped.select("fingerprint", F.col("id").alias("original"), F.coalesce("root", "id").alias("component"))
+    labelled = skew_join(profiles.drop("bands"), materialize(grouped), ["fingerprint"], spread_by=["id"], how="left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return labelled.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
+    to_copies = labelled.where("id != original").select("original", "id", F.lit(1.0))
+    return SimilarityJoin(
+        labelled.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id")),
+        compared.select("link.*").where("left_id < right_id").union(to_copies).distinct(),
+    )
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows of each component's least id, and those with a null id, with all their columns."""
-    components = similarity_components(docs, similarity, id_col, text_col)
+    components = similarity_join(docs, similarity, id_col, text_col).components
     dropped = materialize(components.where(F.col(id_col) != F.col("component_id")).select(id_col))
     return docs.join(broadcast_if_small(dropped), docs[id_col] == dropped[id_col], "left_anti")

@@ -87,8 +87,10 @@ def folded_sketch(shingles: np.ndarray, n_words: int) -> np.ndarray:
     return np.packbits(flips & 1).view(np.uint64)
 
 
-def link_block(sets: Sequence[np.ndarray], labels: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Merge the labels of all sets in a block that link, each group taking its least.
+def link_block(
+    sets: Sequence[np.ndarray], labels: np.ndarray, similarity: Similarity
+) -> tuple[np.ndarray, list[tuple[int, int, float]]]:
+    """Merge the labels of a block's sets that link. Returns each set's least label, and the links that merged them.
 
     A pair is verified only if its sketches are close enough and it isn't connected yet, so a group
     of near copies takes about one verification per member.
@@ -96,7 +98,7 @@ def link_block(sets: Sequence[np.ndarray], labels: np.ndarray, similarity: Simil
     sizes = np.array([len(shingles) for shingles in sets])
     n_words = _FOLDED_BITS_PER_DIFFERENCE * int(similarity.pair_slack(2 * sizes.max())) // 64 + 1
     sketches = np.stack([folded_sketch(shingles, n_words) for shingles in sets])
-    labels = labels.copy()
+    labels, links = labels.copy(), []
     for own, shingles in enumerate(sets):
         others = own + 1 + np.flatnonzero(labels[own + 1 :] != labels[own])
         distances = np.bitwise_count(sketches[others] ^ sketches[own]).sum(axis=1, dtype=np.int64)
@@ -107,4 +109,5 @@ def link_block(sets: Sequence[np.ndarray], labels: np.ndarray, similarity: Simil
                 if total - 2 * shared <= similarity.pair_slack(total):
                     least, greatest = sorted((labels[own], labels[other]))
                     labels[labels == greatest] = least
-    return labels
+                    links.append((own, other, shared / (total - shared)))
+    return labels, links

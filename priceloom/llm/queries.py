@@ -1,6 +1,7 @@
 """Each operator applied to its whole table, as a function of (spark, data_dir) that reports on every row."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from priceloom.llm import corpus
 from priceloom.llm.corpus import read_table
 from priceloom.llm.decontamination import with_benchmark_overlap
-from priceloom.llm.jaccard import similarity_components
+from priceloom.llm.jaccard import similarity_join
 from priceloom.llm.mixing import plan_mix
 from priceloom.llm.parity import Similarity
 from priceloom.llm.pii import CORE_RECOGNIZERS, pii_spans
@@ -18,6 +19,53 @@ from priceloom.llm.toxicity import fit_toxicity, toxicity_score
 from priceloom.llm.urls import judge_urls
 from priceloom.llm.vector_search import build_index, search
 
+# Two of the results stated a second time, as DuckDB SQL over the same tables, for the tests to compare with.
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)
+), windows AS (
+    SELECT item_id, least(len(words), 10) AS width,
+           unnest([array_to_string(words[i + 1 : i + 10], ' ') FOR i IN range(greatest(len(words) - 9, 1))]) AS passage
+    FROM texts WHERE doc_id IS NULL AND len(words) > 0
+), passages AS (
+    SELECT doc_id, unnest(range(len(words) - width + 1)) AS start,
+           unnest([array_to_string(words[i + 1 : i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS passage
+    FROM texts, (SELECT DISTINCT width FROM windows) WHERE doc_id IS NOT NULL
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
+    FROM (SELECT *, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (passage))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+JACCARD_COMPONENTS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_distinct(
+        [array_to_string(words[i + 1 : i + 3], ' ') FOR i IN range(greatest(len(words) - 2, least(len(words), 1)))]
+    ) AS shingles
+    FROM texts
+), members AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS reached, b.doc_id AS further FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+), paths AS (
+    SELECT doc_id, len(shingles) AS n_shingles, doc_id AS reached FROM sets
+    UNION SELECT doc_id, n_shingles, further FROM paths JOIN links USING (reached)
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM paths GROUP BY doc_id, n_shingles
+"""
+
 
 def _span_report(docs: DataFrame, spans: Column, base_kinds: Sequence[str]) -> DataFrame:
     """Per document: the count of each base kind, a digest of those spans, and all spans as kind:start:end."""
@@ -91,7 +139,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of close copies: those linked by 90% of their three-word shingles."""
-    return similarity_components(read_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+    return similarity_join(read_table(spark, data_dir, "documents"), Similarity(words=3, percent=90)).components
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.compare import assert_same_rows
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ("id", "row", "group", "key", "size", "label", "found", "part", "node", "host", "tokens", "_block")
 
@@ -39,6 +42,13 @@ def sample_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
 
 
+def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
+        assert_same_rows(result, database.sql(sql))
+
+
 def by_key(result: DataFrame, key: str) -> dict:
     rows = result.toArrow().to_pylist()
     keyed = {row[key]: row for row in rows}

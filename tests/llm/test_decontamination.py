@@ -1,6 +1,5 @@
 """Benchmark search, against trying every window at every word."""
 
-import hashlib
 import random
 import re
 from collections import defaultdict
@@ -11,7 +10,7 @@ import pytest
 from priceloom.llm import queries
 from priceloom.llm.decontamination import SHARD_BYTES, with_benchmark_overlap
 from priceloom.llm.wu_manber import Matcher
-from tests.llm.helpers import by_key, documents, frame, invented_words, plan_of, sample_rows, with_clashing_columns
+from tests.llm.helpers import assert_equals_sql, documents, frame, invented_words, plan_of, with_clashing_columns
 
 ITEMS = "item_id LONG, text STRING"
 
@@ -78,9 +77,5 @@ def test_empty_tables(spark):
 def test_the_report_on_the_sample_documents(spark, medium_dir):
     result = queries.benchmark_contamination(spark, medium_dir)
     assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
-    report, docs = by_key(result, "doc_id"), sample_rows(medium_dir, "documents")
-    items = [(row["item_id"], row["text"]) for row in sample_rows(medium_dir, "benchmark")]
-    assert len(report) == len(docs) and any(row["contaminated"] for row in report.values())
-    for doc, (n_words, hit, found) in zip(docs, plain_overlaps([doc["text"] for doc in docs], items)):
-        digest = hashlib.sha256(",".join(found).encode()).hexdigest()
-        assert list(report[doc["doc_id"]].values())[1:] == [n_words, len(hit), len(found), digest, bool(hit)]
+    assert not result.where("contaminated").isEmpty()
+    assert_equals_sql(result, queries.BENCHMARK_CONTAMINATION_SQL, medium_dir)

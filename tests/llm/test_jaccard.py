@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from priceloom.llm import queries
-from priceloom.llm.jaccard import drop_near_duplicates, similarity_components
+from priceloom.llm.jaccard import drop_near_duplicates, similarity_join
 from priceloom.llm.parity import Similarity, folded_sketch, segment_keys
-from tests.llm.helpers import documents, frame, invented_words, sample_rows, with_clashing_columns
+from tests.brute_force import least_in_component
+from tests.llm.helpers import assert_equals_sql, documents, frame, invented_words, with_clashing_columns
 
 
 def shingles_of(text, size):
@@ -73,8 +74,17 @@ def test_sketches_never_rule_out_a_pair_that_links(n_shared, n_first, n_second,
 @pytest.mark.parametrize("similarity, block_sets", [(Similarity(3, 90), 16), (Similarity(5, 80), 24)])
 def test_components_equal_brute_force_when_neighbourhoods_are_split(spark, as_if_large, similarity, block_sets):
     texts = tangled_corpus(random.Random(block_sets))
-    result = similarity_components(documents(spark, texts), similarity, block_sets=block_sets)
-    assert sorted(result.collect()) == plain_components(dict(enumerate(texts)), similarity)
+    result = similarity_join(documents(spark, texts), similarity, block_sets=block_sets)
+    expected = plain_components(dict(enumerate(texts)), similarity)
+    assert sorted(result.components.collect()) == expected
+
+    linked = np.zeros((len(texts), len(texts)), bool)
+    for left, right, jaccard in result.links.collect():
+        one, other = (shingles_of(texts[doc_id], similarity.words) for doc_id in (left, right))
+        assert jaccard == len(one & other) / len(one | other) >= similarity.percent / 100
+        linked[left, right] = True
+    assert list(least_in_component(linked | linked.T)) == [component for *_, component in expected]
+    assert linked.sum() < 2 * len(texts)
 
 
 def test_odd_rows(spark):
@@ -84,7 +94,7 @@ def test_odd_rows(spark):
     rows += [(7, "two"), (None, "two"), (-8, long), (9, long + " more")]
     rows += [(10, first), (11, first + " x"), (11, second), (12, second + " x")]
     docs = with_clashing_columns(frame(spark, rows, "doc_id LONG, text STRING"))
-    result = similarity_components(docs).collect()
+    result = similarity_join(docs).components.collect()
     expected = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, None: None, -8: -8, 9: -8, 10: 10, 11: 10, 12: 10}
     assert len(result) == len(rows)
     assert set(result) == {(doc_id, len(shingles_of(text, 5)), expected[doc_id]) for doc_id, text in rows}
@@ -93,9 +103,8 @@ def test_odd_rows(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert similarity_components(documents(spark, [])).isEmpty()
+    assert similarity_join(documents(spark, [])).components.isEmpty()
 
 
 def test_the_sample_documents(spark, medium_dir):
-    texts = {row["doc_id"]: row["text"] for row in sample_rows(medium_dir, "documents")}
-    assert sorted(queries.jaccard_components(spark, medium_dir).collect()) == plain_components(texts, Similarity(3, 90))
+    assert_equals_sql(queries.jaccard_components(spark, medium_dir), queries.JACCARD_COMPONENTS_SQL, medium_dir)
