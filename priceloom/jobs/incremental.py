@@ -13,7 +13,7 @@ from priceloom.plans.marts import with_inflation
 from priceloom.plans.star import STATE, in_listed_divisions, state_dimension
 from priceloom.rules import MARKET
 from priceloom.scratch import materialize
-from priceloom.storage.tables import Table, TableStore, Version, by_hash
+from priceloom.storage.tables import Table, TableStore, Version, by_id
 
 
 def winners_table(name: str, feed: Feed, prune_by: str | None = None) -> Table:
@@ -22,7 +22,7 @@ def winners_table(name: str, feed: Feed, prune_by: str | None = None) -> Table:
 
 
 STATE_READINGS = winners_table("state_readings", STATES)
-NATIONAL_INFLATION = Table("national_inflation", key=NATIONAL.key, prune_by=by_hash(MARKET))
+NATIONAL_INFLATION = Table("national_inflation", key=NATIONAL.key, prune_by=by_id(MARKET))
 STATE_DIMENSION = Table("dim_state")
 
 

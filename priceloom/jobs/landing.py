@@ -21,10 +21,10 @@ from priceloom.scratch import materialize
 from priceloom.sources.responses import FEED, RESPONSE_ORDER, records, successful, validate, with_bodies
 from priceloom.sources.tables import DATASETS
 from priceloom.storage.formats import FORMATS
-from priceloom.storage.tables import Draft, Table, TableStore, by_hash
+from priceloom.storage.tables import Draft, Table, TableStore, by_id
 
 SNAPSHOTS = Table("snapshots", key=FEED, precedence=RESPONSE_ORDER, format="json.gz", partition_by=("dataset_id",))
-CATALOG = Table("catalog", key=FEED, prune_by=by_hash(MARKET))
+CATALOG = Table("catalog", key=FEED, prune_by=by_id(MARKET))
 
 
 def newest_good_response() -> Column:

@@ -64,7 +64,8 @@ def write_marts_layer(draft: Draft, divisions: DataFrame) -> None:
 
     def state_inflation_tables() -> None:
         overall = states.where(F.col("division_code") == OVERALL).repartitionByRange(*STATES.series)
-        draft.replace(STATE_RANKING, serving.ranked_states(store("cpi_yoy_state", marts.state_inflation(overall))))
+        ranking = serving.ranked_states(store("cpi_yoy_state", marts.state_inflation(overall)))
+        draft.replace(STATE_RANKING, ranking.orderBy(MARKET, "position"))
 
     def monthly_price_tables() -> None:
         fuel_monthly = store("fuel_monthly", marts.monthly_prices(prices))

@@ -32,8 +32,9 @@ from priceloom.storage.formats import FORMATS
 # A table that grows by batches is compacted when it has more parts than this.
 MAX_PARTS = 8
 
-# The partitions of a table that is looked up by something other than a date.
-HASH_BUCKETS = 1024
+# A table that is looked up by id has this many partitions at most, and runs of this many ids stay together.
+ID_BUCKETS = 1024
+IDS_PER_RUN = 64
 
 _PARTITION = "_partition"
 _UNFINISHED = "_unfinished"
@@ -50,7 +51,7 @@ class Table:
     If it has a `key`, merged rows replace those with the same key: the greatest `precedence` wins,
     and then the later merge. Without a key, merged rows are appended.
 
-    `prune_by` is an SQL expression, from `by_month` or `by_hash`, over columns that every lookup names.
+    `prune_by` is an SQL expression, from `by_month` or `by_id`, over columns that every lookup names.
     The files are partitioned by it, and a lookup opens only the partitions that it asks about.
     """
 
@@ -67,9 +68,9 @@ def by_month(date: str) -> str:
     return f"year({date}) * 100 + month({date})"
 
 
-def by_hash(column: str) -> str:
-    """`HASH_BUCKETS` partitions, for lookups that need a series' whole history."""
-    return f"pmod(hash({column}), {HASH_BUCKETS})"
+def by_id(column: str) -> str:
+    """Hash buckets of an integer column, for lookups that need whole histories. Few ids fill only few of them."""
+    return f"pmod(hash({column} div {IDS_PER_RUN}), {ID_BUCKETS})"
 
 
 @dataclass(frozen=True)

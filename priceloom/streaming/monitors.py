@@ -16,10 +16,10 @@ from priceloom.scratch import materialize
 from priceloom.session import run_together
 from priceloom.sources.responses import FEED, validate
 from priceloom.sources.tables import DATASETS
-from priceloom.storage.tables import Draft, Table, Version, by_hash, by_month
+from priceloom.storage.tables import Draft, Table, Version, by_id, by_month
 from priceloom.streaming.sink import maintain
 
-RESPONSE_COUNTS = Table("response_counts", key=FEED, prune_by=by_hash(MARKET))
+RESPONSE_COUNTS = Table("response_counts", key=FEED, prune_by=by_id(MARKET))
 PRICE_ALERTS = Table("price_alerts", prune_by=by_month(PRICES.date))
 DAILY_LOAD = Table("daily_load", key=(MARKET, "fetch_day"), prune_by=by_month("fetch_day"))
 

@@ -21,7 +21,7 @@ from priceloom.plans.star import STATE
 from priceloom.rules import MARKET, OVERALL, READINGS_PER_YEAR, TRANSPORT
 from priceloom.scratch import materialize
 from priceloom.session import run_together
-from priceloom.storage.tables import Draft, Table, by_hash, by_month
+from priceloom.storage.tables import Draft, Table, by_id, by_month
 from priceloom.streaming.sink import maintain
 
 MARKET_MONTH = (MARKET, "month_date")
@@ -30,13 +30,13 @@ CLEAN_STATES = winners_table(STATES.clean_table, STATES)
 REJECTED_ROWS = Table(QUARANTINE)
 FUEL_MONTHLY = Table("fuel_monthly", key=MARKET_MONTH)
 LATEST_INFLATION = Table("latest_inflation", key=STATE)
-TRANSPORT_VS_FUEL = Table("transport_vs_fuel", key=MARKET_MONTH, prune_by=by_hash(MARKET))
+TRANSPORT_VS_FUEL = Table("transport_vs_fuel", key=MARKET_MONTH, prune_by=by_id(MARKET))
 
 # What the streams remember in order to recompute the tables above.
 _PRICE_ROWS = Table("state.prices", (*MARKET_MONTH, PRICES.date), PRICES.precedence, prune_by=by_month("month_date"))
-_MONTHLY_PRICES = replace(FUEL_MONTHLY, prune_by=by_hash(MARKET))
-_TRANSPORT_READINGS = winners_table("state.transport_readings", NATIONAL, prune_by=by_hash(MARKET))
-_RECENT_READINGS = Table("state.recent_readings", key=STATES.series, prune_by=by_hash(MARKET))
+_MONTHLY_PRICES = replace(FUEL_MONTHLY, prune_by=by_id(MARKET))
+_TRANSPORT_READINGS = winners_table("state.transport_readings", NATIONAL, prune_by=by_id(MARKET))
+_RECENT_READINGS = Table("state.recent_readings", key=STATES.series, prune_by=by_id(MARKET))
 
 
 def _update_fuel_monthly(draft: Draft, usable_prices: DataFrame, table: Table = FUEL_MONTHLY) -> DataFrame:

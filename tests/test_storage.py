@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from priceloom import scratch
 from priceloom.session import run_together
-from priceloom.storage.tables import MAX_PARTS, NotPublishedError, Table, TableStore, by_hash, by_month
+from priceloom.storage.tables import MAX_PARTS, NotPublishedError, Table, TableStore, by_id, by_month
 from tests.tables import tuples
 
 SCHEMA = "k INT, t INT, v INT"
@@ -77,13 +77,13 @@ def test_merges_agree_with_a_dictionary_through_compactions(spark, store, config
         assert set(tuples(found)) == {row for row in newest if row[0] in wanted}
 
 
-@pytest.mark.parametrize("prune_by", [by_month("day"), by_hash("day")])
-def test_a_lookup_of_many_markets_opens_only_the_partitions_it_touches(spark, store, out_dir, prune_by):
-    rows = spark.range(3_000).selectExpr("id % 1000 AS market", "make_date(2026, 1 + id div 1000, 1) AS day", "id")
+@pytest.mark.parametrize("prune_by", [by_month("day"), by_id("market")])
+def test_a_lookup_of_800_markets_opens_only_the_partitions_it_touches(spark, store, out_dir, prune_by):
+    rows = spark.range(6_000).selectExpr("id % 2000 AS market", "make_date(2026, 1 + id div 2000, 1) AS day", "id")
     store.replace(Table("state", ["market", "day"], prune_by=prune_by), rows)
-    wanted = rows.where("id BETWEEN 1000 AND 1799")
-    touched = f"_partition={wanted.selectExpr(prune_by).first()[0]}"
-    others = [path for path in Path(out_dir).rglob("*.parquet") if path.parent.name != touched]
+    wanted = rows.where("id BETWEEN 2000 AND 2799")
+    touched = {f"_partition={value}" for (value,) in wanted.selectExpr(prune_by).collect()}
+    others = [path for path in Path(out_dir).rglob("*.parquet") if path.parent.name not in touched]
     for path in others:
         # Made up for the test: reading such a file would fail.
         path.write_bytes(b"not parquet")
