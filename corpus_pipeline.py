@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Null and empty texts p
 and leave at the mix, where they have no words to give.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from priceloom.llm.parity import Similarity
 from priceloom.llm.secrets import redact_secrets
 from priceloom.llm.toxicity import fit_toxicity, toxicity_score
 from priceloom.scratch import materialize
+from priceloom.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +40,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and keep the document around it. `n_chars` becomes the new text's length."""
-    return docs.withColumn("text", redact_secrets(F.col("text"))).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask every secret, and keep the document around it. A text that changes gets its new length as `n_chars`."""
+    masked = redact_secrets(F.col("text"))
+    n_chars = F.when(masked != F.col("text"), F.length(masked)).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": masked, "n_chars": n_chars})
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("inputs", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.inputs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
