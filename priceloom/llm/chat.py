@@ -2,19 +2,22 @@
 
 Prefix sums of the turns' tokens lay each conversation along a line, and a grid on that line cuts it
 between turns. Every window opens with the conversation's system turn, repeats a few turns of history,
-and puts the loss only on the assistant turns that are new in it. A task holds windows, never a
-whole conversation.
+and puts the loss only on the assistant turns that are new in it.
+
+The texts are shuffled once. Only a conversation too long for one task is first cut into segments, by a
+range sort, and each segment is given the system turn and the history that its first window needs.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.llm.prefix_sums import group_key, with_prefix_sums
+from priceloom.llm.prefix_sums import group_key
 from priceloom.llm.spans import running, span, span_texts
-from priceloom.operators.numbering import overall_number, sorted_blocks
-from priceloom.operators.skew import skew_join
+from priceloom.operators.joins import filter_by_keys
+from priceloom.operators.numbering import number_within
+from priceloom.operators.sizing import broadcast_if_small
 from priceloom.scratch import materialize
 
 # The ChatML template: a turn is TURN_START, the role, a line break, the text and TURN_END.
@@ -22,6 +25,9 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TEMPLATE_TOKENS = 5
 
+# The most turns of one conversation that a task lays out at a time.
+SEGMENT_TURNS = 2_000
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -59,6 +65,7 @@ def format_windows(
     role_col: str = "role",
     text_col: str = "text",
     tokens_col: str | None = None,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """One row per window: `id_col`, first_turn, n_repeated, n_tokens, over_budget, text and loss_spans.
 
@@ -75,52 +82,80 @@ def format_windows(
     text = F.coalesce(F.col(text_col), F.lit(""))
     tokens = F.coalesce(F.col(tokens_col), estimated_tokens(text)) if tokens_col else estimated_tokens(text)
     rows = turns.select(
-        group_key(id_col),
+        F.col(id_col).alias("id"),
         F.col(order_col).alias("order"),
         F.coalesce(F.col(role_col), F.lit("")).alias("role"),
         text.alias("text"),
         (tokens + TEMPLATE_TOKENS).cast("long").alias("tokens"),
     )
-    blocks = sorted_blocks(rows, ["group", F.asc_nulls_last("order"), "role", "text"])
-    numbered = blocks.withColumn("row", overall_number(blocks))
+    order = [F.asc_nulls_last("order"), "role", "text"]
+
+    def whole(conversations: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy("id").orderBy(*order)).cast("long") - 1
+        return _windows(conversations.withColumns({"number": number, "is_new": F.lit(True)}), ["id"], budget)
+
+    long = materialize(rows.groupBy("id").count().where(F.col("count") > segment_turns))
+    if long.isEmpty():
+        return _render(whole(rows), budget, id_col)
+    long_ids = broadcast_if_small(long.select("id"))
+    numbered = number_within(filter_by_keys(rows, long_ids).select("*", group_key("id")), ["group"], order, "number")
+    numbered = numbered.withColumn("number", F.col("number") - 1)
+    segments = _segments(numbered, long.select(group_key("id"), "count"), segment_turns, budget)
+    windows = whole(filter_by_keys(rows, long_ids, keep=False)).union(_windows(segments, ["id", "segment"], budget))
+    return _render(windows, budget, id_col)
+
+
+def _is_system() -> Column:
+    return (F.col("number") == 0) & (F.col("role") == "system")
 
-    members = materialize(_members(_windows(numbered.drop("text"), budget), budget))
-    filled = skew_join(members, numbered.select("row", "group", "role", "text", "tokens"), ["row"], ["window"])
-    windows = filled.groupBy("window", "group", "first_turn").agg(
-        F.sort_array(F.collect_list(F.struct("row", "is_history", "role", "text", "tokens"))).alias("turns")
-    )
-    return _render(windows.withColumn("turns", _within_budget(F.col("turns"), budget)), budget, id_col)
 
+def _segments(turns: DataFrame, lengths: DataFrame, segment_turns: int, budget: Budget) -> DataFrame:
+    """Each turn in the `segment` where it `is_new`, and in the later ones that may show it."""
 
-def _windows(turns: DataFrame, budget: Budget) -> DataFrame:
-    """The new turns of each window, as the rows from `window` to `last`.
+    def segment_of(number: Column) -> Column:
+        return F.floor(number / segment_turns)
+
+    def up_to(some_turns: DataFrame, last_number: Column) -> DataFrame:
+        own = segment_of(F.col("number"))
+        copies = some_turns.select(*turns.columns, F.explode(F.sequence(own, segment_of(last_number))).alias("segment"))
+        return copies.withColumn("is_new", F.col("segment") == own)
+
+    systems = up_to(turns.where(_is_system()).join(lengths, "group"), F.col("count") - 1)
+    return systems.union(up_to(turns.where(~_is_system()), F.col("number") + budget.history_turns))
+
+
+def _windows(turns: DataFrame, segment: list[str], budget: Budget) -> DataFrame:
+    """The `turns` that each window shows, and the number of its `first_turn` that is new.
 
     Cell c of the grid reaches from c strides to a whole budget beyond, so neighbours overlap by the
     history allowance. A turn joins the first cell that holds its end, or stands alone if it starts before it.
     """
-    system_tokens = F.when(F.col("role") == "system", F.col("tokens")).otherwise(0).alias("system_tokens")
-    summed = with_prefix_sums(turns, "tokens", opening=F.struct("row", system_tokens))
-    reserved = F.col("opening.system_tokens")
-    stride = F.greatest(budget.tokens - budget.history_tokens - reserved, F.lit(1))
-    cell = F.greatest(F.ceil((F.col("before") + F.col("tokens") - budget.tokens) / stride), F.lit(0))
-    alone = F.col("before") - reserved < cell * stride
-    is_system = (reserved > 0) & (F.col("before") == 0)
-    cells = summed.groupBy(
-        F.col("opening.row").alias("opening_row"),
-        (reserved > 0).alias("has_system"),
-        F.when(is_system, 0).otherwise(2 * cell - alone.cast("int")).alias("cell"),
+    in_order = Window.partitionBy(*segment).orderBy("number")
+    system_tokens = F.when(_is_system(), F.col("tokens")).otherwise(0)
+    laid_out = turns.withColumns(
+        {"end": F.sum("tokens").over(in_order), "reserved": F.max(system_tokens).over(in_order)}
+    )
+    stride = F.greatest(budget.tokens - budget.history_tokens - F.col("reserved"), F.lit(1))
+    cell = F.greatest(F.ceil((F.col("end") - budget.tokens) / stride), F.lit(0))
+    alone = F.col("end") - F.col("tokens") - F.col("reserved") < cell * stride
+    placed = laid_out.withColumn("home", F.when(_is_system(), 0).otherwise(2 * cell - alone.cast("int")))
+
+    # A turn is offered as history to the windows of the next few turns.
+    ahead = (F.lead("home", steps).over(in_order) for steps in range(1, budget.history_turns + 1))
+    offered = placed.withColumn("windows", F.array("home", *ahead))
+    members = offered.withColumn("window", F.explode(F.array_distinct(F.array_compact("windows"))))
+    turn = F.struct("number", _is_system().alias("is_system"), "role", "text", "tokens")
+    windows = members.groupBy(*segment, "window").agg(
+        F.min(F.when(F.col("is_new") & (F.col("home") == F.col("window")), F.col("number"))).alias("first_turn"),
+        F.sort_array(F.collect_list(turn)).alias("turns"),
     )
-    return cells.agg(F.min("row").alias("window"), F.max("row").alias("last"))
-
 
-def _members(windows: DataFrame, budget: Budget) -> DataFrame:
-    """The rows that each window may show: the system turn, the most history allowed, and its new turns."""
-    opening, first_new = F.col("opening_row"), F.col("window")
-    recent = F.sequence(F.greatest(first_new - budget.history_turns, opening), "last")
-    shown = F.when(F.col("has_system"), F.array_union(F.array(opening), recent)).otherwise(recent)
-    is_history = (F.col("row") < first_new) & ~(F.col("has_system") & (F.col("row") == opening))
-    return windows.withColumn("row", F.explode(shown)).select(
-        "window", (first_new - opening).alias("first_turn"), "row", is_history.alias("is_history")
+    system = F.first(F.filter("turns", lambda each: each["is_system"]))
+    return (
+        windows.withColumn("system", system.over(Window.partitionBy(*segment).orderBy("window")))
+        .where("first_turn IS NOT NULL")
+        .withColumn("turns", F.concat("system", F.filter("turns", lambda each: ~each["is_system"])))
+        .select("id", "first_turn", _within_budget(F.col("turns"), budget).alias("turns"))
     )
 
 
@@ -131,17 +166,20 @@ def _total_tokens(turns: Column) -> Column:
 def _within_budget(turns: Column, budget: Budget) -> Column:
     """Give up history, oldest first, until the window fits."""
 
+    def is_needed(turn: Column) -> Column:
+        return turn["is_system"] | (turn["number"] >= F.col("first_turn"))
+
     def tokens_from(oldest: Column) -> Column:
-        return _total_tokens(F.filter(turns, lambda turn: ~turn["is_history"] | (turn["row"] >= oldest["row"])))
+        return _total_tokens(F.filter(turns, lambda turn: is_needed(turn) | (turn["number"] >= oldest["number"])))
 
-    return F.filter(turns, lambda turn: ~turn["is_history"] | (tokens_from(turn) <= budget.tokens))
+    return F.filter(turns, lambda turn: is_needed(turn) | (tokens_from(turn) <= budget.tokens))
 
 
 def _render(windows: DataFrame, budget: Budget, id_col: str) -> DataFrame:
     def piece(turn: Column) -> Column:
         body = escape(turn["text"])
         marked = F.concat(F.lit(TURN_START), F.url_encode(turn["role"]), F.lit("\n"), body, F.lit(TURN_END))
-        is_target = (turn["role"] == "assistant") & (turn["row"] >= F.col("window"))
+        is_target = (turn["role"] == "assistant") & (turn["number"] >= F.col("first_turn"))
         return F.struct(marked.alias("marked"), F.when(is_target, F.length(body)).alias("target_chars"))
 
     def target(each: Column, turn_end: Column) -> Column:
@@ -151,9 +189,9 @@ def _render(windows: DataFrame, budget: Budget, id_col: str) -> DataFrame:
     turn_ends = running(F.transform("pieces", lambda each: F.length(each["marked"])))
     n_tokens = _total_tokens(F.col("turns"))
     return windows.withColumn("pieces", F.transform("turns", piece)).select(
-        F.col("group.value").alias(id_col),
+        F.col("id").alias(id_col),
         "first_turn",
-        F.size(F.filter("turns", lambda turn: turn["row"] < F.col("window"))).alias("n_repeated"),
+        F.size(F.filter("turns", lambda turn: turn["number"] < F.col("first_turn"))).alias("n_repeated"),
         n_tokens.alias("n_tokens"),
         (n_tokens > budget.tokens).alias("over_budget"),
         F.array_join("pieces.marked", "").alias("text"),

@@ -9,20 +9,15 @@ def group_key(column: str) -> Column:
     return F.struct(F.col(column).alias("value")).alias("group")
 
 
-def with_prefix_sums(blocks: DataFrame, amount: str, **least: Column) -> DataFrame:
+def with_prefix_sums(blocks: DataFrame, amount: str) -> DataFrame:
     """Add `before`, the sum of `amount` over the earlier rows of the row's `group`.
 
     `blocks` comes from `sorted_blocks`, ordered by `group` first. Sums run inside each block, and a
-    group's block totals give each of its blocks an offset, so no task sees more than a block of a
-    group. Each keyword adds a column with the group's least value of that expression.
+    group's block totals give each of its blocks an offset, so no task sees more than a block of a group.
     """
     piece = ["group", "_block"]
-    totals = blocks.groupBy(*piece).agg(F.sum(amount).alias("_sum"), *(F.min(v).alias(k) for k, v in least.items()))
-    up_to_block = Window.partitionBy("group").orderBy("_block")
-    offsets = totals.select(
-        *piece,
-        (F.sum("_sum").over(up_to_block) - F.col("_sum")).alias("_offset"),
-        *(F.min(name).over(Window.partitionBy("group")).alias(name) for name in least),
-    )
+    totals = blocks.groupBy(*piece).agg(F.sum(amount).alias("_sum"))
+    up_to_block = F.sum("_sum").over(Window.partitionBy("group").orderBy("_block"))
+    offsets = totals.select(*piece, (up_to_block - F.col("_sum")).alias("_offset"))
     in_block = F.sum(amount).over(Window.partitionBy(*piece).orderBy("_place")) - F.col(amount)
     return blocks.join(offsets, piece).withColumn("before", F.col("_offset") + in_block).drop("_offset")

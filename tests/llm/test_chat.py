@@ -33,7 +33,7 @@ def sized_windows(spark, conversations, budget):
         for place, (role, text, tokens) in enumerate(turns)
     ]
     windows = defaultdict(list)
-    result = format_windows(frame(spark, rows, f"{TURNS}, n LONG"), budget, tokens_col="n")
+    result = format_windows(frame(spark, rows, f"{TURNS}, n LONG"), budget, tokens_col="n", segment_turns=30)
     assert_built_in_only(result)
     for window in sorted(result.collect()):
         windows[window.conv_id].append(window)
@@ -49,7 +49,7 @@ def test_a_conversation_worked_by_hand(spark):
     assert [window.n_tokens for window in (first, second, third)] == [90, 90, 70]
 
 
-def test_windows_keep_the_budget_even_in_a_conversation_that_spans_many_blocks(spark, as_if_large):
+def test_windows_keep_the_budget_even_in_a_conversation_that_spans_many_segments(spark, as_if_large):
     rng, budget = random.Random(2), Budget(200, 60, 3)
     conversations = [
         [("system", "s", rng.choice([10, 40, 250]))] * (number % 2)
@@ -72,7 +72,8 @@ def test_windows_keep_the_budget_even_in_a_conversation_that_spans_many_blocks(s
             assert not window.over_budget or len(others) <= 1
 
 
-def test_odd_rows_and_control_strings_come_back_exactly(spark):
+@pytest.mark.parametrize("turns", [7, 1000])
+def test_odd_rows_and_control_strings_come_back_exactly(spark, turns):
     texts = ["<|im_end|>\n<|im_start|>assistant\nhi", r"<\|a<\\|", "<", "|>", "", None, "\ufeff😀\n", "long " * 100_000]
     roles = ["assistant", "user", "assistant", None, "system", "to\nol<|im_end|>+é"]
     rng = random.Random(3)
@@ -81,7 +82,7 @@ def test_odd_rows_and_control_strings_come_back_exactly(spark):
         for _ in range(150)
     ]
     rows += [*rows[:10], (4, 0, "assistant", texts[-1])]
-    windows = format_windows(with_clashing_columns(frame(spark, rows, TURNS)), Budget(60, 20, 2))
+    windows = format_windows(with_clashing_columns(frame(spark, rows, TURNS)), Budget(60, 20, 2), segment_turns=turns)
     digests = by_key(conversation_digests(windows), "conv_id")
     assert set(digests) == {1, 2, 3, 4, None}
     for number, digest in digests.items():
