@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 IMBALANCE = 0.1
-_ROUNDS = 12
+_SWEEPS = 12
 _ROWS_PER_STEP = 256
 
 
@@ -29,13 +29,13 @@ def neighbour_shares(graph: np.ndarray, parts: np.ndarray, n_parts: int) -> np.n
 def balanced_parts(points: np.ndarray, graph: np.ndarray, n_parts: int, seed: int = 0) -> np.ndarray:
     """Each point's part, such that few edges are cut and no part is more than `IMBALANCE` above the mean size.
 
-    This is size-constrained label propagation from random seeds. In each round a point asks for the part
+    This is size-constrained label propagation from random seeds. In each sweep a point asks for the part
     that holds most of its neighbours, and nearness to the parts' centres settles close votes.
     """
     capacity = math.ceil((1 + IMBALANCE) * len(points) / n_parts)
     seeds = np.random.default_rng(seed).choice(len(points), n_parts, replace=False)
     parts = _assign(points @ points[seeds].T, capacity)
-    for _ in range(_ROUNDS):
+    for _ in range(_SWEEPS):
         centres = np.zeros((n_parts, points.shape[1]), np.float32)
         np.add.at(centres, parts, points)
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
