@@ -20,6 +20,8 @@ NUMBER_FIELDS = ("index", "ron95", "ron97", "diesel")
 
 FIRST_ERROR_STATUS = 400
 
+_ELEMENTS_PER_RUN = 1_000
+
 
 def read_snapshot_files(spark: SparkSession, folder: str, market_id: int) -> DataFrame:
     """One market's downloaded `<dataset>.json` or `.json.gz` files, as responses that can be landed."""
@@ -56,11 +58,15 @@ def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def elements(snapshots: DataFrame) -> DataFrame:
-    """One row per array element of each `body`, with its `position` and, if it is an object, its `fields`."""
+    """One row per array element of each `body`, with its `position` and, if it is an object, its `fields`.
+
+    One task only splits a body. Its elements are dealt out in runs, so a large market's are read side by side.
+    """
     kept = [name for name in snapshots.columns if name != "body"]
     rows = snapshots.select(*kept, F.posexplode(json_values.array_values(F.col("body"))).alias("position", "_element"))
+    dealt = rows.repartition(*kept, F.floor(F.col("position") / _ELEMENTS_PER_RUN))
     fields = json_values.object_fields(F.col("_element"))
-    return rows.select(*kept, F.col("position").cast("long"), fields.alias("fields"))
+    return dealt.select(*kept, F.col("position").cast("long"), fields.alias("fields"))
 
 
 def records(snapshots: DataFrame) -> DataFrame:
