@@ -14,6 +14,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # One refresh generates several hundred classes; the default cache of 100 would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Per-session class loaders serve shared servers. Here they would only slow down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The feeds compress so well that the default megabyte of shuffled rows is too much work for one idle core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
