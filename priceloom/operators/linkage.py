@@ -3,7 +3,8 @@
 Every point carries a label that stands for a group known to be connected. Labels are merged in three steps:
 
 1. within each cell;
-2. by scouting, in which a few points of each cell visit a few nearby cells, enough to join up dense regions;
+2. by scouting, in which a cell's stragglers and a few of its other points visit their nearest cells, which is
+   enough to join up dense regions;
 3. by visiting every cell in reach, except where that provably can't reveal anything new.
 
 The idea of the last two is from Sutton, Ben-Nun and Barak, "Optimizing Parallel Graph Connectivity
@@ -26,9 +27,9 @@ from priceloom.operators.reshape import stack
 from priceloom.operators.skew import skew_join
 from priceloom.scratch import materialize
 
-# About this many points of a cell go scouting, each to this many cells.
+# Besides its stragglers, about this many points of a cell go scouting, each to this many cells.
 _SCOUTS_PER_CELL = 32
-_SCOUTED_CELLS = 4
+_SCOUTED_CELLS = 8
 
 _MIXED = -1
 
@@ -87,33 +88,42 @@ def _boxes(members: DataFrame, levels: int, axes: Sequence[int]) -> list[DataFra
 
 
 def _enter_children(visitors: DataFrame, boxes: DataFrame, worth_entering: Column) -> DataFrame:
-    """Move each visitor from its `cell` on to those children that are worth entering."""
+    """Move each visitor from its `cell` on to those children that are worth entering, and add their boxes."""
     children = skew_join(visitors, boxes, ["cell"], spread_by=["id"]).where(worth_entering)
-    return children.withColumn("cell", F.col("child")).select(visitors.columns)
+    return children.withColumn("cell", F.col("child"))
 
 
-def _setting_out(members: DataFrame) -> DataFrame:
-    return members.withColumns({"home": F.col("cell"), "cell": ancestor("cell", 0)})
+def _setting_out(members: DataFrame, boxes: Sequence[DataFrame]) -> DataFrame:
+    """The members at the top of their tree, with their `home` cell and the label that prevails `at_home`."""
+    homes = boxes[-1].select(F.col("child").alias("cell"), F.col("prevailing").alias("at_home"))
+    return members.join(homes, "cell").withColumns({"home": F.col("cell"), "cell": ancestor("cell", 0)})
+
 
+def _sides(axes: Sequence[int]) -> list[tuple[Column, Column, Column]]:
+    return [(F.col("vector")[axis], F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in axes]
 
-def _scouts(members: DataFrame, boxes: Sequence[DataFrame], in_reach: Column, points_per_cell: int) -> DataFrame:
-    visitors = _setting_out(members.where(F.pmod(F.xxhash64("id"), F.lit(points_per_cell)) < 2 * _SCOUTS_PER_CELL))
-    at_random = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("id", "cell")))
+
+def _scouts(members: DataFrame, boxes: Sequence[DataFrame], axes: Sequence[int], points_per_cell: int) -> DataFrame:
+    is_drawn = F.pmod(F.xxhash64("id"), F.lit(points_per_cell)) < 2 * _SCOUTS_PER_CELL
+    visitors = _setting_out(members, boxes).where(is_drawn | (F.col("label") != F.col("at_home")))
+    off_centre = sum(F.abs(2 * value - low - high) for value, low, high in _sides(axes))
+    nearest_first = F.row_number().over(Window.partitionBy("id").orderBy("off_centre", "cell"))
     for level in boxes:
-        entered = _enter_children(visitors, level, in_reach).withColumn("pick", at_random)
-        visitors = materialize(entered.where(F.col("pick") <= _SCOUTED_CELLS).drop("pick"))
+        entered = _enter_children(visitors, level, F.lit(True))
+        ranked = entered.select(*visitors.columns, off_centre.alias("off_centre")).withColumn("pick", nearest_first)
+        visitors = materialize(ranked.where(F.col("pick") <= _SCOUTED_CELLS).select(visitors.columns))
     return visitors
 
 
-def _sweepers(members: DataFrame, boxes: Sequence[DataFrame], in_reach: Column) -> DataFrame:
+def _sweepers(members: DataFrame, boxes: Sequence[DataFrame], axes: Sequence[int], tolerance: float) -> DataFrame:
     """A pair goes unchecked only if both points bear the one label that prevails in both their cells."""
-    homes = boxes[-1].select(F.col("child").alias("cell"), F.col("prevailing").alias("at_home"))
-    visitors = _setting_out(members.join(homes, "cell"))
-    may_learn = in_reach & ((F.col("label") != F.col("at_home")) | (F.col("label") != F.col("prevailing")))
+    visitors = _setting_out(members, boxes)
+    in_reach = reduce(and_, (value.between(low - tolerance, high + tolerance) for value, low, high in _sides(axes)))
+    may_learn = ((F.col("label") != F.col("at_home")) | (F.col("label") != F.col("prevailing"))) & in_reach
     for level in boxes[:-1]:
-        visitors = materialize(_enter_children(visitors, level, may_learn))
+        visitors = materialize(_enter_children(visitors, level, may_learn).select(visitors.columns))
     covered_from_there = (F.col("child") < F.col("home")) & (F.col("prevailing") != F.col("at_home"))
-    return _enter_children(visitors, boxes[-1], may_learn & ~covered_from_there)
+    return _enter_children(visitors, boxes[-1], may_learn & ~covered_from_there).select(visitors.columns)
 
 
 def _merge_by_visits(members: DataFrame, visitors: DataFrame, tolerance: float) -> DataFrame:
@@ -153,10 +163,9 @@ def linked_groups(points: DataFrame, tolerance: float, points_per_cell: int = PO
     if levels:
         labelled, was_split = materialize(labelled), F.col("cell").contains("/")
         members, axes = labelled.where(was_split), range(len(labelled.first().vector))
-        sides = ((F.col("vector")[axis], F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in axes)
-        in_reach = reduce(and_, (value.between(low - tolerance, high + tolerance) for value, low, high in sides))
-        scouts = _scouts(members, _boxes(members, levels, axes), in_reach, points_per_cell)
+        scouts = _scouts(members, _boxes(members, levels, axes), axes, points_per_cell)
         members = _merge_by_visits(members, scouts, tolerance)
-        members = _merge_by_visits(members, _sweepers(members, _boxes(members, levels, axes), in_reach), tolerance)
+        sweepers = _sweepers(members, _boxes(members, levels, axes), axes, tolerance)
+        members = _merge_by_visits(members, sweepers, tolerance)
         labelled = stack([labelled.where(~was_split), members])
     return labelled.select("id", F.col("label").alias("group"))
