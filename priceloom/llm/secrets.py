@@ -1,7 +1,7 @@
 """Finding secrets in source code, configuration and prose, in one scan and without a shuffle.
 
 A lexer reads assignments as name-literal pairs, in the syntax of common programming languages, JSON,
-YAML, INI, shell and XML. Constants are followed through references, concatenation and interpolation, so
+YAML, INI, shell and XML. Constants are followed through variables, concatenation and interpolation, so
 each literal is scored by the most sensitive name that it reaches. Three well-known shapes of secrets
 are reported beside that, wherever they stand.
 """
@@ -117,7 +117,7 @@ def _pairs(text: str, start: int, end: int, depth: int = 0) -> Iterator[tuple[st
 
 
 def _assignments(text: str) -> list[_Assignment]:
-    """All assignments in order, each linked to the values that its references had at that point."""
+    """All assignments in order, each linked to the values that its variables had at that point."""
     assignments, constants, announced = [], {}, ""
     for name, operands in _pairs(text, 0, len(text)):
         # Configuration often spells a pair out, as in `name: DB_PASSWORD` followed by `value: ...`.
@@ -126,13 +126,13 @@ def _assignments(text: str) -> list[_Assignment]:
         for operand in operands:
             content = operand[operand.lastgroup]
             if operand.lastgroup == "variable" or (operand.lastgroup == "bare" and content in constants):
-                references = [content]
+                variables = [content]
             else:
-                references = [braced or plain for braced, plain in _INTERPOLATION.findall(content)]
+                variables = [braced or plain for braced, plain in _INTERPOLATION.findall(content)]
                 if own_text := _INTERPOLATION.sub("", content):
                     assignment.literals.append(operand)
                     assignment.length += len(own_text)
-            assignment.uses += [constants[reference] for reference in references if reference in constants]
+            assignment.uses += [constants[variable] for variable in variables if variable in constants]
         assignment.length = min(assignment.length + sum(used.length for used in assignment.uses), len(text))
         assignments.append(assignment)
         constants[name] = assignment
@@ -150,7 +150,7 @@ def _literal_weight(literal: re.Match) -> float:
 
 
 def _assigned_secrets(text: str) -> Iterator[Secret]:
-    # References point backwards, so one pass from the end carries every name's weight to all its literals.
+    # A value uses only earlier ones, so one pass from the end carries every name's weight to all its literals.
     for assignment in reversed(_assignments(text)):
         if assignment.length < MIN_SECRET_CHARS or not assignment.weight:
             continue

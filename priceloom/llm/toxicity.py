@@ -8,6 +8,7 @@ toxic texts become features; the noise of all others would add up with a text's
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
             # An indexed `+=` adds once, however often an index is repeated.
-            hashes = np.concatenate(list(ngram_hashes(text.as_py())))
+            hashes = reduce(np.union1d, ngram_hashes(text.as_py()))
             texts[hashes] += 1
             if is_toxic:
                 toxic[hashes] += 1
