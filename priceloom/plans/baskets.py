@@ -61,7 +61,7 @@ def _without_noise(value: Column) -> Column:
 def contributions(national: DataFrame, basket_rows: DataFrame) -> DataFrame:
     """Each division's part of the headline, in percentage points, under the basket in force that month.
 
-    A division that lacks a reading contributes null. The weights are survey estimates, so `residual_pp`
+    A division that lacks a reading contributes null. The weights are only estimates, so `residual_pp`
     shows how much of the headline the contributions leave unexplained.
     """
     months = materialize(_months(national))
