@@ -7,7 +7,7 @@
    passage that many documents share therefore brings together only those that consist mostly of it.
 4. Buckets with much the same members are merged into neighbourhoods, so a set travels about once.
 5. Tasks compare a neighbourhood's sets in blocks of bounded size, first by Hamming distance and then exactly,
-   and report only enough links to connect them. No list of all pairs is ever made.
+   and report only enough links to connect them, or how many links each has. No list of all pairs is ever made.
 """
 
 import hashlib
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from priceloom.llm.parity import BAND_MASK, Similarity, link_block, segment_keys, shingle_sets
+from priceloom.llm.parity import BAND_MASK, Similarity, link_block, segment_keys, shingle_sets, weigh_partners
 from priceloom.operators.components import connected_components
 from priceloom.operators.sizing import broadcast_if_small
 from priceloom.operators.skew import skew_join
@@ -32,6 +32,7 @@ BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2**21
 
 _ANCHORS = 8
+_FINGERPRINT_BYTES = 16
 _NEIGHBOURHOOD = ["band", "hub"]
 _PROFILE_TYPE = pa.struct(
     {
@@ -56,13 +57,30 @@ class SimilarityJoin:
     links: DataFrame
 
 
+@dataclass(frozen=True)
+class _Candidates:
+    """The stored tables from which comparing starts.
+
+    `profiles` describe each row's set, and `originals` have the least id and the `copies` of each distinct one.
+    `sets` hold the shingles of the originals that may have partners, and `members` put them into neighbourhoods.
+    """
+
+    profiles: DataFrame
+    originals: DataFrame
+    sets: DataFrame
+    members: DataFrame
+
+
+def _fingerprint(shingles: np.ndarray) -> bytes | None:
+    return hashlib.sha256(shingles).digest()[:_FINGERPRINT_BYTES] if len(shingles) else None
+
+
 def _profile(text: str, similarity: Similarity) -> Column:
     """The size of a text's set, a digest of it, and its bands with the slack in each."""
 
     def describe(shingles: np.ndarray) -> tuple:
         size = len(shingles)
-        digest = hashlib.sha256(shingles).digest()[:16] if size else None
-        return size, digest, [(band, similarity.slack(size, band)) for band in similarity.bands(size)]
+        return size, _fingerprint(shingles), [(band, similarity.slack(size, band)) for band in similarity.bands(size)]
 
     @F.arrow_udf(from_arrow_type(_PROFILE_TYPE))
     def profile(texts: pa.Array) -> pa.Array:
@@ -110,7 +128,7 @@ def _may_have_partners(texts: DataFrame, originals: DataFrame, similarity: Simil
     banded = originals.select("id", "copies", F.inline("bands")).join(private, ["id", "band", "copies"], "left")
     # The counts of different texts under one id are mixed up, so they prove nothing.
     is_open = F.bool_or(F.zeroifnull("private") <= F.col("slack")) | (F.count("*") > 1)
-    return banded.groupBy("id", "band", "copies").agg(is_open.alias("is_open")).where("is_open").select("id")
+    return banded.groupBy("id", "band").agg(is_open.alias("is_open")).where("is_open").select("id")
 
 
 def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,6 +158,19 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
     return materialize(members.select(_band(), "hub", "node", "typical").distinct())
 
 
+def _candidates(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> _Candidates:
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    profiles = materialize(rows.select("id", _profile("text", similarity).alias("set")).select("id", "set.*"))
+    texts = rows.where(F.col("id").isNotNull())
+    copies = profiles.dropna().groupBy("fingerprint", "bands")
+    originals = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+
+    open_ids = broadcast_if_small(materialize(_may_have_partners(texts, originals, similarity)))
+    sets = texts.join(open_ids, "id", "left_semi").select("id", _packed_set("text", similarity).alias("shingles"))
+    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    return _Candidates(profiles.drop("bands"), originals, sets, _neighbourhoods(_postings(sets, similarity)))
+
+
 def _n_blocks(n_sets: Column, block_sets: int) -> Column:
     per_block = F.least(F.lit(block_sets), F.ceil(BLOCK_SHINGLES / F.pow(2, "band")))
     return F.ceil(n_sets / per_block)
@@ -214,9 +245,9 @@ def _block_pairs(linked: DataFrame, block_sets: int) -> DataFrame:
     )
 
 
-def _compare(sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+def _compare(found: _Candidates, similarity: Similarity, block_sets: int) -> DataFrame:
     """The rows of `_link_cells` for enough cells to connect exactly the sets that links connect."""
-    members = _neighbourhoods(_postings(sets, similarity))
+    sets, members = found.sets, found.members
     sizes = members.groupBy(*_NEIGHBOURHOOD).agg(
         F.count("*").alias("size"), F.max_by("node", "typical").alias("most_typical")
     )
@@ -230,6 +261,15 @@ def _compare(sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFr
     return linked
 
 
+def _ties_of_shared_ids(found: _Candidates) -> DataFrame:
+    """Edges from each id that several rows share to the originals of those rows' texts."""
+    rows = found.profiles.select("id", "fingerprint").dropna()
+    shared = rows.groupBy("id").count().where("count > 1").select("id")
+    texts = rows.join(broadcast_if_small(materialize(shared)), "id", "left_semi").distinct()
+    originals = found.originals.select("fingerprint", F.col("id").alias("original"))
+    return skew_join(texts, originals, ["fingerprint"], spread_by=["id"]).select("id", "original")
+
+
 def similarity_join(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -245,21 +285,14 @@ def similarity_join(
     A null or blank text links with nothing, and so does a row with a null id, whose component is null.
     Rows that share an id are one document with the links of all its texts. An empty table gives no rows.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = materialize(rows.select("id", _profile("text", similarity).alias("set")).select("id", "set.*"))
-    texts = rows.where(F.col("id").isNotNull())
-    copies = profiles.dropna().groupBy("fingerprint", "bands")
-    originals = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    found = _candidates(docs, similarity, id_col, text_col)
+    compared = _compare(found, similarity, block_sets)
+    edges = compared.select("id", "root_id").union(_ties_of_shared_ids(found))
+    roots = connected_components(edges).withColumnRenamed("node", "id")
 
-    candidates = broadcast_if_small(materialize(_may_have_partners(texts, originals, similarity)))
-    sets = texts.join(candidates, "id", "left_semi").select("id", _packed_set("text", similarity).alias("shingles"))
-    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-    compared = _compare(sets, similarity, block_sets)
-    roots = connected_components(compared.select("id", "root_id")).withColumnRenamed("node", "id")
-
-    grouped = originals.join(roots, "id", "left").where("copies > 1 OR root IS NOT NULL")
+    grouped = found.originals.join(roots, "id", "left").where("copies > 1 OR root IS NOT NULL")
     grouped = grouped.select("fingerprint", F.col("id").alias("original"), F.coalesce("root", "id").alias("component"))
-    labelled = skew_join(profiles.drop("bands"), materialize(grouped), ["fingerprint"], spread_by=["id"], how="left")
+    labelled = skew_join(found.profiles, materialize(grouped), ["fingerprint"], spread_by=["id"], how="left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     to_copies = labelled.where("id != original").select("original", "id", F.lit(1.0))
     return SimilarityJoin(
@@ -268,10 +301,91 @@ def similarity_join(
     )
 
 
+def _all_block_pairs(members: DataFrame, block_sets: int) -> DataFrame:
+    """Each member in every pair of blocks, `low` and `high`, that has its own `block`, with its `lesser_hubs`."""
+    hubs = F.collect_list("hub").over(Window.partitionBy("node", "band"))
+    lesser = F.filter("hubs", lambda hub: hub < F.col("hub")).alias("lesser_hubs")
+    listed = members.withColumn("hubs", hubs).select(*_NEIGHBOURHOOD, "node", lesser)
+    sizes = materialize(members.groupBy(*_NEIGHBOURHOOD).agg(_n_blocks(F.count("*"), block_sets).alias("n_blocks")))
+    placed = skew_join(listed, sizes, _NEIGHBOURHOOD, spread_by=["node"]).select(
+        *listed.columns,
+        F.pmod(F.xxhash64("node"), "n_blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),
+    )
+    return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+
+def _own_pairs(cell: pa.Table, top_bands: np.ndarray) -> np.ndarray:
+    """Mark the pairs that this cell and no other counts.
+
+    Two sets may meet in several bands and neighbourhoods. They count in the smaller one's top band, at their least hub.
+    """
+    blocks, band = cell["block"].to_numpy(), cell["band"][0].as_py()
+    pairs = np.triu(np.minimum.outer(top_bands, top_bands) == band, 1)
+    if cell["low"][0] != cell["high"][0]:
+        pairs &= blocks[:, None] != blocks
+    lists = cell["lesser_hubs"].combine_chunks()
+    visits = pa.table({"hub": lists.flatten(), "member": lists.value_parent_indices()})
+    for met in visits.group_by("hub").aggregate([("member", "list")])["member_list"].to_pylist():
+        pairs[np.ix_(met, met)] = False
+    return pairs
+
+
+def count_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_sets: int = BLOCK_SETS,
+) -> DataFrame:
+    """For each row of `docs`: its id, `n_shingles`, and `n_links`, the exact number of other rows that it links with.
+
+    Exact copies are counted without comparing them. Near copies must all be verified against each other, so a
+    group of them costs the square of its distinct texts, in bounded blocks. Tasks return counts, never pairs.
+
+    A null or blank text has no links, and neither has a row with a null id. Repeated rows link with each other.
+    An empty table gives no rows.
+    """
+
+    def count(cell: pa.Table) -> pa.Table:
+        sets = list(_unpacked(cell["shingles"]))
+        top_bands = np.array([similarity.bands(len(shingles))[-1] for shingles in sets], np.int8)
+        partners = weigh_partners(sets, cell["copies"].to_numpy(), _own_pairs(cell, top_bands), similarity)
+        return pa.table({"fingerprint": cell["fingerprint"], "partners": partners}).filter(partners > 0)
+
+    found = _candidates(docs, similarity, id_col, text_col)
+    fingerprint = F.substring(F.unhex(F.sha2("shingles", 256)), 1, _FINGERPRINT_BYTES).alias("fingerprint")
+    # Repeated ids can bring one set in as several nodes. The least of them stands for all its copies.
+    nodes = found.sets.groupBy(fingerprint).agg(F.min("node").alias("node"))
+    nodes = materialize(nodes.join(found.originals.select("fingerprint", "copies"), "fingerprint"))
+    cells = materialize(_all_block_pairs(found.members.join(nodes, "node", "left_semi"), block_sets))
+    filled = skew_join(cells, found.sets.drop("id").join(nodes, "node"), ["node"], spread_by=["hub", "low", "high"])
+    near = filled.groupBy(*_NEIGHBOURHOOD, "low", "high").applyInArrow(count, "fingerprint BINARY, partners LONG")
+
+    equal = found.originals.where("copies > 1").select("fingerprint", F.col("copies") - 1)
+    totals = materialize(near.union(equal).groupBy("fingerprint").agg(F.sum("partners").alias("partners")))
+    n_links = F.zeroifnull(F.when(F.col("id").isNotNull(), F.col("partners")))
+    counted = skew_join(found.profiles, totals, ["fingerprint"], spread_by=["id"], how="left")
+    return counted.select(F.col("id").alias(id_col), "n_shingles", n_links.alias("n_links"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of each component's least id, and those with a null id, with all their columns."""
+    """The rows of each component's least id, and those with a null id, with all their columns.
+
+    Of rows with the same id and the same text one stays, the least as JSON. Only such rows need to be shuffled.
+    """
     components = similarity_join(docs, similarity, id_col, text_col).components
-    dropped = materialize(components.where(F.col(id_col) != F.col("component_id")).select(id_col))
-    return docs.join(broadcast_if_small(dropped), docs[id_col] == dropped[id_col], "left_anti")
+    ids = components.select(F.col(id_col).alias("id"), "component_id").dropna().groupBy("id")
+    ids = ids.agg((F.min("component_id") == F.col("id")).alias("stays"), F.count("*").alias("rows"))
+    special = materialize(ids.where("NOT stays OR rows > 1"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_small(special.select("id")), "id", "left_anti").select("row.*")
+
+    repeated = special.where("stays").select("id")
+    if repeated.isEmpty():
+        return kept
+    versions = rows.join(broadcast_if_small(repeated), "id", "left_semi")
+    versions = versions.groupBy("id", F.sha2(F.col("row")[text_col], 256))
+    return kept.union(versions.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from priceloom.llm.words import BLANKS, byte_classes, scramble, split_words
+from priceloom.llm.words import BLANKS, byte_classes, expand_ranges, scramble, split_words
 
 # A segment's key holds its size band in these bits.
 BAND_MASK = 31
@@ -87,6 +87,21 @@ def folded_sketch(shingles: np.ndarray, n_words: int) -> np.ndarray:
     return np.packbits(flips & 1).view(np.uint64)
 
 
+class _Sketches:
+    """The sizes and folded sketches of a block of sets."""
+
+    def __init__(self, sets: Sequence[np.ndarray], similarity: Similarity):
+        self.similarity = similarity
+        self.sizes = np.array([len(shingles) for shingles in sets])
+        n_words = _FOLDED_BITS_PER_DIFFERENCE * int(similarity.pair_slack(2 * self.sizes.max())) // 64 + 1
+        self.bits = np.stack([folded_sketch(shingles, n_words) for shingles in sets])
+
+    def near(self, own: int, others: np.ndarray) -> np.ndarray:
+        """Those of `others` that their Hamming distance from `own` doesn't rule out."""
+        distances = np.bitwise_count(self.bits[others] ^ self.bits[own]).sum(axis=1, dtype=np.int64)
+        return others[distances <= self.similarity.pair_slack(self.sizes[own] + self.sizes[others])]
+
+
 def link_block(
     sets: Sequence[np.ndarray], labels: np.ndarray, similarity: Similarity
 ) -> tuple[np.ndarray, list[tuple[int, int, float]]]:
@@ -95,19 +110,38 @@ def link_block(
     A pair is verified only if its sketches are close enough and it isn't connected yet, so a group
     of near copies takes about one verification per member.
     """
-    sizes = np.array([len(shingles) for shingles in sets])
-    n_words = _FOLDED_BITS_PER_DIFFERENCE * int(similarity.pair_slack(2 * sizes.max())) // 64 + 1
-    sketches = np.stack([folded_sketch(shingles, n_words) for shingles in sets])
-    labels, links = labels.copy(), []
+    sketches, labels, links = _Sketches(sets, similarity), labels.copy(), []
     for own, shingles in enumerate(sets):
-        others = own + 1 + np.flatnonzero(labels[own + 1 :] != labels[own])
-        distances = np.bitwise_count(sketches[others] ^ sketches[own]).sum(axis=1, dtype=np.int64)
-        for other in others[distances <= similarity.pair_slack(sizes[own] + sizes[others])].tolist():
+        for other in sketches.near(own, own + 1 + np.flatnonzero(labels[own + 1 :] != labels[own])).tolist():
             if labels[other] != labels[own]:
-                total = sizes[own] + sizes[other]
+                total = len(shingles) + len(sets[other])
                 shared = len(np.intersect1d(shingles, sets[other], assume_unique=True))
                 if total - 2 * shared <= similarity.pair_slack(total):
                     least, greatest = sorted((labels[own], labels[other]))
                     labels[labels == greatest] = least
                     links.append((own, other, shared / (total - shared)))
     return labels, links
+
+
+def weigh_partners(
+    sets: Sequence[np.ndarray], weights: np.ndarray, pairs: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """For each set of a block, the total weight of the sets that it links with, among the `pairs` marked in a matrix.
+
+    The block's shingles are numbered, so that a set is verified against all its candidates in one table lookup.
+    """
+    sketches, totals = _Sketches(sets, similarity), np.zeros(len(sets), np.int64)
+    sizes = sketches.sizes
+    starts = np.cumsum(sizes) - sizes
+    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    holder = np.full(len(distinct), -1, np.int32)
+    for own in np.flatnonzero(pairs.any(axis=1)).tolist():
+        others = sketches.near(own, np.flatnonzero(pairs[own]))
+        holder[numbers[starts[own] : starts[own] + sizes[own]]] = own
+        candidate, places = expand_ranges(starts[others], sizes[others])
+        shared = np.bincount(candidate[holder[numbers[places]] == own], minlength=len(others))
+        both = sizes[own] + sizes[others]
+        partners = others[both - 2 * shared <= similarity.pair_slack(both)]
+        totals[own] += weights[partners].sum()
+        totals[partners] += weights[own]
+    return totals

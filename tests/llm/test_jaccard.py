@@ -1,6 +1,7 @@
 """The Jaccard join, against comparing every pair."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from priceloom.llm import queries
-from priceloom.llm.jaccard import drop_near_duplicates, similarity_join
+from priceloom.llm.jaccard import count_links, drop_near_duplicates, similarity_join
 from priceloom.llm.parity import Similarity, folded_sketch, segment_keys
 from tests.brute_force import least_in_component
 from tests.llm.helpers import assert_equals_sql, documents, frame, invented_words, with_clashing_columns
@@ -87,23 +88,43 @@ def test_components_equal_brute_force_when_neighbourhoods_are_split(spark, as_if
     assert linked.sum() < 2 * len(texts)
 
 
+@pytest.mark.parametrize("similarity, block_sets", [(Similarity(3, 90), 16), (Similarity(5, 80), 24)])
+def test_link_counts_equal_brute_force_on_tangled_and_odd_rows(spark, similarity, block_sets):
+    rows = list(enumerate(tangled_corpus(random.Random(block_sets))))
+    rows += [*rows[:30], *((doc_id, rows[-doc_id][1]) for doc_id in range(30, 60))]
+    rows += [(None, rows[0][1]), (-1, None), (-2, ""), (-3, "")]
+    sets = [set(map(hash, shingles_of(text, similarity.words))) for _, text in rows]
+    n_links = [0] * len(rows)
+    for one, other in combinations([n for n, (doc_id, _) in enumerate(rows) if doc_id is not None and sets[n]], 2):
+        if 100 * len(sets[one] & sets[other]) >= similarity.percent * len(sets[one] | sets[other]):
+            n_links[one] += 1
+            n_links[other] += 1
+    docs = with_clashing_columns(frame(spark, rows, "doc_id LONG, text STRING"))
+    expected = Counter(zip((doc_id for doc_id, _ in rows), map(len, sets), n_links))
+    assert Counter(map(tuple, count_links(docs, similarity, block_sets=block_sets).collect())) == expected
+
+
 def test_odd_rows(spark):
     rng = random.Random(10)
-    long, first, second = (" ".join(invented_words(rng, count)) for count in (100_000, 50, 50))
+    long, first, second, third = (" ".join(invented_words(rng, count)) for count in (100_000, 50, 50, 50))
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two words"), (6, "two\tWORDS "), (6, "two\tWORDS ")]
     rows += [(7, "two"), (None, "two"), (-8, long), (9, long + " more")]
     rows += [(10, first), (11, first + " x"), (11, second), (12, second + " x")]
+    rows += [(10, first), (13, first), (13, third), (14, third + " x")]
     docs = with_clashing_columns(frame(spark, rows, "doc_id LONG, text STRING"))
     result = similarity_join(docs).components.collect()
     expected = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, None: None, -8: -8, 9: -8, 10: 10, 11: 10, 12: 10}
+    expected |= {13: 10, 14: 10}
     assert len(result) == len(rows)
     assert set(result) == {(doc_id, len(shingles_of(text, 5)), expected[doc_id]) for doc_id, text in rows}
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == set(expected.values())
+    assert kept.columns == docs.columns
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(set(expected.values()))
 
 
 def test_no_documents_give_no_rows(spark):
     assert similarity_join(documents(spark, [])).components.isEmpty()
+    assert count_links(documents(spark, [])).isEmpty()
 
 
 def test_the_sample_documents(spark, medium_dir):
