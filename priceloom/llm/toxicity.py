@@ -3,10 +3,13 @@
 See Wang and Manning, "Baselines and Bigrams" (2012). A feature is an n-gram's presence, and no weight is
 negative, so no amount of harmless text can hide an insult. Only n-grams that are clearly commoner in
 toxic texts become features; the noise of all others would add up with a text's length.
+
+Counting takes two passes with tables of a fixed size. The first finds the telling buckets of hashes, and the
+second tells the n-grams in those buckets apart, so that a long text isn't blamed for sharing a bucket.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,8 +21,14 @@ from pyspark.sql import functions as F
 
 from priceloom.llm.learning import descend, sigmoid
 
-NGRAM_SIZES = range(3, 7)
-_HASH_BITS = 23
+NGRAM_SIZES = range(4, 11)
+
+# These end a word. Signs that stand in for letters, such as * $ @, don't.
+WORD_BREAKS = "\t\n\v\f\r.,;:!?\"()[]{}|"
+
+_AS_SPACES = bytes.maketrans(WORD_BREAKS.encode(), b" " * len(WORD_BREAKS))
+_BUCKET_BITS, _REST_BITS = 23, 9
+_MAX_BUCKETS = 2 ** (_BUCKET_BITS - _REST_BITS)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_PER_STEP = 2**16
 _L1_PENALTY, _L2_PENALTY = 0.5, 10.0
@@ -35,39 +44,51 @@ class ToxicityModel:
 
 
 def ngram_hashes(text: str | None) -> Iterator[np.ndarray]:
-    """The hashes of all n-grams of the lower-cased text between two spaces, in stretches of bounded size."""
-    padded = f" {(text or '').lower()} ".replace("\n", " ")
+    """32-bit hashes of the n-grams of every lower-cased word between two spaces, in stretches of bounded size."""
+    padded = f" {(text or '').lower()} ".encode().translate(_AS_SPACES).decode()
     for start in range(0, len(padded), _CHARS_PER_STEP):
         stretch = padded[start : start + _CHARS_PER_STEP + NGRAM_SIZES[-1] - 1]
         characters = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
-        hashes = [characters * _MULTIPLIER]
+        is_letter = characters != ord(" ")
+        hashes, in_one_word, found = characters * _MULTIPLIER, np.ones(len(characters) - 1, bool), []
         for size in range(2, NGRAM_SIZES.stop):
-            shorter = hashes[-1][:-1]
-            hashes.append((shorter ^ (shorter >> 15) ^ characters[size - 1 :]) * _MULTIPLIER)
-        yield np.concatenate(hashes[NGRAM_SIZES.start - 1 :]) >> (32 - _HASH_BITS)
+            shorter = hashes[:-1]
+            hashes = (shorter ^ (shorter >> 15) ^ characters[size - 1 :]) * _MULTIPLIER
+            if size > 2:
+                in_one_word = in_one_word[:-1] & is_letter[size - 2 : -1]
+            if size in NGRAM_SIZES:
+                found.append(hashes[in_one_word])
+        yield np.concatenate(found)
 
 
 def _present(texts: pa.Array, ngrams: np.ndarray) -> Iterator[np.ndarray]:
     """For each text, the places in the sorted `ngrams` of those that it holds."""
-    is_chosen = np.zeros(2**_HASH_BITS, bool)
-    is_chosen[ngrams] = True
+    has_chosen = np.zeros(2**_BUCKET_BITS, bool)
+    has_chosen[ngrams >> _REST_BITS] = True
     for text in texts:
-        found = [hashes[is_chosen.take(hashes)] for hashes in ngram_hashes(text.as_py())]
-        yield np.searchsorted(ngrams, np.unique(np.concatenate(found)))
+        found = [hashes[has_chosen.take(hashes >> _REST_BITS)] for hashes in ngram_hashes(text.as_py())]
+        candidates = np.unique(np.concatenate(found))
+        places = np.searchsorted(ngrams, candidates)
+        yield places[ngrams.take(places, mode="clip") == candidates]
+
+
+def _slot_counts(classed: DataFrame, slots_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """In how many `texts` each `slot` that hashes are mapped to occurs, and in how many `toxic` ones."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = np.zeros(2**_BUCKET_BITS, np.int32), np.zeros(2**_BUCKET_BITS, np.int32)
+        for batch in batches:
+            for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
+                # An indexed `+=` adds once, however often an index is repeated.
+                slots = reduce(np.union1d, map(slots_of, ngram_hashes(text.as_py())))
+                texts[slots] += 1
+                if is_toxic:
+                    toxic[slots] += 1
+        seen = np.flatnonzero(texts)
+        yield pa.record_batch({"slot": seen, "texts": texts[seen], "toxic": toxic[seen]})
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's examples each n-gram occurs, and in how many toxic ones."""
-    texts, toxic = np.zeros(2**_HASH_BITS, np.int32), np.zeros(2**_HASH_BITS, np.int32)
-    for batch in batches:
-        for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
-            # An indexed `+=` adds once, however often an index is repeated.
-            hashes = reduce(np.union1d, ngram_hashes(text.as_py()))
-            texts[hashes] += 1
-            if is_toxic:
-                toxic[hashes] += 1
-    seen = np.flatnonzero(texts)
-    yield pa.record_batch({"ngram": seen, "texts": texts[seen], "toxic": toxic[seen]})
+    counts = classed.mapInArrow(count, "slot LONG, texts INT, toxic INT")
+    return counts.groupBy("slot").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
 
 
 def _g_statistic(n_texts: int, n_toxic: int) -> Column:
@@ -85,12 +106,23 @@ def _log_count_ratios(examples: DataFrame, max_features: int, min_evidence: floa
     """The most telling n-grams, sorted, with the log of how much likelier each is in a toxic text."""
     classed = examples.select("text", (F.col("label") > 0.5).alias("toxic"))
     n_texts, n_toxic = classed.agg(F.count("*"), F.count_if("toxic")).first()
-    counts = classed.mapInArrow(_count_ngrams, "ngram LONG, texts INT, toxic INT").groupBy("ngram")
-    counts = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     evidence = _g_statistic(n_texts, n_toxic)
-    telling = counts.where((evidence >= min_evidence) & (F.col("toxic") * n_texts > F.col("texts") * n_toxic))
-    chosen = telling.orderBy(evidence.desc(), "ngram").limit(max_features)
-    ngrams, texts, toxic = np.array(sorted(chosen.collect()), np.int64).reshape(-1, 3).T
+
+    def most_telling(counts: DataFrame, limit: int) -> np.ndarray:
+        telling = counts.where((evidence >= min_evidence) & (F.col("toxic") * n_texts > F.col("texts") * n_toxic))
+        return np.array(sorted(telling.orderBy(evidence.desc(), "slot").take(limit)), np.int64).reshape(-1, 3).T
+
+    buckets = most_telling(_slot_counts(classed, lambda hashes: hashes >> _REST_BITS), _MAX_BUCKETS)[0]
+    is_telling = np.zeros(2**_BUCKET_BITS, bool)
+    is_telling[buckets] = True
+
+    def own_slots(hashes: np.ndarray) -> np.ndarray:
+        bucket, rest = np.divmod(hashes[is_telling.take(hashes >> _REST_BITS)], 2**_REST_BITS)
+        return np.searchsorted(buckets, bucket) << _REST_BITS | rest
+
+    slots, texts, toxic = most_telling(_slot_counts(classed, own_slots), max_features)
+    place, rest = np.divmod(slots, 2**_REST_BITS)
+    ngrams = buckets[place] << _REST_BITS | rest
     return ngrams, np.log((toxic + 1) / (texts - toxic + 1)) - math.log((n_toxic + 2) / (n_texts - n_toxic + 2))
 
 

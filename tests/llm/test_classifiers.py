@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from priceloom.llm import corpus, queries
 from priceloom.llm.learning import fit_logistic, fit_network, labelled_sample, sigmoid
 from priceloom.llm.quality import fit_quality, fit_temperature, fit_word_vectors, pool, quality_score
-from priceloom.llm.toxicity import fit_toxicity, ngram_hashes, toxicity_score
+from priceloom.llm.toxicity import ToxicityModel, fit_toxicity, ngram_hashes, toxicity_score
 from tests.llm.helpers import applied, by_key, documents, frame, invented_words, sample_rows, with_clashing_columns
 
 EXAMPLES = "text STRING, label DOUBLE"
@@ -57,6 +58,23 @@ def test_no_ngram_is_lost_between_the_stretches_of_a_long_text():
         assert set(np.unique(np.concatenate(list(ngram_hashes("." * length + "nitwit......."))))) == wanted
 
 
+def test_ngrams_stay_inside_words_whatever_their_case_and_punctuation():
+    def ngrams(text):
+        return set(np.concatenate(list(ngram_hashes(text))))
+
+    assert len(ngrams("dolt")) == len([" dol", "dolt", "olt ", " dolt", "dolt ", " dolt "])
+    assert ngrams("Nitwit,\n(DOLT)!") == ngrams("dolt") | ngrams("nitwit")
+    assert ngrams("nit*wit") > ngrams("nit*wit") & (ngrams("nit") | ngrams("wit"))
+    assert ngrams("") == ngrams(None) == ngrams("a b") == set()
+
+
+def test_a_text_is_not_blamed_for_ngrams_whose_hashes_are_nearly_its_own(spark):
+    own = np.unique(np.concatenate(list(ngram_hashes("harmless")))).astype(np.int64)
+    for ngrams, expected in ((own, 1.0), (own ^ 1, 0.5)):
+        model = ToxicityModel(ngrams, np.ones(len(own)), bias=0.0)
+        assert applied(spark, partial(toxicity_score, model=model), ["harmless"]) == pytest.approx([expected])
+
+
 def test_toxicity_on_held_out_and_odd_texts(spark):
     rng = random.Random(4)
     examples = [(insult(rng), 1.0) for _ in range(80)] + [(prose(rng), float(n < 6)) for n in range(400)]
