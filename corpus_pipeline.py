@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus's tables.
 All but the last return the columns that they were given. Null and empty texts pass every filter,
-and leave at the mix, where they have no words to give.
+and leave at the mix, where they have no words to give. A repeated row stays once. Rows with a null id are
+never taken for duplicates, and null is a source like any other. An empty table gives an empty table.
 """
 
 import argparse

@@ -1,6 +1,7 @@
 """The corpus pipeline on planted cases. The insults and the credential are made up for the test."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -59,3 +60,27 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted):
     assert len({(row.doc_id, row.epoch) for row in mixed}) == len(mixed) and {row.epoch for row in mixed} == {0, 1}
     words = sum(len((text or "").split()) for text in expected.values())
     assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * words, abs=2)
+
+
+def test_odd_rows_have_their_stated_fate_in_each_stage(spark, planted):
+    folder, texts = planted
+    long = " ".join(texts[number] for number in range(50, 200)) + " filler" * 100_000
+    repeated, nameless = (1, texts[100], None, None, None), (None, texts[101], "xx", "a", 0)
+    others = [nameless, nameless, (2, long, "xx", "a", len(long)), (3, "", "xx", "", 0), (None,) * 5]
+    docs = with_clashing_columns(frame(spark, [repeated] * 3 + others, DOCUMENTS))
+    *filters, (_, mixing) = corpus_pipeline.STAGES
+    for (_, stage), repeats in zip(filters, [3, 1, 1, 1], strict=True):
+        docs = materialize(stage(spark, docs, folder))
+        assert Counter(row[:5] for row in docs.collect()) == Counter([repeated] * repeats + others)
+
+    mixed = mixing(spark, docs, folder).collect()
+    words = sum(len((row[1] or "").split()) for row in [repeated, *others])
+    assert all(row.taken == len(row.text.split()) > 0 for row in mixed)
+    assert sum(row.taken for row in mixed) == pytest.approx(1.5 * words, abs=2)
+
+
+def test_each_stage_turns_an_empty_table_into_an_empty_table(spark, planted):
+    docs = frame(spark, [], DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES:
+        result = materialize(stage(spark, docs, planted[0]))
+        assert result.isEmpty() and result.columns[: len(docs.columns)] == docs.columns
