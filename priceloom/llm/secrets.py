@@ -53,6 +53,7 @@ _OPERAND = re.compile(
     | [rbfuRBFU]{0,2} (?P<quote> ["'`] ) (?P<quoted> (?: \\. | (?!(?P=quote)) [^\\\n] )*+ ) (?P=quote)
     | \$ \{? (?P<variable> [A-Za-z_][\w.]*+ ) \}?
     | (?P<bare> [^\s"'`,;&<>(){}\[\]]++ ) (?<!:) (?![(\[])       # neither a key, a call nor a lookup
+    | (?P<code> [^\s"'`,;&<>(){}\[\]]++ )                        # one of those three, and so no value
     """,
     re.VERBOSE | re.DOTALL,
 )
@@ -102,10 +103,15 @@ def name_weight(name: str) -> float:
 
 def _pairs(text: str, start: int, end: int, depth: int = 0) -> Iterator[tuple[str, list[re.Match]]]:
     """Each assigned name with the operands of its value. An operand's last group is its content."""
+    # No value starts inside a run of code. Remembering its end spares reading it again after each name in it.
+    code_end = start
     while target := _TARGET.search(text, start, end):
         start = place = target.end()
         operands = [target] if target["tag"] else []
-        while not target["tag"] and (operand := _OPERAND.match(text, place, end)):
+        while not target["tag"] and place >= code_end and (operand := _OPERAND.match(text, place, end)):
+            if operand.lastgroup == "code":
+                code_end = operand.end()
+                break
             operands.append(operand)
             start = operand.end()
             if not (joiner := _JOINER.match(text, start, end)):

@@ -108,3 +108,10 @@ def test_the_report_on_the_sample_documents(spark, medium_dir):
         assert [span for span in row["spans"].split(",") if span.startswith(tuple(PLAIN))] == spans
         assert [row[f"n_{kind}"] for kind in PLAIN] == [",".join(spans).count(kind) for kind in PLAIN]
     assert not report
+
+
+def test_a_very_long_run_of_names_is_read_once_and_hides_nothing_after_it():
+    # The passphrase is made up for the test. Reading the run again after each name would take minutes.
+    for run in ("a:" * 150_000, "a=" * 150_000 + "call() "):
+        text = run + 'passphrase: "Tr1cky-h0rse"'
+        assert [text[secret.start : secret.end] for secret in find_secrets(text, 0.5)] == ["Tr1cky-h0rse"]
