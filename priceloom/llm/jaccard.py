@@ -31,6 +31,9 @@ from priceloom.scratch import materialize
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2**21
 
+# Large blocks save copies only where many blocks must meet. Elsewhere, blocks this many times smaller spread the work.
+_FINE_BLOCKS = 8
+
 _ANCHORS = 8
 _FINGERPRINT_BYTES = 16
 _NEIGHBOURHOOD = ["band", "hub"]
@@ -171,7 +174,7 @@ def _candidates(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     return _Candidates(profiles.drop("bands"), originals, sets, _neighbourhoods(_postings(sets, similarity)))
 
 
-def _n_blocks(n_sets: Column, block_sets: int) -> Column:
+def _n_blocks(n_sets: Column, block_sets: Column | int) -> Column:
     per_block = F.least(F.lit(block_sets), F.ceil(BLOCK_SHINGLES / F.pow(2, "band")))
     return F.ceil(n_sets / per_block)
 
@@ -213,22 +216,33 @@ def _single_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return placed.select(*_NEIGHBOURHOOD, "node", F.col("node").alias("known"), is_anchor.alias("is_anchor"), cell)
 
 
-def _block_pairs(linked: DataFrame, block_sets: int) -> DataFrame:
-    """The pairs of blocks that may still hold links, in neighbourhoods that were split.
+def _sides(members: DataFrame, fine_sets: int, block_sets: int) -> DataFrame:
+    """For each anchor's group: its `side`, which has `own_blocks` of the neighbourhood's `n_blocks`, from `first` on.
 
-    A large group around one anchor is a side of its own, whose blocks needn't meet each other.
-    All other sets are on side -1, whose blocks meet every block.
+    A group of over half a block or half its neighbourhood is a side of its own, whose blocks needn't meet each other.
+    All other sets are on side -1, whose blocks meet every block. A side with few sets to meet has small blocks.
     """
-    members = linked.withColumn("anchor", F.when(F.col("is_anchored"), F.col("root")).otherwise(-1))
-    groups = members.groupBy(*_NEIGHBOURHOOD, "anchor").count()
-    side = F.when(_n_blocks(2 * F.col("count"), block_sets) > 1, F.col("anchor")).otherwise(-1).alias("side")
-    sides = groups.groupBy(*_NEIGHBOURHOOD, side).agg(
-        F.collect_list("anchor").alias("anchors"), _n_blocks(F.sum("count"), block_sets).alias("own_blocks")
-    )
     around = Window.partitionBy(*_NEIGHBOURHOOD)
+    groups = members.groupBy(*_NEIGHBOURHOOD, "anchor").count().withColumn("total", F.sum("count").over(around))
+    is_large = _n_blocks(2 * F.col("count"), F.least("total", F.lit(block_sets))) > 1
+    side = F.when(is_large, F.col("anchor")).otherwise(-1).alias("side")
+    sides = groups.groupBy(*_NEIGHBOURHOOD, "total", side).agg(
+        F.collect_list("anchor").alias("anchors"), F.sum("count").alias("size")
+    )
+    to_meet = F.col("total") - F.when(F.col("side") == -1, 0).otherwise(F.col("size"))
+    per_block = F.least(F.greatest(to_meet, F.lit(fine_sets)), F.lit(block_sets))
+    sides = sides.withColumn("own_blocks", _n_blocks(F.col("size"), per_block))
     first = F.sum("own_blocks").over(around.orderBy("side")) - F.col("own_blocks")
     layout = sides.withColumns({"first": first, "n_blocks": F.sum("own_blocks").over(around)})
-    layout = materialize(layout.withColumn("anchor", F.explode("anchors")).drop("anchors"))
+    return materialize(layout.withColumn("anchor", F.explode("anchors")).drop("anchors", "total", "size"))
+
+
+def _block_pairs(linked: DataFrame, fine_sets: int, block_sets: int) -> DataFrame:
+    """The pairs of blocks that may still hold links, in neighbourhoods that were split."""
+    # An anchor comes back from every block. Kept more than once, it would fill one block without bound.
+    once = linked.groupBy(*_NEIGHBOURHOOD, "node", "is_anchored").agg(F.min_by("root", "root_id").alias("root"))
+    members = materialize(once.withColumn("anchor", F.when(F.col("is_anchored"), F.col("root")).otherwise(-1)))
+    layout = _sides(members, fine_sets, block_sets)
 
     def must_meet(other: Column) -> Column:
         return (F.col("side") == -1) | ~(other - F.col("first")).between(0, F.col("own_blocks") - 1)
@@ -247,16 +261,16 @@ def _block_pairs(linked: DataFrame, block_sets: int) -> DataFrame:
 
 def _compare(found: _Candidates, similarity: Similarity, block_sets: int) -> DataFrame:
     """The rows of `_link_cells` for enough cells to connect exactly the sets that links connect."""
-    sets, members = found.sets, found.members
+    sets, members, fine_sets = found.sets, found.members, max(block_sets // _FINE_BLOCKS, 1)
     sizes = members.groupBy(*_NEIGHBOURHOOD).agg(
         F.count("*").alias("size"), F.max_by("node", "typical").alias("most_typical")
     )
-    sizes = materialize(sizes.withColumn("n_blocks", _n_blocks(F.col("size"), block_sets)))
+    sizes = materialize(sizes.withColumn("n_blocks", _n_blocks(F.col("size"), fine_sets)))
     linked = _link_cells(_single_blocks(members, sizes), sets, similarity)
 
     split = sizes.where("n_blocks > 1").select(*_NEIGHBOURHOOD)
     if not split.isEmpty():
-        cells = _block_pairs(materialize(skew_join(linked, split, _NEIGHBOURHOOD, spread_by=["node"])), block_sets)
+        cells = _block_pairs(skew_join(linked, split, _NEIGHBOURHOOD, spread_by=["node"]), fine_sets, block_sets)
         linked = linked.union(_link_cells(cells, sets, similarity))
     return linked
 

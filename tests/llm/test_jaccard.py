@@ -6,10 +6,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from priceloom.llm import queries
+from priceloom.llm import jaccard, queries
 from priceloom.llm.jaccard import count_links, drop_near_duplicates, similarity_join
 from priceloom.llm.parity import Similarity, folded_sketch, segment_keys
 from tests.brute_force import least_in_component
@@ -129,3 +130,23 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_sample_documents(spark, medium_dir):
     assert_equals_sql(queries.jaccard_components(spark, medium_dir), queries.JACCARD_COMPONENTS_SQL, medium_dir)
+
+
+def test_a_large_group_with_a_stray_is_compared_in_small_cells_that_hold_no_set_twice(spark, monkeypatch):
+    passes, link_cells = [], jaccard._link_cells
+
+    def watched(cells, *others):
+        passes.append(cells.groupBy("band", "hub", "cell").agg(F.collect_list("node").alias("nodes")).collect())
+        return link_cells(cells, *others)
+
+    monkeypatch.setattr(jaccard, "_link_cells", watched)
+    words = [f"w{place}" for place in range(200)]
+    copies = [" ".join([*words, f"copy{number}"]) for number in range(600)]
+    stray = " ".join(words[:172] + [f"other{place}" for place in range(28)])
+    components = similarity_join(documents(spark, [*copies, stray]), block_sets=256).components
+
+    assert dict(components.groupBy("component_id").count().collect()) == {0: 600, 600: 1}
+    assert len(passes) == 2 and all(passes)
+    cells = [cell.nodes for found in passes for cell in found]
+    assert max(len(nodes) - len(set(nodes)) for nodes in cells) == 0
+    assert max(map(len, cells)) < 80
