@@ -4,11 +4,13 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from priceloom.jobs import warehouse
 from priceloom.jobs.export import STATE_EXTRACT
 from priceloom.operators.packing import pack, unpack
 from priceloom.plans.clean import FEEDS, STATES
+from priceloom.plans.quality import check_results
 from priceloom.sources.tables import Inputs
 from tests.tables import FETCHED, months, tuples, write_tables
 from tests.volume import shuffled
@@ -75,3 +77,24 @@ def test_repeated_lines_pair_up_and_lines_without_a_date_do_not(spark):
     after = [*before, (1, day, "A", 1.0, 1.0)]
     changes = STATE_EXTRACT.changes(*(spark.createDataFrame(side, LINES) for side in (before, after)))
     assert tuples(changes) == [("cpi_state", 1, 6, 6, 0, 0, 3), ("cpi_state", 2, 1, 1, 1, 1, 0)]
+
+
+def test_the_checks_shuffle_a_year_of_a_series_as_one_row(stored):
+    assert max(shuffled(check_results(stored.read))) <= stored.read("marts.dim_date").count() == 120
+
+
+def test_every_repeated_date_is_counted_once_and_no_other(spark, stored):
+    days = [None, *(date(1969, 1, 1) + timedelta(step) for step in range(800))]
+    dates = spark.createDataFrame([(day,) for day in [*days, *days[::9], *days[::18]]], "day DATE")
+    damaged = {
+        feed.clean_table: dates.select(
+            F.lit(1).cast("long").alias("market_id"),
+            F.col("day").alias(feed.date),
+            *(F.lit(None).cast("string").alias(name) for name in feed.labels.values()),
+        )
+        for feed in FEEDS
+    }
+    results = check_results(lambda name: damaged[name] if name in damaged else stored.read(name))
+    observed = dict(tuples(results, "check_name", "observed"))
+    assert [observed[f"unique_{name}"] for name in ("fuel", "national", "state")] == [len(days[::9])] * 3
+    assert {observed[f"rows_clean_{feed.clean_name}"] for feed in FEEDS} == {observed["unmapped"]} == {dates.count()}
