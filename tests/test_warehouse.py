@@ -289,3 +289,8 @@ def test_refresh_can_be_repeated_after_a_stop(spark, odd_dir, out_dir, monkeypat
         runs.refresh_end_to_end(spark, odd_dir, out_dir)
     assert_refresh_matches_sql(runs.refresh_end_to_end(spark, odd_dir, out_dir), odd_dir)
     assert len(list(Path(refresh_job.Folders.below(out_dir).extracts).glob("*/_SUCCESS"))) == 4
+
+
+def test_a_build_writes_each_table_once(spark, odd_warehouse):
+    names = warehouse.open_warehouse(spark, odd_warehouse).entries
+    assert {name: len(list(Path(odd_warehouse, name).iterdir())) for name in names} == dict.fromkeys(names, 1)
