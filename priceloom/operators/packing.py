@@ -113,3 +113,13 @@ def latest_by_date(rows: DataFrame, series: Sequence[str], date: str, precedence
         return table.take(order[np.append(np.diff(keys[order]) != 0, True)])
 
     return map_series(pack(rows, series, date), series, date, pick, rows.schema.toNullable(), task_count(rows))
+
+
+def repeated_dates(rows: DataFrame, series: Sequence[str], date: str) -> DataFrame:
+    """The rows that share their series and date with another row."""
+
+    def keep(table: pa.Table, keys: np.ndarray) -> pa.Table:
+        _, number, copies = np.unique(keys, return_inverse=True, return_counts=True)
+        return table.filter(copies[number] > 1)
+
+    return map_series(pack(rows, series, date), series, date, keep, rows.schema.toNullable(), task_count(rows))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import pair_order
 from priceloom.operators.joins import flag_missing
+from priceloom.operators.packing import repeated_dates
 from priceloom.operators.reshape import stack
 from priceloom.operators.sizing import broadcast_if_small
+from priceloom.operators.skew import ROWS_PER_SALT
 from priceloom.plans.clean import FEEDS, NATIONAL, STATES, Feed
 from priceloom.plans.star import STATE
 from priceloom.rules import MARKET
@@ -40,11 +42,20 @@ def reconciliation(raw: Mapping[str, DataFrame], divisions: DataFrame) -> DataFr
     )
 
 
-def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Keys with several usable rows. A key is `ambiguous` if its latest fetch contradicts itself."""
+def duplicate_keys(raw: Mapping[str, DataFrame], hot_rows: int = ROWS_PER_SALT) -> DataFrame:
+    """Keys with several usable rows. A key is `ambiguous` if its latest fetch contradicts itself.
+
+    Series are shuffled in packs, and only the rows of repeated keys go further. Series with about `hot_rows`
+    rows or more are combined row by row instead.
+    """
 
     def of(feed: Feed) -> DataFrame:
-        values = feed.usable(raw[feed.dataset_id]).groupBy(*feed.key, *feed.measures).agg(
+        ordinary, hot = feed.split_usable(raw[feed.dataset_id], hot_rows)
+        copies = repeated_dates(ordinary, feed.series, feed.date).repartition(*feed.series)
+        return stack(summary(feed, rows) for rows in (copies, hot) if rows is not None)
+
+    def summary(feed: Feed, usable: DataFrame) -> DataFrame:
+        values = usable.groupBy(*feed.key, *feed.measures).agg(
             F.count("*").alias("copies"), F.unix_micros(F.max("fetched_at")).alias("last_fetch")
         )
         # The latest fetch holds several values if the first and the last of them aren't the same one.

@@ -10,8 +10,10 @@ from priceloom.jobs import warehouse
 from priceloom.jobs.export import STATE_EXTRACT
 from priceloom.operators.packing import pack, unpack
 from priceloom.plans.clean import FEEDS, STATES
+from priceloom.plans.load_audits import duplicate_keys
 from priceloom.plans.quality import check_results
 from priceloom.sources.tables import Inputs
+from tests.compare import assert_matches_sql
 from tests.tables import FETCHED, months, tuples, write_tables
 from tests.volume import shuffled
 
@@ -98,3 +100,15 @@ def test_every_repeated_date_is_counted_once_and_no_other(spark, stored):
     observed = dict(tuples(results, "check_name", "observed"))
     assert [observed[f"unique_{name}"] for name in ("fuel", "national", "state")] == [len(days[::9])] * 3
     assert {observed[f"rows_clean_{feed.clean_name}"] for feed in FEEDS} == {observed["unmapped"]} == {dates.count()}
+
+
+def test_the_duplicate_audit_shuffles_one_row_per_series(spark, tmp_path):
+    rows = [(1, day, state, "01", 100.0, FETCHED) for state in "AB" for day in months(2016, 120)]
+    audit = duplicate_keys(Inputs(spark, write_tables(tmp_path, cpi_state=[*rows, rows[0]])).feeds())
+    assert max(shuffled(audit)) == 2
+    assert tuples(audit) == [("cpi_state", 1, date(2016, 1, 1), "A", "01", 2, 1, False)]
+
+
+@pytest.mark.parametrize("hot_rows", [1, 30], ids=["all series hot", "some series hot"])
+def test_the_duplicate_audit_is_the_same_for_hot_series(spark, odd_dir, hot_rows):
+    assert_matches_sql(duplicate_keys(Inputs(spark, odd_dir).feeds(), hot_rows), "duplicate_key_audit", odd_dir)
