@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from priceloom.functions import display
 from priceloom.functions.dates import quarter_label
 from priceloom.operators.numbering import number_rows
+from priceloom.operators.packing import pack, unpack
 from priceloom.operators.reshape import stack
-from priceloom.operators.sizing import broadcast_if_small
+from priceloom.operators.sizing import broadcast_if_small, is_small
 from priceloom.rules import MARKET
 
 STATE = (MARKET, "state_name")
@@ -45,9 +46,19 @@ def national_facts(clean_national: DataFrame, divisions: DataFrame) -> DataFrame
 
 
 def state_facts(clean_states: DataFrame, dim_state: DataFrame, divisions: DataFrame) -> DataFrame:
-    """The state readings, conformed to both dimensions, with surrogate keys for state names."""
-    keyed = in_listed_divisions(clean_states, divisions).join(dim_state, list(STATE))
-    return keyed.select(MARKET, F.col("month_date").alias("date_key"), "state_key", "division_code", "cpi_index")
+    """The state readings, conformed to both dimensions, with surrogate keys for state names.
+
+    If there are too many states to broadcast, the readings are shuffled to them in packs.
+    """
+
+    def conform(readings: DataFrame) -> DataFrame:
+        keyed = in_listed_divisions(readings, divisions).join(dim_state, list(STATE))
+        return keyed.select(MARKET, F.col("month_date").alias("date_key"), "state_key", "division_code", "cpi_index")
+
+    if is_small(dim_state):
+        return conform(clean_states)
+    series = [*STATE, "division_code"]
+    return unpack(conform(pack(clean_states.select(*series, "month_date", "cpi_index"), series, "month_date")))
 
 
 def price_facts(clean_prices: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from priceloom.jobs import warehouse
 from priceloom.jobs.export import STATE_EXTRACT
 from priceloom.operators.packing import pack, unpack
+from priceloom.plans import star
 from priceloom.plans.clean import FEEDS, STATES
 from priceloom.plans.load_audits import duplicate_keys
 from priceloom.plans.quality import check_results
@@ -112,3 +113,10 @@ def test_the_duplicate_audit_shuffles_one_row_per_series(spark, tmp_path):
 @pytest.mark.parametrize("hot_rows", [1, 30], ids=["all series hot", "some series hot"])
 def test_the_duplicate_audit_is_the_same_for_hot_series(spark, odd_dir, hot_rows):
     assert_matches_sql(duplicate_keys(Inputs(spark, odd_dir).feeds(), hot_rows), "duplicate_key_audit", odd_dir)
+
+
+def test_state_facts_meet_a_large_dimension_series_by_series(stored):
+    facts = star.state_facts(*map(stored.read, (STATES.clean_table, "marts.dim_state", "marts.dim_division")))
+    assert shuffled(facts) == [5, 5]
+    days = map(date.fromisoformat, months(2016, 120))
+    assert tuples(facts) == [(1, day, key, "overall", 100.0) for day in days for key in range(1, 6)]
